@@ -1,0 +1,185 @@
+"""The command line: one command per job, and one that runs any named query."""
+
+import argparse
+import sys
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from decimal import Decimal
+from typing import get_args
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daytally.errors import InputError
+from daytally.jobs import audit_report, checks, loading, preparation, two_way_report
+from daytally.queries import catalog
+from daytally.rules import RULES, Rules, Tolerance
+from daytally.session import build_session
+from daytally.sinks.report import FileFormat, Report
+from daytally.sinks.store import Store
+from daytally.sources.files import read_files, stream_files
+from daytally.streaming.totals import ingest_ticket_files
+
+Arguments = argparse.Namespace
+
+
+def two_way(spark: SparkSession, args: Arguments) -> None:
+    """Reconcile folders of ticket files with the platform's CSV exports."""
+    saved = two_way_report.from_folders(
+        args.tickets,
+        args.platform,
+        _report(spark, args),
+        _rules(args),
+        footer_rows=args.footer_rows,
+        strict=args.strict,
+    )
+    _print_counts(saved)
+
+
+def audit(spark: SparkSession, args: Arguments) -> None:
+    """Audit ledger, platform and till workbooks."""
+    inputs = args.ledger, args.registry, args.platform, args.till
+    saved = audit_report.from_folders(
+        *inputs, _report(spark, args), _rules(args), pairing=args.pairing, strict=args.strict
+    )
+    _print_counts(saved)
+
+
+def consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Merge each store's ticket downloads into one CSV dataset."""
+    _print_counts({"tickets": preparation.consolidate_folder(spark, args.tickets, args.output)})
+
+
+def clean(spark: SparkSession, args: Arguments) -> None:
+    """Delete a text from every cell of the platform's CSV exports."""
+    _print_counts({"orders": preparation.clean_export(spark, args.platform, args.output, args.text)})
+
+
+def check(spark: SparkSession, args: Arguments) -> None:
+    """Check that delivered files open, have rows and have their columns."""
+    csvs = _given(spark, pos=args.tickets, platform=args.platform_csv)
+    books = _given(
+        spark, ledger=args.ledger, registry=args.registry, platform=args.platform, pos=args.till
+    )
+    saved = checks.check_files(csvs, books, _report(spark, args))
+    saved["files"].groupBy("source", "kind", "status").count().show(100)
+
+
+def load_tickets(spark: SparkSession, args: Arguments) -> None:
+    """Add the ticket files that are not loaded yet to a table."""
+    files, store = read_files(spark, pos=args.tickets), Store(spark, args.output)
+    _print_counts({"tickets": loading.load_tickets(files, store, _rules(args))})
+
+
+def load_ledger(spark: SparkSession, args: Arguments) -> None:
+    """Load ledger workbooks into a table."""
+    files, output = read_files(spark, ledger=args.ledger), _report(spark, args)
+    _print_counts({"rows": loading.load_ledger(files, output, _rules(args), args.banner_rows)})
+
+
+def load_platform(spark: SparkSession, args: Arguments) -> None:
+    """Load platform workbooks into a table, with their store numbers."""
+    files = read_files(spark, platform=args.platform, registry=args.registry)
+    _print_counts({"rows": loading.load_platform_orders(files, _report(spark, args), _rules(args))})
+
+
+def load_till(spark: SparkSession, args: Arguments) -> None:
+    """Load till workbooks into a table."""
+    files = read_files(spark, pos=args.till)
+    _print_counts({"rows": loading.load_till_orders(files, _report(spark, args), _rules(args))})
+
+
+def watch(spark: SparkSession, args: Arguments) -> None:
+    """Take in ticket files as they land in a folder, and keep channel totals current."""
+    files, store = stream_files(spark, "pos", args.folder), Store(spark, args.output)
+    ingest_ticket_files(files, store, _rules(args), args.every).awaitTermination()
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a folder of loaded tables, and save its result."""
+    result = catalog()[args.name](spark, args.data_dir)
+    _print_counts(_report(spark, args).write(**{args.name: result}))
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. A problem with the inputs gives a message and the exit status 2."""
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, function in catalog().items():
+            print(f"{name}: {function.__doc__}")
+        return 0
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except InputError as error:
+        print(f"daytally: {error}", file=sys.stderr)
+        return 2
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="daytally", description="Reconcile sales on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--format", choices=get_args(FileFormat), default="parquet")
+    saving.add_argument("--original-labels", action="store_true", help="use the auditors' headers")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--channel", default=RULES.channel, help="the delivery channel's name")
+    rules.add_argument("--date-layouts", nargs="+", default=RULES.date_layouts, metavar="LAYOUT")
+    strict = argparse.ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="stop on an unreadable figure")
+
+    def add(run: Callable, inputs: Sequence[str], *options, required: bool = True):
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"), help=run.__doc__, parents=options
+        )
+        command.set_defaults(run=run, tolerance=(RULES.tolerance.low, RULES.tolerance.high))
+        for name in inputs:
+            command.add_argument(f"--{name}", nargs="+", required=required, metavar="PATH")
+        command.add_argument("--output", required=True, metavar="FOLDER")
+        return command
+
+    command = add(two_way, ["tickets", "platform"], saving, rules, strict)
+    command.add_argument("--footer-rows", type=int, default=1, help="0 for merged files")
+    command.add_argument("--tolerance", nargs=2, type=Decimal, metavar=("LOW", "HIGH"))
+    workbooks = ["ledger", "registry", "platform", "till"]
+    command = add(audit, workbooks, saving, rules, strict)
+    command.add_argument("--pairing", choices=get_args(audit_report.Pairing), default="amount")
+    add(consolidate, ["tickets"])
+    add(clean, ["platform"]).add_argument("--text", default=RULES.name_noise)
+    add(check, ["tickets", "platform-csv", *workbooks], saving, required=False)
+    add(load_tickets, ["tickets"], rules)
+    command = add(load_ledger, ["ledger"], saving, rules)
+    command.add_argument("--banner-rows", type=int, default=loading.LEDGER_BANNER_ROWS)
+    add(load_platform, ["platform", "registry"], saving, rules)
+    add(load_till, ["till"], saving, rules)
+    command = add(watch, [], rules)
+    command.add_argument("folder")
+    command.add_argument("--every", help="such as '1 minute'; by default stop when caught up")
+    command = add(query, [], saving)
+    command.add_argument("name", choices=catalog(), metavar="name")
+    command.add_argument("data_dir")
+    commands.add_parser("list", help="List the named queries.")
+    return parser
+
+
+def _rules(args: Arguments) -> Rules:
+    return replace(
+        RULES,
+        channel=args.channel,
+        date_layouts=tuple(args.date_layouts),
+        tolerance=Tolerance(*args.tolerance),
+    )
+
+
+def _report(spark: SparkSession, args: Arguments) -> Report:
+    return Report(spark, args.output, args.format, args.original_labels)
+
+
+def _given(spark: SparkSession, **kinds: Sequence[str] | None) -> DataFrame | None:
+    given = {kind: paths for kind, paths in kinds.items() if paths}
+    return read_files(spark, **given) if given else None
+
+
+def _print_counts(saved: Mapping[str, DataFrame]) -> None:
+    for name, rows in saved.items():
+        print(f"{name}: {rows.count()} rows")

@@ -78,7 +78,7 @@ def from_files(
     )
     return report.write(
         **_sheets(inputs, rules, pairing, strict),
-        unusable_workbooks=workbook_statuses(opened, layouts).where("status != 'ok'"),
+        unusable_workbooks=workbook_statuses(opened).where("status != 'ok'"),
         unreadable_cells=unreadable.in_audit_inputs(*inputs, rules),
     )
 

@@ -6,8 +6,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.errors import InputError
 from daytally.operators.columns import union_by_name
-from daytally.operators.joins import unmatched_rows
 from daytally.plans import unreadable
 from daytally.scratch import materialize
 from daytally.sinks.report import Report
@@ -15,30 +15,47 @@ from daytally.sources import csv_files, inspection, tables, workbooks
 from daytally.sources.exports import Exports
 from daytally.sources.layouts import CSV_LAYOUTS, WORKBOOK_LAYOUTS
 
-_REQUIRED_INPUTS = [
-    *(("csv", layout.kind) for layout in CSV_LAYOUTS),
-    *(("workbook", layout.kind) for layout in WORKBOOK_LAYOUTS),
-]
+_LAYOUTS = {"csv": CSV_LAYOUTS, "workbook": WORKBOOK_LAYOUTS}
 
 
-def check_files(csvs: DataFrame, books: DataFrame, report: Report) -> dict[str, DataFrame]:
-    """Save each file's status as ``files``, and the inputs without a good one as ``absent_inputs``.
+def check_files(
+    csvs: DataFrame | None, books: DataFrame | None, report: Report
+) -> dict[str, DataFrame]:
+    """Check the CSV files of a two-way run, the workbooks of an audit, or both.
 
-    A status is ``ignored``, ``unreadable``, ``empty``, ``missing_columns`` or ``ok``. No file,
-    however damaged, stops the check.
+    The sheet ``files`` gives each file a status: ``ignored``, ``unreadable``, ``empty``,
+    ``missing_columns`` or ``ok``. No file, however damaged, stops the check. The sheet
+    ``absent_inputs`` names the inputs that have no file with status ``ok``.
     """
-    opened = workbooks.open_workbooks(books, WORKBOOK_LAYOUTS)
-    is_csv_export = reduce(or_, map(csv_files.is_csv, CSV_LAYOUTS))
-    parts = [
-        ("csv", inspection.csv_statuses(csvs)),
-        ("csv", inspection.ignored_files(csvs, is_csv_export)),
-        ("workbook", inspection.workbook_statuses(opened, WORKBOOK_LAYOUTS)),
-        ("workbook", inspection.ignored_files(books, workbooks.is_workbook(WORKBOOK_LAYOUTS))),
-    ]
-    statuses = union_by_name(df.select(F.lit(source).alias("source"), "*") for source, df in parts)
+    checked = {}
+    if csvs is not None:
+        is_export = reduce(or_, map(csv_files.is_csv, CSV_LAYOUTS))
+        checked["csv"] = inspection.csv_statuses(csvs), inspection.ignored_files(csvs, is_export)
+    if books is not None:
+        opened = workbooks.open_workbooks(books, WORKBOOK_LAYOUTS)
+        checked["workbook"] = (
+            inspection.workbook_statuses(opened),
+            inspection.ignored_files(books, workbooks.is_workbook(WORKBOOK_LAYOUTS)),
+        )
+    if not checked:
+        raise InputError("There are no files to check.")
+
+    statuses = union_by_name(
+        union_by_name(parts).select(F.lit(source).alias("source"), "*")
+        for source, parts in checked.items()
+    )
     statuses = materialize(statuses, "statuses")
-    required = report.spark.createDataFrame(_REQUIRED_INPUTS, "source string, kind string")
-    absent = unmatched_rows(required, statuses.where("status = 'ok'"), required.columns)
+    required = F.array(
+        *(
+            F.struct(F.lit(source).alias("source"), F.lit(layout.kind).alias("kind"))
+            for source in checked
+            for layout in _LAYOUTS[source]
+        )
+    )
+    usable = statuses.where("status = 'ok'").agg(
+        F.collect_set(F.struct("source", "kind")).alias("inputs")
+    )
+    absent = usable.select(F.inline(F.array_except(required, "inputs")))
     return report.write(files=statuses, absent_inputs=absent)
 
 

@@ -6,7 +6,6 @@ Each job writes only the keys that a delivery changes. After a stop, run it agai
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions import money
 from daytally.operators.columns import prefixed
 from daytally.operators.joins import lookup_join, unmatched_rows
 from daytally.operators.totals import add_up

@@ -18,6 +18,8 @@ from daytally.sinks.store import Store, StoredTable
 from daytally.sources import csv_files, layouts, typed, workbooks
 from daytally.sources.inspection import workbook_statuses
 
+LEDGER_BANNER_ROWS = layouts.LEDGER_WORKBOOK.banner_rows
+
 LOADED_FILES = StoredTable("loaded_files")
 TICKETS = StoredTable("tickets")
 QUARANTINE = StoredTable("quarantine")
@@ -61,7 +63,7 @@ def load_ledger(
     files: DataFrame,
     output: Report,
     rules: Rules = RULES,
-    banner_rows: int = layouts.LEDGER_WORKBOOK.banner_rows,
+    banner_rows: int = LEDGER_BANNER_ROWS,
 ) -> DataFrame:
     """Save the lines of all usable ledger workbooks, of any channel, and return them."""
     layout = replace(layouts.LEDGER_WORKBOOK, banner_rows=banner_rows)
@@ -69,7 +71,7 @@ def load_ledger(
     entries = typed.ledger_entries(workbooks.rows(opened, layout), rules).select(
         "file_id", "sheet_row", "business_date", "entry_id", "reference", "amount"
     )
-    return _save(entries, opened, [layout], output)
+    return _save(entries, opened, output)
 
 
 def load_platform_orders(files: DataFrame, output: Report, rules: Rules = RULES) -> DataFrame:
@@ -83,7 +85,7 @@ def load_platform_orders(files: DataFrame, output: Report, rules: Rules = RULES)
     orders = typed.map_stores(typed.english_orders(order_rows, rules), registry, "left").select(
         "file_id", "sheet_row", "store", *layouts.PLATFORM_WORKBOOK.headers
     )
-    return _save(orders, opened, both, output)
+    return _save(orders, opened, output)
 
 
 def load_till_orders(files: DataFrame, output: Report, rules: Rules = RULES) -> DataFrame:
@@ -93,11 +95,9 @@ def load_till_orders(files: DataFrame, output: Report, rules: Rules = RULES) ->
     orders = typed.till_orders(workbooks.rows(opened, layout), rules).select(
         "file_id", "sheet_row", *layout.headers, "comment_ref"
     )
-    return _save(orders, opened, [layout], output)
+    return _save(orders, opened, output)
 
 
-def _save(
-    rows: DataFrame, opened: DataFrame, opened_as: list[layouts.Layout], output: Report
-) -> DataFrame:
-    unusable = workbook_statuses(opened, opened_as).where("status != 'ok'")
+def _save(rows: DataFrame, opened: DataFrame, output: Report) -> DataFrame:
+    unusable = workbook_statuses(opened).where("status != 'ok'")
     return output.write(rows=rows, unusable_workbooks=unusable)["rows"]

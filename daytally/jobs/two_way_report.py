@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from daytally import sheets
+from daytally.operators.sizing import stage
 from daytally.plans import coverage, two_way, unreadable
 from daytally.plans.pair_columns import in_report_order
 from daytally.rules import RULES, Rules
@@ -75,6 +76,7 @@ def from_tables(exports: Exports, report: Report, *, strict: bool = False) -> di
 
 
 def _sheets(tickets: DataFrame, orders: DataFrame, rules: Rules) -> dict[str, Sheet]:
+    tickets, orders = stage(tickets.where("is_channel"), "tickets"), stage(orders, "orders")
     pairs = in_report_order(two_way.pairs(tickets, orders, rules.tolerance))
     summary = two_way.summary(two_way.daily_totals(tickets, orders))
     return {

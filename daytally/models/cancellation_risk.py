@@ -38,7 +38,7 @@ def predict_cancellations(orders: DataFrame, predict_from: date) -> DataFrame:
         output="chain_risk",
     )
     observed = F.count_if("cancelled") + _CREDIBLE_CANCELLATIONS
-    expected = F.sum("chain_risk") + _CREDIBLE_CANCELLATIONS
+    expected = F.sum(F.col("chain_risk").cast("decimal(10,9)")).cast("double") + _CREDIBLE_CANCELLATIONS
     records = rated.where(is_history).groupBy("store_name").agg((observed / expected).alias("scale"))
 
     scaled = F.col("chain_risk") * F.coalesce("scale", F.lit(1.0))

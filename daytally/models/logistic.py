@@ -40,7 +40,9 @@ def with_probability(
     ).transform(rows.withColumns(dict(zip(values, numbers))))
 
     examples = banded.withColumn("label", label.cast("double")).where("label IS NOT NULL")
-    counts = examples.groupBy(*bands, "label").count().coalesce(1).persist()
+    # In a fixed order, the same examples give the same model to the last digit.
+    counts = examples.groupBy(*bands, "label").count().coalesce(1)
+    counts = counts.sortWithinPartitions(*bands, "label").persist()
     try:
         n_by_label = dict(counts.groupBy("label").sum("count").collect())
         n_examples = sum(n_by_label.values())

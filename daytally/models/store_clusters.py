@@ -26,7 +26,7 @@ def cluster_stores(pairs: DataFrame, n_clusters: int = 4, n_starts: int = 3) ->
         .where("pos_only_share < 1 AND platform_only_share < 1")
     )
     shares = materialize(shares, "shares")
-    if shares.isEmpty():
+    if shares.select(*habits).distinct().count() < 2:
         return shares.withColumn("cluster", F.lit(0))
 
     points = VectorAssembler(inputCols=list(habits), outputCol="features").transform(shares)

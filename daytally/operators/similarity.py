@@ -7,6 +7,9 @@ texts that share a signature are compared.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.functions.text import plain_form
+from daytally.operators.joins import lookup_join
+
 MAX_EDITS = 2
 
 # Up to this length a text is filed under everything that deleting two characters can leave, which
@@ -16,6 +19,23 @@ _LONGEST_SHORT_TEXT = 48
 _N_PIECES = MAX_EDITS + 1
 
 
+def with_closest_name(rows: DataFrame, known: DataFrame, name: str, entry: Column) -> DataFrame:
+    """Add as ``closest`` the ``entry`` of the known row whose ``name`` is nearest, and ``distance``.
+
+    Names are compared in plain form, and equal distances go to the smallest entry. Both columns
+    are null if no known name is within two edits.
+    """
+    plain = plain_form(F.col(name))
+    texts = rows.withColumn("text", plain)
+    entries = known.groupBy(plain.alias("known_text")).agg(F.min(entry).alias("closest"))
+    nearest = (
+        lookup_join(edit_distance_join(texts, entries), entries, ["known_text"], "inner")
+        .groupBy("text")
+        .agg(F.min(F.struct("distance", "closest")).alias("nearest"))
+    )
+    return lookup_join(texts, nearest, ["text"]).select(*rows.columns, "nearest.*")
+
+
 def edit_distance_join(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Every ``text`` and ``known_text`` at most two edits apart, with their ``distance``."""
     text, known_text = F.col("text"), F.col("known_text")
@@ -31,8 +51,9 @@ def edit_distance_join(texts: DataFrame, known: DataFrame) -> DataFrame:
             F.length(text) + MAX_EDITS > _LONGEST_SHORT_TEXT, _piece_signatures(text, MAX_EDITS)
         ).otherwise(no_signatures),
     )
+    # Spark estimates a side's size before the signatures multiply it, so it must not broadcast.
     candidates = _signed(texts, text, sought_under).join(
-        _signed(known, known_text, filed_under), "signature"
+        _signed(known, known_text, filed_under).hint("merge"), "signature"
     )
     distance = F.levenshtein(text, known_text, MAX_EDITS).cast("long").alias("distance")
     return candidates.select(text, known_text, distance).where("distance >= 0").distinct()

@@ -5,7 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.functions import money
 from daytally.operators.columns import where_parsed, with_store_day
+from daytally.operators.joins import unmatched_rows
+from daytally.operators.similarity import with_closest_name
+from daytally.operators.sizing import stage
 from daytally.operators.totals import side_count, stack_sides
 from daytally.rules import STORE_DAY
 
@@ -24,6 +28,19 @@ def coverage_gaps(tickets: DataFrame, orders: DataFrame) -> DataFrame:
     return counted.where("n_platform = 0").select("dimension", "value")
 
 
+def store_spelling_suggestions(tickets: DataFrame, orders: DataFrame) -> DataFrame:
+    """Platform store names that no till file has, each with the till store it probably means."""
+    till_stores = tickets.select("store").distinct()
+    platform_stores = (
+        orders.where(F.col("is_active") & F.col("store").isNotNull())
+        .groupBy("store")
+        .agg(F.count("*").alias("n_orders"), money.total("amount").alias("platform_total"))
+    )
+    strangers = stage(unmatched_rows(platform_stores, till_stores, ["store"]), "names")
+    suggested = with_closest_name(strangers, till_stores, "store", F.col("store"))
+    return suggested.withColumnsRenamed({"store": "platform_store", "closest": "suggested_store"})
+
+
 def missing_days_notice(daily_totals: DataFrame) -> DataFrame:
     """Per store and side, the days that only the other side has, listed one per line."""
     missing_side = F.when(F.col("n_pos") == 0, "pos").when(F.col("n_platform") == 0, "platform")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daytally.functions import money
 from daytally.operators.columns import union_by_name
 from daytally.operators.pairing import is_two_sided
+from daytally.plans.two_way import day_balance
 from daytally.rules import STORE_DAY, TOLERANCE, Tolerance
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -89,8 +90,7 @@ def streaks(
     daily_totals: DataFrame, min_days: int = 3, tolerance: Tolerance = TOLERANCE
 ) -> DataFrame:
     """Runs of consecutive days on which a store's total misses in the same direction."""
-    judged = daily_totals.withColumn("verdict", money.classify_difference(F.col("gap"), tolerance))
-    alarms = judged.where(F.col("verdict") != money.WITHIN_TOLERANCE)
+    alarms = day_balance(daily_totals, tolerance).where(F.col("verdict") != money.WITHIN_TOLERANCE)
     # Along consecutive days, the date and the count of alarms so far rise in step.
     n_so_far = F.row_number().over(Window.partitionBy("store", "verdict").orderBy("business_date"))
     runs = alarms.withColumn("run", F.date_sub("business_date", n_so_far))

@@ -11,7 +11,10 @@ from daytally.operators.running import RunningSum, running
 from daytally.operators.sizing import stage
 from daytally.operators.totals import compare_totals
 from daytally.plans import three_way
+from daytally.plans.registry import identity_groups
 from daytally.rules import STORE_DAY, TOLERANCE, Tolerance
+from daytally.scratch import materialize
+from daytally.sources.typed import map_stores, numbered_names
 
 
 def day_balance(
@@ -41,6 +44,29 @@ def day_balance(
     ).withColumnsRenamed({"n_ledger": "n_postings", "n_pos": "n_sales", "n_platform": "n_orders"})
 
 
+def group_balance(
+    ledger: DataFrame,
+    till_orders: DataFrame,
+    orders: DataFrame,
+    registry: DataFrame,
+    tolerance: Tolerance = TOLERANCE,
+) -> DataFrame:
+    """The :func:`day_balance` with renamed and renumbered stores taken as one.
+
+    All numbers of a name are in one group, so here an order counts once, however often the
+    registry repeats its name.
+    """
+    groups = materialize(identity_groups(registry).select("store", "group_store"), "groups")
+
+    def by_group(rows: DataFrame) -> DataFrame:
+        grouped = lookup_join(rows, groups, ["store"])
+        return grouped.withColumn("store", F.coalesce("group_store", "store")).drop("group_store")
+
+    placed = map_stores(orders, by_group(numbered_names(registry)).distinct())
+    balance = day_balance(by_group(ledger), by_group(till_orders), placed, tolerance)
+    return balance.withColumnRenamed("store", "group_store")
+
+
 def suspect_postings(ledger: DataFrame, till_orders: DataFrame, registry: DataFrame) -> DataFrame:
     """The postings that have a problem, each with the first one that applies."""
     amount = F.col("ledger_amount")

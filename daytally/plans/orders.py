@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.functions import money
 from daytally.functions.times import epoch_seconds, seconds_between
 from daytally.operators.joins import lookup_join
 from daytally.operators.running import Previous, RowNumber, running
@@ -51,6 +52,27 @@ def status_history(sightings: DataFrame) -> DataFrame:
     return closed.select("order_id", "version", "status", "amount", valid_from, "valid_to")
 
 
+def overcounted_orders(orders: DataFrame) -> DataFrame:
+    """Orders that were exported several times, and by how much their rows inflate the totals.
+
+    Totals count every active row, while only the order's latest state should count.
+    """
+    counted = F.when(F.col("is_active"), F.col("amount"))
+    latest = F.struct("exported_at", "row_id")
+    per_order = (
+        orders.where(F.col("order_id").isNotNull())
+        .groupBy("store", "order_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.max_by("status", latest).alias("latest_status"),
+            money.total(counted).alias("counted_amount"),
+            money.fill_zero(F.max_by(counted, latest)).alias("due_amount"),
+        )
+    )
+    excess = money.amount_difference("counted_amount", "due_amount", money.TOTAL)
+    return per_order.where("n_rows > 1").withColumn("excess_amount", excess)
+
+
 def cancellation_bursts(
     cancelled: DataFrame, max_pause_seconds: int = 3600, min_orders: int = 2
 ) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.text import plain_form
 from daytally.operators.columns import all_present, union_by_name
 from daytally.operators.components import component_roots
-from daytally.operators.joins import flag_membership, lookup_join, unmatched_rows
-from daytally.operators.similarity import edit_distance_join
+from daytally.operators.joins import lookup_join, unmatched_rows
+from daytally.operators.similarity import with_closest_name
 from daytally.sources.typed import numbered_names
 
 
@@ -47,64 +46,17 @@ def unmapped_orders(orders: DataFrame, registry: DataFrame) -> DataFrame:
 
 def name_suggestions(orders: DataFrame, registry: DataFrame) -> DataFrame:
     """For each unmapped name, the closest registry name within two edits of their plain forms."""
-    plain = plain_form(F.col("store_name"))
-    unmapped = (
-        _unmapped_name_counts(orders, registry)
-        .where(F.col("store_name").isNotNull())
-        .select("store_name", F.col("count").alias("n_orders"), plain.alias("text"))
+    unmapped = _unmapped_name_counts(orders, registry).where(F.col("store_name").isNotNull())
+    entries = registry.where(all_present(["store_name", "store"]))
+    suggested = with_closest_name(
+        unmapped, entries, "store_name", F.struct("row_id", "store_name", "store")
     )
-    known = (
-        registry.where(all_present(["store_name", "store"]))
-        .groupBy(plain.alias("known_text"))
-        .agg(F.min(F.struct("row_id", "store_name", "store")).alias("entry"))
-    )
-    closest = (
-        lookup_join(edit_distance_join(unmapped, known), known, ["known_text"], "inner")
-        .groupBy("text")
-        .agg(F.min(F.struct("distance", "entry")).alias("best"))
-    )
-    return lookup_join(unmapped, closest, ["text"]).select(
+    return suggested.select(
         "store_name",
-        "n_orders",
-        F.col("best.entry.store_name").alias("suggested_name"),
-        F.col("best.entry.store").alias("suggested_store"),
-        "best.distance",
-    )
-
-
-def infer_store_mapping(
-    till_orders: DataFrame, orders: DataFrame, registry: DataFrame
-) -> DataFrame:
-    """Each name's store by the vote of the sales that cite its orders, and the registry's view."""
-    citations = (
-        till_orders.where(F.col("is_sale") & F.col("store").isNotNull())
-        .groupBy(F.col("comment_ref").alias("order_id"), F.col("store").alias("inferred_store"))
-        .count()
-    )
-    names = orders.where(F.col("store_name").isNotNull()).select("order_id", "store_name")
-    votes = (
-        lookup_join(citations, names.distinct(), ["order_id"], "inner")
-        .groupBy("store_name", "inferred_store")
-        .agg(F.sum("count").alias("votes"))
-    )
-    most_votes_first = F.struct(-F.col("votes"), "inferred_store")
-    elected = votes.groupBy("store_name").agg(
-        F.min_by("inferred_store", most_votes_first).alias("inferred_store"),
-        F.max("votes").alias("votes"),
-        F.sum("votes").alias("total_votes"),
-    )
-
-    listed = numbered_names(registry).distinct().toDF("store_name", "inferred_store")
-    n_listed = listed.groupBy("store_name").agg(F.count("*").alias("n_listed"))
-    compared = flag_membership(elected, listed, listed.columns, "is_listed")
-    status = (
-        F.when(F.col("n_listed").isNull(), "unmapped")
-        .when(~F.col("is_listed"), "conflict")
-        .when(F.col("n_listed") == 1, "agrees")
-        .otherwise("ambiguous")
-    )
-    return lookup_join(compared, n_listed, ["store_name"]).select(
-        *elected.columns, status.alias("registry_status")
+        F.col("count").alias("n_orders"),
+        F.col("closest.store_name").alias("suggested_name"),
+        F.col("closest.store").alias("suggested_store"),
+        "distance",
     )
 
 

@@ -55,6 +55,12 @@ def daily_totals(tickets: DataFrame, orders: DataFrame) -> DataFrame:
     return totals.withColumn("gap", gap)
 
 
+def day_balance(totals: DataFrame, tolerance: Tolerance = TOLERANCE) -> DataFrame:
+    """A verdict on each of the :func:`daily_totals`, also the days that the summary leaves out."""
+    judged = totals.withColumn("verdict", money.classify_difference(F.col("gap"), tolerance))
+    return judged.withColumnsRenamed({"n_pos": "n_tickets", "n_platform": "n_orders"})
+
+
 def summary(totals: DataFrame) -> DataFrame:
     """The summary sheet: one line for each store-day of :func:`daily_totals` that has a ticket.
 

@@ -38,6 +38,11 @@ def approx_difference_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return discrepancies.difference_quantiles(_pairs(spark, data_dir))
 
 
+def two_way_day_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Till against platform with a verdict for every store-day, platform-only days included."""
+    return two_way.day_balance(_daily_totals(spark, data_dir))
+
+
 def discrepancy_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three or more days in a row on which a store is short, or over."""
     return discrepancies.streaks(_daily_totals(spark, data_dir))
@@ -100,6 +105,14 @@ def ledger_day_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.day_balance(exports.ledger, exports.till_orders, exports.mapped_orders)
 
 
+def store_group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger, till and platform totals per day, with all numbers of one store taken together."""
+    exports = Exports(spark, data_dir)
+    return ledger.group_balance(
+        exports.ledger, exports.till_orders, exports.english_orders, exports.registry
+    )
+
+
 def running_ledger_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's gap between ledger and tills as it builds up or clears over the days."""
     exports = Exports(spark, data_dir)

@@ -13,11 +13,11 @@ from daytally.plans import two_way
 from daytally.sources.exports import Exports
 
 # Models learn from the days before this Monday and are judged on the days from it on.
-_HELD_OUT_FROM = date(2024, 3, 11)
+HELD_OUT_FROM = date(2024, 3, 11)
 
 
 def learn_pair_confidence(
-    spark: SparkSession, data_dir: str, held_out_from: date = _HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """For each pair by amount rank, the probability that its two sides are the same order."""
     exports = Exports(spark, data_dir)
@@ -25,14 +25,14 @@ def learn_pair_confidence(
 
 
 def learn_cancellation_risk(
-    spark: SparkSession, data_dir: str, held_out_from: date = _HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """For each held-out order, the probability that it is cancelled."""
     return predict_cancellations(Exports(spark, data_dir).english_orders, held_out_from)
 
 
 def forecast_channel_sales(
-    spark: SparkSession, data_dir: str, held_out_from: date = _HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Each store's expected channel takings on the seven held-out days."""
     return forecast_week(Exports(spark, data_dir).tickets, held_out_from)

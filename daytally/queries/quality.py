@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.jobs import checks
-from daytally.plans import coverage, ledger, registry, tickets, two_way
+from daytally.plans import coverage, ledger, orders, registry, store_votes, tickets, two_way
 from daytally.scratch import scratch_path
 from daytally.sinks.report import Report
-from daytally.sources import tables
+from daytally.sources import inspection, tables
 from daytally.sources.exports import Exports
 
 
@@ -16,6 +16,12 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.coverage_gaps(exports.tickets, exports.spanish_orders)
 
 
+def store_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store names of the Spanish export that match no till, and the till store they resemble."""
+    exports = Exports(spark, data_dir)
+    return coverage.store_spelling_suggestions(exports.tickets, exports.spanish_orders)
+
+
 def missing_days_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each store, the days that the till export or the platform export lacks."""
     exports = Exports(spark, data_dir)
@@ -53,6 +59,19 @@ def repeated_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.repeated_tickets(Exports(spark, data_dir).tickets)
 
 
+def overcounted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spanish orders that were exported more than once, and by how much they inflate the totals."""
+    return orders.overcounted_orders(Exports(spark, data_dir).spanish_orders)
+
+
+def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that are exact copies of another, so that a run would count them twice."""
+    return inspection.repeated_files(
+        csv=tables.CSV_FILES.read(spark, data_dir),
+        workbook=tables.WORKBOOK_FILES.read(spark, data_dir),
+    )
+
+
 def ticket_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of ticket numbers that no export of a store contains."""
     return tickets.number_gaps(Exports(spark, data_dir).tickets)
@@ -79,7 +98,7 @@ def registry_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_store_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store whose sales cite each restaurant's orders, and whether the registry agrees."""
     exports = Exports(spark, data_dir)
-    return registry.infer_store_mapping(
+    return store_votes.infer_store_mapping(
         exports.till_orders, exports.english_orders, exports.registry
     )
 

@@ -5,22 +5,20 @@ stood. These exports differ in their column order and end in a footer, so each f
 with Spark's string functions, in one pass and without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.errors import InputError
+from daytally.operators.joins import lookup_join
 from daytally.operators.sizing import spread
+from daytally.sources.csv_syntax import record_at, split_cells, split_records, unquote
 from daytally.sources.layouts import Layout, null_if_missing, position_of
 
 # As many columns as a spreadsheet can have. More distinct headers mean that data stands in them.
 _MAX_HEADERS = 16_384
 
-# A cell may open with a quoted part, which runs to the end of the file if it is never closed.
-_CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-
 
 def is_csv(layout: Layout) -> Column:
     """Whether a file is an export of this layout. ``.CSV`` and ``.csv.bak`` files are strays."""
@@ -28,18 +26,40 @@ def is_csv(layout: Layout) -> Column:
 
 
 def open_files(files: DataFrame, layout: Layout) -> DataFrame:
-    """The exports of one layout, with trimmed ``headers`` and data ``records`` for their content."""
-    all_records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 1)
-    split = spread(files.where(is_csv(layout))).select(
-        "file_id", "kind", "file_name", F.array_remove(all_records, "").alias("records")
+    """The exports of one layout, with trimmed ``headers`` and data ``records`` for their content.
+
+    ``data_rows`` counts the records of the whole file. For a file that comes in parts,
+    ``rows_before`` counts those of the earlier parts.
+    """
+    exports = spread(files.where(is_csv(layout)))
+    in_parts = "part" in files.columns
+    text, part = F.col("content").cast("string"), F.col("part") if in_parts else F.lit(0)
+    header_cells = split_cells(record_at(text, layout.banner_rows))
+    split = exports.select(
+        "file_id",
+        "kind",
+        "file_name",
+        part.alias("part"),
+        F.transform(header_cells, lambda cell: F.trim(unquote(cell))).alias("headers"),
+        split_records(text).alias("records"),
     )
-    header_cells = _split_cells(F.get("records", layout.banner_rows))
-    return split.withColumns(
-        {
-            "headers": F.transform(header_cells, lambda cell: F.trim(_unquote(cell))),
-            "records": F.slice("records", layout.banner_rows + 2, F.size("records")),
-        }
+    first_data_record = F.when(F.col("part") == 0, layout.banner_rows + 2).otherwise(1)
+    opened = split.withColumn("records", F.slice("records", first_data_record, F.size("records")))
+    opened = opened.withColumn("data_rows", F.size("records").cast("long"))
+    return _across_parts(opened) if in_parts else opened.withColumn("rows_before", F.lit(0))
+
+
+def _across_parts(opened: DataFrame) -> DataFrame:
+    whole_file = Window.partitionBy("file_id")
+    so_far = whole_file.orderBy("part")
+    context = opened.select(
+        "file_id",
+        "part",
+        F.first("headers").over(so_far).alias("headers"),
+        (F.sum("data_rows").over(so_far) - F.col("data_rows")).alias("rows_before"),
+        F.sum("data_rows").over(whole_file).alias("data_rows"),
     )
+    return lookup_join(opened.drop("headers", "data_rows"), context, ["file_id", "part"])
 
 
 def records(opened: DataFrame, headers: Mapping[str, str], footer_rows: int = 0) -> DataFrame:
@@ -48,20 +68,24 @@ def records(opened: DataFrame, headers: Mapping[str, str], footer_rows: int = 0)
     ``source_row`` counts a file's records from 1. A missing cell or column is null. The last
     ``footer_rows`` records of each file are dropped, whatever they hold.
     """
-    kept = F.slice("records", 1, F.greatest(F.size("records") - footer_rows, F.lit(0)))
-    positions = F.array(*map(position_of, headers.values())).alias("positions")
-    rows = (
-        opened.select("file_id", "file_name", positions, "records")
-        .select("file_id", "file_name", "positions", F.posexplode(kept).alias("index", "record"))
-        .withColumn("cells", _split_cells(F.col("record")))
-    )
-    # Spark cannot push a filter through a generator, where it would split each record again.
-    picked = F.transform("positions", lambda position: _unquote(F.get("cells", position)))
-    return rows.withColumn("picked", F.explode(F.array(picked))).select(
+    n_left = F.col("data_rows") - footer_rows - F.col("rows_before")
+    n_kept = F.greatest(F.least(n_left, F.size("records")), F.lit(0)).cast("int")
+    rows = opened.withColumn("positions", F.array(*map(position_of, headers.values()))).select(
         "file_id",
         "file_name",
-        (F.col("index") + 1).cast("long").alias("source_row"),
-        *(null_if_missing(F.col("picked")[i]).alias(name) for i, name in enumerate(headers)),
+        "rows_before",
+        "positions",
+        F.posexplode(F.slice("records", 1, n_kept)).alias("index", "record"),
+    )
+    picked = F.struct(
+        *(unquote(F.get("cells", F.col("positions")[i])).alias(name) for i, name in enumerate(headers))
+    )
+    source_row = (F.col("rows_before") + F.col("index") + 1).cast("long").alias("source_row")
+    # Spark cannot push a filter through a generator, where it would split each record again.
+    return (
+        rows.withColumn("cells", split_cells(F.col("record")))
+        .select("file_id", "file_name", source_row, F.inline(F.array(picked)))
+        .withColumns({name: null_if_missing(F.col(name)) for name in headers})
     )
 
 
@@ -72,31 +96,17 @@ def read_records(files: DataFrame, layout: Layout, footer_rows: int = 0) -> Data
 
 def all_headers(opened: DataFrame, layout: Layout) -> dict[str, str]:
     """The layout's columns and headers, followed by every further header that any file has."""
-    found = opened.select(F.explode_outer("headers").alias("header")).distinct()
+    unless_blank = F.nullif(F.col("headers"), F.lit([""]))
+    found = opened.select(F.explode(unless_blank).alias("header")).distinct()
     headers = {row.header for row in found.take(_MAX_HEADERS + 1)}
     if len(headers) > _MAX_HEADERS:
         raise InputError(f"The '{layout.kind}' files have over {_MAX_HEADERS} different headers.")
-    extra = sorted(headers - {None, *layout.headers.values()})
+    extra = sorted(headers - set(layout.headers.values()))
     return {**layout.headers, **{f"extra_{index}": header for index, header in enumerate(extra)}}
 
 
-def describe_files(files: DataFrame, layouts: Sequence[Layout]) -> list[DataFrame]:
-    """Per layout, each export's ``data_rows`` and ``absent_headers``."""
-    return [
-        open_files(files, layout).select(
-            "file_id",
-            "kind",
-            F.size("records").cast("long").alias("data_rows"),
-            layout.absent_headers().alias("absent_headers"),
-        )
-        for layout in layouts
-    ]
-
-
-def _split_cells(record: Column) -> Column:
-    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), quoted_cells).otherwise(F.split(record, ","))
-
-
-def _unquote(cell: Column) -> Column:
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+def describe_files(files: DataFrame, layout: Layout) -> DataFrame:
+    """Each export's ``data_rows`` and ``absent_headers``."""
+    absent_headers = layout.absent_headers().alias("absent_headers")
+    first_parts = open_files(files, layout).where("part = 0")
+    return first_parts.select("file_id", "kind", "data_rows", absent_headers)

@@ -1,7 +1,8 @@
 """Delivered files as a table with one unopened file per row.
 
 File jobs take such a table, so they work alike on folders and on an archive that holds many small
-files in Parquet. Its columns are ``file_id``, ``kind``, ``file_name`` and ``content``.
+files in Parquet. Its columns are ``file_id``, ``kind``, ``file_name`` and ``content``. A large CSV
+file takes several rows, which a further column ``part`` numbers.
 """
 
 from collections.abc import Sequence
@@ -12,34 +13,50 @@ from pyspark.sql import functions as F
 from daytally import filesystem
 from daytally.errors import InputError
 from daytally.operators.columns import union_by_name
+from daytally.sources.large_csv import split_into_parts
 from daytally.sources.tables import STREAM_OPTIONS
 
 Paths = str | Sequence[str]
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LARGEST_WHOLE_CSV = 32 << 20
 
 
-def read_files(spark: SparkSession, *, recursive: bool = False, **kinds: Paths) -> DataFrame:
+def read_files(
+    spark: SparkSession,
+    *,
+    recursive: bool = False,
+    largest_whole_csv: int = _LARGEST_WHOLE_CSV,
+    **kinds: Paths,
+) -> DataFrame:
     """The files of each kind, given as files or folders. A file's path is its ``file_id``.
 
     Like any Spark scan, this does not see names that start with ``_`` or ``.``, nor 0-byte files.
 
     Example::
 
-        read_files(spark, pos=["/exports/week-1", "/exports/week-2"], platform="/exports/orders.csv")
+        read_files(spark, pos=["/exports/week-1", "/exports/week-2"], platform="/exports/all.csv")
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
-    return union_by_name(
-        _as_file_table(reader.load(_existing(spark, kind, paths)), kind)
-        for kind, paths in kinds.items()
+    scans = {kind: reader.load(_existing(spark, kind, paths)) for kind, paths in kinds.items()}
+    files = union_by_name(
+        _as_file_table(_splitting_large_csv(scan, largest_whole_csv), kind)
+        for kind, scan in scans.items()
     )
+    return files.fillna({"part": 0}) if "part" in files.columns else files
 
 
 def stream_files(spark: SparkSession, kind: str, folder: str) -> DataFrame:
-    """The files that land anywhere under a folder, as a stream."""
+    """The files that land anywhere under a folder, as a stream of whole files."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(recursiveFileLookup=True, **STREAM_OPTIONS)
-    return _as_file_table(reader.load(*_existing(spark, kind, folder)), kind)
+    scan = reader.load(*_existing(spark, kind, folder))
+    return _as_file_table(scan.select("path", "content"), kind)
+
+
+def with_row_id(rows: DataFrame, position: str) -> DataFrame:
+    """Make a row's file and its ``position`` there the ``row_id`` that plans expect."""
+    return rows.withColumn("row_id", F.struct("file_id", position)).drop("file_id", position)
 
 
 def _existing(spark: SparkSession, kind: str, paths: Paths) -> list[str]:
@@ -52,15 +69,22 @@ def _existing(spark: SparkSession, kind: str, paths: Paths) -> list[str]:
     return [filesystem.escape_glob(path) for path in paths]
 
 
-def _as_file_table(scan: DataFrame, kind: str) -> DataFrame:
-    return scan.select(
-        F.col("path").alias("file_id"),
-        F.lit(kind).alias("kind"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "content",
+def _splitting_large_csv(scan: DataFrame, largest_whole: int) -> DataFrame:
+    # The scan applies a filter on the length alone before it opens a file.
+    is_large, is_csv = F.col("length") > largest_whole, F.col("path").endswith(".csv")
+    large = scan.where(is_large).select("path", is_csv.alias("is_csv")).collect()
+    large_csvs = [file.path for file in large if file.is_csv]
+    if not large_csvs:
+        return scan.select("path", "content")
+    spark, whole = scan.sparkSession, [scan.where(~is_large)]
+    if others := [filesystem.escape_glob(file.path) for file in large if not file.is_csv]:
+        whole.append(spark.read.load(others, "binaryFile"))
+    return union_by_name(
+        [*(files.select("path", "content") for files in whole), split_into_parts(spark, large_csvs)]
     )
 
 
-def with_row_id(rows: DataFrame, position: str) -> DataFrame:
-    """Make a row's file and its ``position`` there the ``row_id`` that plans expect."""
-    return rows.withColumn("row_id", F.struct("file_id", position)).drop("file_id", position)
+def _as_file_table(files: DataFrame, kind: str) -> DataFrame:
+    file_name = F.substring_index("path", "/", -1)
+    named = files.withColumns({"kind": F.lit(kind), "file_name": file_name})
+    return named.withColumnRenamed("path", "file_id")

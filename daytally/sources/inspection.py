@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from daytally.errors import InputError
 from daytally.operators.columns import union_by_name
+from daytally.operators.joins import lookup_join
+from daytally.operators.sizing import stage
 from daytally.sources import csv_files, workbooks
 from daytally.sources.layouts import CSV_LAYOUTS, Layout
 
 
 def csv_statuses(files: DataFrame, layouts: Sequence[Layout] = CSV_LAYOUTS) -> DataFrame:
     """The status of every CSV export of these layouts."""
-    described = union_by_name(csv_files.describe_files(files, layouts))
+    described = union_by_name(csv_files.describe_files(files, layout) for layout in layouts)
     return _with_status(described.withColumn("error", F.lit(None).cast("string")))
 
 
-def workbook_statuses(opened: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def workbook_statuses(opened: DataFrame) -> DataFrame:
     """The status of every opened workbook."""
-    return _with_status(workbooks.describe_files(opened, layouts))
+    return _with_status(workbooks.describe_files(opened))
 
 
 def ignored_files(files: DataFrame, is_export: Column) -> DataFrame:
@@ -45,6 +47,24 @@ def _with_status(described: DataFrame) -> DataFrame:
     )
 
 
+def repeated_files(**sources: DataFrame) -> DataFrame:
+    """The whole files whose content an earlier file of their kind has too, and so count twice."""
+    content = F.col("content").cast("binary")
+    files = union_by_name(
+        files.where(F.length(content) > 0).select(
+            F.lit(source).alias("source"),
+            "file_id",
+            "kind",
+            "file_name",
+            F.sha2(content, 256).alias("sha256"),
+        )
+        for source, files in sources.items()
+    )
+    files, same_file = stage(files, "digests"), ["source", "kind", "sha256"]
+    originals = files.groupBy(*same_file).agg(F.min("file_id").alias("first_file_id"))
+    return lookup_join(files, originals, same_file).where("file_id > first_file_id")
+
+
 def require_rows(**inputs: DataFrame) -> None:
     """Stop with every input named that has no rows."""
     empty = [name for name, rows in inputs.items() if rows.isEmpty()]

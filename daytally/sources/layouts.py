@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,9 +31,19 @@ MISSING_TEXTS = (
 )
 
 
+def is_missing(cell: Column) -> Column:
+    """Whether the text of a cell stands for no value."""
+    return cell.isin(*_missing_literals())
+
+
+@cache
+def _missing_literals() -> list[Column]:
+    return [F.lit(text) for text in MISSING_TEXTS]
+
+
 def null_if_missing(cell: Column) -> Column:
     """The text of a cell, or null if it stands for no value."""
-    return F.when(~cell.isin(*MISSING_TEXTS), cell)
+    return F.when(~is_missing(cell), cell)
 
 
 def position_of(header: str) -> Column:

@@ -12,7 +12,7 @@ from daytally.functions.money import AMOUNT, parse_amount
 from daytally.functions.times import from_serial_date
 from daytally.operators.sizing import spread
 from daytally.scratch import materialize
-from daytally.sources.layouts import MISSING_TEXTS, Layout, null_if_missing, position_of
+from daytally.sources.layouts import Layout, is_missing, null_if_missing, position_of
 from daytally.sources.xlsx import SHEET_ROW, unpack_sheets
 
 _TIME_COLUMNS = ("order_ts", "entry_date")
@@ -28,25 +28,30 @@ def open_workbooks(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     chosen = spread(files.where(is_workbook(layouts)).select("file_id", "kind", "content"))
     header_rows = {layout.kind: layout.banner_rows + 1 for layout in layouts}
     schema = StructType([*chosen.drop("content").schema, *from_arrow_schema(SHEET_ROW)])
-    has_data = F.exists("cells", lambda cell: ~cell.isin(*MISSING_TEXTS))
     unpacked = chosen.mapInArrow(partial(unpack_sheets, header_rows=header_rows), schema)
-    trimmed = F.transform("headers", lambda header: F.trim(header))
-    return materialize(unpacked.withColumns({"headers": trimmed, "has_data": has_data}), "sheets")
 
-
-def rows(opened: DataFrame, layout: Layout) -> DataFrame:
-    """The data rows of the usable workbooks of one layout, with ``file_id`` and ``sheet_row``."""
-    usable = opened.where(
-        (F.col("kind") == layout.kind) & F.col("has_data") & (F.size(layout.absent_headers()) == 0)
-    )
-    return usable.select(
-        "file_id", "sheet_row", *(_cell(*column).alias(column[0]) for column in layout.headers.items())
+    absent_headers, values = [], []
+    for layout in layouts:
+        is_of_layout = F.col("kind") == layout.kind
+        cells = (_cell(name, header).alias(name) for name, header in layout.headers.items())
+        absent_headers.append(F.when(is_of_layout, layout.absent_headers()))
+        values.append(F.when(is_of_layout, F.struct(*cells)).alias(layout.kind))
+    converted = unpacked.select(
+        "file_id",
+        "kind",
+        "error",
+        F.coalesce(*absent_headers).alias("absent_headers"),
+        "sheet_row",
+        F.exists("cells", lambda cell: ~is_missing(cell)).alias("has_data"),
+        *values,
     )
+    return materialize(converted, "sheets")
 
 
 def _cell(name: str, header: str) -> Column:
-    text = null_if_missing(F.get("cells", position_of(header)))
-    is_number = F.array_contains("number_cells", position_of(header))
+    position = position_of(header)
+    text = null_if_missing(F.get("cells", position))
+    is_number = F.array_contains("number_cells", position)
     if name in _TIME_COLUMNS:
         # A number that is no date stays as it is, and is found unreadable like any such text.
         return F.coalesce(F.when(is_number, from_serial_date(text).cast("string")), text)
@@ -56,11 +61,14 @@ def _cell(name: str, header: str) -> Column:
     return text
 
 
-def describe_files(opened: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def rows(opened: DataFrame, layout: Layout) -> DataFrame:
+    """The data rows of the usable workbooks of one layout, with ``file_id`` and ``sheet_row``."""
+    is_usable = (F.col("kind") == layout.kind) & (F.size("absent_headers") == 0)
+    data_rows = opened.where(is_usable & F.col("has_data"))
+    return data_rows.select("file_id", "sheet_row", f"{layout.kind}.*")
+
+
+def describe_files(opened: DataFrame) -> DataFrame:
     """Each workbook's ``error``, or else its ``data_rows`` and ``absent_headers``."""
-    absent = F.coalesce(
-        *(F.when(F.col("kind") == layout.kind, layout.absent_headers()) for layout in layouts)
-    )
     data_rows = F.when(F.col("error").isNull(), F.count_if("has_data")).alias("data_rows")
-    files = opened.groupBy("file_id", "kind", "error", "headers").agg(data_rows)
-    return files.withColumn("absent_headers", absent).drop("headers")
+    return opened.groupBy("file_id", "kind", "error", "absent_headers").agg(data_rows)

@@ -1,6 +1,6 @@
 """Unpacking the first sheet of an XLSX file inside a task, which Spark has no reader for.
 
-This only turns a sheet into rows of text. Headers, missing values and types are Spark's work, in
+This only turns a sheet into rows of text. Columns, missing values and types are Spark's work, in
 :mod:`daytally.sources.workbooks`.
 """
 
@@ -68,7 +68,8 @@ def _file_rows(content: bytes, header_row: int) -> list[tuple]:
     except Exception as error:
         # A damaged file can fail in any layer, from the archive to a cell, and stops only itself.
         return [(f"{type(error).__name__}: {error}", None, None, None, None)]
-    headers = next((cells for number, cells, _ in rows if number == header_row), [])
+    header_cells = next((cells for number, cells, _ in rows if number == header_row), [])
+    headers = [cell and cell.strip(" ") for cell in header_cells]
     below = [row for row in rows if row[0] > header_row]
     return [(None, headers, *row) for row in [(None, None, None), *below]]
 

@@ -14,7 +14,8 @@ from daytally.jobs import audit_report, checks, loading, preparation, two_way_re
 from daytally.queries import catalog
 from daytally.rules import RULES, Rules, Tolerance
 from daytally.session import build_session
-from daytally.sinks.report import FileFormat, Report
+from daytally.sheets import LABELS_OF_QUERY
+from daytally.sinks.report import FileFormat, Report, Sheet
 from daytally.sinks.store import Store
 from daytally.sources.files import read_files, stream_files
 from daytally.streaming.totals import ingest_ticket_files
@@ -51,7 +52,8 @@ def consolidate(spark: SparkSession, args: Arguments) -> None:
 
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Delete a text from every cell of the platform's CSV exports."""
-    _print_counts({"orders": preparation.clean_export(spark, args.platform, args.output, args.text)})
+    orders = preparation.clean_export(spark, args.platform, args.output, args.text)
+    _print_counts({"orders": orders})
 
 
 def check(spark: SparkSession, args: Arguments) -> None:
@@ -96,7 +98,7 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of loaded tables, and save its result."""
-    result = catalog()[args.name](spark, args.data_dir)
+    result = Sheet(catalog()[args.name](spark, args.data_dir), LABELS_OF_QUERY.get(args.name, {}))
     _print_counts(_report(spark, args).write(**{args.name: result}))
 
 

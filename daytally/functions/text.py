@@ -63,7 +63,7 @@ def plain_form(name: Column) -> Column:
 
 @cache
 def _accented_and_base_letters() -> tuple[str, str]:
-    """Every character whose canonical decomposition starts with an ASCII letter, and that letter."""
+    """The characters that decompose into an ASCII letter and accents, and those letters."""
     bases = {
         character: base
         for character in map(chr, range(0x80, 0x10000))

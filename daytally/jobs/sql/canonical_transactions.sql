@@ -8,7 +8,9 @@ SELECT
     status, NULL, NULL, NULL
 FROM active_spanish_orders
 UNION ALL
-SELECT 'pos_orders', row_id, store, order_id, ts, business_date, amount, status, NULL, NULL, customer
+SELECT
+    'pos_orders', row_id, store, order_id, ts, business_date, amount,
+    status, NULL, NULL, customer
 FROM sales
 UNION ALL
 SELECT

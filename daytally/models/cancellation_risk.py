@@ -13,7 +13,7 @@ from daytally.scratch import materialize
 _HOURS = tuple(range(2, 24, 2))
 _AMOUNTS = (5, 10, 15, 20, 30, 50, 100)
 # A restaurant's own record weighs as much as the chain's once this many cancellations are expected.
-_CREDIBLE_CANCELLATIONS = 3
+_CREDIBLE_COUNT = 3
 
 
 def predict_cancellations(orders: DataFrame, predict_from: date) -> DataFrame:
@@ -37,9 +37,10 @@ def predict_cancellations(orders: DataFrame, predict_from: date) -> DataFrame:
         label=F.when(is_history, F.col("cancelled")),
         output="chain_risk",
     )
-    observed = F.count_if("cancelled") + _CREDIBLE_CANCELLATIONS
-    expected = F.sum(F.col("chain_risk").cast("decimal(10,9)")).cast("double") + _CREDIBLE_CANCELLATIONS
-    records = rated.where(is_history).groupBy("store_name").agg((observed / expected).alias("scale"))
+    # Summing decimals gives the same figure in whatever order the rows come.
+    expected = F.sum(F.col("chain_risk").cast("decimal(10,9)")).cast("double")
+    scale = (F.count_if("cancelled") + _CREDIBLE_COUNT) / (expected + _CREDIBLE_COUNT)
+    records = rated.where(is_history).groupBy("store_name").agg(scale.alias("scale"))
 
     scaled = F.col("chain_risk") * F.coalesce("scale", F.lit(1.0))
     risk = (scaled / (scaled + (1 - F.col("chain_risk")))).alias("risk")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions import money
-from daytally.operators.closest import match_closest
+from daytally.operators.closest import match_closest, with_partner_amount
 from daytally.operators.joins import lookup_join
 from daytally.plans.matching import timed_amounts
 from daytally.rules import RING_UP_WINDOW
@@ -55,7 +55,8 @@ def _learn_delays(rows: DataFrame, reach: int) -> DataFrame:
     quartiles = F.percentile_approx(lag, [0.25, 0.5, 0.75])
     n_links = F.count(lag)
     own_spread = money.fill_zero((quartiles[2] - quartiles[0]) / F.log(F.lit(4.0)))
-    spread = (own_spread * n_links + _PRIOR_SPREAD_SECONDS * _PRIOR_LINKS) / (n_links + _PRIOR_LINKS)
+    trust = n_links / (n_links + _PRIOR_LINKS)
+    spread = trust * own_spread + (1 - trust) * _PRIOR_SPREAD_SECONDS
     return (
         match_closest(rows, ["store", "amount"], reach)
         .where("is_pos")
@@ -76,21 +77,16 @@ def _link(rows: DataFrame, delays: DataFrame, reach: int) -> DataFrame:
     by_amount = materialize(by_amount, "by-amount")
     by_time = match_closest(by_amount.where(~is_linked).select(*rows.columns), ["store"], reach)
 
-    prices = rows.where(~is_pos).select("row_id", "amount").toDF("partner_id", "price")
-    return (
-        by_amount.unionByName(by_time)
-        .where(is_pos & is_linked)
-        .join(prices, "partner_id")
-        .select(
-            "store",
-            F.col("row_id").alias("pos_row_id"),
-            F.col("partner_id").alias("platform_row_id"),
-            "amount",
-            F.floor(F.col("second") / _HOUR).alias("hour"),
-            (F.col("second") - F.col("partner_second")).alias("surprise"),
-            money.amount_difference("amount", "price").alias("difference"),
-            F.round(F.try_divide("amount", "price").cast("double"), 2).alias("ratio"),
-        )
+    linked = by_amount.unionByName(by_time).where(is_pos & is_linked)
+    return with_partner_amount(linked, rows).select(
+        "store",
+        F.col("row_id").alias("pos_row_id"),
+        F.col("partner_id").alias("platform_row_id"),
+        "amount",
+        F.floor(F.col("second") / _HOUR).alias("hour"),
+        (F.col("second") - F.col("partner_second")).alias("surprise"),
+        money.amount_difference("amount", "partner_amount").alias("difference"),
+        F.round(F.try_divide("amount", "partner_amount").cast("double"), 2).alias("ratio"),
     )
 
 

@@ -53,7 +53,7 @@ def with_probability(
             VectorAssembler(inputCols=flags, outputCol="features"),
             # This penalty is a unit normal prior on each weight, which holds rare bands near 0.
             LogisticRegression(
-                weightCol="count", regParam=1 / n_examples, standardization=False, tol=1e-4
+                weightCol="count", regParam=1 / n_examples, standardization=False, maxIter=30
             ),
         ]
         model = Pipeline(stages=stages).fit(counts)

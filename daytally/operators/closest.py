@@ -56,6 +56,13 @@ def match_closest(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame
     return union_by_name([*settled, _solve_whole(rows, keys, reach)])
 
 
+def with_partner_amount(matched: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``partner_amount`` to the result of :func:`match_closest` on ``rows``."""
+    partners = rows.select(~F.col("is_pos"), "row_id", "amount")
+    keys = ["is_pos", "partner_id"]
+    return lookup_join(matched, partners.toDF(*keys, "partner_amount"), keys)
+
+
 def _solve_whole(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     return _solve(rows.withColumn("stand_in", F.lit(False)), keys, reach).drop(
         "stand_in", "settled"

@@ -16,6 +16,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def as_column(value: Column | str) -> Column:
+    """A column, given as such or by its name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of these columns is null."""
     return reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in names))

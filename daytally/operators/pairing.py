@@ -3,14 +3,14 @@
 Each side is numbered 1..n within a group, and rows with equal numbers form a pair.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.text import id_number
-from daytally.operators.columns import all_present, prefixed
-from daytally.operators.running import RowNumber, running
+from daytally.operators.columns import all_present, as_column, prefixed, union_by_name
+from daytally.operators.running import RowNumber, RunningSum, running
 from daytally.operators.slicing import Order
 
 SIDES = ("pos", "platform")
@@ -42,8 +42,10 @@ def rank_pair_join(
     """Pair the n-th till row with the n-th platform row of each group.
 
     Every input row appears exactly once, so a group gives as many rows as its longer side has. A
-    row with a null key belongs to no group and stands alone, with a null ``seq``. The join itself
-    cannot be skewed, because each side holds a join key only once.
+    row with a null key belongs to no group and stands alone, with a null ``seq``.
+
+    Both sides are ranked and paired in one shuffle. If a group is too large for a task it is ranked
+    in slices, and a second shuffle, by rank, brings the partners together.
 
     Returns:
         The keys, ``seq``, the flags ``has_pos`` and ``has_platform``, and each side's other
@@ -51,20 +53,46 @@ def rank_pair_join(
     """
     if not keys:
         raise ValueError("A rank-pair join needs at least one key.")
-    pairs = _ranked(pos, "pos", keys, order).join(
-        _ranked(platform, "platform", keys, order), [*keys, "_lane", "seq"], "full"
+    sort_keys = {f"_key{index}": as_column(key) for index, key in enumerate(order)}
+    rows = union_by_name(
+        _as_side(df, side, keys, sort_keys) for side, df in zip(SIDES, (pos, platform))
+    )
+    group, is_pos = [*keys, "_lane"], F.col("has_pos")
+    counts = {"_n_all": RowNumber(), "_n_pos": RunningSum(is_pos.cast("int"))}
+    seq = F.when(is_pos, F.col("_n_pos")).otherwise(F.col("_n_all") - F.col("_n_pos"))
+    ranked = running(rows, group, list(sort_keys), **counts).withColumn("seq", seq)
+
+    # Of two partners the till row comes second. It takes over the other's columns and stays.
+    partners = Window.partitionBy(*group, "seq").orderBy(is_pos)
+    pos_columns, platform_columns = (
+        [f"{side}_{name}" for name in df.columns if name not in keys]
+        for side, df in zip(SIDES, (pos, platform))
     )
-    flags = {f"has_{side}": F.col(f"has_{side}").isNotNull() for side in SIDES}
-    seq = F.when(F.col("_lane") == 0, F.col("seq"))
-    return pairs.withColumns({"seq": seq, **flags}).drop("_lane")
+    paired = ranked.select(
+        *keys,
+        F.when(F.col("_lane") == 0, F.col("seq")).alias("seq"),
+        is_pos,
+        (~F.coalesce(F.lag(is_pos).over(partners), is_pos)).alias("has_platform"),
+        *pos_columns,
+        *(F.coalesce(name, F.lag(name).over(partners)).alias(name) for name in platform_columns),
+        F.lead(is_pos).over(partners).isNull().alias("_stays"),
+    )
+    return paired.where("_stays").drop("_stays")
 
 
-def _ranked(df: DataFrame, side: str, keys: Sequence[str], order: Order) -> DataFrame:
+def _as_side(
+    df: DataFrame, side: str, keys: Sequence[str], sort_keys: Mapping[str, Column]
+) -> DataFrame:
+    is_pos = side == "pos"
     # Rows without a group are spread over many lanes that only their own side uses.
-    lone_lane = (F.pmod(F.hash(order[-1]), _LONE_LANES) + 1) * (1 if side == "pos" else -1)
-    in_lanes = df.withColumn("_lane", F.when(all_present(keys), 0).otherwise(lone_lane))
-    ranked = running(in_lanes, [*keys, "_lane"], order, seq=RowNumber())
-    return prefixed(ranked, side, [*keys, "_lane", "seq"]).withColumn(f"has_{side}", F.lit(True))
+    *_, tie_break = sort_keys.values()
+    lone_lane = (F.pmod(F.hash(tie_break), _LONE_LANES) + 1) * (1 if is_pos else -1)
+    shared = {
+        "_lane": F.when(all_present(keys), 0).otherwise(lone_lane),
+        "has_pos": F.lit(is_pos),
+        **sort_keys,
+    }
+    return prefixed(df.withColumns(shared), side, keep=[*keys, *shared])
 
 
 def is_two_sided() -> Column:

@@ -20,10 +20,10 @@ _N_PIECES = MAX_EDITS + 1
 
 
 def with_closest_name(rows: DataFrame, known: DataFrame, name: str, entry: Column) -> DataFrame:
-    """Add as ``closest`` the ``entry`` of the known row whose ``name`` is nearest, and ``distance``.
+    """Add the ``distance`` to the known row of the nearest ``name``, and its ``entry``.
 
-    Names are compared in plain form, and equal distances go to the smallest entry. Both columns
-    are null if no known name is within two edits.
+    The entry's column is ``closest``. Names are compared in plain form, and equal distances go to
+    the smallest entry. Both columns are null if no known name is within two edits.
     """
     plain = plain_form(F.col(name))
     texts = rows.withColumn("text", plain)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.operators.columns import as_column
 from daytally.operators.joins import lookup_join
 from daytally.operators.sizing import fits_one_task, rows_per_slice
 from daytally.scratch import materialize
@@ -25,13 +26,13 @@ Order = Sequence[Column | str]
 _SAMPLES_PER_SLICE = 16
 # Slices grow beyond their target rather than beyond this count, which bounds what is broadcast.
 _MAX_CUTS = 65_536
+# Up to this many hot stores are named in a filter, so that the scan can skip all others.
 _MAX_LISTED_KEYS = 1_000
 
 
 def sort_position(order: Order) -> Column:
     """One value that compares as the sort keys do."""
-    keys = (F.col(key) if isinstance(key, str) else key for key in order)
-    return F.struct(*(key.alias(f"key{index}") for index, key in enumerate(keys)))
+    return F.struct(*(as_column(key).alias(f"key{index}") for index, key in enumerate(order)))
 
 
 @dataclass(frozen=True)
@@ -81,10 +82,12 @@ def plan_slices(
         return None
     first_key = F.col(keys[0])
     cut_counts = dict(cuts.groupBy(first_key).agg(F.max(F.size("_cuts"))).collect())
+    if not cut_counts:
+        return None
     may_be_large = F.lit(True)
     if len(cut_counts) <= _MAX_LISTED_KEYS:
         may_be_large = first_key.isin(*cut_counts) | first_key.isNull()
-    return Slicing(keys, order, cuts, max(cut_counts.values(), default=0), may_be_large)
+    return Slicing(keys, order, cuts, max(cut_counts.values()), may_be_large)
 
 
 def _find_cuts(

@@ -39,13 +39,13 @@ def compare_totals(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge partial counts and totals: sum every other column per key, keeping its type."""
-    figures = totals.drop(*keys).schema
-    return totals.groupBy(*keys).agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in figures))
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in totals.drop(*keys).schema]
+    return totals.groupBy(*keys).agg(*sums)
 
 
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Per key, the ``values`` of the row that sorts last by ``order``, reduced before the shuffle."""
+    """Per key, the ``values`` of the last row by ``order``, reduced before the shuffle."""
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     return df.groupBy(*keys).agg(*(F.max_by(name, position).alias(name) for name in values))

@@ -139,7 +139,7 @@ def lag_profile(till_orders: DataFrame, mapped_orders: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("reached") * 100 >= F.col("n_sales") * percent, lag))
 
     return (
-        lookup_join(ranked, sizes, ["store"])
+        lookup_join(ranked, sizes, ["store"], nulls_match=True)
         .groupBy("store", "n_sales")
         .agg(
             F.min(lag).alias("min_lag"),

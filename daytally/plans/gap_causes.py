@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions import money
 from daytally.functions.times import SECONDS_PER_DAY
-from daytally.operators.closest import match_closest
+from daytally.operators.closest import match_closest, with_partner_amount
 from daytally.operators.columns import union_by_name, with_store_day
 from daytally.operators.joins import flag_membership, unmatched_rows
 from daytally.operators.running import RowNumber, running
@@ -23,7 +23,9 @@ from daytally.plans.tickets import TICKET_IDENTITY
 from daytally.rules import RING_UP_WINDOW, STORE_DAY
 from daytally.scratch import materialize
 
+_ENTRY = (*STORE_DAY, "row_id", "second", "amount", "is_pos", "in_totals", "cause")
 _AGREES = "agrees"
+_LARGEST_PRICE_RATIO = 4
 
 
 def explain_gaps(
@@ -40,6 +42,7 @@ def explain_gaps(
     - ``cancelled_order``: a ticket equals an order that was cancelled.
     - ``split_ticket``: an order equals two consecutive tickets. This moves money only at midnight.
     - ``discount``: a ticket and an order are close in time but differ in price, either way.
+    - ``amount_mismatch``: the same, by more than any discount or fee, as after a slipped decimal.
     - ``refund``, ``ticket_without_order`` and ``unrung_order``: whatever is left.
 
     Tickets and orders that agree are not listed, nor are store-days that have nothing else.
@@ -77,34 +80,26 @@ def _entries(tickets: DataFrame, orders: DataFrame) -> DataFrame:
         dated = with_second(with_store_day(rows)).withColumn("alone", alone)
         copies = running(dated, [*identity, "alone"], best_first, copy=RowNumber())
         cause = F.when(F.col("copy") > 1, "repeated_export").when(F.isnull("amount"), "no_amount")
-        return copies.select(
-            *STORE_DAY,
-            "row_id",
-            "second",
-            "amount",
-            F.lit(is_pos).alias("is_pos"),
-            F.col("is_channel" if is_pos else "is_active").alias("in_totals"),
-            cause.alias("cause"),
-        )
+        in_totals = F.col("is_channel" if is_pos else "is_active")
+        described = {"is_pos": F.lit(is_pos), "in_totals": in_totals, "cause": cause}
+        return copies.withColumns(described).select(*_ENTRY)
 
     return side(tickets, True, TICKET_IDENTITY, ["row_id"]).unionByName(
         side(orders, False, ["store", "order_id"], [F.bitwise_not("row_id")])
     )
 
 
-def _match(
-    rows: DataFrame, eligible: Column, keys: Sequence[str], reach: int, cause: Column
-) -> DataFrame:
-    """Give ``cause`` to the eligible rows that find a partner, and pass all other rows through."""
-    matched = match_closest(rows.where(eligible), keys, reach)
+def _judged(matched: DataFrame, cause: Column, *not_tried: DataFrame) -> DataFrame:
+    """Give ``cause`` to the rows that found a partner, and put back those that took no part."""
     judged = matched.withColumn("cause", F.when(F.col("partner_id").isNotNull(), cause))
-    return judged.select(*rows.columns).unionByName(rows.where(~eligible))
+    return union_by_name([judged, *not_tried]).select(*_ENTRY)
 
 
 def _equal_amounts(rows: DataFrame, reach: int) -> DataFrame:
     day, partner_day = (F.floor(F.col(c) / SECONDS_PER_DAY) for c in ("second", "partner_second"))
     cause = F.when(day == partner_day, _AGREES).otherwise("midnight_crossing")
-    return _match(rows, F.col("in_totals"), ["store", "amount"], reach, cause)
+    matched = match_closest(rows.where("in_totals"), ["store", "amount"], reach)
+    return _judged(matched, cause, rows.where("NOT in_totals"))
 
 
 def _uncounted_rows(rows: DataFrame, reach: int) -> DataFrame:
@@ -113,9 +108,8 @@ def _uncounted_rows(rows: DataFrame, reach: int) -> DataFrame:
         "wrong_tender"
     )
     suspects = rows.withColumn("suspicion", suspicion)
-    keys = ["store", "amount", "suspicion"]
-    judged = _match(suspects, F.lit(True), keys, reach, F.col("suspicion"))
-    return judged.where("in_totals").drop("suspicion")
+    matched = match_closest(suspects, ["store", "amount", "suspicion"], reach)
+    return _judged(matched, F.col("suspicion")).where("in_totals")
 
 
 def _split_tickets(rows: DataFrame, reach: int) -> DataFrame:
@@ -125,7 +119,7 @@ def _split_tickets(rows: DataFrame, reach: int) -> DataFrame:
     splits = matched.where(F.col("is_pos") & F.col("partner_id").isNotNull())
     splits = materialize(splits.select("row_id", "second_row_id", "partner_id"), "splits")
     # A ticket that ends one split cannot also start the next.
-    splits = unmatched_rows(splits, splits.select(F.col("second_row_id").alias("row_id")), ["row_id"])
+    splits = unmatched_rows(splits, splits.select("second_row_id").toDF("row_id"), ["row_id"])
     members = splits.unpivot([], splits.columns, "role", "row_id").withColumn(
         "is_pos", F.col("role") != "partner_id"
     )
@@ -134,4 +128,8 @@ def _split_tickets(rows: DataFrame, reach: int) -> DataFrame:
 
 
 def _price_differences(rows: DataFrame, reach: int) -> DataFrame:
-    return _match(rows, F.col("amount") > 0, ["store"], reach, F.lit("discount"))
+    is_paid, amounts = F.col("amount") > 0, ("amount", "partner_amount")
+    matched = with_partner_amount(match_closest(rows.where(is_paid), ["store"], reach), rows)
+    is_plausible = F.greatest(*amounts) <= F.least(*amounts) * _LARGEST_PRICE_RATIO
+    cause = F.when(is_plausible, "discount").otherwise("amount_mismatch")
+    return _judged(matched, cause, rows.where(~is_paid))

@@ -77,17 +77,9 @@ def suspect_postings(ledger: DataFrame, till_orders: DataFrame, registry: DataFr
         F.min(F.when(amount >= 0, F.col("row_id"))).alias("first_booking"),
         F.min(F.when(amount < 0, F.col("row_id"))).alias("first_reversal"),
     )
-    sales = compare_totals(STORE_DAY, pos=till_orders.where("is_sale")).select(
-        *STORE_DAY, money.round_money("pos_total").alias("own_sales")
-    )
-    day_before = sales.select(
-        "store",
-        F.date_add("business_date", 1).alias("business_date"),
-        F.col("own_sales").alias("previous_sales"),
-    )
     compared = flag_membership(sized, registry, ["store"], "is_known_store")
     compared = lookup_join(compared, firsts, same_size)
-    compared = lookup_join(lookup_join(compared, sales, STORE_DAY), day_before, STORE_DAY)
+    compared = lookup_join(compared, _sales_of_day_and_day_before(till_orders), STORE_DAY)
 
     first_alike = F.when(amount < 0, F.col("first_reversal")).otherwise(F.col("first_booking"))
     is_a_day_late = (amount == F.col("previous_sales")) & ~amount.eqNullSafe(F.col("own_sales"))
@@ -102,6 +94,19 @@ def suspect_postings(ledger: DataFrame, till_orders: DataFrame, registry: DataFr
     return judged.where(F.col("problem").isNotNull())
 
 
+def _sales_of_day_and_day_before(till_orders: DataFrame) -> DataFrame:
+    days_later, sold = F.col("days_later"), money.round_money("pos_total")
+    return (
+        compare_totals(STORE_DAY, pos=till_orders.where("is_sale"))
+        .withColumn("days_later", F.explode(F.lit([0, 1])))
+        .groupBy("store", F.date_add("business_date", days_later).alias("business_date"))
+        .agg(
+            F.max(F.when(days_later == 0, sold)).alias("own_sales"),
+            F.max(F.when(days_later == 1, sold)).alias("previous_sales"),
+        )
+    )
+
+
 def running_gap(ledger: DataFrame, till_orders: DataFrame, clear_within: int = 1) -> DataFrame:
     """Each store's ledger-minus-till gap by day, carried forward, and when it last cleared."""
     totals = compare_totals(

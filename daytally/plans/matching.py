@@ -81,7 +81,7 @@ def preceding_orders(
 def wrong_tender_candidates(
     tickets: DataFrame, orders: DataFrame, window: RingUpWindow = RING_UP_WINDOW
 ) -> DataFrame:
-    """Orders that no channel ticket fits in amount and time, but a ticket of another tender does."""
+    """Orders that no channel ticket fits in amount and time, but one of another tender does."""
     second, is_channel = F.col("second"), F.col("is_channel")
     found = asof_join(
         with_second(orders.where("is_active")),
@@ -177,7 +177,7 @@ def closest_time_matches(
 def tolerance_match_counts(
     tickets: DataFrame, orders: DataFrame, tolerance: Tolerance = TOLERANCE
 ) -> DataFrame:
-    """Per store-day, the most pairs that could agree, beside those that rank pairing makes agree."""
+    """Per store-day, the most pairs that could agree, and those that agree when paired by rank."""
     is_complete = all_present([*STORE_DAY, "amount"])
     counts = count_tolerance_matches(
         where_parsed(tickets.where("is_channel"), is_complete),
@@ -190,7 +190,7 @@ def tolerance_match_counts(
 
 
 def waterfall(till_orders: DataFrame, orders: DataFrame, registry: DataFrame) -> DataFrame:
-    """Match sales to orders by cited id, then what is left by equal amount, then the rest by rank."""
+    """Match sales to orders by cited id, what is left by equal amount, and the rest by rank."""
     columns = ["row_id", *STORE_DAY, "order_ts", "amount"]
     placed = map_stores(orders.where("is_active"), numbered_names(registry).distinct())
     sales = till_orders.where("is_sale").select(*columns, F.col("comment_ref").alias("ref"))

@@ -24,4 +24,5 @@ def with_side_details(pairs: DataFrame) -> DataFrame:
 
 def in_report_order(pairs: DataFrame) -> DataFrame:
     """Sort by store as text, day and rank, with the rows that lack one of them last."""
-    return pairs.orderBy(*map(F.asc_nulls_last, [*STORE_DAY, "seq"]))
+    # The last key keeps a store's undated rows, which tie on all others, from sharing one task.
+    return pairs.orderBy(*map(F.asc_nulls_last, [*STORE_DAY, "seq"]), F.spark_partition_id())

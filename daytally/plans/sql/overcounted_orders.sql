@@ -1,6 +1,7 @@
 SELECT
     store, order_id, count(*) OVER w AS n_rows, status AS latest_status,
-    (sum(if(status = 'Cancelado', 0, coalesce(amount, 0))) OVER w)::DECIMAL(28, 4) AS counted_amount,
+    (sum(if(status = 'Cancelado', 0, coalesce(amount, 0))) OVER w)::DECIMAL(28, 4)
+        AS counted_amount,
     if(status = 'Cancelado', 0, coalesce(amount, 0))::DECIMAL(18, 4) AS due_amount,
     (counted_amount - due_amount)::DECIMAL(28, 4) AS excess_amount
 FROM spanish_orders

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, strftime(business_date, '%Y-%m') AS month FROM ticket_order_pairs WHERE seq IS NOT NULL
+    SELECT *, strftime(business_date, '%Y-%m') AS month
+    FROM ticket_order_pairs WHERE seq IS NOT NULL
 )
 SELECT
     CASE WHEN store IS NULL THEN 'all' WHEN month IS NULL THEN 'store' ELSE 'store_month' END

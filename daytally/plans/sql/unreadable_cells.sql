@@ -11,7 +11,8 @@ FROM (
     UNION ALL SELECT 'platform_orders_en', row_id, 'order_ts', order_ts,
         row_id IN (SELECT row_id FROM active_mapped_orders)
     FROM english_orders WHERE ts IS NULL
-    UNION ALL SELECT 'pos_orders', row_id, 'order_ts', order_ts, row_id IN (SELECT row_id FROM sales)
+    UNION ALL SELECT 'pos_orders', row_id, 'order_ts', order_ts,
+        row_id IN (SELECT row_id FROM sales)
     FROM till_orders WHERE ts IS NULL
     UNION ALL SELECT 'ledger_entries', row_id, 'entry_date', entry_date, false
     FROM ledger_lines WHERE ts IS NULL

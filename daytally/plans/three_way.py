@@ -7,7 +7,7 @@ from daytally import sheets
 from daytally.functions import money
 from daytally.functions.text import reference_matches
 from daytally.functions.times import minutes_between
-from daytally.operators.columns import prefixed, union_by_name, with_store_day
+from daytally.operators.columns import prefixed, relabel, union_by_name, with_store_day
 from daytally.operators.joins import flag_membership, lookup_join
 from daytally.operators.pairing import by_amount, by_order_number, is_two_sided, rank_pair_join
 from daytally.operators.totals import compare_totals
@@ -20,9 +20,8 @@ STRATEGIES = {"amount": by_amount, "sequence": by_order_number}
 
 def postings(ledger: DataFrame) -> DataFrame:
     """The delivery channel's ledger lines, one row each."""
-    return ledger.where("is_posting").select(
-        "row_id", "business_date", "store", F.col("amount").alias("ledger_amount")
-    )
+    lines = ledger.where("is_posting").withColumnRenamed("amount", "ledger_amount")
+    return lines.select("row_id", *sheets.POSTINGS)
 
 
 def cancellations(mapped_orders: DataFrame) -> DataFrame:
@@ -58,11 +57,16 @@ def store_day_pairs(till_orders: DataFrame, mapped_orders: DataFrame, strategy:
     return ranked_pairs(with_store_day(till_orders), with_store_day(mapped_orders), strategy)
 
 
+def detailed_pairs(till_orders: DataFrame, mapped_orders: DataFrame, strategy: str) -> DataFrame:
+    """The :func:`ranked_pairs` with each side's own store, date, time, rank and key."""
+    return with_side_details(ranked_pairs(till_orders, mapped_orders, strategy))
+
+
 def pairs(till_orders: DataFrame, mapped_orders: DataFrame, strategy: str = "amount") -> DataFrame:
     """The sheet of pairs. By amount it shows the whole difference, by sequence the lag."""
     columns = sheets.AMOUNT_PAIRS if strategy == "amount" else sheets.SEQUENCE_PAIRS
-    ranked = ranked_pairs(till_orders, mapped_orders, strategy)
-    return _validated(ranked, mapped_orders).select(*columns)
+    detailed = detailed_pairs(till_orders, mapped_orders, strategy)
+    return _flag_cancelled(detailed, mapped_orders).select(*columns)
 
 
 def dual_pairing(till_orders: DataFrame, mapped_orders: DataFrame) -> DataFrame:
@@ -71,17 +75,19 @@ def dual_pairing(till_orders: DataFrame, mapped_orders: DataFrame) -> DataFrame:
         ranked_pairs(till_orders, mapped_orders, name).withColumn("strategy", F.lit(name))
         for name in STRATEGIES
     )
-    return _validated(ranked, mapped_orders).select("strategy", *sheets.AMOUNT_PAIRS, "lag_minutes")
+    flagged = _flag_cancelled(with_side_details(ranked), mapped_orders)
+    return flagged.select("strategy", *sheets.AMOUNT_PAIRS, "lag_minutes")
 
 
-def _validated(ranked: DataFrame, mapped_orders: DataFrame) -> DataFrame:
+def _flag_cancelled(ranked: DataFrame, mapped_orders: DataFrame) -> DataFrame:
     listed = cancellations(mapped_orders).select(F.col("order_id").alias("platform_order_id"))
-    return with_side_details(flag_membership(ranked, listed, ["platform_order_id"], "is_cancelled"))
+    return flag_membership(ranked, listed, ["platform_order_id"], "is_cancelled")
 
 
-def store_view(pair_sheet: DataFrame) -> DataFrame:
-    """The columns of :func:`pairs` that a store manager needs."""
-    return pair_sheet.select(*sheets.THREE_WAY_STORE_VIEW)
+def store_view(pair_sheet: DataFrame, *, original_labels: bool = False) -> DataFrame:
+    """What a store manager needs of :func:`pairs` or :func:`detailed_pairs`, labelled or not."""
+    view = pair_sheet.select(*sheets.THREE_WAY_STORE_VIEW)
+    return relabel(view, sheets.THREE_WAY_STORE_VIEW) if original_labels else view
 
 
 def summary(ledger: DataFrame, till_orders: DataFrame, mapped_orders: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions import money
-from daytally.operators.columns import with_store_day
+from daytally.operators.columns import relabel, with_store_day
 from daytally.operators.pairing import by_amount, rank_pair_join
 from daytally.operators.totals import compare_totals
 from daytally.plans.pair_columns import with_side_details
@@ -15,7 +15,7 @@ from daytally.sheets import TWO_WAY_CANCELLATIONS, TWO_WAY_PAIRS, TWO_WAY_STORE_
 def ranked_pairs(
     tickets: DataFrame, orders: DataFrame, tolerance: Tolerance = TOLERANCE
 ) -> DataFrame:
-    """Pair by amount rank within each store-day, adding the unrounded difference and its verdict."""
+    """Pair by amount rank within each store-day, with the unrounded difference and its verdict."""
     ranked = rank_pair_join(
         tickets.where("is_channel"), orders.where("is_active"), STORE_DAY, by_amount()
     )
@@ -41,9 +41,10 @@ def pairs(tickets: DataFrame, orders: DataFrame, tolerance: Tolerance = TOLERANC
     return detailed.withColumns(shown).select(*TWO_WAY_PAIRS)
 
 
-def store_view(pair_sheet: DataFrame) -> DataFrame:
-    """The columns of :func:`pairs` that a store manager needs."""
-    return pair_sheet.select(*TWO_WAY_STORE_VIEW)
+def store_view(pair_sheet: DataFrame, *, original_labels: bool = False) -> DataFrame:
+    """The columns of :func:`pairs` that a store manager needs, optionally under their labels."""
+    view = pair_sheet.select(*TWO_WAY_STORE_VIEW)
+    return relabel(view, TWO_WAY_STORE_VIEW) if original_labels else view
 
 
 def daily_totals(tickets: DataFrame, orders: DataFrame) -> DataFrame:

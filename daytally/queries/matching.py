@@ -77,7 +77,7 @@ def closest_time_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_tolerance_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store-day, the pairs that could agree at best and those that agree when paired by rank."""
+    """Per store-day, the pairs that could agree at best and those that agree by rank."""
     exports = Exports(spark, data_dir)
     return matching.tolerance_match_counts(exports.tickets, exports.spanish_orders)
 

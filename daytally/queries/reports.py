@@ -64,7 +64,9 @@ def three_way_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def three_way_store_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit's pairs in the fifteen columns that store managers get."""
-    return three_way.store_view(three_way_pairs(spark, data_dir))
+    exports = Exports(spark, data_dir)
+    pairs = three_way.detailed_pairs(exports.till_orders, exports.mapped_orders, "amount")
+    return three_way.store_view(pairs)
 
 
 def three_way_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:

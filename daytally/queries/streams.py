@@ -61,7 +61,7 @@ def stream_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _new_store(spark)
     order_rows = tables.PLATFORM_ORDERS_ES.read_stream(spark, data_dir)
     orders.pass_distinct_states(order_rows, store).awaitTermination()
-    return store.read(orders.DISTINCT_STATES)
+    return orders.distinct_states(store)
 
 
 def stream_cancellation_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

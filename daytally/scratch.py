@@ -20,7 +20,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once and read it back, which cuts its lineage and fixes its rows."""
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(filesystem.escape_glob(path))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -63,6 +63,8 @@ TWO_WAY_CANCELLATIONS = {
     "cancel_type": "Tipo de rechazo",
 }
 
+POSTINGS = {"business_date": "FECHA_CUADRE", "store": "TIENDA", "ledger_amount": "MONTOS_CUADRE"}
+
 THREE_WAY_SUMMARY = {
     "business_date": "FECHA_SOFT",
     "store": "TIENDA_SOFT",
@@ -138,3 +140,18 @@ THREE_WAY_CANCELLATIONS = {
     "cancel_reason": "RAZON_CANCELACION",
     "cancel_owner": "PERSONAL_CANCELACION",
 }
+
+LABELS_OF_QUERY = {
+    "two_way_summary": TWO_WAY_SUMMARY,
+    "two_way_pairs": TWO_WAY_PAIRS,
+    "two_way_store_view": TWO_WAY_STORE_VIEW,
+    "two_way_cancellations": TWO_WAY_CANCELLATIONS,
+    "ledger_postings": POSTINGS,
+    "three_way_summary": THREE_WAY_SUMMARY,
+    "three_way_pairs": AMOUNT_PAIRS,
+    "three_way_store_view": THREE_WAY_STORE_VIEW,
+    "three_way_cancellations": THREE_WAY_CANCELLATIONS,
+    "sequence_pairs": SEQUENCE_PAIRS,
+    "summary_drilldown": DRILLDOWN,
+    "dual_pairing": AMOUNT_PAIRS | SEQUENCE_PAIRS,
+}

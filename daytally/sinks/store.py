@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,48 +69,49 @@ class Store:
         runs = self.live_batches()
         if not runs and like is None:
             raise InputError(f"Nothing has been stored in {self.folder}.")
-        return self._current(table, self._scan(table, runs, like), runs) if runs else like.limit(0)
+        return _current(table, self.scan(table, runs, like), runs) if runs else like.limit(0)
 
     def read_touched(
         self,
         table: StoredTable,
         arrivals: DataFrame,
         keys: Sequence[str],
+        *,
         like: DataFrame | None = None,
+        days_apart: int | None = None,
     ) -> DataFrame:
-        """The current rows that share ``keys`` with new rows, which they are ``like`` by default."""
+        """The current rows that share ``keys`` with newly arrived rows.
+
+        Args:
+            like: Rows with the table's schema, if the arrivals have another.
+            days_apart: How far from an arrival's day a row of interest can lie. The scan then
+                skips the rest of the history. It is 0 if the day is among the keys.
+        """
         like = arrivals if like is None else like
         runs = self.live_batches()
         if not runs:
             return like.limit(0)
-        stored = self._scan(table, runs, like)
-        if _DAY in keys:
-            # Parquet's statistics let the scan skip what lies outside these days.
-            first_day, last_day = arrivals.agg(F.min(_DAY), F.max(_DAY)).first()
-            stored = stored.where(F.col(_DAY).between(first_day, last_day))
-        return self._current(table, matched_rows(stored, arrivals, keys), runs)
+        stored = self.scan(table, runs, like)
+        if _DAY in keys or days_apart is not None:
+            stored = stored.where(_near_days_of(arrivals, days_apart or 0))
+        return _current(table, matched_rows(stored, arrivals, keys, nulls_match=True), runs)
 
     def compact(self, *tables: StoredTable) -> None:
         """Write a snapshot of all the store's tables, after which readers skip older batches."""
         with self.batch(_SNAPSHOT) as snapshot:
             for table in tables:
-                snapshot.write(table, self.read(table))
+                snapshot.write(table, _gathered_by_day(self.read(table)))
 
-    def _path(self, table: StoredTable, run: str) -> str:
+    def path(self, table: StoredTable, run: str) -> str:
+        """The folder of one batch of a table."""
         return f"{self.folder}/{table.name}/{_BATCH}={run}"
 
-    def _scan(self, table: StoredTable, runs: Sequence[str], like: DataFrame | None) -> DataFrame:
+    def scan(self, table: StoredTable, runs: Sequence[str], like: DataFrame | None) -> DataFrame:
+        """All rows that these batches wrote to a table, including those replaced since."""
         reader = self.spark.read.option("basePath", f"{self.folder}/{table.name}")
         if like is not None:
             reader = reader.schema(StructType(list(like.schema)).add(_BATCH, "string"))
-        return reader.parquet(*(filesystem.escape_glob(self._path(table, run)) for run in runs))
-
-    @staticmethod
-    def _current(table: StoredTable, rows: DataFrame, runs: Sequence[str]) -> DataFrame:
-        if table.keys and len(runs) > 1:
-            newest = rows.groupBy(*table.keys).agg(F.max(_BATCH).alias(_BATCH))
-            rows = lookup_join(rows, newest, newest.columns, "left_semi", nulls_match=True)
-        return (rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows).drop(_BATCH)
+        return reader.parquet(*(filesystem.escape_glob(self.path(table, run)) for run in runs))
 
 
 @dataclass(frozen=True)
@@ -122,10 +123,27 @@ class Batch:
 
     def write(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written so that later steps do not redo them."""
-        path = self.store._path(table, self.run)
-        if table.by_day:
-            # Rebalancing gathers each day into few files, yet splits a day that is too large.
-            rows.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(path)
-        else:
-            rows.write.parquet(path)
-        return self.store._scan(table, [self.run], rows).select(*rows.columns)
+        writer = _gathered_by_day(rows).write.partitionBy(_DAY) if table.by_day else rows.write
+        writer.parquet(self.store.path(table, self.run))
+        return self.store.scan(table, [self.run], rows).select(*rows.columns)
+
+
+def _current(table: StoredTable, rows: DataFrame, runs: Sequence[str]) -> DataFrame:
+    if table.keys and len(runs) > 1:
+        newest = rows.groupBy(*table.keys).agg(F.max(_BATCH).alias(_BATCH))
+        rows = lookup_join(rows, newest, newest.columns, "left_semi", nulls_match=True)
+    return (rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows).drop(_BATCH)
+
+
+def _near_days_of(rows: DataFrame, days_apart: int) -> Column:
+    """A filter made of plain dates, which Parquet's statistics can answer for whole files."""
+    day = F.col(_DAY)
+    first, last = (F.lit(end).cast("date") for end in rows.agg(F.min(day), F.max(day)).first())
+    return day.between(first - days_apart, last + days_apart) | day.isNull()
+
+
+def _gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Rebalancing puts each day into few files, yet splits a day that is too large for a task."""
+    if _DAY not in rows.columns:
+        return rows
+    return rows.hint("rebalance", _DAY).sortWithinPartitions(_DAY)

@@ -77,9 +77,8 @@ def records(opened: DataFrame, headers: Mapping[str, str], footer_rows: int = 0)
         "positions",
         F.posexplode(F.slice("records", 1, n_kept)).alias("index", "record"),
     )
-    picked = F.struct(
-        *(unquote(F.get("cells", F.col("positions")[i])).alias(name) for i, name in enumerate(headers))
-    )
+    cells = (unquote(F.get("cells", F.col("positions")[index])) for index in range(len(headers)))
+    picked = F.struct(*(cell.alias(name) for cell, name in zip(cells, headers)))
     source_row = (F.col("rows_before") + F.col("index") + 1).cast("long").alias("source_row")
     # Spark cannot push a filter through a generator, where it would split each record again.
     return (

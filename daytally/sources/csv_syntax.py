@@ -7,7 +7,7 @@ which ``""`` stands for a quote and which runs to the end of the text if it is n
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All repetitions are possessive, so matching takes linear time and no stack, however long a cell is.
+# All repetitions are possessive, so matching takes linear time and no stack, even in a long cell.
 _QUOTED = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"

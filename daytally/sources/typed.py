@@ -12,6 +12,7 @@ from daytally.functions.text import clean_id, file_stem, leading_token, referenc
 from daytally.functions.times import business_date, parse_timestamp
 from daytally.operators.columns import strip_substring
 from daytally.operators.joins import lookup_join
+from daytally.operators.sizing import stage
 from daytally.rules import RULES, Rules
 
 TICKET_FILE = ("folder", "file_name")
@@ -19,8 +20,9 @@ TICKET_FILE = ("folder", "file_name")
 
 def drop_footers(lines: DataFrame) -> DataFrame:
     """Remove the last line of each ticket file, whatever it holds."""
-    footers = lines.groupBy(*TICKET_FILE).agg(F.max("row_id").alias("row_id"))
-    return lines.join(footers.select("row_id"), "row_id", "left_anti")
+    footers = lines.groupBy(*TICKET_FILE).agg(F.max("row_id").alias("row_id")).select("row_id")
+    # Once stored, the footers have a known size, and Spark broadcasts them if it is small enough.
+    return lines.join(stage(footers, "footers"), "row_id", "left_anti")
 
 
 def tickets(lines: DataFrame, rules: Rules = RULES) -> DataFrame:

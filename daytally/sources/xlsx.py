@@ -30,6 +30,9 @@ SHEET_ROW = pa.schema(
 )
 
 _ROWS_PER_BATCH = 10_000
+_USUAL_WORKBOOK_PART = "xl/workbook.xml"
+# Limits of the format.
+_MAX_COLUMNS = 16_384
 _LARGEST_EXPONENT = 324
 
 # A row's number, the text of its cells by position, and the positions that hold numbers.
@@ -75,7 +78,9 @@ def _file_rows(content: bytes, header_row: int) -> list[tuple]:
 
 
 def _first_sheet(archive: ZipFile) -> Iterator[_Row]:
-    workbook = _related_parts(archive, "")["officeDocument"]
+    workbook = _USUAL_WORKBOOK_PART
+    if workbook not in archive.namelist():
+        workbook = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, workbook)
     first_tab = ElementTree.fromstring(archive.read(workbook)).find("{*}sheets/{*}sheet")
     sheet = next(parts[value] for name, value in first_tab.items() if name.endswith("}id"))
@@ -135,6 +140,8 @@ def _position(address: str) -> int:
     position = 0
     for letter in address.rstrip(string.digits):
         position = position * 26 + string.ascii_uppercase.index(letter) + 1
+    if not 0 < position <= _MAX_COLUMNS:
+        raise ValueError(f"{address!r} is no cell address")
     return position - 1
 
 

@@ -17,7 +17,7 @@ WITHOUT_ORDER_ID = StoredTable("without_order_id")
 CANCELLATIONS = StoredTable("cancellations")
 BURSTS = StoredTable("bursts", keys=("store_name",))
 
-_STATE = ("order_id", "store", "order_ts", "status", "amount")
+_STATE = ("order_id", "store", "order_ts", "status", "amount", "business_date")
 
 
 def pass_distinct_states(
@@ -32,7 +32,7 @@ def pass_distinct_states(
     def apply(orders: DataFrame, batch: Batch) -> None:
         has_id = F.col("order_id").isNotNull()
         states = orders.where(has_id).select(*_STATE).distinct()
-        seen = store.read_touched(DISTINCT_STATES, states, ["order_id"])
+        seen = store.read_touched(DISTINCT_STATES, states, ["order_id", "business_date"])
         batch.write(DISTINCT_STATES, unmatched_rows(states, seen, _STATE, nulls_match=True))
         batch.write(WITHOUT_ORDER_ID, orders.where(~has_id))
 
@@ -40,6 +40,11 @@ def pass_distinct_states(
     return stream_into(stream, store, [DISTINCT_STATES, WITHOUT_ORDER_ID], apply, every)
 
 
+def distinct_states(store: Store) -> DataFrame:
+    """The states passed on so far."""
+    return store.read(DISTINCT_STATES).drop("business_date")
+
+
 def track_cancellation_bursts(
     order_rows: DataFrame, store: Store, rules: Rules = RULES, every: str | None = None
 ) -> StreamingQuery:

@@ -75,7 +75,7 @@ def track_citations(
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         new = batch.write(ARRIVALS, rows)
-        earlier = store.read_touched(ARRIVALS, new, ["order_id"])
+        earlier = store.read_touched(ARRIVALS, new, ["order_id"], days_apart=1)
         new_sales, earlier_sales = (
             part.where(_IS_POS).withColumnRenamed("order_id", "comment_ref")
             for part in (new, earlier)
@@ -86,9 +86,10 @@ def track_citations(
         batch.write(CITATIONS, of_new_sales.unionByName(of_late_orders))
 
     sales = typed.till_orders(till_rows, rules).where("is_sale")
+    kept = ["row_id", "order_ts", "business_date"]
     stream = _one_stream(
-        sales.select("row_id", F.col("comment_ref").alias("order_id"), "order_ts", "store"),
-        typed.english_orders(order_rows, rules).select("row_id", "order_id", "order_ts", "status"),
+        sales.select(*kept, F.col("comment_ref").alias("order_id"), "store"),
+        typed.english_orders(order_rows, rules).select(*kept, "order_id", "status"),
     )
     usable = where_parsed(stream, all_present(["order_id", "order_ts"]))
     return stream_into(usable, store, [ARRIVALS, CITATIONS], apply, every)

@@ -76,7 +76,7 @@ def track_ledger_alerts(
     rules: Rules = RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep in ``LEDGER_ALERTS`` the store-days whose postings and sales differ by a cent or more."""
+    """Keep in ``LEDGER_ALERTS`` the store-days whose postings and sales differ, to the cent."""
 
     def apply(changed: DataFrame, batch: Batch) -> None:
         open_before = store.read_touched(LEDGER_ALERTS, changed, STORE_DAY)

@@ -35,7 +35,8 @@ def frame(spark, schema, rows):
 def file_table(spark, kind, contents, content_type="string"):
     """A table of files from ``(file_name, content)`` pairs, numbered from 1."""
     rows = [(number, kind, *file) for number, file in enumerate(contents, 1)]
-    return frame(spark, f"file_id long, kind string, file_name string, content {content_type}", rows)
+    schema = f"file_id long, kind string, file_name string, content {content_type}"
+    return frame(spark, schema, rows)
 
 
 def rows_of(df, *columns):

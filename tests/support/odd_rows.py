@@ -65,7 +65,8 @@ class _Draw(random.Random):
         day = datetime(2024, 3, 10) - timedelta(days=self.choice([0] * 8 + list(range(12))))
         minutes = self.choice((-5, 0, 2, 4, 55, 60, 150, 720, 1_000))
         moment = day + timedelta(minutes=minutes, seconds=self.choice((0, 0, 0, 1, -1)))
-        return moment.strftime(self.choice(["%Y-%m-%d %H:%M:%S"] * 4 + ["%m/%d/%Y %H:%M", "%Y-%m-%d"]))
+        forms = ["%Y-%m-%d %H:%M:%S"] * 4 + ["%m/%d/%Y %H:%M", "%Y-%m-%d"]
+        return moment.strftime(self.choice(forms))
 
     def amount_text(self):
         return self.choice(BAD_AMOUNTS if self.random() < 0.1 else AMOUNTS)
@@ -117,6 +118,7 @@ class _Draw(random.Random):
 
     def till_order(self):
         cited = self.order_id() or ""
+        comments = [f"{cited};app;x"] * 6 + [f"{cited}\n;", f"{cited}\r;", cited, None]
         return {
             "store": self.choice(NUMBERS),
             "order_id": self.order_id(),
@@ -125,7 +127,7 @@ class _Draw(random.Random):
             "status": self.choice(["Completed"] * 8 + ["Void", None]),
             "phone": self.choice(("000-0000-0000", "000-0000-0001", "", None)),
             "amount": self.amount(),
-            "comments": self.choice([f"{cited};app;x"] * 6 + [f"{cited}\n;", f"{cited}\r;", cited, None]),
+            "comments": self.choice(comments),
         }
 
     def ledger_line(self):

@@ -135,7 +135,7 @@ def test_distinct_states_survive_snapshots(odd_dir, feed, monkeypatch):
     monkeypatch.setattr(runner, "_BATCHES_PER_SNAPSHOT", 0)
     store = feed.run(orders.pass_distinct_states, tables.PLATFORM_ORDERS_ES, after_completing=False)
     assert len(store.live_batches()) == 1
-    assert_matches_statement(store.read(orders.DISTINCT_STATES), "stream_distinct_orders", odd_dir)
+    assert_matches_statement(orders.distinct_states(store), "stream_distinct_orders", odd_dir)
     assert not store.read(orders.WITHOUT_ORDER_ID).isEmpty()
 
 

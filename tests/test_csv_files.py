@@ -21,7 +21,7 @@ from tests.support.plain_files import csv_records, csv_text
 ABC = Layout("pos", {"a": "A", "b": "B", "c": "C"})
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Made-up cells that trip careless CSV code.
-AWKWARD = ('"', '""', ",", "\n", "\r\n", "\r", " ", "\\", "#", "N/A", "é", " Resto", "\t", "'", "\0")
+AWKWARD = (*"\"',\\# \t\r\n\0é", '""', "\r\n", "N/A", " Resto")
 
 
 def awkward_rows(draw, n_rows, n_cells):
@@ -58,7 +58,8 @@ def test_cells_are_found_by_header_in_any_dialect(spark):
 
 
 def test_banners_and_footers_are_counted_in_records(spark):
-    files = file_table(spark, "pos", [("x.csv", '"Sales\nreport"\n\nA,B\n1,2\n3,4\nSum\n"End\n"\n')])
+    text = '"Sales\nreport"\n\nA,B\n1,2\n3,4\nSum\n"End\n"\n'
+    files = file_table(spark, "pos", [("x.csv", text)])
     found = csv_files.read_records(files, Layout("pos", {"a": "A"}, banner_rows=1), footer_rows=2)
     assert rows_of(found, "source_row", "a") == Counter([(1, "1"), (2, "3")])
 
@@ -116,7 +117,9 @@ def test_a_rerun_of_consolidation_replaces_each_stores_dataset(spark, tmp_path):
     current = Report(spark, output).read()["tickets"]
     assert current.count() == 4
     assert current.columns[-2:] == ["Caja", "Mesa"]
-    assert len({Path(file).parent for file in current.inputFiles()}) == 2
+    saved = sorted(Path(output).glob("00000002-*/tickets/*/*.csv"))
+    in_file_order = [csv_records(file.read_text("utf-8"), ["Importe de pago"]) for file in saved]
+    assert in_file_order == [[("4",)], [("1",), ("2",), ("3",)]]
 
 
 def test_loading_again_adds_only_new_files(spark, tmp_path):
@@ -144,7 +147,8 @@ def opened_sample(sample_dir, tmp_path_factory):
 
     def rows(layout):
         return [
-            dict(zip(layout.headers, cells), folder=str(file["file_id"]), file_name=file["file_name"])
+            dict(zip(layout.headers, cells))
+            | {"folder": str(file["file_id"]), "file_name": file["file_name"]}
             for file in files
             if file["kind"] == layout.kind and file["file_name"].endswith(".csv")
             for cells in csv_records(file["content"], layout.headers.values())

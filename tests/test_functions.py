@@ -49,7 +49,8 @@ def test_tolerance_can_be_changed(check):
 
 def test_whole_difference_is_truncated_toward_zero(check):
     cases = {Decimal("11.99"): 1, Decimal("8.5"): -1, None: None}
-    check(lambda till: money.whole_unit_difference(till, F.lit(10), F.lit(True)), cases, money.AMOUNT)
+    platform, two_sided = F.lit(10), F.lit(True)
+    check(lambda till: money.whole_unit_difference(till, platform, two_sided), cases, money.AMOUNT)
 
 
 def test_times_need_every_digit_and_a_real_date(check):
@@ -105,10 +106,11 @@ def test_store_in_a_ledger_reference(check):
 
 
 def test_cited_id_in_a_comment(check):
-    cases = {"A1;app;x": "A1", " A1 ;": " A1 ", ";x": "", "none": None, "A\n1;": None, "A\r;": "A\r"}
-    check(text.leading_token, cases)
+    cases = {"A1;app;x": "A1", " A1 ;": " A1 ", ";x": "", "A\r;": "A\r"}
+    check(text.leading_token, cases | {"none": None, "A\n1;": None})
 
 
 def test_plain_form_of_a_name(check):
     decomposed = "Vi\N{COMBINING ACUTE ACCENT}a"
-    check(text.plain_form, {"VÍA  Ñandú-2": "vianandu2", decomposed: "via", "Øß\N{KELVIN SIGN}": "k"})
+    cases = {"VÍA  Ñandú-2": "vianandu2", decomposed: "via", "Øß\N{KELVIN SIGN}": "k"}
+    check(text.plain_form, cases)

@@ -130,10 +130,8 @@ def test_tolerance_matching_is_exact_when_reduced_in_blocks(spark):
         key: [[Decimal(draw.randint(0, 4 * key)) / 10 for _ in range(key)] for _ in "to"]
         for key in range(1, 60)
     }
-    sides = (
-        frame(spark, "key long, amount decimal(18,4)", [(k, a) for k in groups for a in groups[k][i]])
-        for i in (0, 1)
-    )
+    rows = ([(key, amount) for key in groups for amount in groups[key][side]] for side in (0, 1))
+    sides = (frame(spark, "key long, amount decimal(18,4)", side) for side in rows)
     result = count_tolerance_matches(*sides, ["key"], TOLERANCE, points_per_block=5)
     assert rows_of(result) == Counter((key, *match_counts(*groups[key])) for key in groups)
 
@@ -211,6 +209,7 @@ def test_each_planted_cause_of_a_gap_is_found(spark, tmp_path):
         ([ticket("01 14:05", "12.5")], [order("01 14:00", "14")]),
         ([ticket("01 17:05", "-3"), ticket("01 17:06", "abc")], [order("01 17:00", "15")]),
         ([ticket("01 20:00", "16")], []),
+        ([ticket("01 22:05", "18.50")], [order("01 22:00", "18.50")]),
         ([ticket("02 00:03", "17"), FOOTER], [order("01 23:58", "17")]),
     ]
     data_dir = write_data_dir(
@@ -219,13 +218,15 @@ def test_each_planted_cause_of_a_gap_is_found(spark, tmp_path):
         platform_orders_es=[row for _, orders in cases for row in orders],
     )
     first, second = date(2024, 3, 1), date(2024, 3, 2)
-    assert rows_of(matching.explain_gap_causes(spark, data_dir).drop("store", "day_gap")) == Counter(
+    causes = matching.explain_gap_causes(spark, data_dir)
+    assert rows_of(causes.drop("store", "day_gap")) == Counter(
         [
             (first, "repeated_export", 1, 0, 10),
             (first, "wrong_tender", 0, 1, -11),
             (first, "cancelled_order", 1, 0, 12),
             (first, "split_ticket", 2, 1, 0),
             (first, "discount", 1, 1, -1.5),
+            (first, "amount_mismatch", 1, 1, -1831.5),
             (first, "refund", 1, 0, -3),
             (first, "no_amount", 1, 0, 0),
             (first, "unrung_order", 0, 1, -15),

@@ -114,7 +114,7 @@ def test_rows_without_a_key_never_pair(spark):
 
 
 def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark):
-    facts = spark.range(0, 60_000, numPartitions=6).withColumn("key", F.greatest("id", F.lit(40_000)))
+    facts = spark.range(0, 60_000, numPartitions=6).selectExpr("id", "greatest(id, 40000) AS key")
     totals = facts.groupBy("key").count()
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -148,7 +148,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 def test_conforming_adds_drops_and_converts_columns(spark):
     loaded = frame(spark, "id double, store long, spare string", [(1234567890.0, 101, "x")])
     schema = StructType.fromDDL("store string, id string, note string")
-    assert rows_of(columns.conform_columns(loaded, schema)) == Counter([("101", "1234567890", None)])
+    conformed = columns.conform_columns(loaded, schema)
+    assert rows_of(conformed) == Counter([("101", "1234567890", None)])
     with pytest.raises(InputError, match="'orders' lacks the columns: note"):
         columns.require_columns(loaded, schema.names, "orders")
 

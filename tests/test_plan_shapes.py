@@ -38,8 +38,8 @@ def test_no_python_forced_broadcast_product_or_single_task(plan_of, query):
     assert not re.findall("Python|InArrow|Broadcast|Cartesian|SinglePartition", plan_of(query))
 
 
-def test_pairing_shuffles_each_side_once(plan_of):
-    assert plan_of(reports.two_way_pairs).count("Exchange hashpartitioning(store") == 2
+def test_both_sides_are_ranked_and_paired_in_one_shuffle(plan_of):
+    assert plan_of(reports.two_way_pairs).count("Exchange hashpartitioning(store") == 1
 
 
 def test_the_audit_summary_reads_few_columns_and_ranks_nothing(plan_of):

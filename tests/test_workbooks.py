@@ -152,7 +152,7 @@ def test_workbooks_give_what_their_loaded_rows_give(
     assert rows_of(query(spark, sample_dir), *expected.columns) == Counter(expected.fetchall())
 
 
-def test_platform_workbooks_keep_the_orders_that_no_registry_places(spark, sample_dir, opened_sample):
+def test_platform_workbooks_keep_unmapped_orders(spark, sample_dir, opened_sample):
     loaded = file_queries.load_platform_workbooks(spark, sample_dir)
     mapped = expected_rows("mapped_orders", opened_sample, "store, order_id, status, amount")
     unmapped = expected_rows("unmapped_orders", opened_sample, "NULL, order_id, status, amount")

@@ -132,7 +132,8 @@ def test_two_way_report_as_csv_with_original_labels(two_way, report, tmp_path):
         ]
     )
     assert rows_of(saved["cancellations"], "ID de pedido") == Counter([("9006",)])
-    assert rows_of(saved["coverage_warnings"]) == Counter([("store", "Norte"), ("date", "2024-03-02")])
+    uncovered = [("store", "Norte"), ("date", "2024-03-02")]
+    assert rows_of(saved["coverage_warnings"]) == Counter(uncovered)
     assert rows_of(saved["unreadable_cells"], "raw_text", "fatal") == Counter([("abc", "false")])
 
 
@@ -167,7 +168,8 @@ def test_audit_with_both_pairings(audit, report):
             (1, None, "A6", -8, 0, False, False),
         ]
     )
-    assert rows_of(saved["sequence_pairs"].where("store = '101'"), *sides, "lag_minutes") == Counter(
+    by_number = saved["sequence_pairs"].where("store = '101'")
+    assert rows_of(by_number, *sides, "lag_minutes") == Counter(
         [(1, "9", "A1", 2), (2, "10", "A2", -1), (3, "11", None, 0)]
     )
     figures = ["ledger_amount", "platform_total", "explained_difference", "residual"]

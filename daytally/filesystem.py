@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,17 +31,21 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder under ``parent`` that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
-    filesystem, location = _locate(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
-
-
 def escape_glob(path: str) -> str:
     """Make Spark's readers take brackets, braces and stars in a path literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class TemporaryFolder:
+    """A newly made folder of a random name, which goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/daytally-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

@@ -16,6 +16,11 @@ def file_stem(file_name: Column) -> Column:
     )
 
 
+def uri_path(uri: Column) -> Column:
+    """A file's URI as Spark spells its path. Unlike in a web form, ``+`` is not a space."""
+    return F.url_decode(F.regexp_replace(F.replace(uri, F.lit("+"), F.lit("%2B")), ":///", ":/"))
+
+
 def clean_id(identifier: Column) -> Column:
     """Undo a trip through a spreadsheet: ``1001.0`` becomes ``1001``, while ``A.0`` stays."""
     whole_number = F.regexp_replace(identifier, r"\A([0-9]+)\.0\z", "$1")

@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple, get_args
 from pyspark.sql import DataFrame
 
 from daytally import sheets
-from daytally.plans import registry, three_way, unreadable
+from daytally.plans import registry, three_way, unreadable, worksheets
 from daytally.plans.pair_columns import in_report_order
 from daytally.rules import RULES, Rules
 from daytally.scratch import materialize
@@ -96,6 +96,12 @@ def from_tables(
     return report.write(**_sheets(inputs, exports.rules, pairing, strict))
 
 
+def save_review_lines(exports: Exports, report: Report) -> DataFrame:
+    """Save the order-number pairs by store, day and signed difference, in that order."""
+    lines = worksheets.pairs_by_difference(exports.till_orders, exports.mapped_orders)
+    return report.write(lines=lines.orderBy("line_no"))["lines"]
+
+
 def _sheets(inputs: _Inputs, rules: Rules, pairing: Pairing, strict: bool) -> dict[str, Sheet]:
     if pairing not in get_args(Pairing):
         raise ValueError(f"pairing must be one of {get_args(Pairing)}, not {pairing!r}.")

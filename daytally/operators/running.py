@@ -83,6 +83,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Order, **measures: Measur
     slicing = plan_slices(df, keys, order)
     if slicing:
         return _running_in_slices(df, slicing, measures)
+    return running_in_small_groups(df, keys, order, **measures)
+
+
+def running_in_small_groups(
+    df: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
+) -> DataFrame:
+    """:func:`running` for groups known to fit a task. Calls with equal keys share one shuffle."""
     group = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumns({name: measure.over(group) for name, measure in measures.items()})
 

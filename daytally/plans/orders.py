@@ -1,14 +1,21 @@
 """Platform orders over time: their latest state, their history and bursts of cancellations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions import money
 from daytally.functions.times import epoch_seconds, seconds_between
 from daytally.operators.joins import lookup_join
-from daytally.operators.running import Previous, RowNumber, running
-from daytally.operators.sizing import stage
+from daytally.operators.running import (
+    Measure,
+    Previous,
+    RowNumber,
+    running,
+    running_in_small_groups,
+)
+from daytally.operators.slicing import plan_slices
 from daytally.operators.totals import latest_per_key
+from daytally.scratch import materialize
 
 _STATE = ("row_id", "store_name", "order_ts", "status", "amount", "cancel_reason", "cancel_owner")
 
@@ -33,21 +40,19 @@ def merge_states(states: DataFrame) -> DataFrame:
 
 def status_history(sightings: DataFrame) -> DataFrame:
     """One version for each time an order's status or amount changed from export to export."""
-    state = F.struct("status", "amount")
-    exports = latest_per_key(
-        sightings, ["order_id", "exported_at"], ["row_id"], ["status", "amount"]
-    )
-    compared = running(
-        stage(exports, "exports"), ["order_id"], ["exported_at"], before=Previous(state)
-    )
-    changes = stage(compared.where(~state.eqNullSafe(F.col("before"))).drop("before"), "changes")
-    versions = running(changes, ["order_id"], ["exported_at"], version=RowNumber())
-    closed = running(
-        stage(versions, "versions"),
-        ["order_id"],
-        [-F.col("version")],
-        valid_to=Previous(F.col("exported_at")),
-    )
+    state, order = F.struct("status", "amount"), ["order_id"]
+    exports = latest_per_key(sightings, [*order, "exported_at"], ["row_id"], ["status", "amount"])
+    has_hot_order = plan_slices(sightings, order, ["row_id"]) is not None
+
+    def along(rows: DataFrame, position: Column | str, **measures: Measure) -> DataFrame:
+        if has_hot_order:
+            return running(materialize(rows, "history"), order, [position], **measures)
+        return running_in_small_groups(rows, order, [position], **measures)
+
+    compared = along(exports, "exported_at", before=Previous(state))
+    changes = compared.where(~state.eqNullSafe(F.col("before"))).drop("before")
+    versions = along(changes, "exported_at", version=RowNumber())
+    closed = along(versions, -F.col("version"), valid_to=Previous(F.col("exported_at")))
     valid_from = F.col("exported_at").alias("valid_from")
     return closed.select("order_id", "version", "status", "amount", valid_from, "valid_to")
 

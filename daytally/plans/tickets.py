@@ -70,11 +70,9 @@ def repeated_tickets(tickets: DataFrame) -> DataFrame:
 def number_gaps(tickets: DataFrame) -> DataFrame:
     """The runs of ticket numbers that are missing between a store's smallest and greatest."""
     number, previous = F.col("number"), F.col("previous")
-    numbered = tickets.select(
-        "store", id_number(F.col("order_id"), max_digits=18).cast("long").alias("number")
-    )
-    numbers = stage(where_parsed(numbered, number.isNotNull()).distinct(), "numbers")
-    neighbours = running(numbers, ["store"], ["number"], previous=Previous(number))
+    numbered = tickets.withColumn("number", id_number(F.col("order_id"), 18).cast("long"))
+    numbered = where_parsed(numbered, number.isNotNull())
+    neighbours = running(numbered, ["store"], ["number", "row_id"], previous=Previous(number))
     return neighbours.where(number - previous > 1).select(
         "store",
         (previous + 1).alias("first_missing"),

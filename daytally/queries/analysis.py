@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daytally.jobs.audit_report import save_review_lines
 from daytally.plans import citations, discrepancies, ledger, tickets, two_way, worksheets
 from daytally.scratch import scratch_path
 from daytally.sinks.report import Report
@@ -65,10 +66,8 @@ def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_by_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-number pairs as numbered lines, saved by store, day and signed difference."""
-    exports = Exports(spark, data_dir)
-    lines = worksheets.pairs_by_difference(exports.till_orders, exports.mapped_orders)
     report = Report(spark, scratch_path(spark, "lines"))
-    return report.write(lines=lines.orderBy("line_no"))["lines"]
+    return save_review_lines(Exports(spark, data_dir), report)
 
 
 def store_day_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

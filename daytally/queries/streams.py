@@ -4,69 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daytally.scratch import scratch_path
 from daytally.sinks.store import Store
-from daytally.sources import tables
-from daytally.streaming import orders, pairs, totals
+from daytally.sources.exports import Exports
+from daytally.streaming import catalog
 
 
-def _new_store(spark: SparkSession) -> Store:
-    return Store(spark, scratch_path(spark, "stream"))
+def _catch_up(spark: SparkSession, data_dir: str, job: catalog.StreamJob) -> DataFrame:
+    store = Store(spark, scratch_path(spark, "stream"))
+    job.start(Exports(spark, data_dir), store).awaitTermination()
+    return job.result(store)
 
 
 def stream_pos_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel totals per store-day, kept current as ticket files land."""
-    store = _new_store(spark)
-    files = tables.CSV_FILES.read_stream(spark, data_dir)
-    totals.ingest_ticket_files(files, store).awaitTermination()
-    return store.read(totals.CHANNEL_TOTALS)
+    return _catch_up(spark, data_dir, catalog.TICKET_FILES)
 
 
 def stream_platform_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The platform's totals per store, name and day, kept current as orders arrive."""
-    store = _new_store(spark)
-    order_rows = tables.PLATFORM_ORDERS_EN.read_stream(spark, data_dir)
-    registry = tables.STORE_REGISTRY.read(spark, data_dir)
-    totals.track_platform_totals(order_rows, registry, store).awaitTermination()
-    return store.read(totals.PLATFORM_TOTALS)
+    return _catch_up(spark, data_dir, catalog.PLATFORM_TOTALS)
 
 
 def stream_ledger_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store-days on which ledger and tills still disagree after all rows so far."""
-    store = _new_store(spark)
-    ledger_rows = tables.LEDGER_ENTRIES.read_stream(spark, data_dir)
-    till_rows = tables.POS_ORDERS.read_stream(spark, data_dir)
-    totals.track_ledger_alerts(ledger_rows, till_rows, store).awaitTermination()
-    return totals.open_alerts(store)
+    return _catch_up(spark, data_dir, catalog.LEDGER_ALERTS)
 
 
 def stream_two_way_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way pairs and verdicts, renumbered whenever a store-day gets another row."""
-    store = _new_store(spark)
-    ticket_lines = tables.POS_TICKETS.read_stream(spark, data_dir)
-    order_rows = tables.PLATFORM_ORDERS_ES.read_stream(spark, data_dir)
-    pairs.track_ranked_pairs(ticket_lines, order_rows, store).awaitTermination()
-    return store.read(pairs.PAIRS)
+    return _catch_up(spark, data_dir, catalog.RANKED_PAIRS)
 
 
 def stream_reference_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each citing sale with the timely order that backs it, or with none."""
-    store = _new_store(spark)
-    till_rows = tables.POS_ORDERS.read_stream(spark, data_dir)
-    order_rows = tables.PLATFORM_ORDERS_EN.read_stream(spark, data_dir)
-    pairs.track_citations(till_rows, order_rows, store).awaitTermination()
-    return pairs.citation_results(store)
+    return _catch_up(spark, data_dir, catalog.CITATIONS)
 
 
 def stream_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state of a platform order once, however often the exports repeat it."""
-    store = _new_store(spark)
-    order_rows = tables.PLATFORM_ORDERS_ES.read_stream(spark, data_dir)
-    orders.pass_distinct_states(order_rows, store).awaitTermination()
-    return orders.distinct_states(store)
+    return _catch_up(spark, data_dir, catalog.DISTINCT_STATES)
 
 
 def stream_cancellation_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells in which one restaurant had order after order cancelled."""
-    store = _new_store(spark)
-    order_rows = tables.PLATFORM_ORDERS_EN.read_stream(spark, data_dir)
-    orders.track_cancellation_bursts(order_rows, store).awaitTermination()
-    return store.read(orders.BURSTS)
+    return _catch_up(spark, data_dir, catalog.CANCELLATION_BURSTS)

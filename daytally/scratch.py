@@ -2,25 +2,43 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally import filesystem
+from daytally.filesystem import TemporaryFolder, escape_glob
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_folder_of_block: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, valid until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet. What is written there lasts until the application ends."""
+    folder = _folder_of_block.get() or _folder_of_application(spark, _shared_folder(spark))
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once and read it back, which cuts its lineage and fixes its rows."""
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(filesystem.escape_glob(path))
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables of a block end with it, so that a long-running job piles none up."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _folder_of_block.set(folder)
+    try:
+        yield
+    finally:
+        _folder_of_block.reset(token)
+        folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,5 +51,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return filesystem.create_temporary_folder(spark, shared_folder, f"daytally-{uuid.uuid4().hex}")
+def _folder_of_application(spark: SparkSession, shared_folder: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from daytally import filesystem
 from daytally.errors import InputError
+from daytally.functions.text import uri_path
 from daytally.operators.columns import union_by_name
 from daytally.sources.large_csv import split_into_parts
 from daytally.sources.tables import STREAM_OPTIONS
@@ -26,23 +27,27 @@ def read_files(
     spark: SparkSession,
     *,
     recursive: bool = False,
+    with_empty: bool = False,
     largest_whole_csv: int = _LARGEST_WHOLE_CSV,
     **kinds: Paths,
 ) -> DataFrame:
     """The files of each kind, given as files or folders. A file's path is its ``file_id``.
 
-    Like any Spark scan, this does not see names that start with ``_`` or ``.``, nor 0-byte files.
+    Like any Spark scan, this does not see names that start with ``_`` or ``.``. Files of 0 bytes
+    hold no rows, and are looked for only ``with_empty``.
 
     Example::
 
         read_files(spark, pos=["/exports/week-1", "/exports/week-2"], platform="/exports/all.csv")
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
-    scans = {kind: reader.load(_existing(spark, kind, paths)) for kind, paths in kinds.items()}
-    files = union_by_name(
-        _as_file_table(_splitting_large_csv(scan, largest_whole_csv), kind)
-        for kind, scan in scans.items()
-    )
+    found = []
+    for kind, paths in kinds.items():
+        scan = reader.load(_existing(spark, kind, paths))
+        found.append(_as_file_table(_splitting_large_csv(scan, largest_whole_csv), kind))
+        if with_empty:
+            found.append(_as_file_table(_empty_files(scan), kind))
+    files = union_by_name(found)
     return files.fillna({"part": 0}) if "part" in files.columns else files
 
 
@@ -84,6 +89,13 @@ def _splitting_large_csv(scan: DataFrame, largest_whole: int) -> DataFrame:
     )
 
 
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The files that Spark lists but skips when it scans."""
+    uris = scan.sparkSession.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
+    skipped = uris.select(uri_path(F.col("uri")).alias("path")).subtract(scan.select("path"))
+    return skipped.withColumn("content", F.lit(b""))
+
+
 def _as_file_table(files: DataFrame, kind: str) -> DataFrame:
     file_name = F.substring_index("path", "/", -1)
     named = files.withColumns({"kind": F.lit(kind), "file_name": file_name})

@@ -67,6 +67,5 @@ def repeated_files(**sources: DataFrame) -> DataFrame:
 
 def require_rows(**inputs: DataFrame) -> None:
     """Stop with every input named that has no rows."""
-    empty = [name for name, rows in inputs.items() if rows.isEmpty()]
-    if empty:
+    if empty := [name for name, rows in inputs.items() if rows.isEmpty()]:
         raise InputError(f"These inputs are absent, empty or unusable: {', '.join(empty)}.")

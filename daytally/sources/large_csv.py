@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally import filesystem
+from daytally.functions.text import uri_path
 from daytally.operators.joins import lookup_join
 from daytally.scratch import materialize
 from daytally.sources.csv_syntax import ends_inside_quotes
@@ -23,9 +24,8 @@ def split_into_parts(
     spark: SparkSession, paths: Sequence[str], lines_per_piece: int = _LINES_PER_PIECE
 ) -> DataFrame:
     """Each file's ``path`` with its ``content`` in consecutive parts, numbered ``part`` from 0."""
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     lines = spark.read.text(list(map(filesystem.escape_glob, paths)), lineSep="\n").select(
-        F.url_decode(uri).alias("path"),
+        uri_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.concat("value", F.lit("\n")).alias("content"),

@@ -4,6 +4,8 @@ Each function keeps all rows and all other columns. An unreadable amount or time
 ``row_id`` is a row's load position: any sortable value that tells the rows of an input apart.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,10 +90,16 @@ def ledger_entries(rows: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 
 def _with_time(rows: DataFrame, name: str, rules: Rules) -> DataFrame:
-    timed = rows.withColumn(name, parse_timestamp(F.col(name), rules.date_layouts))
+    timed = rows.withColumn(name, _parsed_time(name, rules))
     return timed.withColumn("business_date", business_date(F.col(name)))
 
 
+@cache
+def _parsed_time(name: str, rules: Rules) -> Column:
+    """Built once, as this long expression is the same for most inputs."""
+    return parse_timestamp(F.col(name), rules.date_layouts)
+
+
 def _equals(name: str, value: str) -> Column:
     """Never null, so that an order without a status is not cancelled."""
     return F.col(name).eqNullSafe(value)

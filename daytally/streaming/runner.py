@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from daytally.scratch import short_lived_scratch
 from daytally.sinks.store import Batch, Store, StoredTable
 
 _BATCHES_PER_SNAPSHOT = 200
@@ -35,7 +36,7 @@ def stream_into(
             return
         rows.persist()
         try:
-            with store.batch(label) as batch:
+            with short_lived_scratch(store.spark), store.batch(label) as batch:
                 apply(rows, batch)
         finally:
             rows.unpersist()

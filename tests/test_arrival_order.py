@@ -15,9 +15,9 @@ from daytally.queries import files as file_queries
 from daytally.queries import streams as stream_queries
 from daytally.sinks.store import Store
 from daytally.sources import tables
-from daytally.sources.exports import Exports
 from daytally.sources.layouts import TICKET_CSV
 from daytally.streaming import orders, pairs, runner, totals
+from daytally.streaming.catalog import STREAMS
 from tests.support.frames import assert_matches_statement, read_rows, rows_of, write_rows
 from tests.support.plain_files import csv_text
 
@@ -37,46 +37,49 @@ def stopping(error_type, *, after_completing):
         yield
 
 
-class Feed:
-    """Delivers tables in two halves that mix all days, keeping each ticket file together."""
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
 
-    def __init__(self, spark, source_dir, folder):
-        self.spark, self.source_dir, self.folder = spark, source_dir, folder
-        self.store = Store(spark, str(folder / "store"))
 
-    def deliver(self, table, half):
-        def half_of(row):
-            together = table is tables.POS_TICKETS
-            unit = row["folder"] + row["file_name"] if together else next(iter(row.values()))
-            return random.Random(unit).randint(1, 2)
+def deliver(table, half, source_dir, folder):
+    """Add one half of a table to a folder. Halves mix all days but keep ticket files whole."""
 
-        rows = [row for row in read_rows(table, self.source_dir) if half_of(row) == half]
-        write_rows(table, rows, f"{table.path(self.folder)}/{half}.parquet")
+    def half_of(row):
+        is_ticket = table is tables.POS_TICKETS
+        unit = row["folder"] + row["file_name"] if is_ticket else row[table.schema.names[0]]
+        return random.Random(unit).randint(1, 2)
 
-    def run(self, start, *sources, after_completing):
-        """Stream both halves. The first is stopped once, and must be neither lost nor doubled."""
+    rows = [row for row in read_rows(table, source_dir) if half_of(row) == half]
+    write_rows(table, rows, f"{table.path(folder)}/{half}.parquet")
 
-        def drain():
-            streams = [table.read_stream(self.spark, str(self.folder)) for table in sources]
-            start(*streams, self.store).awaitTermination()
 
-        for table in sources:
-            self.deliver(table, 1)
-        with stopping(StreamingQueryException, after_completing=after_completing):
-            drain()
-        for table in sources:
-            self.deliver(table, 2)
-        drain()
-        return self.store
+def run(folder, store, *command):
+    assert main([*command, "--tables", str(folder), "--output", store.folder]) == 0
 
 
 @pytest.fixture
-def feed(spark, odd_dir, tmp_path):
-    return Feed(spark, odd_dir, tmp_path)
+def stream_in_halves(odd_dir, tmp_path, store):
+    """Stream both halves. The first is stopped once, and must be neither lost nor doubled."""
+
+    def stream(name, *, after_completing):
+        job = STREAMS[name]
+        for table in job.fixed:
+            write_rows(table, read_rows(table, odd_dir), table.path(tmp_path))
+        for table in job.followed:
+            deliver(table, 1, odd_dir, tmp_path)
+        with stopping(StreamingQueryException, after_completing=after_completing):
+            run(tmp_path, store, "stream", name)
+        for table in job.followed:
+            deliver(table, 2, odd_dir, tmp_path)
+        run(tmp_path, store, "stream", name)
+        return job.result(store)
+
+    return stream
 
 
-def test_ticket_files(spark, odd_dir, feed):
-    store = feed.run(totals.ingest_ticket_files, tables.CSV_FILES, after_completing=True)
+def test_ticket_files(spark, odd_dir, store, stream_in_halves):
+    result = stream_in_halves("ticket-files", after_completing=True)
     tickets = file_queries.load_pos_export_folder(spark, odd_dir)
     expected = rows_of(
         tickets.where("tender = 'PedidosYa' AND business_date IS NOT NULL")
@@ -84,103 +87,89 @@ def test_ticket_files(spark, odd_dir, feed):
         .agg(F.count("*"), F.count_distinct("file_id"), F.expr("sum(coalesce(amount, 0))"))
     )
     assert store.read(totals.TICKETS).count() == tickets.count()
-    assert rows_of(store.read(totals.CHANNEL_TOTALS)) == expected
+    assert rows_of(result) == expected
     assert rows_of(stream_queries.stream_pos_file_ingest(spark, odd_dir)) == expected
 
 
-def test_watching_a_folder_takes_each_file_once(spark, tmp_path):
-    landing, output = tmp_path / "landing", str(tmp_path / "store")
+def test_watching_a_folder_takes_each_file_once(tmp_path, store):
+    landing = tmp_path / "landing"
     rows = [TICKET_CSV.headers.values(), ["PedidosYa", "5", "2024-03-01"], ["Total"]]
     for download in ("monday", "tuesday"):
         (landing / download).mkdir(parents=True)
         (landing / download / "Vía 100% A+B.csv").write_bytes(csv_text(rows).encode())
-        assert main(["watch", str(landing), "--output", output]) == 0
-    current = Store(spark, output).read(totals.CHANNEL_TOTALS).drop("business_date")
+        assert main(["watch", str(landing), "--output", store.folder]) == 0
+    current = store.read(totals.CHANNEL_TOTALS).drop("business_date")
     assert rows_of(current) == Counter([("Vía 100% A+B", 2, 2, 10)])
 
 
-def test_platform_totals(spark, odd_dir, feed):
-    registry = tables.STORE_REGISTRY.read(spark, odd_dir)
-    store = feed.run(
-        lambda rows, store: totals.track_platform_totals(rows, registry, store),
-        tables.PLATFORM_ORDERS_EN,
-        after_completing=True,
-    )
-    result = store.read(totals.PLATFORM_TOTALS)
+def test_platform_totals(odd_dir, stream_in_halves):
+    result = stream_in_halves("platform-totals", after_completing=True)
     assert_matches_statement(result, "stream_platform_daily_totals", odd_dir)
 
 
-def test_ledger_alerts_close_when_late_rows_settle_them(spark, odd_dir, feed):
-    sources = tables.LEDGER_ENTRIES, tables.POS_ORDERS
-    store = feed.run(totals.track_ledger_alerts, *sources, after_completing=False)
-    assert_matches_statement(totals.open_alerts(store), "stream_ledger_alerts", odd_dir)
+def test_ledger_alerts_close_when_late_rows_settle_them(spark, odd_dir, store, stream_in_halves):
+    result = stream_in_halves("ledger-alerts", after_completing=False)
+    assert_matches_statement(result, "stream_ledger_alerts", odd_dir)
     every_change = spark.read.parquet(f"{store.folder}/{totals.LEDGER_ALERTS.name}")
     assert not every_change.where("_deleted").isEmpty()
 
 
-def test_ranked_pairs_are_renumbered(odd_dir, feed):
-    sources = tables.POS_TICKETS, tables.PLATFORM_ORDERS_ES
-    store = feed.run(pairs.track_ranked_pairs, *sources, after_completing=False)
-    assert_matches_statement(store.read(pairs.PAIRS), "stream_two_way_pairs", odd_dir)
+def test_ranked_pairs_are_renumbered(odd_dir, store, stream_in_halves):
+    result = stream_in_halves("ranked-pairs", after_completing=False)
+    assert_matches_statement(result, "stream_two_way_pairs", odd_dir)
     assert not store.read(pairs.WITHOUT_STORE_DAY).isEmpty()
 
 
-def test_citations_match_whichever_side_comes_first(odd_dir, feed):
-    sources = tables.POS_ORDERS, tables.PLATFORM_ORDERS_EN
-    store = feed.run(pairs.track_citations, *sources, after_completing=True)
-    assert_matches_statement(pairs.citation_results(store), "stream_reference_match", odd_dir)
+def test_citations_match_whichever_side_comes_first(odd_dir, stream_in_halves):
+    result = stream_in_halves("citations", after_completing=True)
+    assert_matches_statement(result, "stream_reference_match", odd_dir)
 
 
-def test_distinct_states_survive_snapshots(odd_dir, feed, monkeypatch):
+def test_distinct_states_survive_snapshots(odd_dir, store, stream_in_halves, monkeypatch):
     monkeypatch.setattr(runner, "_BATCHES_PER_SNAPSHOT", 0)
-    store = feed.run(orders.pass_distinct_states, tables.PLATFORM_ORDERS_ES, after_completing=False)
+    result = stream_in_halves("distinct-states", after_completing=False)
     assert len(store.live_batches()) == 1
-    assert_matches_statement(orders.distinct_states(store), "stream_distinct_orders", odd_dir)
+    assert_matches_statement(result, "stream_distinct_orders", odd_dir)
     assert not store.read(orders.WITHOUT_ORDER_ID).isEmpty()
 
 
-def test_bursts_fuse(odd_dir, feed):
-    source = tables.PLATFORM_ORDERS_EN
-    store = feed.run(orders.track_cancellation_bursts, source, after_completing=True)
-    assert_matches_statement(store.read(orders.BURSTS), "stream_cancellation_bursts", odd_dir)
+def test_bursts_fuse(odd_dir, stream_in_halves):
+    result = stream_in_halves("cancellation-bursts", after_completing=True)
+    assert_matches_statement(result, "stream_cancellation_bursts", odd_dir)
 
 
-def halves(rows):
-    is_first = F.hash("row_id") < 0
-    return rows.where(is_first), rows.where(~is_first)
+@pytest.fixture
+def halves(odd_dir, tmp_path):
+    """Two data folders that share the rows between them."""
+    for table in (tables.POS_TICKETS, tables.PLATFORM_ORDERS_ES, tables.PLATFORM_ORDERS_EN):
+        deliver(table, 1, odd_dir, tmp_path / "first")
+        deliver(table, 2, odd_dir, tmp_path / "second")
+    return tmp_path / "first", tmp_path / "second"
 
 
 @pytest.mark.parametrize(
-    ("merge", "view", "table", "statement"),
+    ("command", "table", "statement"),
     [
-        (
-            incremental.upsert_orders,
-            "english_orders",
-            incremental.ORDER_STATES,
-            "upsert_platform_orders",
-        ),
-        (
-            incremental.extend_history,
-            "spanish_orders",
-            incremental.ORDER_HISTORY,
-            "order_status_history",
-        ),
+        ("upsert-orders", incremental.ORDER_STATES, "upsert_platform_orders"),
+        ("extend-history", incremental.ORDER_HISTORY, "order_status_history"),
     ],
     ids=["states", "history"],
 )
-def test_exports_merge_out_of_turn_and_twice(spark, odd_dir, feed, merge, view, table, statement):
-    first, second = halves(getattr(Exports(spark, odd_dir), view))
+def test_exports_merge_out_of_turn_and_twice(odd_dir, halves, store, command, table, statement):
+    first, second = halves
     for delivery in (first, second, first):
-        merge(delivery, feed.store)
-    assert_matches_statement(feed.store.read(table), statement, odd_dir)
+        run(delivery, store, command)
+    assert_matches_statement(store.read(table), statement, odd_dir)
 
 
-def test_the_refreshed_summary_equals_one_made_at_once(spark, odd_dir, feed):
-    exports, store = Exports(spark, odd_dir), feed.store
-    first, second = zip(halves(exports.tickets), halves(exports.spanish_orders))
-    incremental.refresh_summary(*first, store, "first")
+def test_the_refreshed_summary_equals_one_made_at_once(odd_dir, halves, store):
+    first, second = halves
+    run(first, store, "refresh-summary", "--delivery", "first")
     with stopping(OSError, after_completing=False):
-        incremental.refresh_summary(*second, store, "second")
-    restated = rows_of(incremental.refresh_summary(*second, store, "second"))
-    assert rows_of(incremental.refresh_summary(*second, store, "second")) == restated
+        run(second, store, "refresh-summary", "--delivery", "second")
+    run(second, store, "refresh-summary", "--delivery", "second")
+    restated = rows_of(store.read(incremental.RESTATEMENTS))
+
+    run(second, store, "refresh-summary", "--delivery", "second")
+    assert rows_of(store.read(incremental.RESTATEMENTS)) == restated
     assert_matches_statement(store.read(incremental.SUMMARY), "two_way_summary", odd_dir)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from daytally import InputError, scratch
+from daytally import InputError, filesystem, scratch
 from daytally.jobs.transactions import store_transactions
 from daytally.sinks.report import Report
 from daytally.sinks.store import DELETED, Store, StoredTable
@@ -89,6 +89,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
+    lasting = scratch.materialize(spark.range(3), "lasting")
+    with scratch.short_lived_scratch(spark):
+        passing_file = scratch.materialize(spark.range(3), "passing").inputFiles()[0]
+        assert filesystem.exists(spark, passing_file)
+    assert not filesystem.exists(spark, passing_file)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):

@@ -205,7 +205,6 @@ def test_an_audit_stops_if_an_input_has_no_rows(audit, tmp_path, capsys):
         ("two_way", "consolidate", ["tickets"], "tickets: 7 rows"),
         ("two_way", "clean", ["platform"], "orders: 7 rows"),
         ("two_way", "load-tickets", ["tickets"], "tickets: 7 rows"),
-        ("two_way", "check", ["tickets"], "missing_columns"),
         ("audit", "load-ledger", ["ledger"], "rows: 6 rows"),
         ("audit", "load-platform", ["platform", "registry"], "rows: 6 rows"),
         ("audit", "load-till", ["till"], "rows: 6 rows"),
@@ -217,8 +216,23 @@ def test_the_other_file_commands(request, tmp_path, capsys, example, command, in
     assert printed in capsys.readouterr().out
 
 
+def test_checking_a_folder_also_finds_files_of_no_bytes(two_way, report, tmp_path):
+    put(tmp_path / "tickets" / "Vacía 100%.csv", "")
+    assert run("check", tmp_path, ["tickets"]) == 0
+    assert rows_of(report.read()["files"], "status", "missing_columns") == Counter(
+        {("missing_columns", "Empleado de transacción"): 2, ("empty", None): 1}
+    )
+
+
 def test_named_queries_can_be_listed_and_saved(report, odd_dir, capsys):
     assert main(["list"]) == 0
     assert "ledger_postings: " in capsys.readouterr().out
-    assert main(["query", "ledger_postings", odd_dir, "--output", report.folder]) == 0
-    assert not report.read()["ledger_postings"].isEmpty()
+    folders = ["--tables", odd_dir, "--output", report.folder]
+    assert main(["query", "ledger_postings", *folders, "--original-labels"]) == 0
+    assert not report.read()["ledger_postings"].select("MONTOS_CUADRE").isEmpty()
+
+
+@pytest.mark.parametrize("command", ["two-way-tables", "audit-tables", "quarantine"])
+def test_strict_runs_on_loaded_tables_stop_too(report, odd_dir, capsys, command):
+    assert main([command, "--tables", odd_dir, "--output", report.folder, "--strict"]) == 2
+    assert "cannot be read" in capsys.readouterr().err

@@ -17,6 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def hides_accented_names(spark: SparkSession, path: str) -> bool:
+    """Whether the path is local and Java runs under a locale in which it skips non-ASCII names."""
+    filesystem, _ = _locate(spark, path)
+    name_encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    return filesystem.getUri().getScheme() == "file" and name_encoding == "ANSI_X3.4-1968"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     filesystem, location = _locate(spark, folder)

@@ -21,7 +21,7 @@ from daytally.sinks.report import Report, Sheet
 from daytally.sources import tables, typed, workbooks
 from daytally.sources.exports import Exports
 from daytally.sources.files import Paths, read_files, with_row_id
-from daytally.sources.inspection import require_rows, workbook_statuses
+from daytally.sources.inspection import faulty_files, require_rows
 from daytally.sources.layouts import WORKBOOK_LAYOUTS, Layout
 
 Pairing = Literal["amount", "sequence", "both"]
@@ -78,7 +78,7 @@ def from_files(
     )
     return report.write(
         **_sheets(inputs, rules, pairing, strict),
-        unusable_workbooks=workbook_statuses(opened).where("status != 'ok'"),
+        unusable_workbooks=faulty_files(workbooks.describe_files(opened)),
         unreadable_cells=unreadable.in_audit_inputs(*inputs, rules),
     )
 

@@ -30,11 +30,15 @@ def check_files(
     checked = {}
     if csvs is not None:
         is_export = reduce(or_, map(csv_files.is_csv, CSV_LAYOUTS))
-        checked["csv"] = inspection.csv_statuses(csvs), inspection.ignored_files(csvs, is_export)
+        described = (csv_files.describe_files(csvs, layout) for layout in CSV_LAYOUTS)
+        checked["csv"] = (
+            inspection.file_statuses(*described),
+            inspection.ignored_files(csvs, is_export),
+        )
     if books is not None:
         opened = workbooks.open_workbooks(books, WORKBOOK_LAYOUTS)
         checked["workbook"] = (
-            inspection.workbook_statuses(opened),
+            inspection.file_statuses(workbooks.describe_files(opened)),
             inspection.ignored_files(books, workbooks.is_workbook(WORKBOOK_LAYOUTS)),
         )
     if not checked:

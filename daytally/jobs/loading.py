@@ -16,7 +16,7 @@ from daytally.scratch import materialize
 from daytally.sinks.report import Report
 from daytally.sinks.store import Store, StoredTable
 from daytally.sources import csv_files, layouts, typed, workbooks
-from daytally.sources.inspection import workbook_statuses
+from daytally.sources.inspection import faulty_files
 
 LEDGER_BANNER_ROWS = layouts.LEDGER_WORKBOOK.banner_rows
 
@@ -99,5 +99,5 @@ def load_till_orders(files: DataFrame, output: Report, rules: Rules = RULES) ->
 
 
 def _save(rows: DataFrame, opened: DataFrame, output: Report) -> DataFrame:
-    unusable = workbook_statuses(opened).where("status != 'ok'")
+    unusable = faulty_files(workbooks.describe_files(opened))
     return output.write(rows=rows, unusable_workbooks=unusable)["rows"]

@@ -7,12 +7,11 @@ from daytally.operators.sizing import stage
 from daytally.plans import coverage, two_way, unreadable
 from daytally.plans.pair_columns import in_report_order
 from daytally.rules import RULES, Rules
-from daytally.scratch import materialize
 from daytally.sinks.report import Report, Sheet
 from daytally.sources import csv_files, tables, typed
 from daytally.sources.exports import Exports
 from daytally.sources.files import Paths, read_files, with_row_id
-from daytally.sources.inspection import csv_statuses, require_rows
+from daytally.sources.inspection import faulty_files, require_rows
 from daytally.sources.layouts import PLATFORM_CSV, TICKET_CSV
 
 
@@ -47,13 +46,10 @@ def from_files(
         tickets=files.where(csv_files.is_csv(TICKET_CSV)),
         platform=files.where(csv_files.is_csv(PLATFORM_CSV)),
     )
-    ticket_lines, order_rows = (
-        materialize(with_row_id(records, "source_row"), "records")
-        for records in (
-            csv_files.read_records(files, TICKET_CSV, footer_rows),
-            csv_files.read_records(files, PLATFORM_CSV),
-        )
-    )
+    ticket_records, ticket_files = csv_files.read_and_describe(files, TICKET_CSV, footer_rows)
+    order_records, order_files = csv_files.read_and_describe(files, PLATFORM_CSV)
+    ticket_lines = with_row_id(ticket_records, "source_row")
+    order_rows = with_row_id(order_records, "source_row")
     findings = unreadable.in_two_way_inputs(ticket_lines, order_rows, rules)
     if strict:
         unreadable.stop_on_fatal(findings)
@@ -61,7 +57,7 @@ def from_files(
     return report.write(
         **_sheets(tickets, orders, rules),
         unreadable_cells=findings,
-        file_warnings=csv_statuses(files).where("status != 'ok'"),
+        file_warnings=faulty_files(ticket_files, order_files),
     )
 
 

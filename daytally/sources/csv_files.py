@@ -5,7 +5,7 @@ stood. These exports differ in their column order and end in a footer, so each f
 with Spark's string functions, in one pass and without a shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from daytally.errors import InputError
 from daytally.operators.joins import lookup_join
 from daytally.operators.sizing import spread
-from daytally.sources.csv_syntax import record_at, split_cells, split_records, unquote
+from daytally.scratch import materialize
+from daytally.sources.csv_syntax import as_text, record_at, split_cells, split_records, unquote
 from daytally.sources.layouts import Layout, null_if_missing, position_of
 
 # As many columns as a spreadsheet can have. More distinct headers mean that data stands in them.
 _MAX_HEADERS = 16_384
+_DESCRIBED = ("file_id", "kind", "data_rows", "absent_headers")
 
 
 def is_csv(layout: Layout) -> Column:
@@ -33,7 +35,7 @@ def open_files(files: DataFrame, layout: Layout) -> DataFrame:
     """
     exports = spread(files.where(is_csv(layout)))
     in_parts = "part" in files.columns
-    text, part = F.col("content").cast("string"), F.col("part") if in_parts else F.lit(0)
+    text, part = as_text(F.col("content")), F.col("part") if in_parts else F.lit(0)
     header_cells = split_cells(record_at(text, layout.banner_rows))
     split = exports.select(
         "file_id",
@@ -68,14 +70,42 @@ def records(opened: DataFrame, headers: Mapping[str, str], footer_rows: int = 0)
     ``source_row`` counts a file's records from 1. A missing cell or column is null. The last
     ``footer_rows`` records of each file are dropped, whatever they hold.
     """
+    return _explode(opened, headers, footer_rows, F.posexplode)
+
+
+def read_records(files: DataFrame, layout: Layout, footer_rows: int = 0) -> DataFrame:
+    """The :func:`records` of all exports of one layout, in that layout's columns."""
+    return records(open_files(files, layout), layout.headers, footer_rows)
+
+
+def read_and_describe(
+    files: DataFrame, layout: Layout, footer_rows: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_records` and :func:`describe_files` from a single, stored pass over the files."""
+    opened = open_files(files, layout).withColumn("absent_headers", layout.absent_headers())
+    about_file = ["kind", "part", "data_rows", "absent_headers"]
+    stored = materialize(
+        _explode(opened, layout.headers, footer_rows, F.posexplode_outer, about_file), "records"
+    )
+    first_rows = stored.where("part = 0 AND coalesce(source_row, 1) = 1")
+    return stored.where("source_row IS NOT NULL").drop(*about_file), first_rows.select(*_DESCRIBED)
+
+
+def _explode(
+    opened: DataFrame,
+    headers: Mapping[str, str],
+    footer_rows: int,
+    generator: Callable[[Column], Column],
+    about_file: Sequence[str] = (),
+) -> DataFrame:
+    kept = ["file_id", "file_name", *about_file]
     n_left = F.col("data_rows") - footer_rows - F.col("rows_before")
-    n_kept = F.greatest(F.least(n_left, F.size("records")), F.lit(0)).cast("int")
+    n_records = F.greatest(F.least(n_left, F.size("records")), F.lit(0)).cast("int")
     rows = opened.withColumn("positions", F.array(*map(position_of, headers.values()))).select(
-        "file_id",
-        "file_name",
+        *kept,
         "rows_before",
         "positions",
-        F.posexplode(F.slice("records", 1, n_kept)).alias("index", "record"),
+        generator(F.slice("records", 1, n_records)).alias("index", "record"),
     )
     cells = (unquote(F.get("cells", F.col("positions")[index])) for index in range(len(headers)))
     picked = F.struct(*(cell.alias(name) for cell, name in zip(cells, headers)))
@@ -83,16 +113,11 @@ def records(opened: DataFrame, headers: Mapping[str, str], footer_rows: int = 0)
     # Spark cannot push a filter through a generator, where it would split each record again.
     return (
         rows.withColumn("cells", split_cells(F.col("record")))
-        .select("file_id", "file_name", source_row, F.inline(F.array(picked)))
+        .select(*kept, source_row, F.inline(F.array(picked)))
         .withColumns({name: null_if_missing(F.col(name)) for name in headers})
     )
 
 
-def read_records(files: DataFrame, layout: Layout, footer_rows: int = 0) -> DataFrame:
-    """The :func:`records` of all exports of one layout, in that layout's columns."""
-    return records(open_files(files, layout), layout.headers, footer_rows)
-
-
 def all_headers(opened: DataFrame, layout: Layout) -> dict[str, str]:
     """The layout's columns and headers, followed by every further header that any file has."""
     unless_blank = F.nullif(F.col("headers"), F.lit([""]))
@@ -106,6 +131,5 @@ def all_headers(opened: DataFrame, layout: Layout) -> dict[str, str]:
 
 def describe_files(files: DataFrame, layout: Layout) -> DataFrame:
     """Each export's ``data_rows`` and ``absent_headers``."""
-    absent_headers = layout.absent_headers().alias("absent_headers")
     first_parts = open_files(files, layout).where("part = 0")
-    return first_parts.select("file_id", "kind", "data_rows", absent_headers)
+    return first_parts.withColumn("absent_headers", layout.absent_headers()).select(*_DESCRIBED)

@@ -1,30 +1,35 @@
 """The CSV dialect of the exports, as Spark expressions over text.
 
 Cells are separated by commas and records by LF or CRLF. A cell may open with a quoted part, in
-which ``""`` stands for a quote and which runs to the end of the text if it is never closed.
+which ``""`` stands for a quote and which runs to the end of the text if it is never closed. Any
+other quote is an ordinary character.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All repetitions are possessive, so matching takes linear time and no stack, even in a long cell.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_CELL}(?:,{_CELL})*+"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_OPENED_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+_CELL = rf"(?:{_OPENED_QUOTE})?+[^,]*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_OPENED_QUOTE}"?+|"|\r(?!\n))++'
 _LINE_ENDS = r"(?:\r?\n)*+"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+def as_text(content: Column) -> Column:
+    """UTF-8 content as text, without a byte-order mark."""
+    text = content.cast("string")
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_records(text: Column) -> Column:
     """The records of a text, without its empty lines."""
-    pattern = f"(?:{_BYTE_ORDER_MARK})?+({_RECORD}){_LINE_ENDS}"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def record_at(text: Column, index: int) -> Column:
     """One of :func:`split_records`, found without going through the rest; empty if it is absent."""
-    skipped = f"(?:{_BYTE_ORDER_MARK})?+{_LINE_ENDS}(?:{_RECORD}{_LINE_ENDS}){{{index}}}+"
-    return F.regexp_extract(text, f"{skipped}({_RECORD})", 1)
+    return F.regexp_extract(text, rf"\A(?:{_LINE_ENDS}({_RECORD})){{{index + 1}}}+", 1)
 
 
 def split_cells(record: Column) -> Column:
@@ -35,9 +40,10 @@ def split_cells(record: Column) -> Column:
 
 def unquote(cell: Column) -> Column:
     """The text that a cell stands for."""
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+    unquoted = F.substr(cell, F.lit(2))
+    return F.when(cell.startswith('"'), F.regexp_replace(unquoted, '"("?)', "$1")).otherwise(cell)
 
 
 def ends_inside_quotes(lines: Column) -> Column:
     """Whether whole lines, read from the start of a cell, leave a quoted cell open."""
-    return ~lines.rlike(rf'\A(?:(?:{_QUOTED}"|(?!"))[^,\n]*+[,\n])*+\z')
+    return ~lines.rlike(rf'\A(?:[^"]++|(?<![^,\n]){_OPENED_QUOTE}"|(?<=[^,\n])")*+\z')

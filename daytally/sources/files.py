@@ -71,6 +71,11 @@ def _existing(spark: SparkSession, kind: str, paths: Paths) -> list[str]:
     for path in paths:
         if not filesystem.exists(spark, path):
             raise InputError(f"Input '{kind}' is absent: there is nothing at {path}.")
+        if filesystem.hides_accented_names(spark, path):
+            raise InputError(
+                f"Files with accents in their names would go unseen in {path}. "
+                "Start Spark under a UTF-8 locale, such as LC_ALL=C.UTF-8."
+            )
     return [filesystem.escape_glob(path) for path in paths]
 
 

@@ -1,7 +1,5 @@
 """Whether delivered files and loaded tables are fit for a run."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,44 +7,39 @@ from daytally.errors import InputError
 from daytally.operators.columns import union_by_name
 from daytally.operators.joins import lookup_join
 from daytally.operators.sizing import stage
-from daytally.sources import csv_files, workbooks
-from daytally.sources.layouts import CSV_LAYOUTS, Layout
-
-
-def csv_statuses(files: DataFrame, layouts: Sequence[Layout] = CSV_LAYOUTS) -> DataFrame:
-    """The status of every CSV export of these layouts."""
-    described = union_by_name(csv_files.describe_files(files, layout) for layout in layouts)
-    return _with_status(described.withColumn("error", F.lit(None).cast("string")))
-
-
-def workbook_statuses(opened: DataFrame) -> DataFrame:
-    """The status of every opened workbook."""
-    return _with_status(workbooks.describe_files(opened))
 
 
-def ignored_files(files: DataFrame, is_export: Column) -> DataFrame:
-    """The status of the files that no job reads."""
-    return files.where(~is_export).select("file_id", "kind", F.lit("ignored").alias("status"))
-
-
-def _with_status(described: DataFrame) -> DataFrame:
+def file_statuses(*descriptions: DataFrame) -> DataFrame:
+    """Judge CSV files or workbooks by what their reader's ``describe_files`` says of them."""
+    files = union_by_name(descriptions)
+    error = F.col("error") if "error" in files.columns else F.lit(None).cast("string")
     status = (
-        F.when(F.col("error").isNotNull(), "unreadable")
+        F.when(error.isNotNull(), "unreadable")
         .when(F.col("data_rows") == 0, "empty")
         .when(F.size("absent_headers") > 0, "missing_columns")
         .otherwise("ok")
     )
     absent = F.when(status == "missing_columns", F.array_join("absent_headers", "|"))
-    return described.select(
+    return files.select(
         "file_id",
         "kind",
         status.alias("status"),
         "data_rows",
         absent.alias("missing_columns"),
-        "error",
+        error.alias("error"),
     )
 
 
+def faulty_files(*descriptions: DataFrame) -> DataFrame:
+    """The :func:`file_statuses` that are not ``ok``."""
+    return file_statuses(*descriptions).where("status != 'ok'")
+
+
+def ignored_files(files: DataFrame, is_export: Column) -> DataFrame:
+    """The status of the files that no job reads."""
+    return files.where(~is_export).select("file_id", "kind", F.lit("ignored").alias("status"))
+
+
 def repeated_files(**sources: DataFrame) -> DataFrame:
     """The whole files whose content an earlier file of their kind has too, and so count twice."""
     content = F.col("content").cast("binary")

@@ -13,13 +13,13 @@ from tests.support.frames import with_settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone that skips 02:00 to 03:00 on 2024-03-10, which must not matter."""
+    # Some tests write files with accents in their names.
+    os.environ["LC_ALL"] = "C.UTF-8"
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "3g",
-        # Plans over a few rows end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,5 +1,7 @@
 """One typed table of all transactions that count, whichever export they came from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,8 @@ def store_transactions(exports: Exports, store: Store) -> DataFrame:
     with store.batch("days") as batch:
         batch.write(TRANSACTIONS, rows)
     return store.read(TRANSACTIONS, like=rows).select(*rows.columns)
+
+
+def read_day(store: Store, day: date | None) -> DataFrame:
+    """The stored transactions of one day, or the undated ones. Only that day's files are read."""
+    return store.read(TRANSACTIONS, where=F.col("business_date").eqNullSafe(day))

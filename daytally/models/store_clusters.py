@@ -1,5 +1,6 @@
 """Groups of stores with similar discrepancy habits."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ def cluster_stores(pairs: DataFrame, n_clusters: int = 4, n_starts: int = 3) ->
     """Cluster the stores that both sides know by their shares of alarms and of lone rows.
 
     K-means can settle on a poor grouping, so the tightest of ``n_starts`` seeded runs is kept.
+    Clusters are numbered from the one with the fewest discrepancies to the one with the most.
     """
     habits = {
         "faltante_share": F.col("verdict") == SHORTAGE,
@@ -25,14 +27,13 @@ def cluster_stores(pairs: DataFrame, n_clusters: int = 4, n_starts: int = 3) ->
         .agg(*((F.count_if(habit) / F.count("*")).alias(name) for name, habit in habits.items()))
         .where("pos_only_share < 1 AND platform_only_share < 1")
     )
-    shares = materialize(shares, "shares")
+    shares = materialize(shares.orderBy("store"), "shares")
     if shares.select(*habits).distinct().count() < 2:
         return shares.withColumn("cluster", F.lit(0))
 
     points = VectorAssembler(inputCols=list(habits), outputCol="features").transform(shares)
-    fits = [
-        KMeans(k=n_clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(points)
-        for seed in range(n_starts)
-    ]
+    fits = [KMeans(k=n_clusters, seed=seed, maxIter=50).fit(points) for seed in range(n_starts)]
     tightest = min(fits, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    ranks = np.sum(tightest.clusterCenters(), axis=1).argsort().argsort().tolist()
+    cluster = F.get(F.lit(ranks), F.col("prediction")).alias("cluster")
+    return tightest.transform(points).select(*shares.columns, cluster)

@@ -110,8 +110,21 @@ def _steps(rows: pa.Table, keys: Sequence[str], reach: int) -> np.ndarray:
 
 
 def _solve(rows: pa.Table, steps: np.ndarray, reach: int) -> list[pa.RecordBatch]:
-    columns = (rows[name].to_numpy().tolist() for name in ("is_pos", "row_id", "stand_in"))
-    partners = np.array(find_partners(steps.cumsum().tolist(), *columns, reach), dtype=np.int64)
+    sides, row_ids, stand_ins = (rows[name].to_numpy() for name in ("is_pos", "row_id", "stand_in"))
+    partners = np.full(len(steps), UNMATCHED)
+
+    # Most stretches are one row, or one row of each side, and need no search.
+    starts = np.flatnonzero(steps > reach)
+    sizes = np.diff(starts, append=len(steps))
+    is_plain = (sizes <= 2) & ~stand_ins[starts] & ~stand_ins[starts + sizes - 1]
+    firsts = starts[is_plain & (sides[starts] != sides[starts + sizes - 1])]
+    partners[firsts], partners[firsts + 1] = firsts + 1, firsts
+
+    contested = np.flatnonzero(np.repeat(~is_plain, sizes))
+    columns = (column[contested].tolist() for column in (steps.cumsum(), sides, row_ids, stand_ins))
+    found = np.array(find_partners(*columns, reach), dtype=np.int64)
+    partners[contested] = np.where(found < 0, found, contested[found.clip(min=0)])
+
     taken = pa.array(partners, mask=partners < 0)
     return (
         rows.append_column("partner_id", rows["row_id"].take(taken))

@@ -7,6 +7,7 @@ the earlier slices add up to is carried in.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,19 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+class Measure(Protocol):
+    """A running value that can be taken slice by slice."""
+
+    def over(self, window: WindowSpec) -> Column:
+        """The value within one ordered window of rows."""
+
+    def carried(self, order: Order, slices: WindowSpec) -> Column:
+        """An aggregate of each slice, accumulated over the ``slices`` before it."""
+
+    def combine(self, carried: Column, own: Column) -> Column:
+        """The value within the whole group. ``carried`` is null in its first slice."""
+
+
 @dataclass(frozen=True)
 class RunningSum:
     """The sum of ``value`` up to and including a row. Nulls count 0."""
@@ -68,9 +82,6 @@ class Previous:
         return F.coalesce(own, carried)
 
 
-Measure = RunningSum | RowNumber | Previous
-
-
 def running(df: DataFrame, keys: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
     """Add one column per measure, taken along ``order`` within each group of ``keys``.
 

@@ -40,14 +40,14 @@ def merge_states(states: DataFrame) -> DataFrame:
 
 def status_history(sightings: DataFrame) -> DataFrame:
     """One version for each time an order's status or amount changed from export to export."""
-    state, order = F.struct("status", "amount"), ["order_id"]
-    exports = latest_per_key(sightings, [*order, "exported_at"], ["row_id"], ["status", "amount"])
-    has_hot_order = plan_slices(sightings, order, ["row_id"]) is not None
+    state, keys = F.struct("status", "amount"), ["order_id"]
+    exports = latest_per_key(sightings, [*keys, "exported_at"], ["row_id"], ["status", "amount"])
+    has_hot_order = plan_slices(sightings, keys, ["row_id"]) is not None
 
     def along(rows: DataFrame, position: Column | str, **measures: Measure) -> DataFrame:
         if has_hot_order:
-            return running(materialize(rows, "history"), order, [position], **measures)
-        return running_in_small_groups(rows, order, [position], **measures)
+            return running(materialize(rows, "history"), keys, [position], **measures)
+        return running_in_small_groups(rows, keys, [position], **measures)
 
     compared = along(exports, "exported_at", before=Previous(state))
     changes = compared.where(~state.eqNullSafe(F.col("before"))).drop("before")

@@ -68,13 +68,13 @@ def _elect_despite_fillers(citations: DataFrame, names: DataFrame, fillers: Data
     Names with the same fillers get the same votes from them, so those are counted once. A name's
     winner is then either the leader of that count or a store that cites one of its real ids.
     """
-    filler_sets = (
-        matched_rows(names, fillers, ["order_id"])
-        .groupBy("store_name")
-        .agg(F.sort_array(F.collect_set("order_id")).alias("fillers"))
-    )
+    filler_rows = matched_rows(names, fillers, ["order_id"])
+    # 128 bits identify a name's set of fillers, which is never gathered in one place.
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("a", "b"))
+    filler_sets = filler_rows.groupBy("store_name").agg(F.struct(*halves).alias("fillers"))
     filler_sets = materialize(filler_sets, "fillers")
-    members = filler_sets.select("fillers").distinct().withColumn("order_id", F.explode("fillers"))
+    examples = filler_sets.groupBy("fillers").agg(F.min("store_name").alias("store_name"))
+    members = lookup_join(filler_rows, examples, ["store_name"], "inner").drop("store_name")
     shared = materialize(_count_votes(citations, members, "fillers"), "shared-votes")
     leaders = lookup_join(filler_sets, _elect(shared, "fillers"), ["fillers"], "inner")
 

@@ -9,7 +9,7 @@ from daytally.scratch import scratch_path
 from daytally.sinks.store import Store
 from daytally.sources.exports import Exports
 
-# The first delivery is what had been exported by the close of February's books.
+# The first delivery is what had been exported before this time, and the second is the rest.
 _CUT_OFF = "2024-03-05 00:00:00"
 
 

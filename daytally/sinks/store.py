@@ -2,7 +2,7 @@
 
 A batch adds ``<folder>/<table>/_batch=<run>`` to each table of a store, all or nothing. A keyed
 table is updated by writing just the touched keys again: a reader takes each key from the newest
-batch that has it. The cost of a batch thus follows its own size, not that of the table.
+batch that has it. What a batch writes thus follows its own size, not that of the table.
 """
 
 from collections.abc import Iterator, Sequence
@@ -64,12 +64,22 @@ class Store:
         with self._log.new_run(label) as run:
             yield Batch(self, run)
 
-    def read(self, table: StoredTable, like: DataFrame | None = None) -> DataFrame:
-        """The table's current rows. With ``like`` for a schema, it may be unwritten as yet."""
+    def read(
+        self, table: StoredTable, *, like: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The table's current rows.
+
+        Args:
+            like: Rows with the table's schema. Given these, an unwritten table reads as empty.
+            where: A filter on the keys, which spares the work of finding the newest of all others.
+        """
         runs = self.live_batches()
-        if not runs and like is None:
-            raise InputError(f"Nothing has been stored in {self.folder}.")
-        return _current(table, self.scan(table, runs, like), runs) if runs else like.limit(0)
+        if not runs:
+            if like is None:
+                raise InputError(f"Nothing has been stored in {self.folder}.")
+            return like.limit(0)
+        stored = self.scan(table, runs, like)
+        return _current(table, stored if where is None else stored.where(where), runs)
 
     def read_touched(
         self,

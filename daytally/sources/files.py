@@ -15,7 +15,7 @@ from daytally.errors import InputError
 from daytally.functions.text import uri_path
 from daytally.operators.columns import union_by_name
 from daytally.sources.large_csv import split_into_parts
-from daytally.sources.tables import STREAM_OPTIONS
+from daytally.sources.tables import file_stream
 
 Paths = str | Sequence[str]
 
@@ -53,9 +53,8 @@ def read_files(
 
 def stream_files(spark: SparkSession, kind: str, folder: str) -> DataFrame:
     """The files that land anywhere under a folder, as a stream of whole files."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, **STREAM_OPTIONS)
-    scan = reader.load(*_existing(spark, kind, folder))
+    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
+    scan = reader.option("recursiveFileLookup", True).load(*_existing(spark, kind, folder))
     return _as_file_table(scan.select("path", "content"), kind)
 
 

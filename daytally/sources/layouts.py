@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,12 +32,7 @@ MISSING_TEXTS = (
 
 def is_missing(cell: Column) -> Column:
     """Whether the text of a cell stands for no value."""
-    return cell.isin(*_missing_literals())
-
-
-@cache
-def _missing_literals() -> list[Column]:
-    return [F.lit(text) for text in MISSING_TEXTS]
+    return F.find_in_set(cell, F.lit(",".join(MISSING_TEXTS))) > 0
 
 
 def null_if_missing(cell: Column) -> Column:
@@ -46,7 +40,7 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~is_missing(cell), cell)
 
 
-def position_of(header: str) -> Column:
+def position_of(header: Column | str) -> Column:
     """The index of the first such header in the column ``headers``; -1 if there is none."""
     return (F.array_position("headers", header) - 1).cast("int")
 

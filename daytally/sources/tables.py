@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -18,16 +19,25 @@ from daytally import filesystem
 from daytally.errors import InputError
 from daytally.operators.columns import conform_columns, require_columns
 
-# By default a file stream skips files that are a week older than the newest it has seen.
-STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
+def file_stream(spark: SparkSession, *, in_portions: bool = True) -> DataStreamReader:
+    """A reader for files of any age. ``in_portions``, a backlog takes several micro-batches."""
+    # By default Spark would skip files that are a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", 256 << 30) if in_portions else reader
 
 
 @dataclass(frozen=True)
 class Table:
-    """The name and declared schema of one source."""
+    """The name and declared schema of one source.
+
+    Attributes:
+        has_footers: Whether rows that arrive together must be read together, to find the last.
+    """
 
     name: str
     schema: StructType
+    has_footers: bool = False
 
     def path(self, data_dir: str) -> str:
         """Where the table lies, as a single file or as a folder of files."""
@@ -45,7 +55,8 @@ class Table:
         """The table's files as a stream, which also picks up files that are added later."""
         # A file stream accepts a single file only as the match of a pattern.
         pattern = self._pattern(spark, data_dir).removesuffix("parquet") + "{parquet}"
-        return spark.readStream.schema(self.schema).options(**STREAM_OPTIONS).parquet(pattern)
+        reader = file_stream(spark, in_portions=not self.has_footers)
+        return reader.schema(self.schema).parquet(pattern)
 
     def _pattern(self, spark: SparkSession, data_dir: str) -> str:
         path = self.path(data_dir)
@@ -54,14 +65,16 @@ class Table:
         return filesystem.escape_glob(path)
 
 
-def _table(name: str, /, **columns: DataType) -> Table:
-    return Table(name, StructType([StructField(*column) for column in columns.items()]))
+def _table(name: str, /, has_footers: bool = False, **columns: DataType) -> Table:
+    schema = StructType([StructField(*column) for column in columns.items()])
+    return Table(name, schema, has_footers)
 
 
 _ID, _TEXT, _MONEY, _TIME = LongType(), StringType(), DecimalType(18, 4), TimestampNTZType()
 
 POS_TICKETS = _table(
     "pos_tickets",
+    has_footers=True,
     row_id=_ID,
     folder=_TEXT,
     file_name=_TEXT,

@@ -1,6 +1,6 @@
 """Rows of workbook exports, aligned by header name and converted like a loaded table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -30,42 +30,43 @@ def open_workbooks(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     schema = StructType([*chosen.drop("content").schema, *from_arrow_schema(SHEET_ROW)])
     unpacked = chosen.mapInArrow(partial(unpack_sheets, header_rows=header_rows), schema)
 
-    absent_headers, values = [], []
-    for layout in layouts:
-        is_of_layout = F.col("kind") == layout.kind
-        cells = (_cell(name, header).alias(name) for name, header in layout.headers.items())
-        absent_headers.append(F.when(is_of_layout, layout.absent_headers()))
-        values.append(F.when(is_of_layout, F.struct(*cells)).alias(layout.kind))
+    def of_own_layout(value: Callable[[Layout], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("kind") == each.kind, value(each)) for each in layouts))
+
+    names = of_own_layout(lambda layout: F.lit(list(layout.headers)))
+    headers = of_own_layout(lambda layout: F.lit(list(layout.headers.values())))
     converted = unpacked.select(
         "file_id",
         "kind",
         "error",
-        F.coalesce(*absent_headers).alias("absent_headers"),
+        of_own_layout(Layout.absent_headers).alias("absent_headers"),
         "sheet_row",
         F.exists("cells", lambda cell: ~is_missing(cell)).alias("has_data"),
-        *values,
+        F.zip_with(names, F.transform(headers, position_of), _value).alias("values"),
     )
     return materialize(converted, "sheets")
 
 
-def _cell(name: str, header: str) -> Column:
-    position = position_of(header)
+def _value(name: Column, position: Column) -> Column:
+    """A cell as text, with the numbers under time and amount headers written out as such."""
     text = null_if_missing(F.get("cells", position))
     is_number = F.array_contains("number_cells", position)
-    if name in _TIME_COLUMNS:
-        # A number that is no date stays as it is, and is found unreadable like any such text.
-        return F.coalesce(F.when(is_number, from_serial_date(text).cast("string")), text)
-    if name == "amount":
-        rounded = F.bround(text.try_cast("decimal(38,23)"), 4).try_cast(AMOUNT)
-        return F.when(is_number, rounded).otherwise(parse_amount(text))
-    return text
+    rounded = F.bround(text.try_cast("decimal(38,23)"), 4).try_cast(AMOUNT)
+    amount = F.when(is_number, rounded).otherwise(parse_amount(text)).cast("string")
+    # A number that is no date stays as it is, and is found unreadable like any such text.
+    time = F.coalesce(from_serial_date(text).cast("string"), text)
+    is_time = is_number & name.isin(*_TIME_COLUMNS)
+    return F.when(name == "amount", amount).when(is_time, time).otherwise(text)
 
 
 def rows(opened: DataFrame, layout: Layout) -> DataFrame:
     """The data rows of the usable workbooks of one layout, with ``file_id`` and ``sheet_row``."""
     is_usable = (F.col("kind") == layout.kind) & (F.size("absent_headers") == 0)
-    data_rows = opened.where(is_usable & F.col("has_data"))
-    return data_rows.select("file_id", "sheet_row", f"{layout.kind}.*")
+    values = (
+        F.get("values", index).cast(AMOUNT if name == "amount" else "string").alias(name)
+        for index, name in enumerate(layout.headers)
+    )
+    return opened.where(is_usable & F.col("has_data")).select("file_id", "sheet_row", *values)
 
 
 def describe_files(opened: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ SHEET_ROW = pa.schema(
 )
 
 _ROWS_PER_BATCH = 10_000
+_LARGEST_WHOLE_PART = 8 << 20
 _USUAL_WORKBOOK_PART = "xl/workbook.xml"
 # Limits of the format.
 _MAX_COLUMNS = 16_384
@@ -105,33 +106,43 @@ def _related_parts(archive: ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(archive: ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    ending = "}" + name
+    """The elements of a name. Parsing at once is faster, but a large part would not fit memory."""
+    if archive.getinfo(part).file_size <= _LARGEST_WHOLE_PART:
+        root = ElementTree.fromstring(archive.read(part))
+        yield from root.iter(_namespace(root) + name)
+        return
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
+            if element.tag.endswith(f"}}{name}"):
                 yield element
                 element.clear()
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _cells(row: ElementTree.Element, strings: list[str]) -> tuple[list[str | None], list[int]]:
-    namespace = row.tag.removesuffix("row")
+    cell_tag, value_tag, string_tag = (_namespace(row) + name for name in ("c", "v", "is"))
     texts, numbers, position = {}, [], -1
-    for cell in row.findall(f"{namespace}c"):
-        position = _position(cell.get("r")) if "r" in cell.attrib else position + 1
-        cell_type, text = cell.get("t", "n"), cell.findtext(f"{namespace}v")
+    for cell in row.findall(cell_tag):
+        position = _position(address) if (address := cell.get("r")) else position + 1
+        cell_type, text = cell.get("t", "n"), cell.findtext(value_tag)
         if cell_type == "inlineStr":
-            text = "".join(map(_string, cell.findall(f"{namespace}is")))
+            text = "".join(map(_string, cell.findall(string_tag)))
         elif cell_type == "s" and text:
             text = strings[int(text)]
         elif cell_type == "n" and text:
             text = _plain_decimal(text)
             numbers.append(position)
         texts[position] = text
-    return [texts.get(position) for position in range(max(texts, default=-1) + 1)], numbers
+    return list(map(texts.get, range(max(texts, default=-1) + 1))), numbers
 
 
 def _string(item: ElementTree.Element) -> str:
     """A string's text, which may come in formatted runs, without its pronunciation hints."""
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return item[0].text or ""
     pieces = (piece for part in item if not part.tag.endswith("}rPh") for piece in part.iter())
     return "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
 

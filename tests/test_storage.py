@@ -1,5 +1,6 @@
 """Outputs are all or nothing, inputs are checked, and scratch data goes to the shared folder."""
 
+import re
 from collections import Counter
 from datetime import date
 from types import SimpleNamespace
@@ -9,12 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from daytally import InputError, filesystem, scratch
-from daytally.jobs.transactions import store_transactions
+from daytally.jobs.transactions import read_day, store_transactions
 from daytally.sinks.report import Report
 from daytally.sinks.store import DELETED, Store, StoredTable
 from daytally.sources import tables
 from daytally.sources.exports import Exports
-from tests.support.frames import frame, rows_of, write_data_dir
+from tests.support.frames import final_plan, frame, rows_of, write_data_dir
 
 KEYED = StoredTable("keyed", keys=("key",))
 LOG = StoredTable("log")
@@ -71,7 +72,9 @@ def test_storing_transactions_again_replaces_just_the_days_covered(spark, tmp_pa
     assert rows_of(load("2", "2024-03-02", None), "business_date", "amount") == Counter(
         [(date(2024, 3, 1), 1), (date(2024, 3, 2), 2), (None, 2)]
     )
-    assert list(tmp_path.glob("store/transactions/*/business_date=2024-03-01"))
+    assert rows_of(read_day(store, None), "amount") == Counter([(2,)])
+    scans = re.findall(r"PartitionFilters: \[.*?]", final_plan(read_day(store, date(2024, 3, 2))))
+    assert scans and all("2024-03-02" in scan for scan in scans)
 
 
 def test_an_absent_table_or_column_is_named(spark, tmp_path):

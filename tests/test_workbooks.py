@@ -4,12 +4,13 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from daytally.jobs import checks, loading
 from daytally.queries import files as file_queries
 from daytally.sinks.report import Report
-from daytally.sources import layouts, tables
+from daytally.sources import layouts, tables, xlsx
 from tests.support import frames
 from tests.support.frames import file_table, rows_of
 from tests.support.plain_files import Raw, csv_text, workbook, workbook_rows
@@ -44,6 +45,15 @@ def test_cells_are_converted_by_the_header_they_stand_under(spark, tmp_path):
     assert rows_of(loaded.drop("file_id")) == Counter(expected * 2)
 
 
+def test_a_large_sheet_is_streamed_to_the_same_rows(monkeypatch):
+    content = workbook([["NOMBRE", "NUMERO"], ["Centro", 101], [None, 2.5]], shared=True)
+    files = pa.record_batch({"kind": ["registry"], "content": [content]})
+    (at_once,) = xlsx.unpack_sheets([files], {"registry": 1})
+    monkeypatch.setattr(xlsx, "_LARGEST_WHOLE_PART", 0)
+    assert list(xlsx.unpack_sheets([files], {"registry": 1})) == [at_once]
+    assert at_once["cells"].to_pylist() == [None, ["Centro", "101"], [None, "2.5"]]
+
+
 def test_the_ledgers_banner_is_a_parameter_and_unusable_books_are_set_aside(spark, tmp_path):
     rows = [list(layouts.LEDGER_WORKBOOK.headers.values()), [45352, 1, "PedidosYa 101", 60]]
     files = books(spark, "ledger", workbook(rows, first_row=3), workbook(rows, first_row=9))

@@ -18,7 +18,7 @@ from daytally.plans.pair_columns import in_report_order
 from daytally.rules import RULES, Rules
 from daytally.scratch import materialize
 from daytally.sinks.report import Report, Sheet
-from daytally.sources import tables, typed, workbooks
+from daytally.sources import summed, tables, typed, workbooks
 from daytally.sources.exports import Exports
 from daytally.sources.files import Paths, read_files, with_row_id
 from daytally.sources.inspection import faulty_files, require_rows
@@ -112,7 +112,8 @@ def _sheets(inputs: _Inputs, rules: Rules, pairing: Pairing, strict: bool) -> di
     till = typed.till_orders(inputs.pos, rules)
     orders = typed.english_orders(inputs.platform, rules)
     mapped = typed.map_stores(orders, inputs.registry)
-    summary = three_way.summary(typed.ledger_entries(inputs.ledger, rules), till, mapped)
+    ledger = typed.ledger_entries(inputs.ledger, rules)
+    summary = three_way.summary(ledger, till, summed.active_orders(orders, inputs.registry))
     chosen = {
         "summary": Sheet(summary, sheets.THREE_WAY_SUMMARY),
         "cancellations": Sheet(three_way.cancellations(mapped), sheets.THREE_WAY_CANCELLATIONS),

@@ -75,7 +75,8 @@ def _link(rows: DataFrame, delays: DataFrame, reach: int) -> DataFrame:
     aligned = lookup_join(rows, delays, ["store"]).withColumn("second", expected)
     by_amount = match_closest(aligned.select(*rows.columns), ["store", "amount"], reach)
     by_amount = materialize(by_amount, "by-amount")
-    by_time = match_closest(by_amount.where(~is_linked).select(*rows.columns), ["store"], reach)
+    unlinked_sales = by_amount.where(~is_linked & (F.col("amount") > 0)).select(*rows.columns)
+    by_time = match_closest(unlinked_sales, ["store"], reach)
 
     linked = by_amount.unionByName(by_time).where(is_pos & is_linked)
     return with_partner_amount(linked, rows).select(

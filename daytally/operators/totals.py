@@ -16,11 +16,6 @@ def stack_sides(columns: Sequence[Column | str], **sides: DataFrame) -> DataFram
     )
 
 
-def side_count(side: str) -> Column:
-    """Aggregate: ``n_<side>``, the number of stacked rows from one side."""
-    return F.count_if(F.col("side") == side).alias(f"n_{side}")
-
-
 def side_total(side: str) -> Column:
     """Aggregate: ``<side>_total``. Null amounts count 0, but a side without rows has no total."""
     amount = F.when(F.col("side") == side, fill_zero("amount"))
@@ -28,13 +23,21 @@ def side_total(side: str) -> Column:
 
 
 def compare_totals(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
-    """Each side's count and total for every key that any side has. Null keys are left out.
+    """``n_<side>`` and ``<side>_total`` for every key that any side has. Null keys are left out.
 
     This is a full outer join of per-side totals, done as one aggregation with a single shuffle of
-    partial sums.
+    partial sums. A side that is partly summed already says in ``n_rows`` what a row stands for.
     """
-    rows = where_parsed(stack_sides([*keys, "amount"], **sides), all_present(keys))
-    return rows.groupBy(*keys).agg(*map(side_count, sides), *map(side_total, sides))
+    weighted = {
+        side: df if "n_rows" in df.columns else df.withColumn("n_rows", F.lit(1))
+        for side, df in sides.items()
+    }
+    rows = where_parsed(stack_sides([*keys, "n_rows", "amount"], **weighted), all_present(keys))
+    counts = [
+        F.sum(F.when(F.col("side") == side, F.col("n_rows")).otherwise(0)).alias(f"n_{side}")
+        for side in sides
+    ]
+    return rows.groupBy(*keys).agg(*counts, *map(side_total, sides))
 
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

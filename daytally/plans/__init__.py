@@ -1,5 +1,6 @@
 """The reports and analyses, as functions from typed DataFrames to a DataFrame.
 
 Their inputs come from :mod:`daytally.sources.typed`, unfiltered: each plan picks the tickets,
-sales, postings or orders that it needs.
+sales, postings or orders that it needs. Plans that only compare totals also take the cheaper rows
+of :mod:`daytally.sources.summed`.
 """

@@ -10,7 +10,7 @@ from daytally.operators.columns import where_parsed, with_store_day
 from daytally.operators.joins import unmatched_rows
 from daytally.operators.similarity import with_closest_name
 from daytally.operators.sizing import stage
-from daytally.operators.totals import side_count, stack_sides
+from daytally.operators.totals import stack_sides
 from daytally.rules import STORE_DAY
 
 
@@ -24,8 +24,9 @@ def coverage_gaps(tickets: DataFrame, orders: DataFrame) -> DataFrame:
     values = store_days.select(
         "side", "store", F.col("business_date").cast("string").alias("date")
     ).unpivot("side", ["store", "date"], "dimension", "value")
-    counted = values.groupBy("dimension", "value").agg(side_count("platform"))
-    return counted.where("n_platform = 0").select("dimension", "value")
+    is_covered = F.bool_or(F.col("side") == "platform").alias("is_covered")
+    judged = values.groupBy("dimension", "value").agg(is_covered)
+    return judged.where("NOT is_covered").drop("is_covered")
 
 
 def store_spelling_suggestions(tickets: DataFrame, orders: DataFrame) -> DataFrame:

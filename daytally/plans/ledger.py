@@ -14,7 +14,8 @@ from daytally.plans import three_way
 from daytally.plans.registry import identity_groups
 from daytally.rules import STORE_DAY, TOLERANCE, Tolerance
 from daytally.scratch import materialize
-from daytally.sources.typed import map_stores, numbered_names
+from daytally.sources import summed
+from daytally.sources.typed import numbered_names
 
 
 def day_balance(
@@ -62,7 +63,7 @@ def group_balance(
         grouped = lookup_join(rows, groups, ["store"])
         return grouped.withColumn("store", F.coalesce("group_store", "store")).drop("group_store")
 
-    placed = map_stores(orders, by_group(numbered_names(registry)).distinct())
+    placed = summed.active_orders(orders, by_group(numbered_names(registry)).distinct())
     balance = day_balance(by_group(ledger), by_group(till_orders), placed, tolerance)
     return balance.withColumnRenamed("store", "group_store")
 

@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from daytally.functions import money
 from daytally.functions.text import ascii_lower, id_number
-from daytally.operators.columns import all_present, where_parsed, with_store_day
+from daytally.operators.columns import all_present, where_parsed
 from daytally.operators.joins import lookup_join
 from daytally.operators.running import Previous, RunningSum, running, with_offsets
 from daytally.operators.sizing import stage
 from daytally.rules import RULES, STORE_DAY, Rules
-from daytally.sources.typed import TICKET_FILE
+from daytally.sources import summed, typed
+
+# Tickets that agree in all of these are copies of one sale.
+TICKET_IDENTITY = ("store", "order_id", "order_ts", "tender", "amount")
 
 
 def footer_control_totals(lines: DataFrame) -> DataFrame:
     """Compare each file's footer with the sum of its tickets. Takes raw lines, footers included."""
     files = (
         lines.withColumn("amount", money.parse_amount(F.col("amount")))
-        .groupBy(*TICKET_FILE)
+        .groupBy(*typed.TICKET_FILE)
         .agg(
             (F.count("*") - 1).alias("n_tickets"),
             money.total("amount").alias("file_total"),
@@ -36,7 +39,7 @@ def footer_control_totals(lines: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     return files.select(
-        *TICKET_FILE,
+        *typed.TICKET_FILE,
         "n_tickets",
         ticket_total.alias("ticket_total"),
         "footer_amount",
@@ -45,15 +48,11 @@ def footer_control_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-# Tickets that agree in all of these are copies of one sale.
-TICKET_IDENTITY = ("store", "order_id", "order_ts", "tender", "amount")
-
-
 def repeated_tickets(tickets: DataFrame) -> DataFrame:
     """Tickets that were delivered more than once, and the money that their copies add."""
     per_file = (
         where_parsed(tickets, all_present(["order_id", "order_ts"]))
-        .groupBy(*TICKET_IDENTITY, *TICKET_FILE)
+        .groupBy(*TICKET_IDENTITY, *typed.TICKET_FILE)
         .agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_copies"))
     )
     groups = per_file.groupBy(*TICKET_IDENTITY).agg(
@@ -81,8 +80,8 @@ def number_gaps(tickets: DataFrame) -> DataFrame:
     )
 
 
-def tender_mix(tickets: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Each store-day's takings by tender, with misspellings of the channel shown apart."""
+def tender_mix(lines: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Each store-day's takings by tender, misspelt channels apart. Takes raw lines with footers."""
     tender = F.col("tender")
     kind = (
         F.when(tender == rules.channel, "channel")
@@ -95,8 +94,8 @@ def tender_mix(tickets: DataFrame, rules: Rules = RULES) -> DataFrame:
         money.total_if(F.col("kind") == name, "amount").alias(f"{name}_total")
         for name in ("channel", "near_channel", "cash", "card", "other")
     ]
-    store_days = with_store_day(tickets.withColumn("kind", kind)).groupBy(*STORE_DAY)
-    return store_days.agg(F.count("*").alias("n_tickets"), *totals)
+    kinds = summed.without_footers(typed.tickets(lines, rules).withColumn("kind", kind), "kind")
+    return kinds.groupBy(*STORE_DAY).agg(F.sum("n_rows").alias("n_tickets"), *totals)
 
 
 def _squeezed(tender: Column) -> Column:

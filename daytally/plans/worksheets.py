@@ -11,6 +11,7 @@ from daytally.operators.totals import stack_sides
 from daytally.plans import three_way
 from daytally.rules import STORE_DAY
 from daytally.scratch import materialize
+from daytally.sources import summed
 
 # Sketches of 2**14 hashes count exactly up to that many, and to about 0.8% beyond.
 _SKETCH_SIZE_BITS = 14
@@ -49,22 +50,24 @@ def timeline(till_orders: DataFrame, mapped_orders: DataFrame) -> DataFrame:
     return ordered.select(*STORE_DAY, "seq", "side", *shown, running_gap)
 
 
-def cancellation_breakdown(mapped_orders: DataFrame) -> DataFrame:
+def cancellation_breakdown(orders: DataFrame, registry: DataFrame) -> DataFrame:
     """Per store, owner and reason: money lost to cancelled orders and disputed on active ones."""
-    is_active = F.col("is_active")
-    troubled = (
-        mapped_orders.where(F.col("cancel_reason").isNotNull() | ~is_active)
-        .groupBy("store", "cancel_owner", "cancel_reason")
+    is_active, cause = F.col("is_active"), ["cancel_owner", "cancel_reason"]
+    troubled = orders.where(F.col("cancel_reason").isNotNull() | ~is_active)
+    by_cause = (
+        summed.mapped_orders(troubled, registry, *cause, "is_active")
+        .groupBy("store", *cause)
         .agg(
-            F.count("*").alias("n_orders"),
-            F.count_if(~is_active).alias("n_cancelled"),
+            F.sum("n_rows").alias("n_orders"),
+            F.sum(F.when(is_active, 0).otherwise(F.col("n_rows"))).alias("n_cancelled"),
             money.total_if(~is_active, "amount").alias("lost_amount"),
             money.total_if(is_active, "amount").alias("disputed_amount"),
         )
     )
-    share = (F.col("n_orders") / F.col("count")).alias("share_of_orders")
-    all_orders = mapped_orders.groupBy("store").count()
-    return lookup_join(troubled, all_orders, ["store"]).select(*troubled.columns, share)
+    stores = summed.mapped_orders(orders, registry).groupBy("store")
+    sizes = stores.agg(F.sum("n_rows").alias("n_in_store"))
+    share = (F.col("n_orders") / F.col("n_in_store")).alias("share_of_orders")
+    return lookup_join(by_cause, sizes, ["store"]).select(*by_cause.columns, share)
 
 
 def distinct_customers(till_orders: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from daytally.plans import citations, discrepancies, ledger, tickets, two_way, w
 from daytally.scratch import scratch_path
 from daytally.sinks.report import Report
 from daytally.sources.exports import Exports
+from daytally.sources.tables import POS_TICKETS
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +17,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
-    return two_way.daily_totals(exports.tickets, exports.spanish_orders)
+    return two_way.daily_totals(exports.summed_tickets, exports.spanish_orders)
 
 
 def store_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def store_day_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tender_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store-day's takings by means of payment."""
-    return tickets.tender_mix(Exports(spark, data_dir).tickets)
+    return tickets.tender_mix(POS_TICKETS.read(spark, data_dir))
 
 
 def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def store_day_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cancellations cost each store, by owner and reason."""
-    return worksheets.cancellation_breakdown(Exports(spark, data_dir).mapped_orders)
+    exports = Exports(spark, data_dir)
+    return worksheets.cancellation_breakdown(exports.english_orders, exports.registry)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def frequent_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_day_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger, till and platform totals side by side for every store-day."""
     exports = Exports(spark, data_dir)
-    return ledger.day_balance(exports.ledger, exports.till_orders, exports.mapped_orders)
+    return ledger.day_balance(exports.ledger, exports.till_orders, exports.summed_orders)
 
 
 def store_group_balance(spark: SparkSession, data_dir: str) -> DataFrame:

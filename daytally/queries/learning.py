@@ -35,7 +35,7 @@ def forecast_channel_sales(
     spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Each store's expected channel takings on the seven held-out days."""
-    return forecast_week(Exports(spark, data_dir).tickets, held_out_from)
+    return forecast_week(Exports(spark, data_dir).summed_tickets, held_out_from)
 
 
 def cluster_stores_by_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from daytally.sources.exports import Exports
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and dates of the tills that the platform's export never mentions."""
     exports = Exports(spark, data_dir)
-    return coverage.coverage_gaps(exports.tickets, exports.spanish_orders)
+    return coverage.coverage_gaps(exports.summed_tickets, exports.spanish_orders)
 
 
 def store_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def store_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_days_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each store, the days that the till export or the platform export lacks."""
     exports = Exports(spark, data_dir)
-    daily_totals = two_way.daily_totals(exports.tickets, exports.spanish_orders)
+    daily_totals = two_way.daily_totals(exports.summed_tickets, exports.spanish_orders)
     return coverage.missing_days_notice(daily_totals)
 
 

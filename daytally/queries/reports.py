@@ -20,7 +20,7 @@ def two_way_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_way_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Till and platform totals for each store-day on which the tills sold through the channel."""
     exports = Exports(spark, data_dir)
-    return two_way.summary(two_way.daily_totals(exports.tickets, exports.spanish_orders))
+    return two_way.summary(two_way.daily_totals(exports.summed_tickets, exports.spanish_orders))
 
 
 def two_way_store_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def three_way_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def three_way_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting with its day's platform total, the explained difference and what remains."""
     exports = Exports(spark, data_dir)
-    return three_way.summary(exports.ledger, exports.till_orders, exports.mapped_orders)
+    return three_way.summary(exports.ledger, exports.till_orders, exports.summed_orders)
 
 
 def three_way_store_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +83,9 @@ def sequence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit summary, opened up into the order-number pairs behind each line."""
     exports = Exports(spark, data_dir)
-    sides = exports.till_orders, exports.mapped_orders
     return three_way.drilldown(
-        three_way.summary(exports.ledger, *sides), three_way.pairs(*sides, "sequence")
+        three_way.summary(exports.ledger, exports.till_orders, exports.summed_orders),
+        three_way.pairs(exports.till_orders, exports.mapped_orders, "sequence"),
     )
 
 

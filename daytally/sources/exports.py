@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.rules import RULES, Rules
-from daytally.sources import tables, typed
+from daytally.sources import summed, tables, typed
 
 
 class Exports:
@@ -34,6 +34,11 @@ class Exports:
         """Till tickets of any tender."""
         return typed.tickets(self.ticket_lines, self.rules)
 
+    @cached_property
+    def summed_tickets(self) -> DataFrame:
+        """Channel tickets added up per day: a cheaper :attr:`tickets` for plans of totals."""
+        return summed.channel_tickets(self.raw(tables.POS_TICKETS), self.rules)
+
     @cached_property
     def spanish_orders(self) -> DataFrame:
         """The platform orders that tickets are compared with, of any status."""
@@ -54,6 +59,11 @@ class Exports:
         """The audit's platform orders with their store numbers, of any status."""
         return typed.map_stores(self.english_orders, self.registry)
 
+    @cached_property
+    def summed_orders(self) -> DataFrame:
+        """Active orders added up per day: a cheaper :attr:`mapped_orders` for plans of totals."""
+        return summed.active_orders(self.english_orders, self.registry)
+
     @cached_property
     def till_orders(self) -> DataFrame:
         """Till orders of any type and status."""

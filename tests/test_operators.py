@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, zip_longest
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,6 +104,28 @@ def test_asof_join_finds_the_nearest_candidate(spark, forward):
     assert rows_of(result, "row_id", "found") == expected
 
 
+AMOUNTS = st.lists(st.none() | st.integers(-3, 3), max_size=6)
+
+
+@settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@given(st.lists(st.tuples(AMOUNTS, AMOUNTS), min_size=20, max_size=40))
+def test_rank_pairing_zips_the_sorted_sides_of_each_group(spark, groups):
+    def table(side):
+        rows = [(key, *row) for key, both in enumerate(groups) for row in enumerate(both[side])]
+        return frame(spark, "key long, row_id long, amount long", rows).repartition(3)
+
+    def ranked(amounts):
+        return sorted(range(len(amounts)), key=lambda i: (amounts[i] is None, -(amounts[i] or 0)))
+
+    expected = Counter(
+        (key, seq, *pair)
+        for key, both in enumerate(groups)
+        for seq, pair in enumerate(zip_longest(*map(ranked, both)), 1)
+    )
+    pairs = rank_pair_join(table(0), table(1), ["key"], by_amount())
+    assert rows_of(pairs, "key", "seq", "pos_row_id", "platform_row_id") == expected
+
+
 def test_rows_without_a_key_never_pair(spark):
     schema = "store string, amount long, row_id long"
     side = frame(spark, schema, [("A", None, 1), ("A", 2, 2), (None, 9, 3), (None, 9, 3)])
@@ -116,13 +140,13 @@ def test_rows_without_a_key_never_pair(spark):
 def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark):
     facts = spark.range(0, 60_000, numPartitions=6).selectExpr("id", "greatest(id, 40000) AS key")
     totals = facts.groupBy("key").count()
-    settings = {
+    tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with with_settings(spark, settings):
+    with with_settings(spark, tiny_limits):
         assert "skew=true" in final_plan(lookup_join(facts, totals, ["key"]))
 
 

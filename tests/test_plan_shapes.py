@@ -49,5 +49,11 @@ def test_the_audit_summary_reads_few_columns_and_ranks_nothing(plan_of):
     assert not re.findall("Window|comments|customer|cancel_reason", plan)
 
 
+def test_the_two_way_summary_scans_each_table_once_and_joins_nothing(plan_of):
+    plan = plan_of(reports.two_way_summary)
+    assert plan.count("FileScan") == 2
+    assert not re.findall("Join|SortAggregate", plan)
+
+
 def test_the_daily_top_is_cut_before_its_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* 20, Partial", plan_of(analysis.largest_discrepancies))

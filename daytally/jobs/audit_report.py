@@ -16,7 +16,7 @@ from daytally import sheets
 from daytally.plans import registry, three_way, unreadable, worksheets
 from daytally.plans.pair_columns import in_report_order
 from daytally.rules import RULES, Rules
-from daytally.scratch import materialize
+from daytally.scratch import cached
 from daytally.sinks.report import Report, Sheet
 from daytally.sources import summed, tables, typed, workbooks
 from daytally.sources.exports import Exports
@@ -76,11 +76,12 @@ def from_files(
     inputs = _Inputs(
         **{each.kind: with_row_id(workbooks.rows(opened, each), "sheet_row") for each in layouts}
     )
-    return report.write(
-        **_sheets(inputs, rules, pairing, strict),
-        unusable_workbooks=faulty_files(workbooks.describe_files(opened)),
-        unreadable_cells=unreadable.in_audit_inputs(*inputs, rules),
-    )
+    _check(inputs, rules, strict)
+    warnings = {
+        "unusable_workbooks": faulty_files(workbooks.describe_files(opened)),
+        "unreadable_cells": unreadable.in_audit_inputs(*inputs, rules),
+    }
+    return _save(inputs, report, rules, pairing, **warnings)
 
 
 def from_tables(
@@ -93,7 +94,8 @@ def from_tables(
         platform=exports.raw(tables.PLATFORM_ORDERS_EN),
         registry=exports.raw(tables.STORE_REGISTRY),
     )
-    return report.write(**_sheets(inputs, exports.rules, pairing, strict))
+    _check(inputs, exports.rules, strict)
+    return _save(inputs, report, exports.rules, pairing)
 
 
 def save_review_lines(exports: Exports, report: Report) -> DataFrame:
@@ -102,31 +104,39 @@ def save_review_lines(exports: Exports, report: Report) -> DataFrame:
     return report.write(lines=lines.orderBy("line_no"))["lines"]
 
 
-def _sheets(inputs: _Inputs, rules: Rules, pairing: Pairing, strict: bool) -> dict[str, Sheet]:
-    if pairing not in get_args(Pairing):
-        raise ValueError(f"pairing must be one of {get_args(Pairing)}, not {pairing!r}.")
+def _check(inputs: _Inputs, rules: Rules, strict: bool) -> None:
     require_rows(**inputs._asdict())
     if strict:
         unreadable.stop_on_fatal(unreadable.in_audit_inputs(*inputs, rules))
 
+
+def _save(
+    inputs: _Inputs, report: Report, rules: Rules, pairing: Pairing, **warnings: DataFrame
+) -> dict[str, DataFrame]:
+    if pairing not in get_args(Pairing):
+        raise ValueError(f"pairing must be one of {get_args(Pairing)}, not {pairing!r}.")
+    ledger = typed.ledger_entries(inputs.ledger, rules)
     till = typed.till_orders(inputs.pos, rules)
     orders = typed.english_orders(inputs.platform, rules)
     mapped = typed.map_stores(orders, inputs.registry)
-    ledger = typed.ledger_entries(inputs.ledger, rules)
+
     summary = three_way.summary(ledger, till, summed.active_orders(orders, inputs.registry))
     chosen = {
         "summary": Sheet(summary, sheets.THREE_WAY_SUMMARY),
         "cancellations": Sheet(three_way.cancellations(mapped), sheets.THREE_WAY_CANCELLATIONS),
-        "unmapped_names": Sheet(registry.unmapped_names(orders, inputs.registry)),
+        "unmapped_names": registry.unmapped_names(orders, inputs.registry),
+        **warnings,
     }
     if pairing == "sequence":
         drilldown = three_way.drilldown(summary, three_way.pairs(till, mapped, "sequence"))
-        return chosen | {"drilldown": Sheet(in_report_order(drilldown), sheets.DRILLDOWN)}
+        chosen["drilldown"] = Sheet(in_report_order(drilldown), sheets.DRILLDOWN)
+        with cached(summary):
+            return report.write(**chosen)
 
-    pairs = in_report_order(materialize(three_way.pairs(till, mapped, "amount"), "pairs"))
-    chosen["pairs"] = Sheet(pairs, sheets.AMOUNT_PAIRS)
-    chosen["store_view"] = Sheet(three_way.store_view(pairs), sheets.THREE_WAY_STORE_VIEW)
     if pairing == "both":
         by_number = in_report_order(three_way.pairs(till, mapped, "sequence"))
         chosen["sequence_pairs"] = Sheet(by_number, sheets.SEQUENCE_PAIRS)
-    return chosen
+    with cached(in_report_order(three_way.pairs(till, mapped, "amount"))) as pairs:
+        chosen["pairs"] = Sheet(pairs, sheets.AMOUNT_PAIRS)
+        chosen["store_view"] = Sheet(three_way.store_view(pairs), sheets.THREE_WAY_STORE_VIEW)
+        return report.write(**chosen)

@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.scratch import cached
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -40,10 +42,9 @@ def with_probability(
     ).transform(rows.withColumns(dict(zip(values, numbers))))
 
     examples = banded.withColumn("label", label.cast("double")).where("label IS NOT NULL")
-    # In a fixed order, the same examples give the same model to the last digit.
-    counts = examples.groupBy(*bands, "label").count().coalesce(1)
-    counts = counts.sortWithinPartitions(*bands, "label").persist()
-    try:
+    per_band = examples.groupBy(*bands, "label").count()
+    # With these few rows in a fixed order, equal examples give the same model to the last digit.
+    with cached(per_band.coalesce(1).sortWithinPartitions(*bands, "label")) as counts:
         n_by_label = dict(counts.groupBy("label").sum("count").collect())
         n_examples = sum(n_by_label.values())
         if len(n_by_label) < 2:
@@ -57,7 +58,5 @@ def with_probability(
             ),
         ]
         model = Pipeline(stages=stages).fit(counts)
-    finally:
-        counts.unpersist()
     probability = vector_to_array(F.col("probability"))[1].alias(output)
     return model.transform(banded).select(*rows.columns, probability)

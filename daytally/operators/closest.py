@@ -7,6 +7,9 @@ accept only matches which the greedy rule is certain to make, so the result is e
    off by rank, however high they are.
 2. The timeline is sliced, with only the top of each pile. Stand-ins take the place of the rows
    that a task cannot see, and rows whose outcome depends on a stand-in wait for the next pass.
+
+Rows that are all equally far apart form one chain of ties, which can only be decided in order. If
+a pass settles less than half of the rows, slices double until they span such a chain.
 """
 
 from collections.abc import Sequence
@@ -48,7 +51,6 @@ def match_closest(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame
         large_groups = materialize(slicing.large_groups(rows).select(*rows.columns), "crowded")
         n_before, n_waiting = n_waiting, large_groups.count()
         if n_before is not None and 2 * n_waiting >= n_before:
-            # Outcomes depend on each other across slices, which only longer slices can resolve.
             slice_rows *= 2
         paired, unpaired = _pair_off_piles(large_groups, keys, reach)
         solved, rows = _solve_in_slices(unpaired, keys, reach, slice_rows)
@@ -64,9 +66,8 @@ def with_partner_amount(matched: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _solve_whole(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    return _solve(rows.withColumn("stand_in", F.lit(False)), keys, reach).drop(
-        "stand_in", "settled"
-    )
+    solved = _solve(rows.withColumn("stand_in", F.lit(False)), keys, reach)
+    return solved.drop("stand_in", "settled")
 
 
 def _solve(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:

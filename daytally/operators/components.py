@@ -26,7 +26,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     links = _pointing_down(links)
     while True:
-        links = materialize(links.mapInArrow(_contract_batches, links.schema), "links")
+        links = materialize(links.mapInArrow(_shorten_chains, links.schema), "links")
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -65,7 +65,7 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where("smallest < node AND degree > 1").isEmpty()
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the chains within each batch by stars, which saves passes and needs no shuffle."""
     for batch in batches:
         parents = {}

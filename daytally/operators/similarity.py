@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.text import plain_form
 from daytally.operators.joins import lookup_join
+from daytally.operators.sizing import spread
 
 MAX_EDITS = 2
 
@@ -61,7 +62,7 @@ def edit_distance_join(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 def _signed(df: DataFrame, text: Column, signatures: Column) -> DataFrame:
     signature = F.explode(F.array_distinct(signatures)).alias("signature")
-    return df.select(text).distinct().select(text, signature)
+    return spread(df.select(text).distinct()).select(text, signature)
 
 
 def _deletion_signatures(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daytally.operators.columns import as_column
 from daytally.operators.joins import lookup_join
 from daytally.operators.sizing import fits_one_task, rows_per_slice
-from daytally.scratch import materialize
+from daytally.scratch import cached, materialize
 
 SLICE, LAST_SLICE = "_slice", "_last_slice"
 
@@ -97,9 +97,8 @@ def _find_cuts(
     fraction = stride / slice_rows
     # Unlike a random draw, a hash is pushed below the parsing and the joins that lead here.
     draw = F.xxhash64(order[-1]) / 2.0**64 + 0.5
-    sample = df.select(*keys, sort_position(order).alias("_position"), draw.alias("_draw"))
-    sample = sample.where(F.col("_draw") <= fraction).persist()
-    try:
+    positions = df.select(*keys, sort_position(order).alias("_position"), draw.alias("_draw"))
+    with cached(positions.where(F.col("_draw") <= fraction)) as sample:
         large_groups = sample.groupBy(*keys).count().where(F.col("count") >= stride)
         n_sampled = large_groups.agg(F.sum("count")).first()[0]
         if not n_sampled:
@@ -114,5 +113,3 @@ def _find_cuts(
             .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         )
         return materialize(cuts, "cuts")
-    finally:
-        sample.unpersist()

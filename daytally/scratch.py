@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results. Tables go to the cluster's shared folder, to outlive any executor."""
 
 import tempfile
 import uuid
@@ -29,6 +29,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the actions of a block. What they lose is recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Let the scratch tables of a block end with it, so that a long-running job piles none up."""

@@ -148,7 +148,8 @@ def _current(table: StoredTable, rows: DataFrame, runs: Sequence[str]) -> DataFr
 def _near_days_of(rows: DataFrame, days_apart: int) -> Column:
     """A filter made of plain dates, which Parquet's statistics can answer for whole files."""
     day = F.col(_DAY)
-    first, last = (F.lit(end).cast("date") for end in rows.agg(F.min(day), F.max(day)).first())
+    ends = rows.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
+    first, last = (F.lit(end).cast("date") for end in ends)
     return day.between(first - days_apart, last + days_apart) | day.isNull()
 
 

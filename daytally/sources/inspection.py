@@ -10,7 +10,7 @@ from daytally.operators.sizing import stage
 
 
 def file_statuses(*descriptions: DataFrame) -> DataFrame:
-    """Judge CSV files or workbooks by what their reader's ``describe_files`` says of them."""
+    """The status of CSV files or workbooks, from what their reader's ``describe_files`` says."""
     files = union_by_name(descriptions)
     error = F.col("error") if "error" in files.columns else F.lit(None).cast("string")
     status = (

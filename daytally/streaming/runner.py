@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daytally.scratch import short_lived_scratch
+from daytally.scratch import cached, short_lived_scratch
 from daytally.sinks.store import Batch, Store, StoredTable
 
 _BATCHES_PER_SNAPSHOT = 200
@@ -34,12 +34,8 @@ def stream_into(
             # Spark saves the state of an aggregation only when its output is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        rows.persist()
-        try:
-            with short_lived_scratch(store.spark), store.batch(label) as batch:
-                apply(rows, batch)
-        finally:
-            rows.unpersist()
+        with cached(rows), short_lived_scratch(store.spark), store.batch(label) as batch:
+            apply(rows, batch)
         if len(store.live_batches()) > _BATCHES_PER_SNAPSHOT:
             store.compact(*tables)
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 from tests.support.frames import ALL_TABLES, read_rows, write_rows
 
 BAD_TIMES = (None, "", "2024-02-30", "2024-3-1", " 2024-03-01", "2024-03-01 24:00", "2024-03-01\n")
+FAR_TIMES = ("0001-01-01", "1582-10-10 01:00", "12/31/1969 23:59:59", "9999-12-31 23:59:59")
 BAD_AMOUNTS = (None, "", "abc", "+5", "5.", ".5", "1e2", "5.12345", "1234567890123", "٥", "5\n")
 AMOUNTS = ("5", "5.00", "10", "10", "9", "9.2", "8.99", "10.21", "2.665", "2.675", "-5", "0", "700")
 STORES = ("Hot", "Hot", "Hot", "Vía 1.5+A", "hot", "", "\U0001f355", "Ａ")
@@ -61,7 +62,7 @@ class _Draw(random.Random):
 
     def time(self):
         if self.random() < 0.1:
-            return self.choice(BAD_TIMES)
+            return self.choice(BAD_TIMES + FAR_TIMES)
         day = datetime(2024, 3, 10) - timedelta(days=self.choice([0] * 8 + list(range(12))))
         minutes = self.choice((-5, 0, 2, 4, 55, 60, 150, 720, 1_000))
         moment = day + timedelta(minutes=minutes, seconds=self.choice((0, 0, 0, 1, -1)))

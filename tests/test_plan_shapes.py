@@ -1,10 +1,15 @@
 """What the core reports read, shuffle and leave to Python."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
+from daytally.operators import closest_solver, components
 from daytally.queries import analysis, matching, reports
+from daytally.sources import xlsx
 from tests.support.frames import with_settings
 
 
@@ -57,3 +62,9 @@ def test_the_two_way_summary_scans_each_table_once_and_joins_nothing(plan_of):
 
 def test_the_daily_top_is_cut_before_its_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* 20, Partial", plan_of(analysis.largest_discrepancies))
+
+
+def test_the_python_helpers_load_where_the_package_is_not_installed():
+    helpers = xlsx.unpack_sheets, closest_solver.solve_partition, components._shorten_chains
+    load = "import pickle, sys; sys.modules['daytally'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(helpers), check=True)

@@ -5,17 +5,19 @@ from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from daytally import InputError, filesystem, scratch
+from daytally.jobs import audit_report
 from daytally.jobs.transactions import read_day, store_transactions
 from daytally.sinks.report import Report
 from daytally.sinks.store import DELETED, Store, StoredTable
 from daytally.sources import tables
 from daytally.sources.exports import Exports
-from tests.support.frames import final_plan, frame, rows_of, write_data_dir
+from tests.support.frames import final_plan, frame, rows_of, with_settings, write_data_dir
 
 KEYED = StoredTable("keyed", keys=("key",))
 LOG = StoredTable("log")
@@ -35,6 +37,24 @@ def test_a_stopped_run_leaves_the_last_report_whole(spark, tmp_path):
     assert {name: rows.count() for name, rows in report.read().items()} == {"first": 3}
 
 
+def test_the_audits_pairs_stay_in_order_across_many_files(spark, odd_dir, tmp_path):
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        audit_report.from_tables(Exports(spark, odd_dir), Report(spark, str(tmp_path)))
+
+    def as_saved(sheet, *columns):
+        files = sorted(tmp_path.glob(f"*/{sheet}/*.parquet"))
+        assert len(files) > 1
+        return [row for file in files for row in pq.read_table(file).select(columns).to_pylist()]
+
+    def nulls_last(row):
+        return [(value is None, value) for value in row.values()]
+
+    ranks = as_saved("pairs", "store", "business_date", "seq")
+    assert ranks == sorted(ranks, key=nulls_last)
+    shown = "store", "pos_order_id", "platform_order_id"
+    assert as_saved("store_view", *shown) == as_saved("pairs", *shown)
+
+
 def test_a_batch_replaces_only_its_keys_and_counts_only_when_complete(spark, tmp_path):
     store = Store(spark, str(tmp_path))
 

@@ -137,6 +137,19 @@ def test_two_way_report_as_csv_with_original_labels(two_way, report, tmp_path):
     assert rows_of(saved["unreadable_cells"], "raw_text", "fatal") == Counter([("abc", "false")])
 
 
+def test_another_channel_with_day_first_dates_and_merged_files(report, tmp_path):
+    def variant(text):
+        return text.replace("PedidosYa", "Reparto").replace("2024-03-01", "01/03/2024")
+
+    merged = NORTE_TICKETS.removesuffix("4.00,Total,,\n")
+    put(tmp_path / "tickets" / "Vía Centro.csv", variant(merged))
+    put(tmp_path / "platform" / "orders.csv", variant(PLATFORM_EXPORT))
+    options = "--channel", "Reparto", "--date-layouts", "dd/MM/yyyy", "--footer-rows", "0"
+    assert run("two-way", tmp_path, ["tickets", "platform"], *options) == 0
+    summary = rows_of(report.read()["summary"], "business_date", "pos_total", "platform_total")
+    assert summary == Counter([(date(2024, 3, 1), 4, Decimal("1277.97"))])
+
+
 def test_a_strict_run_stops_on_an_unreadable_channel_amount(two_way, tmp_path, capsys):
     put(tmp_path / "tickets" / "Sur.csv", NORTE_TICKETS.replace("4.00", "$4"))
     assert two_way("--strict") == 2

@@ -7,6 +7,7 @@ file takes several rows, which a further column ``part`` numbers.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +96,8 @@ def _splitting_large_csv(scan: DataFrame, largest_whole: int) -> DataFrame:
 
 def _empty_files(scan: DataFrame) -> DataFrame:
     """The files that Spark lists but skips when it scans."""
-    uris = scan.sparkSession.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
+    listed = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    uris = scan.sparkSession.createDataFrame(listed)
     skipped = uris.select(uri_path(F.col("uri")).alias("path")).subtract(scan.select("path"))
     return skipped.withColumn("content", F.lit(b""))
 

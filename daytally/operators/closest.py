@@ -47,7 +47,7 @@ def match_closest(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame
     slice_rows = rows_per_slice(rows.sparkSession)
     settled, n_waiting = [], None
     while slicing := plan_slices(rows, keys, _TIMELINE, slice_rows):
-        small_groups = slicing.assign(rows).where(F.col(LAST_SLICE) == 0).select(*rows.columns)
+        small_groups = slicing.small_groups(rows)
         large_groups = materialize(slicing.large_groups(rows).select(*rows.columns), "crowded")
         n_before, n_waiting = n_waiting, large_groups.count()
         if n_before is not None and 2 * n_waiting >= n_before:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.text import id_number
 from daytally.operators.columns import all_present, as_column, prefixed, union_by_name
-from daytally.operators.running import RowNumber, RunningSum, running
+from daytally.operators.running import RowNumber, RunningSum, running_in_parts
 from daytally.operators.slicing import Order
 
 SIDES = ("pos", "platform")
@@ -44,8 +44,8 @@ def rank_pair_join(
     Every input row appears exactly once, so a group gives as many rows as its longer side has. A
     row with a null key belongs to no group and stands alone, with a null ``seq``.
 
-    Both sides are ranked and paired in one shuffle. If a group is too large for a task it is ranked
-    in slices, and a second shuffle, by rank, brings the partners together.
+    Both sides are ranked and paired in one shuffle. Only a group that is too large for a task is
+    ranked in slices, and needs a second shuffle, by rank, to bring its partners together.
 
     Returns:
         The keys, ``seq``, the flags ``has_pos`` and ``has_platform``, and each side's other
@@ -57,29 +57,36 @@ def rank_pair_join(
     rows = union_by_name(
         _as_side(df, side, keys, sort_keys) for side, df in zip(SIDES, (pos, platform))
     )
-    group, is_pos = [*keys, "_lane"], F.col("has_pos")
-    counts = {"_n_all": RowNumber(), "_n_pos": RunningSum(is_pos.cast("int"))}
-    seq = F.when(is_pos, F.col("_n_pos")).otherwise(F.col("_n_all") - F.col("_n_pos"))
-    ranked = running(rows, group, list(sort_keys), **counts).withColumn("seq", seq)
+    counts = {"_n_all": RowNumber(), "_n_pos": RunningSum(F.col("has_pos").cast("int"))}
+    parts = running_in_parts(rows, [*keys, "_lane"], list(sort_keys), **counts)
+    return union_by_name(_pair_equal_ranks(counted, keys) for counted in parts)
+
 
+def _pair_equal_ranks(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    is_pos = F.col("has_pos")
+    seq = F.when(is_pos, F.col("_n_pos")).otherwise(F.col("_n_all") - F.col("_n_pos"))
     # Of two partners the till row comes second. It takes over the other's columns and stays.
-    partners = Window.partitionBy(*group, "seq").orderBy(is_pos)
-    pos_columns, platform_columns = (
-        [f"{side}_{name}" for name in df.columns if name not in keys]
-        for side, df in zip(SIDES, (pos, platform))
-    )
-    paired = ranked.select(
+    partners = Window.partitionBy(*keys, "_lane", "seq").orderBy(is_pos)
+    taken_over = [
+        F.coalesce(name, F.lag(name).over(partners)).alias(name)
+        for name in _columns_of(counted, "platform", keys)
+    ]
+    paired = counted.withColumn("seq", seq).select(
         *keys,
         F.when(F.col("_lane") == 0, F.col("seq")).alias("seq"),
         is_pos,
         (~F.coalesce(F.lag(is_pos).over(partners), is_pos)).alias("has_platform"),
-        *pos_columns,
-        *(F.coalesce(name, F.lag(name).over(partners)).alias(name) for name in platform_columns),
+        *_columns_of(counted, "pos", keys),
+        *taken_over,
         F.lead(is_pos).over(partners).isNull().alias("_stays"),
     )
     return paired.where("_stays").drop("_stays")
 
 
+def _columns_of(pairs: DataFrame, side: str, keys: Sequence[str]) -> list[str]:
+    return [name for name in pairs.columns if name.startswith(f"{side}_") and name not in keys]
+
+
 def _as_side(
     df: DataFrame, side: str, keys: Sequence[str], sort_keys: Mapping[str, Column]
 ) -> DataFrame:
@@ -102,8 +109,5 @@ def is_two_sided() -> Column:
 
 def leftovers(pairs: DataFrame, side: str, keys: Sequence[str]) -> DataFrame:
     """One side's rows that found no partner, in the shape they had before the join."""
-    prefix = f"{side}_"
-    own = [name for name in pairs.columns if name.startswith(prefix)]
-    return pairs.where(F.col(f"has_{side}") & ~is_two_sided()).select(
-        *keys, *(F.col(name).alias(name.removeprefix(prefix)) for name in own)
-    )
+    own = [F.col(c).alias(c.removeprefix(f"{side}_")) for c in _columns_of(pairs, side, keys)]
+    return pairs.where(F.col(f"has_{side}") & ~is_two_sided()).select(*keys, *own)

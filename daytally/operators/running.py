@@ -93,10 +93,24 @@ def running(df: DataFrame, keys: Sequence[str], order: Order, **measures: Measur
         raise ValueError("running() needs a key; use with_offsets() to run across groups.")
     slicing = plan_slices(df, keys, order)
     if slicing:
-        return _running_in_slices(df, slicing, measures)
+        return _running_in_slices(slicing.assign(df), slicing.large_groups(df), slicing, measures)
     return running_in_small_groups(df, keys, order, **measures)
 
 
+def running_in_parts(
+    df: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
+) -> list[DataFrame]:
+    """:func:`running` with any large groups apart, so that the rest stay partitioned by key."""
+    slicing = plan_slices(df, keys, order)
+    if not slicing:
+        return [running_in_small_groups(df, keys, order, **measures)]
+    large_groups = slicing.large_groups(df)
+    return [
+        running_in_small_groups(slicing.small_groups(df), keys, order, **measures),
+        _running_in_slices(large_groups, large_groups, slicing, measures),
+    ]
+
+
 def running_in_small_groups(
     df: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
 ) -> DataFrame:
@@ -106,18 +120,16 @@ def running_in_small_groups(
 
 
 def _running_in_slices(
-    df: DataFrame, slicing: Slicing, measures: Mapping[str, Measure]
+    sliced: DataFrame, large_groups: DataFrame, slicing: Slicing, measures: Mapping[str, Measure]
 ) -> DataFrame:
     keys, order = slicing.keys, slicing.order
     slices_of_group = Window.partitionBy(*keys).orderBy(SLICE)
     rows_of_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    carried = (
-        slicing.large_groups(df)
-        .groupBy(*keys, SLICE)
-        .agg(*(m.carried(order, slices_of_group).alias(name) for name, m in measures.items()))
+    carried = large_groups.groupBy(*keys, SLICE).agg(
+        *(m.carried(order, slices_of_group).alias(name) for name, m in measures.items())
     )
     # There is one carried row per slice, and slicing bounds their number.
-    joined = lookup_join(slicing.assign(df), F.broadcast(carried), [*keys, SLICE], nulls_match=True)
+    joined = lookup_join(sliced, F.broadcast(carried), [*keys, SLICE], nulls_match=True)
     results = {name: m.combine(F.col(name), m.over(rows_of_slice)) for name, m in measures.items()}
     return joined.withColumns(results).drop(SLICE, LAST_SLICE)
 

@@ -59,6 +59,10 @@ class Slicing:
         """As :meth:`assign`, for the rows of large groups only."""
         return self._search(df.where(self.may_be_large), "inner")
 
+    def small_groups(self, df: DataFrame) -> DataFrame:
+        """The rows of all other groups, unchanged."""
+        return lookup_join(df, F.broadcast(self.cuts), self.keys, "left_anti", nulls_match=True)
+
     def _search(self, df: DataFrame, how: str) -> DataFrame:
         """A binary search among the cuts, unrolled so that it stays in generated code."""
         rows = lookup_join(df, F.broadcast(self.cuts), self.keys, how, nulls_match=True)

@@ -1,6 +1,7 @@
 """Choices that depend on how much data lies behind a DataFrame. None of them changes a result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daytally.scratch import materialize
 
@@ -8,6 +9,7 @@ ROWS_PER_SLICE = "spark.daytally.rowsPerSlice"
 
 _DEFAULT_ROWS_PER_SLICE = 200_000
 _STORED_BYTES_PER_ROW = 32
+_MOST_BROADCAST_CELLS = 2_000_000
 # Spark's readers do not split their input more finely than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -27,6 +29,12 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df if fits_one_task(df) else materialize(df, purpose)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored table of numbers, and mark it for broadcast if they take at most 16 MB."""
+    is_small = stored.count() * len(stored.columns) <= _MOST_BROADCAST_CELLS
+    return F.broadcast(stored) if is_small else stored
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows out to all cores if their scan would leave some idle; for costly work per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -24,9 +24,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once and read it back, which cuts its lineage and fixes its rows."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+    return _stored(df, scratch_path(df.sparkSession, purpose))
+
+
+def result_of(spark: SparkSession, purpose: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and free the scratch tables that it made on the way."""
+    path = scratch_path(spark, purpose)
+    with short_lived_scratch(spark):
+        return _stored(steps(), path)
 
 
 @contextmanager
@@ -50,6 +55,11 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:

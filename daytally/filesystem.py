@@ -17,6 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file_under(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    """Whether the path is a single file of less than this size."""
+    filesystem, location = _locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    return status.isFile() and status.getLen() < n_bytes
+
+
 def hides_accented_names(spark: SparkSession, path: str) -> bool:
     """Whether the path is local and Java runs under a locale in which it skips non-ASCII names."""
     filesystem, _ = _locate(spark, path)
@@ -32,6 +39,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a glob pattern."""
+    filesystem, location = _locate(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
+def matching_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The files that fit a glob pattern, and when each last changed, in epoch milliseconds."""
+    filesystem, location = _locate(spark, pattern)
+    files = (status for status in filesystem.globStatus(location) or () if status.isFile())
+    return {file.getPath().toString(): file.getModificationTime() for file in files}
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that nothing uses yet."""
+    ends = *_locate(spark, source), *_locate(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop
+    hadoop.fs.FileUtil.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+
+
+def change_extension(spark: SparkSession, pattern: str, extension: str) -> None:
+    """Give the files that fit a glob pattern another extension."""
+    filesystem, location = _locate(spark, pattern)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    for status in filesystem.globStatus(location) or ():
+        old = status.getPath()
+        if not filesystem.rename(old, as_path(f"{old.toString().rpartition('.')[0]}.{extension}")):
+            raise OSError(f"{old.toString()} could not be renamed.")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create a new empty file, which appears in one step even on an object store."""
     filesystem, location = _locate(spark, path)

@@ -1,14 +1,13 @@
-"""Choices that depend on how much data lies behind a DataFrame. None of them changes a result."""
+"""Choices that depend on how much data there is. None of them changes a result."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.scratch import materialize
+from daytally import filesystem
 
 ROWS_PER_SLICE = "spark.daytally.rowsPerSlice"
 
 _DEFAULT_ROWS_PER_SLICE = 200_000
-_STORED_BYTES_PER_ROW = 32
 _MOST_BROADCAST_CELLS = 2_000_000
 # Spark's readers do not split their input more finely than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -19,31 +18,15 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether every table behind ``df`` is about as small as a slice, so no group can be large."""
-    return _largest_source_bytes(df) <= rows_per_slice(df.sparkSession) * _STORED_BYTES_PER_ROW
-
-
-def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Store a costly result before an operator that reads a large input more than once."""
-    return df if fits_one_task(df) else materialize(df, purpose)
-
-
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Count a stored table of numbers, and mark it for broadcast if they take at most 16 MB."""
     is_small = stored.count() * len(stored.columns) <= _MOST_BROADCAST_CELLS
     return F.broadcast(stored) if is_small else stored
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their scan would leave some idle; for costly work per row."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or _largest_source_bytes(df) >= cores * _SMALLEST_SPLIT_BYTES:
-        return df
-    return df.repartition(cores)
-
-
-def _largest_source_bytes(df: DataFrame) -> int:
-    """The stored size of the largest table behind ``df``; Spark reports unknown sizes as huge."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+def spread(scan: DataFrame, path: str) -> DataFrame:
+    """Deal a table out to all cores if it is one small file; for costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if filesystem.is_file_under(scan.sparkSession, path, cores * _SMALLEST_SPLIT_BYTES):
+        return scan.repartition(cores)
+    return scan

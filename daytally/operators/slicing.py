@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from daytally.operators.columns import as_column
 from daytally.operators.joins import lookup_join
-from daytally.operators.sizing import fits_one_task, rows_per_slice
-from daytally.scratch import cached, materialize
+from daytally.operators.sizing import rows_per_slice
+from daytally.scratch import cached, materialize, shared_folder
 
 SLICE, LAST_SLICE = "_slice", "_last_slice"
 
@@ -75,13 +75,11 @@ class Slicing:
         return rows.withColumn(LAST_SLICE, last_slice).drop("_cuts", "_position")
 
 
-def plan_slices(
-    df: DataFrame, keys: Sequence[str], order: Order, slice_rows: int | None = None
-) -> Slicing | None:
-    """Cut groups into slices of about ``slice_rows`` rows; None if no group is that large."""
-    if fits_one_task(df):
-        return None
-    cuts = _find_cuts(df, keys, order, slice_rows or rows_per_slice(df.sparkSession))
+def plan_slices(df: DataFrame, keys: Sequence[str], order: Order) -> Slicing | None:
+    """Cut groups into slices of about the session's size; None if no group is that large."""
+    # Asked for now, so that a missing setting does not first show when a group has grown.
+    shared_folder(df.sparkSession)
+    cuts = _find_cuts(df, keys, order, rows_per_slice(df.sparkSession))
     if cuts is None:
         return None
     first_key = F.col(keys[0])

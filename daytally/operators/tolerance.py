@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.operators.running import RowNumber, RunningSum, running
-from daytally.operators.sizing import stage
 from daytally.rules import Tolerance
+from daytally.scratch import materialize
 
 _POINTS_PER_BLOCK = 65_536
 _STATES = ("outside", "inside")
@@ -34,7 +34,7 @@ def count_tolerance_matches(
     number that pairing by descending amount achieves. Keys and amounts must not be null.
     """
     points = running(
-        stage(_amount_points(pos, platform, keys, tolerance), "amounts"),
+        materialize(_amount_points(pos, platform, keys, tolerance), "amounts"),
         keys,
         [-F.col("amount")],
         place=RowNumber(),

@@ -9,10 +9,10 @@ from daytally.operators.columns import prefixed, union_by_name
 from daytally.operators.joins import flag_membership, lookup_join, matched_rows
 from daytally.operators.pairing import is_two_sided
 from daytally.operators.running import RunningSum, running
-from daytally.operators.sizing import stage
 from daytally.operators.totals import compare_totals, latest_per_key
 from daytally.plans import three_way
 from daytally.rules import RING_UP_WINDOW, STORE_DAY, TOLERANCE, RingUpWindow, Tolerance
+from daytally.scratch import materialize
 from daytally.sources.typed import map_stores, numbered_names
 
 
@@ -131,7 +131,7 @@ def lag_profile(till_orders: DataFrame, mapped_orders: DataFrame) -> DataFrame:
     lags = sales_with_cited_order(till_orders, mapped_orders, "order_ts").select(
         "store", minutes_between(F.col("platform_order_ts"), F.col("order_ts")).alias("lag")
     )
-    histogram = stage(lags.where(lag.isNotNull()).groupBy("store", "lag").count(), "lags")
+    histogram = materialize(lags.where(lag.isNotNull()).groupBy("store", "lag").count(), "lags")
     sizes = histogram.groupBy("store").agg(F.sum(count).alias("n_sales"))
     ranked = running(histogram, ["store"], ["lag"], reached=RunningSum(count))
 

@@ -9,9 +9,9 @@ from daytally.functions import money
 from daytally.operators.columns import where_parsed, with_store_day
 from daytally.operators.joins import unmatched_rows
 from daytally.operators.similarity import with_closest_name
-from daytally.operators.sizing import stage
 from daytally.operators.totals import stack_sides
 from daytally.rules import STORE_DAY
+from daytally.scratch import materialize
 
 
 def coverage_gaps(tickets: DataFrame, orders: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def store_spelling_suggestions(tickets: DataFrame, orders: DataFrame) -> DataFra
         .groupBy("store")
         .agg(F.count("*").alias("n_orders"), money.total("amount").alias("platform_total"))
     )
-    strangers = stage(unmatched_rows(platform_stores, till_stores, ["store"]), "names")
+    strangers = materialize(unmatched_rows(platform_stores, till_stores, ["store"]), "names")
     suggested = with_closest_name(strangers, till_stores, "store", F.col("store"))
     return suggested.withColumnsRenamed({"store": "platform_store", "closest": "suggested_store"})
 

@@ -8,7 +8,6 @@ from daytally.operators.columns import all_present, where_parsed
 from daytally.operators.joins import flag_membership, lookup_join
 from daytally.operators.pairing import by_time
 from daytally.operators.running import RunningSum, running
-from daytally.operators.sizing import stage
 from daytally.operators.totals import compare_totals
 from daytally.plans import three_way
 from daytally.plans.registry import identity_groups
@@ -137,7 +136,7 @@ def unbooked_sales(ledger: DataFrame, till_orders: DataFrame) -> DataFrame:
         .agg(F.greatest(money.total(amount), F.lit(0)).alias("credit"))
     )
     sales = where_parsed(till_orders.where("is_sale"), all_present(STORE_DAY) & (amount > 0))
-    sales = stage(sales.select("row_id", *STORE_DAY, "order_ts", amount), "sales")
+    sales = materialize(sales.select("row_id", *STORE_DAY, "order_ts", amount), "sales")
     latest_day = sales.agg(F.max("business_date")).scalar()
     accrued = running(sales, ["store"], by_time(), sold=RunningSum(amount))
     uncovered = money.amount_difference("sold", "credit", money.TOTAL)

@@ -17,7 +17,6 @@ from daytally.operators.pairing import (
     rank_pair_join,
 )
 from daytally.operators.running import Previous, running
-from daytally.operators.sizing import stage
 from daytally.operators.tolerance import count_tolerance_matches
 from daytally.operators.totals import stack_sides
 from daytally.rules import RING_UP_WINDOW, STORE_DAY, TOLERANCE, RingUpWindow, Tolerance
@@ -131,7 +130,7 @@ def split_ticket_matches(
     """Consecutive channel tickets whose sum is the amount of an order placed in time for them."""
     second = F.col("second")
     found = asof_join(
-        stage(neighbouring_tickets(with_second(tickets.where("is_channel"))), "neighbours"),
+        materialize(neighbouring_tickets(with_second(tickets.where("is_channel"))), "neighbours"),
         with_second(orders.where("is_active")),
         ["store", "amount"],
         probe_time=second + window.early_seconds,

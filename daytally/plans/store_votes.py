@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from daytally.functions.money import fill_zero
 from daytally.operators.columns import all_present
 from daytally.operators.joins import flag_membership, lookup_join, matched_rows, unmatched_rows
-from daytally.operators.sizing import stage
 from daytally.operators.totals import add_up
 from daytally.scratch import materialize
 from daytally.sources.typed import numbered_names
@@ -26,7 +25,7 @@ def infer_store_mapping(
         .agg(F.count("*").alias("votes"))
     )
     names = orders.select("order_id", "store_name")
-    names = stage(names.where(all_present(names.columns)).distinct(), "names")
+    names = materialize(names.where(all_present(names.columns)).distinct(), "names")
     fillers = names.groupBy("order_id").count().where(F.col("count") > _MOST_NAMES_PER_ID)
     if fillers.isEmpty():
         elected = _elect(_count_votes(citations, names, "store_name"), "store_name")

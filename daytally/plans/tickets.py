@@ -10,8 +10,8 @@ from daytally.functions.text import ascii_lower, id_number
 from daytally.operators.columns import all_present, where_parsed
 from daytally.operators.joins import lookup_join
 from daytally.operators.running import Previous, RunningSum, running, with_offsets
-from daytally.operators.sizing import stage
 from daytally.rules import RULES, STORE_DAY, Rules
+from daytally.scratch import materialize
 from daytally.sources import summed, typed
 
 # Tickets that agree in all of these are copies of one sale.
@@ -118,7 +118,8 @@ def monetary_unit_sample(
 
     amount, end = F.col("amount"), F.col("running_total")
     columns = ["row_id", "store", "order_id", "amount"]
-    paid = stage(where_parsed(tickets.where("is_channel"), amount > 0).select(*columns), "tickets")
+    paid = where_parsed(tickets.where("is_channel"), amount > 0).select(*columns)
+    paid = materialize(paid, "tickets")
     store_totals = paid.groupBy("store").agg(money.total(amount).alias("store_total"))
     starts = with_offsets(store_totals, ["store"], "store_total")
     within_stores = running(paid, ["store"], ["row_id"], within_store=RunningSum(amount))

@@ -18,7 +18,7 @@ _folder_of_block: ContextVar[TemporaryFolder | None] = ContextVar("scratch", def
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet. What is written there lasts until the application ends."""
-    folder = _folder_of_block.get() or _folder_of_application(spark, _shared_folder(spark))
+    folder = _folder_of_block.get() or _folder_of_application(spark, shared_folder(spark))
     return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -46,7 +46,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Let the scratch tables of a block end with it, so that a long-running job piles none up."""
-    folder = TemporaryFolder(spark, _shared_folder(spark))
+    folder = TemporaryFolder(spark, shared_folder(spark))
     token = _folder_of_block.set(folder)
     try:
         yield
@@ -60,15 +60,16 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """Where intermediate tables go. Only a local session may leave that unsaid."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     return tempfile.gettempdir()
 
 
 @cache
-def _folder_of_application(spark: SparkSession, shared_folder: str) -> TemporaryFolder:
-    return TemporaryFolder(spark, shared_folder)
+def _folder_of_application(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)

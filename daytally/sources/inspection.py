@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daytally.errors import InputError
 from daytally.operators.columns import union_by_name
 from daytally.operators.joins import lookup_join
-from daytally.operators.sizing import stage
+from daytally.scratch import materialize
 
 
 def file_statuses(*descriptions: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def repeated_files(**sources: DataFrame) -> DataFrame:
         )
         for source, files in sources.items()
     )
-    files, same_file = stage(files, "digests"), ["source", "kind", "sha256"]
+    files, same_file = materialize(files, "digests"), ["source", "kind", "sha256"]
     originals = files.groupBy(*same_file).agg(F.min("file_id").alias("first_file_id"))
     return lookup_join(files, originals, same_file).where("file_id > first_file_id")
 

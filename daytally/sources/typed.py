@@ -12,8 +12,8 @@ from daytally.functions.text import clean_id, file_stem, leading_token, referenc
 from daytally.functions.times import business_date, parse_timestamp
 from daytally.operators.columns import strip_substring
 from daytally.operators.joins import lookup_join
-from daytally.operators.sizing import stage
 from daytally.rules import RULES, Rules
+from daytally.scratch import materialize
 
 TICKET_FILE = ("folder", "file_name")
 
@@ -22,7 +22,7 @@ def drop_footers(lines: DataFrame) -> DataFrame:
     """Remove the last line of each ticket file, whatever it holds."""
     footers = lines.groupBy(*TICKET_FILE).agg(F.max("row_id").alias("row_id")).select("row_id")
     # Once stored, the footers have a known size, and Spark broadcasts them if it is small enough.
-    return lines.join(stage(footers, "footers"), "row_id", "left_anti")
+    return lines.join(materialize(footers, "footers"), "row_id", "left_anti")
 
 
 def tickets(lines: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -49,6 +49,11 @@ def spanish_orders(rows: DataFrame, rules: Rules = RULES) -> DataFrame:
     )
 
 
+def payouts(rows: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """The platform's payouts, each dated by the start of the period that it pays for."""
+    return _with_time(rows, "period_start", rules)
+
+
 def english_orders(rows: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Orders of the platform's English export, which know their store by name only."""
     is_active = ~_equals("status", rules.cancelled_en)

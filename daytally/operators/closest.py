@@ -1,15 +1,16 @@
 """One-to-one matching, closest in time first, for groups of any size.
 
 A group that fits a task is matched there in one go. A larger group is worn down in passes that
-accept only matches which the greedy rule is certain to make, so the result is exact:
+accept only matches which the greedy rule is certain to make. So the result is exact, and no task
+ever gets more than a few slices' worth of one group:
 
 1. The rows of one side at one second form a pile. Piles that are each other's nearest are paired
-   off by rank, however high they are.
+   off by their counts, however high they are and however long a chain of equal gaps they form.
 2. The timeline is sliced, with only the top of each pile. Stand-ins take the place of the rows
    that a task cannot see, and rows whose outcome depends on a stand-in wait for the next pass.
 
-Rows that are all equally far apart form one chain of ties, which can only be decided in order. If
-a pass settles less than half of the rows, slices double until they span such a chain.
+Equally distant piles whose row ids interleave can only be decided in turn. If a pass leaves over
+half of its rows, the next also matches one slice of the rows whose turn comes first.
 """
 
 from collections.abc import Sequence
@@ -19,16 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daytally.operators.asof import asof_join
 from daytally.operators.closest_solver import solve_partition
 from daytally.operators.columns import union_by_name
 from daytally.operators.joins import lookup_join
+from daytally.operators.piles import describe_piles, offers
 from daytally.operators.running import RowNumber, running
 from daytally.operators.sizing import rows_per_slice
 from daytally.operators.slicing import LAST_SLICE, SLICE, plan_slices
-from daytally.scratch import materialize
+from daytally.scratch import materialize, result_of
 
 _TIMELINE = ("second", "row_id")
+_ROW, _PARTNER = ("is_pos", "row_id"), ("partner_id", "partner_second")
 _PILES_PER_SLICE = 8
 _SMALLEST_ROW_ID = -(1 << 63)
 
@@ -44,17 +46,17 @@ def match_closest(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame
     Returns:
         Every row once, with the ``partner_id`` and ``partner_second`` of its match or nulls.
     """
-    slice_rows = rows_per_slice(rows.sparkSession)
     settled, n_waiting = [], None
-    while slicing := plan_slices(rows, keys, _TIMELINE, slice_rows):
-        small_groups = slicing.small_groups(rows)
-        large_groups = materialize(slicing.large_groups(rows).select(*rows.columns), "crowded")
-        n_before, n_waiting = n_waiting, large_groups.count()
-        if n_before is not None and 2 * n_waiting >= n_before:
-            slice_rows *= 2
-        paired, unpaired = _pair_off_piles(large_groups, keys, reach)
-        solved, rows = _solve_in_slices(unpaired, keys, reach, slice_rows)
-        settled += [_solve_whole(small_groups, keys, reach), paired, solved]
+    while slicing := plan_slices(rows, keys, _TIMELINE):
+        crowded = slicing.large_groups(rows).select(*rows.columns)
+        n_before, n_waiting = n_waiting, crowded.count()
+        is_stubborn = n_before is not None and 2 * n_waiting > n_before
+        worn = result_of(
+            rows.sparkSession, "pass", partial(_wear_down, crowded, keys, reach, is_stubborn)
+        )
+        settled.append(_solve_whole(slicing.small_groups(rows), keys, reach))
+        settled.append(worn.where("settled").drop("settled"))
+        rows = worn.where("NOT settled").select(*rows.columns)
     return union_by_name([*settled, _solve_whole(rows, keys, reach)])
 
 
@@ -77,75 +79,73 @@ def _solve(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     return timelines.mapInArrow(partial(solve_partition, keys=list(keys), reach=reach), schema)
 
 
+def _wear_down(rows: DataFrame, keys: Sequence[str], reach: int, is_stubborn: bool) -> DataFrame:
+    """One pass: every row with its partner so far, and whether it is ``settled``."""
+    rows = materialize(rows, "crowded")
+    piles = materialize(describe_piles(rows, keys, reach), "piles")
+    pile = [*keys, "second", "is_pos"]
+    piled = lookup_join(_with_depth(rows, keys), piles.select(*pile, "gap"), pile)
+    piled = materialize(piled, "piled")
+    matches = _pair_off_piles(piled, offers(piles, keys), keys)
+    if is_stubborn:
+        matches = matches.unionByName(_first_in_turn(piled, keys, reach)).distinct()
+
+    is_settled = F.col("partner_id").isNotNull() | F.col("gap").isNull()
+    answered = lookup_join(piled, matches, [*keys, *_ROW]).withColumn("settled", is_settled)
+    answered = materialize(answered.select(*rows.columns, *_PARTNER, "settled"), "answered")
+    unpaired = answered.where("NOT settled").select(*rows.columns)
+    return union_by_name([answered.where("settled"), _solve_in_slices(unpaired, keys, reach)])
+
+
 def _with_depth(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number the rows of each pile in the order in which they get their turn."""
     return running(rows, [*keys, "second", "is_pos"], ["row_id"], depth=RowNumber())
 
 
-def _pair_off_piles(
-    rows: DataFrame, keys: Sequence[str], reach: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that whole piles settle, matched or out of reach, and the others."""
-    pile = [*keys, "second", "is_pos"]
-    aimed = lookup_join(_with_depth(rows, keys), _nearest_piles(rows, keys, reach), pile)
-    aimed = materialize(aimed, "piles")
-    answers = aimed.where(F.col("nearest").isNotNull()).select(
-        *keys,
-        F.col("nearest").alias("second"),
-        (~F.col("is_pos")).alias("is_pos"),
-        F.col("second").alias("nearest"),
-        "depth",
-        F.col("row_id").alias("partner_id"),
-        F.col("second").alias("partner_second"),
-    )
-    answered = lookup_join(aimed, answers, [*pile, "nearest", "depth"])
-    is_settled = F.col("partner_id").isNotNull() | ~F.col("in_reach")
-    return (
-        answered.where(is_settled).select(*rows.columns, "partner_id", "partner_second"),
-        materialize(answered.where(~is_settled).select(*rows.columns), "unpaired"),
-    )
-
-
-def _nearest_piles(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """Per pile: whether an opposite pile is ``in_reach``, and the ``nearest`` unless two tie."""
-    second = F.col("second")
-    piles = rows.groupBy(*keys, "second", "is_pos").agg(F.min("row_id").alias("row_id"))
-    piles = materialize(piles, "seconds")
-    opposite = piles.withColumn("is_pos", ~F.col("is_pos"))
-    look = partial(asof_join, keys=[*keys, "is_pos"], probe_time=second, candidate_time=second)
-    flanked = look(look(piles, opposite, before=second), opposite, forward=True, after=second)
-    back = F.coalesce(second - F.col("before"), F.lit(reach + 1))
-    ahead = F.coalesce(F.col("after") - second, F.lit(reach + 1))
-    in_reach = F.least(back, ahead) <= reach
-    nearest = F.when((back < ahead) | (back == 0), F.col("before")).when(
-        ahead < back, F.col("after")
+def _pair_off_piles(piled: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Match the rows that two piles offer each other, rank by rank."""
+    candidates = (
+        lookup_join(piled, materialize(offered, "offers"), [*keys, "second", "is_pos"], "inner")
+        .withColumn("rank", F.col("depth") - F.col("taken"))
+        .where("rank > 0")
     )
-    return flanked.select(
-        *keys,
-        "second",
-        "is_pos",
-        in_reach.alias("in_reach"),
-        F.when(in_reach, nearest).alias("nearest"),
+    answers = candidates.select(*keys, "toward", ~F.col("is_pos"), "second", "rank", "row_id")
+    meeting = [*keys, "second", "is_pos", "toward", "rank"]
+    met = lookup_join(candidates, answers.toDF(*meeting, "partner_id"), meeting, "inner")
+    return met.select(*keys, *_ROW, "partner_id", F.col("toward").alias("partner_second"))
+
+
+def _first_in_turn(piled: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """The first matches that the greedy rule makes in each group, up to a slice of them."""
+    least_gaps = piled.groupBy(*keys).agg(F.min("gap").alias("gap"))
+    closest = lookup_join(piled, least_gaps, [*keys, "gap"], "left_semi")
+    closest = materialize(closest, "closest")
+    in_turn = running(closest.where("is_pos"), keys, ["row_id"], turn=RowNumber())
+    till_rows = in_turn.where(F.col("turn") <= rows_per_slice(piled.sparkSession)).drop("turn")
+    beside = F.explode(F.expr("array_distinct(array(second - gap, second + gap))"))
+    demand = till_rows.select(*keys, beside.alias("second")).groupBy(*keys, "second").count()
+    wanted = lookup_join(
+        closest.where("NOT is_pos"),
+        demand,
+        [*keys, "second"],
+        "left_semi",
+        condition=F.expr("depth <= count"),
     )
+    solved = _solve_whole(till_rows.unionByName(wanted), keys, reach)
+    return solved.where("abs(second - partner_second) = gap").select(*keys, *_ROW, *_PARTNER)
 
 
-def _solve_in_slices(
-    rows: DataFrame, keys: Sequence[str], reach: int, slice_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that their own slice settles and those that must wait."""
+def _solve_in_slices(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     # The deepest row that is sent stands in for the rest of its pile.
-    deepest = slice_rows // _PILES_PER_SLICE + 2
+    deepest = rows_per_slice(rows.sparkSession) // _PILES_PER_SLICE + 2
     piled = materialize(_with_depth(rows, keys), "depths")
     tops = piled.where(F.col("depth") <= deepest).withColumn("stand_in", F.col("depth") == deepest)
-    if slicing := plan_slices(tops, keys, _TIMELINE, slice_rows):
+    if slicing := plan_slices(tops, keys, _TIMELINE):
         sliced = slicing.assign(tops)
         tops, keys = union_by_name([sliced, _edge_stand_ins(sliced, keys)]), [*keys, SLICE]
-    solved = materialize(_solve(tops, keys, reach).where(~F.col("stand_in")), "solved")
-    waiting = [solved.where(~F.col("settled")), piled.where(F.col("depth") >= deepest)]
-    return (
-        solved.where("settled").select(*rows.columns, "partner_id", "partner_second"),
-        union_by_name(part.select(*rows.columns) for part in waiting),
-    )
+    solved = _solve(tops, keys, reach).where("NOT stand_in")
+    buried = piled.where(F.col("depth") >= deepest).withColumn("settled", F.lit(False))
+    return union_by_name([solved, buried]).select(*rows.columns, *_PARTNER, "settled")
 
 
 def _edge_stand_ins(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,23 +1,23 @@
 """An exact join on edit distance that never compares all names with all names.
 
-Each text is filed under signatures such that two texts within two edits share at least one. Only
-texts that share a signature are compared.
+Two edits spoil at most six of a text's trigrams. So two texts within two edits share one of their
+seven rarest, and a text is filed under those of the seven that few texts have. If that is not all
+seven, as among a chain's names that differ only in a number, the text is also filed under all that
+deleting two characters can leave of it. Only texts that are filed together are compared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.functions.arrays import let
 from daytally.functions.text import plain_form
 from daytally.operators.joins import lookup_join
-from daytally.operators.sizing import spread
+from daytally.scratch import materialize
 
 MAX_EDITS = 2
 
-# Up to this length a text is filed under everything that deleting two characters can leave, which
-# stays selective when many names start alike. A longer text would have too many such variants.
-_LONGEST_SHORT_TEXT = 48
-# A long text is filed under its thirds instead, of which two edits leave at least one intact.
-_N_PIECES = MAX_EDITS + 1
+_GRAM = 3
+_N_RAREST = MAX_EDITS * _GRAM + 1
 
 
 def with_closest_name(rows: DataFrame, known: DataFrame, name: str, entry: Column) -> DataFrame:
@@ -39,30 +39,51 @@ def with_closest_name(rows: DataFrame, known: DataFrame, name: str, entry: Colum
 
 def edit_distance_join(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Every ``text`` and ``known_text`` at most two edits apart, with their ``distance``."""
-    text, known_text = F.col("text"), F.col("known_text")
-    no_signatures = F.array().cast("array<long>")
-    filed_under = F.when(
-        F.length(known_text) <= _LONGEST_SHORT_TEXT, _deletion_signatures(known_text)
-    ).otherwise(_piece_signatures(known_text, slack=0))
-    sought_under = F.concat(
-        F.when(
-            F.length(text) - MAX_EDITS <= _LONGEST_SHORT_TEXT, _deletion_signatures(text)
-        ).otherwise(no_signatures),
-        F.when(
-            F.length(text) + MAX_EDITS > _LONGEST_SHORT_TEXT, _piece_signatures(text, MAX_EDITS)
-        ).otherwise(no_signatures),
+    distance = F.levenshtein("text", "known_text", MAX_EDITS).cast("long")
+    compared = candidate_pairs(texts, known).withColumn("distance", distance)
+    return compared.where("distance >= 0").distinct()
+
+
+def candidate_pairs(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """A ``text`` and a ``known_text`` for each time that they are filed together."""
+    sides = texts.select("text", F.lit(False).alias("is_known")).union(
+        known.select("known_text", F.lit(True))
     )
-    # Spark estimates a side's size before the signatures multiply it, so it must not broadcast.
-    candidates = _signed(texts, text, sought_under).join(
-        _signed(known, known_text, filed_under).hint("merge"), "signature"
+    filed = materialize(_with_rare_grams(sides.distinct()), "names")
+    rare = F.col("rare_grams")
+    signatures = F.when(F.size(rare) == _N_RAREST, rare).otherwise(
+        F.array_union(rare, _deletion_signatures(F.col("text")))
     )
-    distance = F.levenshtein(text, known_text, MAX_EDITS).cast("long").alias("distance")
-    return candidates.select(text, known_text, distance).where("distance >= 0").distinct()
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    signed = filed.repartition(cores).withColumn("signature", F.explode(signatures))
+    sought = signed.where("NOT is_known").select("signature", "text")
+    offered = signed.where("is_known").select("signature", F.col("text").alias("known_text"))
+    # Spark estimates a side's size before the signatures multiply it, so it must not broadcast.
+    return sought.join(offered.hint("merge"), "signature").drop("signature")
+
+
+def _with_rare_grams(texts: DataFrame) -> DataFrame:
+    """A gram is rare if comparing the texts that have it is cheaper than listing deletions."""
+    length, margin = F.length("text").cast("long"), F.lit(" " * (_GRAM - 1))
 
+    def grams_of(padded: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(padded) - _GRAM + 1)
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(padded, start, _GRAM)))
 
-def _signed(df: DataFrame, text: Column, signatures: Column) -> DataFrame:
-    signature = F.explode(F.array_distinct(signatures)).alias("signature")
-    return spread(df.select(text).distinct()).select(text, signature)
+    distinct_grams = F.array_distinct(let(F.concat(margin, "text", margin), grams_of))
+    grams = texts.withColumn("gram", F.explode(distinct_grams))
+    counts = grams.groupBy("gram").agg(
+        F.count("*").alias("n_texts"),
+        (F.count("*") <= 8 + F.min(length * length) / 256).alias("is_rare"),
+    )
+    rarest_first = Window.partitionBy(*texts.columns).orderBy("n_texts", "gram")
+    return (
+        lookup_join(grams, counts, ["gram"], "inner")
+        .withColumn("place", F.row_number().over(rarest_first))
+        .where(F.col("place") <= _N_RAREST)
+        .groupBy(*texts.columns)
+        .agg(F.collect_list(F.when(F.col("is_rare"), F.col("gram"))).alias("rare_grams"))
+    )
 
 
 def _deletion_signatures(text: Column) -> Column:
@@ -80,22 +101,3 @@ def _deletion_signatures(text: Column) -> Column:
             ),
         )
     )
-
-
-def _piece_signatures(text: Column, slack: int) -> Column:
-    """The thirds of any text that is up to ``slack`` longer or shorter, moved by up to as much."""
-
-    def signature(variant: Column) -> Column:
-        length = F.length(text) + variant[0]
-        width = (length / _N_PIECES).cast("int")
-        start = variant[2] * width + variant[1] + 1
-        return F.xxhash64(length, variant[2], F.substring(text, start, width))
-
-    changes = range(-slack, slack + 1)
-    variants = [
-        f"array({growth}, {shift}, {piece})"
-        for growth in changes
-        for shift in changes
-        for piece in range(_N_PIECES)
-    ]
-    return F.transform(F.expr(f"array({', '.join(variants)})"), signature)

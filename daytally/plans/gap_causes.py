@@ -14,9 +14,8 @@ from daytally.functions import money
 from daytally.functions.times import SECONDS_PER_DAY
 from daytally.operators.closest import match_closest, with_partner_amount
 from daytally.operators.columns import union_by_name, with_store_day
-from daytally.operators.joins import flag_membership, unmatched_rows
+from daytally.operators.joins import flag_membership, lookup_join, unmatched_rows
 from daytally.operators.running import RowNumber, running
-from daytally.operators.sizing import stage
 from daytally.operators.slicing import Order
 from daytally.plans.matching import neighbouring_tickets, with_second
 from daytally.plans.tickets import TICKET_IDENTITY
@@ -25,7 +24,10 @@ from daytally.scratch import materialize
 
 _ENTRY = (*STORE_DAY, "row_id", "second", "amount", "is_pos", "in_totals", "cause")
 _AGREES = "agrees"
-_LARGEST_PRICE_RATIO = 4
+# A price difference is believed if it is at most this share of the order, or if the store shows it
+# this often and in this share of its differing pairs.
+_PLAUSIBLE_SHARE = 0.25
+_RECURRING_PAIRS, _RECURRING_SHARE = 3, 0.02
 
 
 def explain_gaps(
@@ -35,14 +37,15 @@ def explain_gaps(
 
     The causes, in the order in which they are tried:
 
-    - ``repeated_export``: a further copy of a ticket, or an order that was loaded again later.
+    - ``repeated_export``: a further copy of a ticket, or an order that was exported again later.
     - ``no_amount``: the amount is missing or unreadable.
     - ``midnight_crossing``: a ticket and an order of equal amount lie on different days.
     - ``wrong_tender``: an order equals a ticket of another tender.
     - ``cancelled_order``: a ticket equals an order that was cancelled.
     - ``split_ticket``: an order equals two consecutive tickets. This moves money only at midnight.
-    - ``discount``: a ticket and an order are close in time but differ in price, either way.
-    - ``amount_mismatch``: the same, by more than any discount or fee, as after a slipped decimal.
+    - ``discount`` and ``surcharge``: a ticket was rung in time for an order, but for less or more.
+      The difference must be within a quarter of the order, or recur at that store.
+    - ``amount_mismatch``: the same, by a slipped decimal point.
     - ``refund``, ``ticket_without_order`` and ``unrung_order``: whatever is left.
 
     Tickets and orders that agree are not listed, nor are store-days that have nothing else.
@@ -84,8 +87,9 @@ def _entries(tickets: DataFrame, orders: DataFrame) -> DataFrame:
         described = {"is_pos": F.lit(is_pos), "in_totals": in_totals, "cause": cause}
         return copies.withColumns(described).select(*_ENTRY)
 
+    age = F.expr("TIMESTAMP_NTZ '1970-01-01' - exported_at")
     return side(tickets, True, TICKET_IDENTITY, ["row_id"]).unionByName(
-        side(orders, False, ["store", "order_id"], [F.bitwise_not("row_id")])
+        side(orders, False, ["store", "order_id"], [age, F.bitwise_not("row_id")])
     )
 
 
@@ -114,7 +118,7 @@ def _uncounted_rows(rows: DataFrame, reach: int) -> DataFrame:
 
 def _split_tickets(rows: DataFrame, reach: int) -> DataFrame:
     sums = neighbouring_tickets(rows.where("is_pos")).withColumn("is_pos", F.lit(True))
-    candidates = stage(union_by_name([sums, rows.where("NOT is_pos")]), "sums")
+    candidates = materialize(union_by_name([sums, rows.where("NOT is_pos")]), "sums")
     matched = match_closest(candidates, ["store", "amount"], reach)
     splits = matched.where(F.col("is_pos") & F.col("partner_id").isNotNull())
     splits = materialize(splits.select("row_id", "second_row_id", "partner_id"), "splits")
@@ -128,8 +132,27 @@ def _split_tickets(rows: DataFrame, reach: int) -> DataFrame:
 
 
 def _price_differences(rows: DataFrame, reach: int) -> DataFrame:
-    is_paid, amounts = F.col("amount") > 0, ("amount", "partner_amount")
+    is_paid, is_pos = F.col("amount") > 0, F.col("is_pos")
     matched = with_partner_amount(match_closest(rows.where(is_paid), ["store"], reach), rows)
-    is_plausible = F.greatest(*amounts) <= F.least(*amounts) * _LARGEST_PRICE_RATIO
-    cause = F.when(is_plausible, "discount").otherwise("amount_mismatch")
-    return _judged(matched, cause, rows.where(~is_paid))
+    sign = F.when(is_pos, 1).otherwise(-1)
+    difference = sign * (F.col("amount") - F.col("partner_amount"))
+    matched = materialize(matched.withColumn("difference", difference), "prices")
+
+    n_pairs = F.count("*")
+    share = n_pairs / F.sum(n_pairs).over(Window.partitionBy("store"))
+    habits = (
+        matched.where("is_pos AND difference IS NOT NULL")
+        .groupBy("store", "difference")
+        .agg(((n_pairs >= _RECURRING_PAIRS) & (share >= _RECURRING_SHARE)).alias("recurs"))
+    )
+    ordered = F.when(is_pos, F.col("partner_amount")).otherwise(F.col("amount"))
+    is_believed = F.col("recurs") | (F.abs(difference) <= ordered * _PLAUSIBLE_SHARE)
+    low, high = F.least("amount", "partner_amount"), F.greatest("amount", "partner_amount")
+    cause = (
+        F.when(high.isin(low * 10, low * 100, low * 1_000), "amount_mismatch")
+        .when(is_believed & (difference < 0), "discount")
+        .when(is_believed & (difference > 0), "surcharge")
+    )
+    is_timely = sign * (F.col("second") - F.col("partner_second")) >= -RING_UP_WINDOW.early_seconds
+    weighed = lookup_join(matched, habits, ["store", "difference"])
+    return _judged(weighed, F.when(is_timely, cause), rows.where(~is_paid))

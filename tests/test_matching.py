@@ -4,15 +4,18 @@ import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daytally.operators import closest, piles
 from daytally.operators.closest import match_closest
 from daytally.operators.closest_solver import UNSETTLED, find_partners
+from daytally.operators.similarity import candidate_pairs
+from daytally.operators.sizing import rows_per_slice
 from daytally.operators.tolerance import count_tolerance_matches
 from daytally.queries import matching, quality
 from daytally.rules import TOLERANCE
@@ -75,6 +78,34 @@ def test_closest_matching_is_exact_in_groups_that_no_task_sees_whole(spark):
     assert found == Counter(partners_by_brute_force(rows, reach=10).items())
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_chains_of_equal_gaps_stay_split(spark, monkeypatch):
+    draw, group_sizes = random.Random(6), []
+
+    def measuring(step):
+        def measured(rows, keys, *rest):
+            group_sizes.extend(rows_of(rows, *keys).values())
+            return step(rows, keys, *rest)
+
+        return measured
+
+    monkeypatch.setattr(closest, "_solve", measuring(closest._solve))
+    monkeypatch.setattr(piles, "_composed", measuring(piles._composed))
+    minutes = {
+        "rising": range(601),
+        "falling": range(300, -300, -1),
+        "piles": [minute for minute in range(90) for _ in range(draw.randint(4, 7))],
+        "shuffled": [m for m in draw.sample(range(80), 80) for _ in range(draw.randint(1, 5))],
+        "interleaved piles": [*range(9)] * 11,
+    }
+    moments = [(key, 60 * minute, minute % 2 == 0) for key in minutes for minute in minutes[key]]
+    rows = [(row_id, *moment) for row_id, moment in enumerate(moments)]
+    table = frame(spark, "row_id long, key string, second long, is_pos boolean", rows)
+    found = rows_of(match_closest(table, ["key"], reach=200), "row_id", "partner_id")
+    assert found == Counter(partners_by_brute_force(rows, reach=200).items())
+    assert max(group_sizes) <= 3 * rows_per_slice(spark)
+
+
 def both_sides(data_dir, columns):
     complete = "store IS NOT NULL AND ts IS NOT NULL AND amount IS NOT NULL"
     return [
@@ -176,6 +207,17 @@ def test_no_name_within_two_edits_is_missed(spark, tmp_path):
     assert rows_of(quality.registry_name_suggestions(spark, data_dir)) == expected
 
 
+@pytest.mark.parametrize(("n_names", "own_characters"), [(2_000, 10), (300, 4)])
+def test_long_names_with_one_beginning_give_few_candidates(spark, n_names, own_characters):
+    def names(first):
+        own = f"left(md5(string(id)), {own_characters})"
+        numbers = spark.range(first, first + n_names)
+        return numbers.selectExpr(f"sha1('chain') || 'restaurant' || {own}")
+
+    pairs = candidate_pairs(names(0).toDF("text"), names(n_names // 2).toDF("known_text"))
+    assert n_names // 2 <= pairs.distinct().count() < 40 * n_names
+
+
 def ticket(time, amount, tender="PedidosYa", order_id=None):
     cells = {"tender": tender, "amount": amount, "order_id": order_id}
     return {"file_name": "Vía Centro.csv", "order_ts": f"2024-03-{time}", **cells}
@@ -201,6 +243,11 @@ def test_misspelt_platform_stores_get_the_till_store_they_resemble(spark, tmp_pa
 
 
 def test_each_planted_cause_of_a_gap_is_found(spark, tmp_path):
+    # The newer export was loaded first.
+    exported_twice = [
+        order("03 18:00", amount) | {"order_id": "9", "exported_at": datetime(2024, 3, day)}
+        for amount, day in (("31", 6), ("33", 5))
+    ]
     cases = [
         ([ticket("01 02:05", "10", order_id="1")] * 2, [order("01 02:00", "10")]),
         ([ticket("01 05:05", "11", "Efectivo")], [order("01 05:00", "11")]),
@@ -210,6 +257,10 @@ def test_each_planted_cause_of_a_gap_is_found(spark, tmp_path):
         ([ticket("01 17:05", "-3"), ticket("01 17:06", "abc")], [order("01 17:00", "15")]),
         ([ticket("01 20:00", "16")], []),
         ([ticket("01 22:05", "18.50")], [order("01 22:00", "18.50")]),
+        ([ticket("03 10:05", "22")], [order("03 10:00", "20")]),
+        ([ticket("03 14:50", "39")], [order("03 14:00", "10")]),
+        ([ticket("03 18:05", "31")], exported_twice),
+        *(([ticket(f"04 {hour}:05", "9")], [order(f"04 {hour}:00", "5")]) for hour in (10, 13, 16)),
         ([ticket("02 00:03", "17"), FOOTER], [order("01 23:58", "17")]),
     ]
     data_dir = write_data_dir(
@@ -217,7 +268,7 @@ def test_each_planted_cause_of_a_gap_is_found(spark, tmp_path):
         pos_tickets=[row for tickets, _ in cases for row in tickets],
         platform_orders_es=[row for _, orders in cases for row in orders],
     )
-    first, second = date(2024, 3, 1), date(2024, 3, 2)
+    first, second, third, fourth = (date(2024, 3, day) for day in (1, 2, 3, 4))
     causes = matching.explain_gap_causes(spark, data_dir)
     assert rows_of(causes.drop("store", "day_gap")) == Counter(
         [
@@ -233,6 +284,11 @@ def test_each_planted_cause_of_a_gap_is_found(spark, tmp_path):
             (first, "ticket_without_order", 1, 0, 16),
             (first, "midnight_crossing", 0, 1, -17),
             (second, "midnight_crossing", 1, 0, 17),
+            (third, "surcharge", 1, 1, 2),
+            (third, "ticket_without_order", 1, 0, 39),
+            (third, "unrung_order", 0, 1, -10),
+            (third, "repeated_export", 0, 1, -33),
+            (fourth, "surcharge", 3, 3, 12),
         ]
     )
 

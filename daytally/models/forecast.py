@@ -13,31 +13,34 @@ from daytally.scratch import materialize
 _WEEK = 7
 
 
-def forecast_week(tickets: DataFrame, first_day: date, history_weeks: int = 4) -> DataFrame:
+def forecast_week(tickets: DataFrame, first_day: date, half_life_days: int = 28) -> DataFrame:
     """Forecast seven days from ``first_day``, beside their actual totals and those a week earlier.
 
     A forecast is the store's tickets per week, times the weekday's share of the chain's tickets,
     times the store's typical ticket. The last is a median over days, so that one banquet order
-    does not move it. Only the ``history_weeks`` before ``first_day`` are learned from.
+    does not move it. All days before ``first_day`` are learned from. In the tickets per week, a
+    day's weight halves every ``half_life_days``.
     """
     daily = materialize(compare_totals(STORE_DAY, pos=tickets.where("is_channel")), "daily")
     day, n_tickets = F.col("business_date"), F.col("n_pos")
-    history_start = first_day - timedelta(weeks=history_weeks)
     last_day = first_day + timedelta(days=_WEEK - 1)
-    is_recent = (day >= history_start) & (day < first_day)
+    is_history = day < first_day
     is_shown = day.between(first_day - timedelta(days=_WEEK), last_day)
 
-    days_open = F.datediff(F.lit(first_day), F.greatest(F.min(day), F.lit(history_start)))
+    decay, age = 0.5 ** (1 / half_life_days), F.datediff(F.lit(first_day), day)
+    # Decimals add up alike in any order.
+    weighted = F.when(is_history, n_tickets * F.pow(decay, age - 1)).cast("decimal(28,15)")
     stores = daily.groupBy("store").agg(
-        days_open.alias("days_open"),
-        F.sum(F.when(is_recent, n_tickets)).alias("n_recent"),
-        F.median(F.when(is_recent, F.col("pos_total") / n_tickets)).alias("typical_ticket"),
+        F.max(age).alias("days_open"),
+        F.sum(weighted).alias("weighted_tickets"),
+        F.median(F.when(is_history, F.col("pos_total") / n_tickets)).alias("typical_ticket"),
         F.map_from_entries(F.collect_list(F.when(is_shown, F.struct(day, "pos_total")))).alias(
             "totals"
         ),
     )
-    weekly = F.col("n_recent") / F.col("days_open") * _WEEK * F.col("typical_ticket")
-    forecast = F.greatest(weekly * _weekday_share(daily.where(is_recent)), F.lit(0.0))
+    weighted_days = (1 - F.pow(decay, "days_open")) / (1 - decay)
+    weekly = F.col("weighted_tickets") / weighted_days * _WEEK * F.col("typical_ticket")
+    forecast = F.greatest(weekly * _weekday_share(daily.where(is_history)), F.lit(0.0))
 
     def total_on(wanted: Column) -> Column:
         return money.fill_zero(F.try_element_at("totals", wanted)).cast(money.TOTAL)

@@ -37,7 +37,7 @@ def link_tickets(
     rows = materialize(timed_amounts(tickets, orders), "rows")
     delays = materialize(_learn_delays(rows, reach_seconds), "delays")
     links = materialize(_link(rows, delays, reach_seconds), "links")
-    return _weigh(lookup_join(links, delays, ["store"]), links).select(
+    return _weigh(lookup_join(links, delays, ["store"]), links, rows.where("is_pos")).select(
         "store",
         "pos_row_id",
         "platform_row_id",
@@ -84,26 +84,31 @@ def _link(rows: DataFrame, delays: DataFrame, reach: int) -> DataFrame:
         F.col("row_id").alias("pos_row_id"),
         F.col("partner_id").alias("platform_row_id"),
         "amount",
-        F.floor(F.col("second") / _HOUR).alias("hour"),
+        "second",
         (F.col("second") - F.col("partner_second")).alias("surprise"),
         money.amount_difference("amount", "partner_amount").alias("difference"),
         F.round(F.try_divide("amount", "partner_amount").cast("double"), 2).alias("ratio"),
     )
 
 
-def _weigh(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``probability`` and ``usual_price_gap``, from counts over all links."""
+def _weigh(rows: DataFrame, links: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add ``probability`` and ``usual_price_gap``.
+
+    Habits are counted over the links, and what happens by chance over all tickets.
+    """
+    rung_at = F.col("second") + F.col("usual_delay_seconds")
+    rows = rows.withColumn("hour", F.floor(rung_at / _HOUR))
+    tickets = tickets.withColumn("hour", F.floor(F.col("second") / _HOUR))
     counted = {
-        "n_store": ["store"],
-        "n_hour": ["store", "hour"],
-        "n_difference": ["store", "difference"],
-        "n_ratio": ["store", "ratio"],
-        "n_amount": ["amount"],
-    }
-    counts = {
-        name: links.groupBy(*keys).agg(F.count("*").alias(name)) for name, keys in counted.items()
+        "n_store": (links, ["store"]),
+        "n_difference": (links, ["store", "difference"]),
+        "n_ratio": (links, ["store", "ratio"]),
+        "n_hour": (tickets, ["store", "hour"]),
+        "n_amount": (tickets, ["amount"]),
     }
-    for name, keys in counted.items():
+    counts = {}
+    for name, (source, keys) in counted.items():
+        counts[name] = source.groupBy(*keys).agg(F.count("*").alias(name))
         rows = lookup_join(rows, counts[name], keys)
     usual_gaps = (
         counts["n_difference"]
@@ -113,7 +118,7 @@ def _weigh(rows: DataFrame, links: DataFrame) -> DataFrame:
     )
 
     if_true = _laplace_density(F.col("surprise"), F.col("spread")) * _price_gap_share()
-    by_chance = F.col("n_hour") / _HOUR * F.col("n_amount") / links.groupBy().count().scalar()
+    by_chance = F.col("n_hour") / _HOUR * F.col("n_amount") / tickets.groupBy().count().scalar()
     return lookup_join(rows, usual_gaps, ["store"]).withColumn(
         "probability", if_true / (if_true + by_chance)
     )

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from daytally.functions import money
 from daytally.operators.columns import union_by_name
+from daytally.operators.joins import lookup_join
 from daytally.operators.pairing import is_two_sided
+from daytally.operators.running import RunningSum, running
 from daytally.plans.two_way import day_balance
 from daytally.rules import STORE_DAY, TOLERANCE, Tolerance
+from daytally.scratch import materialize
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -76,14 +79,21 @@ def _top(df: DataFrame, key: str, order: list[Column], top: int) -> DataFrame:
     return placed.where(F.col("place") <= top).withColumn("place", F.col("place").cast("long"))
 
 
-def difference_quantiles(pairs: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Each day's spread of two-sided differences, to within ``1 / accuracy`` of a quantile."""
-    estimates = F.percentile_approx("difference", list(_QUANTILES.values()), accuracy)
-    days = pairs.where(is_two_sided()).groupBy("business_date")
-    return days.agg(
-        F.count("*").alias("n_pairs"),
-        *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES)),
+def difference_quantiles(pairs: DataFrame) -> DataFrame:
+    """Each day's spread of two-sided differences; every quantile is one of the differences.
+
+    Pairs share few distinct differences, so counting each is about as cheap as a sketch, and does
+    not take money through floating point.
+    """
+    day, n_pairs = ["business_date"], F.col("n_pairs")
+    counts = materialize(pairs.where(is_two_sided()).groupBy(*day, "difference").count(), "counts")
+    totals = counts.groupBy(*day).agg(F.sum("count").alias("n_pairs"))
+    ranked = running(counts, day, ["difference"], so_far=RunningSum(F.col("count")))
+    quantiles = (
+        F.min(F.when(F.col("so_far") >= share * n_pairs, F.col("difference"))).alias(name)
+        for name, share in _QUANTILES.items()
     )
+    return lookup_join(ranked, totals, day).groupBy(*day, n_pairs).agg(*quantiles)
 
 
 def streaks(
@@ -111,19 +121,25 @@ def outliers(
     daily_totals: DataFrame, min_days: int = 7, spreads: int = 5, min_distance: int = 1
 ) -> DataFrame:
     """Two-sided store-days whose gap is many median absolute deviations from the store's median."""
-    store = Window.partitionBy("store")
 
-    def lower_median(value: Column) -> Column:
-        values = F.sort_array(F.collect_list(value).over(store))
-        return F.element_at(values, F.ceil(F.col("n_days") / 2).cast("int")).cast(money.TOTAL)
+    def lower_median(values: Column) -> Column:
+        middle = F.ceil(F.size("gaps") / 2).cast("int")
+        return F.element_at(F.sort_array(values), middle).cast(money.TOTAL)
+
+    def from_usual(gap: Column) -> Column:
+        return F.abs(gap - F.col("usual_gap"))
 
-    distance = F.abs(F.col("gap") - F.col("usual_gap"))
+    days = materialize(daily_totals.where("n_pos > 0 AND n_platform > 0"), "days")
+    usual = (
+        days.groupBy("store")
+        .agg(F.collect_list("gap").alias("gaps"))
+        .where(F.size("gaps") >= min_days)
+        .withColumn("usual_gap", lower_median(F.col("gaps")))
+        .withColumn("usual_spread", lower_median(F.transform("gaps", from_usual)))
+    )
+    distance = from_usual(F.col("gap"))
     return (
-        daily_totals.where("n_pos > 0 AND n_platform > 0")
-        .withColumn("n_days", F.count("*").over(store))
-        .where(F.col("n_days") >= min_days)
-        .withColumn("usual_gap", lower_median(F.col("gap")))
-        .withColumn("usual_spread", lower_median(distance))
+        lookup_join(days, usual, ["store"], "inner")
         .where((distance > min_distance) & (distance > F.col("usual_spread") * spreads))
         .select(*STORE_DAY, "gap", "usual_gap", "usual_spread")
     )

@@ -1,7 +1,9 @@
 """Estimates stay within their error, and models beat simple baselines on data they never saw."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -16,7 +18,7 @@ from daytally.plans.worksheets import distinct_customers
 from daytally.queries import analysis, learning
 from daytally.queries.learning import HELD_OUT_FROM
 from daytally.sources.exports import Exports
-from tests.support.frames import rows_of, run_statement, write_data_dir
+from tests.support.frames import frame, rows_of, run_statement, write_data_dir
 
 
 def table_of(df):
@@ -47,6 +49,18 @@ def test_quantiles_are_differences_near_their_rank(spark, sample_dir):
             assert first - slack <= quantile * n_pairs <= last + slack
 
 
+def test_the_largest_amounts_keep_their_last_decimal(spark, tmp_path):
+    ticket = {"file_name": "A.csv", "tender": "PedidosYa", "amount": "999999999999.0003"}
+    data_dir = write_data_dir(
+        tmp_path,
+        pos_tickets=[{**ticket, "order_ts": "2024-03-01"}] * 2,
+        platform_orders_es=[{"store": "A", "order_ts": "2024-03-01", "amount": "0"}],
+    )
+    assert analysis.approx_difference_quantiles(spark, data_dir).first().p50 == Decimal(
+        ticket["amount"]
+    )
+
+
 def test_few_phones_are_counted_exactly(spark, odd_dir):
     sales = run_statement("sales", odd_dir).filter("store IS NOT NULL")
     exact = sales.aggregate("store, count(*), count(DISTINCT phone)", "ROLLUP (store)")
@@ -64,6 +78,12 @@ def test_pair_confidence_ranks_held_out_pairs_without_seeing_their_labels(spark,
     scored = learning.learn_pair_confidence(spark, sample_dir)
     pairs = table_of(scored)
     held_out = pairs[pairs.held_out & pairs.label.notna()]
+    two_sided = run_statement("three_way_pairs", sample_dir).filter("pos_seq = platform_seq")
+    labelled = two_sided.project(
+        "store, business_date, seq, comment_ref IS NOT NULL AND ref_matches, comment_ref IS NULL"
+    )
+    shown = "store", "business_date", "seq", F.expr("label IS TRUE"), F.isnull("label")
+    assert rows_of(scored, *shown) == Counter(labelled.fetchall())
     assert pairs.confidence.between(0, 1).all()
     assert area_under_curve(held_out.label, held_out.confidence) >= 0.95
 
@@ -76,6 +96,9 @@ def test_pair_confidence_ranks_held_out_pairs_without_seeing_their_labels(spark,
 def test_cancellation_risk_beats_chance_without_seeing_the_outcomes(spark, large_dir):
     predicted = learning.learn_cancellation_risk(spark, large_dir)
     orders = table_of(predicted)
+    held_out = run_statement("english_orders", large_dir).filter("business_date >= '2024-03-11'")
+    outcomes = held_out.project("row_id, business_date, status IS NOT DISTINCT FROM 'Cancelled'")
+    assert rows_of(predicted.drop("risk")) == Counter(outcomes.fetchall())
     assert orders.cancelled.sum() > 1_000, "too few cancellations to measure the curve"
     assert orders.risk.between(0, 1).all()
     assert area_under_curve(orders.cancelled, orders.risk) >= 0.65
@@ -94,18 +117,35 @@ def test_the_forecast_beats_last_week_without_seeing_its_own(spark, sample_dir):
     assert errors.forecast < 0.85 * errors.last_week_total
 
     totals = run_statement("two_way_daily_totals", sample_dir)
-    actual = totals.filter("till_sum <> 0 AND business_date BETWEEN '2024-03-11' AND '2024-03-17'")
-    shown = rows_of(forecast.where("actual_total != 0"), "store", "business_date", "actual_total")
-    assert shown == Counter(actual.project("store, business_date, till_sum").fetchall())
+    for column, days_later in (("actual_total", 0), ("last_week_total", 7)):
+        moved = totals.project(f"store, business_date + {days_later} AS shown_on, till_sum")
+        expected = moved.filter("till_sum <> 0 AND shown_on BETWEEN '2024-03-11' AND '2024-03-17'")
+        shown = rows_of(forecast.where(f"{column} != 0"), "store", "business_date", column)
+        assert shown == Counter(expected.fetchall())
 
     closed = with_other_future(Exports(spark, sample_dir).tickets, "is_channel", False)
     unaffected = forecast_week(closed, HELD_OUT_FROM).drop("actual_total")
     assert rows_of(unaffected) == rows_of(forecast.drop("actual_total"))
 
 
+def test_a_ticket_ten_weeks_old_still_counts_in_the_forecast(spark):
+    schema = "store string, business_date date, amount decimal(18,4), is_channel boolean"
+    ages = {"recent": timedelta(weeks=1), "old": timedelta(weeks=10)}
+    rows = [(store, HELD_OUT_FROM - age, Decimal(100), True) for store, age in ages.items()]
+    days = forecast_week(frame(spark, schema, rows), HELD_OUT_FROM)
+    weekly = dict(days.groupBy("store").sum("forecast").collect())
+    assert 0 < weekly["old"] < weekly["recent"]
+
+
 def test_clusters_are_tight_and_each_store_is_in_its_nearest(spark, sample_dir):
     stores = table_of(learning.cluster_stores_by_discrepancy(spark, sample_dir))
     shares = stores.filter(like="_share")
+    habits = "verdict = 'FALTANTE'", "verdict = 'SOBRANTE'", "o.seq IS NULL", "t.seq IS NULL"
+    pairs = run_statement("ticket_order_pairs", sample_dir).filter("seq IS NOT NULL")
+    counted = pairs.aggregate("store, " + ", ".join(f"avg(({habit})::INT)" for habit in habits))
+    expected = {store: own for store, *own in counted.fetchall() if max(own[2:]) < 1}
+    assert sorted(expected) == sorted(stores.store)
+    assert np.allclose(shares, [expected[store] for store in stores.store])
     centres = shares.groupby(stores.cluster).mean()
     distances = ((shares.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3]
@@ -129,6 +169,33 @@ def test_links_find_the_cited_orders_without_reading_the_citations(spark, sample
     assert is_right[probability < 0.1].mean() < 0.6
 
 
+def test_planted_links_are_found_with_honest_probabilities(spark, tmp_path):
+    draw, tickets, orders, planted = random.Random(1), [], [], set()
+    habits = ("A", 400, 120, 2), ("B", 900, 600, -1), ("C", 2_500, 0, 1)
+    for store, n_moments, delay, fee in habits:
+        for _ in range(n_moments):
+            moment = datetime(2024, 3, 1) + timedelta(seconds=draw.randrange(10 * 86_400))
+            amount, fate = draw.randrange(500, 4_000, 25) / 100, draw.random()
+            if fate > 0.1:
+                written = f"{amount:.2f}".replace(".", ",")
+                orders.append({"store": store, "order_ts": str(moment), "amount": written})
+            if fate < 0.9:
+                rung = moment + timedelta(seconds=delay + int(draw.expovariate(1 / 120)))
+                cells = {"order_ts": str(rung), "amount": str(amount + fee * (fate > 0.75))}
+                tickets.append({"file_name": f"{store}.csv", "tender": "PedidosYa", **cells})
+            if 0.1 < fate < 0.9:
+                planted.add((len(tickets), len(orders)))
+        tickets.append({"file_name": f"{store}.csv", "tender": "Total"})
+    data_dir = write_data_dir(tmp_path, pos_tickets=tickets, platform_orders_es=orders)
+
+    links = table_of(learning.probabilistic_order_linkage(spark, data_dir))
+    links["is_right"] = [link in planted for link in zip(links.pos_row_id, links.platform_row_id)]
+    accepted = links.is_right[links.probability >= 0.5]
+    assert accepted.mean() > 0.97 and accepted.sum() > 0.95 * len(planted)
+    bands = links.groupby(np.digitize(links.probability, [0.1, 0.5, 0.9]))
+    assert (bands.probability.mean() - bands.is_right.mean()).abs().max() < 0.2
+
+
 @pytest.mark.parametrize(
     ("query", "n_rows"),
     [

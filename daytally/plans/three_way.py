@@ -13,6 +13,7 @@ from daytally.operators.pairing import by_amount, by_order_number, is_two_sided,
 from daytally.operators.totals import compare_totals
 from daytally.plans.pair_columns import with_side_details
 from daytally.rules import STORE_DAY
+from daytally.scratch import materialize
 
 # The ways to rank a store-day's rows before pairing them.
 STRATEGIES = {"amount": by_amount, "sequence": by_order_number}
@@ -71,11 +72,13 @@ def pairs(till_orders: DataFrame, mapped_orders: DataFrame, strategy: str = "amo
 
 def dual_pairing(till_orders: DataFrame, mapped_orders: DataFrame) -> DataFrame:
     """The pairs of both strategies in one sheet, each with both measures."""
+    # Both sides are parsed and mapped once, and ranked both ways from there.
+    sales = materialize(till_orders.where("is_sale"), "sales")
+    orders = materialize(mapped_orders, "orders")
     ranked = union_by_name(
-        ranked_pairs(till_orders, mapped_orders, name).withColumn("strategy", F.lit(name))
-        for name in STRATEGIES
+        ranked_pairs(sales, orders, name).withColumn("strategy", F.lit(name)) for name in STRATEGIES
     )
-    flagged = _flag_cancelled(with_side_details(ranked), mapped_orders)
+    flagged = _flag_cancelled(with_side_details(ranked), orders)
     return flagged.select("strategy", *sheets.AMOUNT_PAIRS, "lag_minutes")
 
 
@@ -120,6 +123,7 @@ def drilldown(summary_sheet: DataFrame, pair_sheet: DataFrame) -> DataFrame:
     misses are exactly those with nothing to explain.
     """
     lines = prefixed(summary_sheet.select(*sheets.THREE_WAY_SUMMARY), "summary")
+    lines = materialize(lines, "summary")
     keyed_lines = lines.withColumns({key: F.col(f"summary_{key}") for key in STORE_DAY})
     beside_pairs = lookup_join(pair_sheet, keyed_lines, STORE_DAY)
     without_pairs = lines.where(F.col("summary_explained_difference").isNull())

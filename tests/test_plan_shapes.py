@@ -7,7 +7,8 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from daytally.operators import closest_solver, components
+from daytally.operators import closest_solver, components, piles
+from daytally.operators.slicing import plan_slices
 from daytally.queries import analysis, matching, reports
 from daytally.sources import xlsx
 from tests.support.frames import with_settings
@@ -60,11 +61,28 @@ def test_the_two_way_summary_scans_each_table_once_and_joins_nothing(plan_of):
     assert not re.findall("Join|SortAggregate", plan)
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize(
+    ("query", "most_scans"), [(reports.dual_pairing, (0, 0)), (reports.summary_drilldown, (3, 4))]
+)
+def test_shared_steps_are_not_redone_when_groups_are_sliced(plan_of, query, most_scans):
+    plan = plan_of(query)
+    assert plan.count("pos_orders.parquet") <= most_scans[0]
+    assert plan.count("platform_orders_en.parquet") <= most_scans[1]
+
+
+def test_a_large_group_in_a_small_file_is_sliced(spark, tmp_path):
+    rows = spark.range(1_000_000, numPartitions=1).selectExpr("'A' AS store", "id AS row_id")
+    rows.write.parquet(f"{tmp_path}/rows", compression="zstd")
+    assert plan_slices(spark.read.parquet(f"{tmp_path}/rows"), ["store"], ["row_id"]).most_cuts >= 3
+
+
 def test_the_daily_top_is_cut_before_its_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* 20, Partial", plan_of(analysis.largest_discrepancies))
 
 
 def test_the_python_helpers_load_where_the_package_is_not_installed():
     helpers = xlsx.unpack_sheets, closest_solver.solve_partition, components._shorten_chains
+    helpers += (piles._compose_partition,)
     load = "import pickle, sys; sys.modules['daytally'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(helpers), check=True)

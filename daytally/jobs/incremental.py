@@ -1,6 +1,7 @@
 """Merging one delivery after another into stored results.
 
-Each job writes only the keys that a delivery changes. After a stop, run it again.
+Each job reads only the files that can hold a delivery's keys, writes only the keys that it changes,
+and compacts its store from time to time. After a stop, run it again.
 """
 
 from pyspark.sql import DataFrame
@@ -9,16 +10,16 @@ from pyspark.sql import functions as F
 from daytally.operators.columns import prefixed
 from daytally.operators.joins import lookup_join, unmatched_rows
 from daytally.operators.totals import add_up
-from daytally.plans import orders as order_plans
 from daytally.plans import two_way
+from daytally.plans import orders as order_plans
 from daytally.rules import STORE_DAY
-from daytally.scratch import materialize
+from daytally.scratch import cached, materialize
 from daytally.sinks.store import Store, StoredTable
 
-ORDER_STATES = StoredTable("order_states", keys=("order_id",))
+ORDER_STATES = StoredTable("order_states", keys=("order_id",), sorted_by="order_id")
 WITHOUT_ORDER_ID = StoredTable("without_order_id", keys=("row_id",))
 
-SIGHTINGS = StoredTable("sightings")
+SIGHTINGS = StoredTable("sightings", sorted_by="order_id")
 ORDER_HISTORY = StoredTable("order_history", keys=("order_id",))
 
 DAILY_TOTALS = StoredTable("daily_totals", keys=STORE_DAY)
@@ -34,6 +35,7 @@ def upsert_orders(orders: DataFrame, store: Store) -> None:
     with store.batch("merge") as batch:
         batch.write(ORDER_STATES, order_plans.merge_states(known.unionByName(arrivals)))
         batch.write(WITHOUT_ORDER_ID, orders.where(~has_id))
+    store.compact_if_due(ORDER_STATES, WITHOUT_ORDER_ID)
 
 
 def extend_history(orders: DataFrame, store: Store) -> None:
@@ -45,12 +47,12 @@ def extend_history(orders: DataFrame, store: Store) -> None:
     arrivals = orders.where(F.col("order_id").isNotNull()).select(
         "order_id", "exported_at", "row_id", "status", "amount"
     )
-    seen = store.read(SIGHTINGS, like=arrivals)
-    with store.batch("merge") as batch:
-        unseen = unmatched_rows(arrivals, seen, ["order_id", "exported_at", "row_id"])
+    earlier = store.read_touched(SIGHTINGS, arrivals, ["order_id"])
+    with cached(earlier), store.batch("merge") as batch:
+        unseen = unmatched_rows(arrivals, earlier, ["order_id", "exported_at", "row_id"])
         new = batch.write(SIGHTINGS, unseen)
-        earlier = store.read_touched(SIGHTINGS, new, ["order_id"])
         batch.write(ORDER_HISTORY, order_plans.status_history(earlier.unionByName(new)))
+    store.compact_if_due(SIGHTINGS, ORDER_HISTORY)
 
 
 def refresh_summary(
@@ -69,6 +71,7 @@ def refresh_summary(
             batch.write(SUMMARY, two_way.summary(new))
             changes = _restatements(old, new).withColumn("delivery", F.lit(delivery))
             batch.write(RESTATEMENTS, changes)
+        store.compact_if_due(DAILY_TOTALS, SUMMARY, RESTATEMENTS)
     return store.read(RESTATEMENTS).where(F.col("delivery") == delivery).drop("delivery")
 
 

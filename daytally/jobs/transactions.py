@@ -42,6 +42,7 @@ def store_transactions(exports: Exports, store: Store) -> DataFrame:
     rows = transactions(exports)
     with store.batch("days") as batch:
         batch.write(TRANSACTIONS, rows)
+    store.compact_if_due(TRANSACTIONS)
     return store.read(TRANSACTIONS, like=rows).select(*rows.columns)
 
 

@@ -17,6 +17,8 @@ from daytally.operators.slicing import plan_slices
 from daytally.operators.totals import latest_per_key
 from daytally.scratch import materialize
 
+BURST_PAUSE_SECONDS = 3600
+
 _STATE = ("row_id", "store_name", "order_ts", "status", "amount", "cancel_reason", "cancel_owner")
 
 
@@ -78,8 +80,8 @@ def overcounted_orders(orders: DataFrame) -> DataFrame:
     return per_order.where("n_rows > 1").withColumn("excess_amount", excess)
 
 
-def cancellation_bursts(
-    cancelled: DataFrame, max_pause_seconds: int = 3600, min_orders: int = 2
+def cancellation_runs(
+    cancelled: DataFrame, max_pause_seconds: int = BURST_PAUSE_SECONDS
 ) -> DataFrame:
     """The longest runs of a restaurant's timed cancellations without a longer pause.
 
@@ -103,6 +105,5 @@ def cancellation_bursts(
         lookup_join(rows, stretches, stretch_key, "inner")
         .groupBy("store_name", "burst")
         .agg(*span, F.count("*").alias("n_rows"), F.count_distinct("order_id").alias("n_orders"))
-        .where(F.col("n_orders") >= min_orders)
         .drop("burst")
     )

@@ -8,8 +8,10 @@ batch that has it. What a batch writes thus follows its own size, not that of th
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,10 @@ DELETED = "_deleted"
 _BATCH = "_batch"
 _DAY = "business_date"
 _SNAPSHOT = "_snapshot"
+_BATCHES_PER_SNAPSHOT = 64
+# A scan is told at most this many beginnings of keys, of at most this length.
+_MOST_PREFIXES = 64
+_LONGEST_PREFIX = 16
 
 
 @dataclass(frozen=True)
@@ -33,11 +39,13 @@ class StoredTable:
     Attributes:
         keys: A batch replaces all rows of each key that it writes. Without keys it appends.
         by_day: Whether each day gets a folder of its own.
+        sorted_by: A text key. Each file then holds one range of it, so a lookup skips most files.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     by_day: bool = False
+    sorted_by: str | None = None
 
 
 class Store:
@@ -52,6 +60,11 @@ class Store:
         """Whether a batch of this label was completed."""
         return label in map(label_of, self._log.completed())
 
+    def has_table(self, table: StoredTable) -> bool:
+        """Whether the last completed batch wrote this table."""
+        last = self._log.completed()[-1:]
+        return any(filesystem.exists(self.spark, self.path(table, run)) for run in last)
+
     def live_batches(self) -> list[str]:
         """The completed batches that readers need: the last snapshot and all later ones."""
         runs = self._log.completed()
@@ -104,6 +117,8 @@ class Store:
         stored = self.scan(table, runs, like)
         if _DAY in keys or days_apart is not None:
             stored = stored.where(_near_days_of(arrivals, days_apart or 0))
+        if table.sorted_by in keys:
+            stored = stored.where(_begins_like(arrivals, table.sorted_by))
         return _current(table, matched_rows(stored, arrivals, keys, nulls_match=True), runs)
 
     def compact(self, *tables: StoredTable) -> None:
@@ -112,6 +127,11 @@ class Store:
             for table in tables:
                 snapshot.write(table, _gathered_by_day(self.read(table)))
 
+    def compact_if_due(self, *tables: StoredTable) -> None:
+        """:meth:`compact` once readers have many batches to go through."""
+        if len(self.live_batches()) > _BATCHES_PER_SNAPSHOT:
+            self.compact(*tables)
+
     def path(self, table: StoredTable, run: str) -> str:
         """The folder of one batch of a table."""
         return f"{self.folder}/{table.name}/{_BATCH}={run}"
@@ -133,6 +153,8 @@ class Batch:
 
     def write(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written so that later steps do not redo them."""
+        if table.sorted_by:
+            rows = rows.repartitionByRange(table.sorted_by).sortWithinPartitions(table.sorted_by)
         writer = _gathered_by_day(rows).write.partitionBy(_DAY) if table.by_day else rows.write
         writer.parquet(self.store.path(table, self.run))
         return self.store.scan(table, [self.run], rows).select(*rows.columns)
@@ -147,10 +169,22 @@ def _current(table: StoredTable, rows: DataFrame, runs: Sequence[str]) -> DataFr
 
 def _near_days_of(rows: DataFrame, days_apart: int) -> Column:
     """A filter made of plain dates, which Parquet's statistics can answer for whole files."""
-    day = F.col(_DAY)
-    ends = rows.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
-    first, last = (F.lit(end).cast("date") for end in ends)
-    return day.between(first - days_apart, last + days_apart) | day.isNull()
+    touched = rows.select(F.unix_date(_DAY)).dropna().distinct().collect()
+    near = {day + shift for (day,) in touched for shift in range(-days_apart, days_apart + 1)}
+    listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(near))
+    return F.isnull(_DAY) | F.expr(f"{_DAY} IN ({listed or 'NULL'})")
+
+
+def _begins_like(rows: DataFrame, key: str) -> Column:
+    """The same for a text key, made of the longest beginnings of which the rows have few."""
+    lengths = range(1, _LONGEST_PREFIX + 1)
+    prefixes = F.transform(F.lit(list(lengths)), lambda length: F.left(key, length))
+    found = rows.select(F.posexplode(prefixes).alias("index", "prefix")).dropna().distinct()
+    place = F.row_number().over(Window.partitionBy("index").orderBy("prefix"))
+    some = found.withColumn("place", place).where(F.col("place") <= _MOST_PREFIXES + 1)
+    by_length = sorted(some.groupBy("index").agg(F.collect_list("prefix")).collect())
+    few = [listed for _, listed in by_length if len(listed) <= _MOST_PREFIXES]
+    return reduce(or_, map(F.col(key).startswith, few[-1] if few else [""]), F.isnull(key))
 
 
 def _gathered_by_day(rows: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ DISTINCT_STATES = StreamJob(
 )
 CANCELLATION_BURSTS = StreamJob(
     orders.track_cancellation_bursts,
-    lambda store: store.read(orders.BURSTS),
+    orders.bursts,
     [tables.PLATFORM_ORDERS_EN],
 )
 

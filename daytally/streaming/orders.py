@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daytally.functions.times import business_date
 from daytally.operators.columns import all_present, where_parsed
-from daytally.operators.joins import unmatched_rows
-from daytally.plans.orders import cancellation_bursts
+from daytally.operators.joins import lookup_join, unmatched_rows
+from daytally.plans.orders import BURST_PAUSE_SECONDS, cancellation_runs
 from daytally.rules import RULES, Rules
-from daytally.sinks.store import Batch, Store, StoredTable
+from daytally.scratch import materialize
+from daytally.sinks.store import DELETED, Batch, Store, StoredTable
 from daytally.sources import typed
 from daytally.streaming.runner import stream_into
 
 DISTINCT_STATES = StoredTable("distinct_states")
 WITHOUT_ORDER_ID = StoredTable("without_order_id")
 CANCELLATIONS = StoredTable("cancellations")
-BURSTS = StoredTable("bursts", keys=("store_name",))
+# A run of cancellations is filed under each day on which a further row could join it.
+RUNS = StoredTable("runs", keys=("store_name", "business_date", "first_ts"))
 
 _STATE = ("order_id", "store", "order_ts", "status", "amount", "business_date")
+_NAME_DAY = ("store_name", "business_date")
+_PAUSE = f"INTERVAL {BURST_PAUSE_SECONDS} SECONDS"
 
 
 def pass_distinct_states(
@@ -48,18 +53,35 @@ def distinct_states(store: Store) -> DataFrame:
 def track_cancellation_bursts(
     order_rows: DataFrame, store: Store, rules: Rules = RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``BURSTS`` current from English orders.
+    """Keep the ``RUNS`` of cancelled English orders current, for :func:`bursts` to read.
 
-    A late row may fuse two bursts, so a restaurant's bursts are replaced whenever it gets one. They
-    only ever grow, so a restaurant that had a burst always has one to replace it.
+    A late row may fuse two runs, so the runs within an hour of a new row are made anew. Only their
+    days are read.
     """
 
     def apply(cancelled: DataFrame, batch: Batch) -> None:
         new = batch.write(CANCELLATIONS, cancelled)
-        earlier = store.read_touched(CANCELLATIONS, new, ["store_name"])
-        batch.write(BURSTS, cancellation_bursts(earlier.unionByName(new)))
+        nearby = store.read_touched(RUNS, new, _NAME_DAY, like=_by_day(cancellation_runs(new)))
+        joins_run = F.expr(f"order_ts BETWEEN first_ts - {_PAUSE} AND last_ts + {_PAUSE}")
+        touched = lookup_join(new, nearby, _NAME_DAY, "inner", condition=joins_run)
+        touched = touched.drop("order_id", "order_ts", "business_date", DELETED).distinct()
+        touched = materialize(_by_day(touched, deleted=True), "touched")
+        of_their_days = store.read_touched(CANCELLATIONS, touched, _NAME_DAY, like=new)
+        earlier = lookup_join(of_their_days, touched, _NAME_DAY, "left_semi", condition=joins_run)
+        batch.write(RUNS, _by_day(cancellation_runs(earlier.unionByName(new))).unionByName(touched))
 
     cancelled = typed.english_orders(order_rows, rules).where("NOT is_active")
     timed = where_parsed(cancelled, all_present(["store_name", "order_ts"]))
-    stream = timed.select("store_name", "order_id", "order_ts")
-    return stream_into(stream, store, [CANCELLATIONS, BURSTS], apply, every)
+    stream = timed.select(*_NAME_DAY, "order_id", "order_ts")
+    return stream_into(stream, store, [CANCELLATIONS, RUNS], apply, every)
+
+
+def bursts(store: Store, min_orders: int = 2) -> DataFrame:
+    """The runs so far that hold at least ``min_orders`` different orders."""
+    runs = store.read(RUNS, where=F.col("business_date") == business_date(F.col("first_ts")))
+    return runs.where(F.col("n_orders") >= min_orders).drop("business_date", DELETED)
+
+
+def _by_day(runs: DataFrame, deleted: bool = False) -> DataFrame:
+    days = F.expr(f"sequence(date(first_ts - {_PAUSE}), date(last_ts + {_PAUSE}))")
+    return runs.select("*", F.explode(days).alias("business_date"), F.lit(deleted).alias(DELETED))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daytally.operators.columns import all_present, union_by_name, where_parsed
-from daytally.operators.joins import unmatched_rows
 from daytally.plans import two_way
 from daytally.plans.citations import timely_citations
 from daytally.rules import RULES, STORE_DAY, Rules
-from daytally.sinks.store import Batch, Store, StoredTable
+from daytally.scratch import materialize
+from daytally.sinks.store import DELETED, Batch, Store, StoredTable
 from daytally.sources import typed
 from daytally.streaming.runner import stream_into
 
@@ -17,6 +17,7 @@ ARRIVALS = StoredTable("arrivals")
 WITHOUT_STORE_DAY = StoredTable("without_store_day")
 PAIRS = StoredTable("pairs", keys=STORE_DAY)
 CITATIONS = StoredTable("citations")
+UNBACKED_SALES = StoredTable("unbacked_sales", keys=("pos_row_id",))
 
 _IS_POS, _IS_PLATFORM = "side = 'pos'", "side = 'platform'"
 
@@ -69,8 +70,8 @@ def track_citations(
 ) -> StreamingQuery:
     """Append to ``CITATIONS`` each match of a sale with the order it cites, once both are there.
 
-    A sale that arrives without a match is reported at once, with a null order. Read the outcome
-    with :func:`citation_results`.
+    A sale that arrives without a match waits in ``UNBACKED_SALES``, and leaves that table when a
+    late order backs it.
     """
 
     def apply(rows: DataFrame, batch: Batch) -> None:
@@ -81,9 +82,14 @@ def track_citations(
             for part in (new, earlier)
         )
         all_orders = earlier.unionByName(new).where(_IS_PLATFORM)
-        of_new_sales = timely_citations(new_sales, all_orders, "left")
+        of_new_sales = materialize(timely_citations(new_sales, all_orders, "left"), "new")
         of_late_orders = timely_citations(earlier_sales, new.where(_IS_PLATFORM), "inner")
-        batch.write(CITATIONS, of_new_sales.unionByName(of_late_orders))
+        of_late_orders = materialize(of_late_orders, "late")
+        is_match = F.col("platform_row_id").isNotNull()
+        batch.write(CITATIONS, of_new_sales.where(is_match).unionByName(of_late_orders))
+        changes = of_new_sales.where(~is_match).unionByName(of_late_orders)
+        sale = ["pos_row_id", "store", "comment_ref"]
+        batch.write(UNBACKED_SALES, changes.select(*sale, is_match.alias(DELETED)).distinct())
 
     sales = typed.till_orders(till_rows, rules).where("is_sale")
     kept = ["row_id", "order_ts", "business_date"]
@@ -92,12 +98,9 @@ def track_citations(
         typed.english_orders(order_rows, rules).select(*kept, "order_id", "status"),
     )
     usable = where_parsed(stream, all_present(["order_id", "order_ts"]))
-    return stream_into(usable, store, [ARRIVALS, CITATIONS], apply, every)
+    return stream_into(usable, store, [ARRIVALS, CITATIONS, UNBACKED_SALES], apply, every)
 
 
 def citation_results(store: Store) -> DataFrame:
     """All matches so far, and the sales that still have none."""
-    reported = store.read(CITATIONS)
-    is_match = F.col("platform_row_id").isNotNull()
-    matches = reported.where(is_match)
-    return matches.unionByName(unmatched_rows(reported.where(~is_match), matches, ["pos_row_id"]))
+    return union_by_name([store.read(CITATIONS), store.read(UNBACKED_SALES).drop(DELETED)])

@@ -8,8 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from daytally.scratch import cached, short_lived_scratch
 from daytally.sinks.store import Batch, Store, StoredTable
 
-_BATCHES_PER_SNAPSHOT = 200
-
 
 def stream_into(
     stream: DataFrame,
@@ -36,8 +34,7 @@ def stream_into(
             return
         with cached(rows), short_lived_scratch(store.spark), store.batch(label) as batch:
             apply(rows, batch)
-        if len(store.live_batches()) > _BATCHES_PER_SNAPSHOT:
-            store.compact(*tables)
+        store.compact_if_due(*tables)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

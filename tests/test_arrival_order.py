@@ -16,7 +16,7 @@ from daytally.queries import streams as stream_queries
 from daytally.sinks.store import Store
 from daytally.sources import tables
 from daytally.sources.layouts import TICKET_CSV
-from daytally.streaming import orders, pairs, runner, totals
+from daytally.streaming import orders, pairs, totals
 from daytally.streaming.catalog import STREAMS
 from tests.support.frames import assert_matches_statement, read_rows, rows_of, write_rows
 from tests.support.plain_files import csv_text
@@ -120,13 +120,16 @@ def test_ranked_pairs_are_renumbered(odd_dir, store, stream_in_halves):
     assert not store.read(pairs.WITHOUT_STORE_DAY).isEmpty()
 
 
-def test_citations_match_whichever_side_comes_first(odd_dir, stream_in_halves):
+def test_citations_match_whichever_side_comes_first(odd_dir, store, stream_in_halves):
     result = stream_in_halves("citations", after_completing=True)
     assert_matches_statement(result, "stream_reference_match", odd_dir)
+    matches, unbacked = store.read(pairs.CITATIONS), store.read(pairs.UNBACKED_SALES)
+    assert matches.where("platform_row_id IS NULL").isEmpty()
+    assert matches.join(unbacked, "pos_row_id").isEmpty()
 
 
 def test_distinct_states_survive_snapshots(odd_dir, store, stream_in_halves, monkeypatch):
-    monkeypatch.setattr(runner, "_BATCHES_PER_SNAPSHOT", 0)
+    monkeypatch.setattr("daytally.sinks.store._BATCHES_PER_SNAPSHOT", 0)
     result = stream_in_halves("distinct-states", after_completing=False)
     assert len(store.live_batches()) == 1
     assert_matches_statement(result, "stream_distinct_orders", odd_dir)
@@ -155,10 +158,14 @@ def halves(odd_dir, tmp_path):
     ],
     ids=["states", "history"],
 )
-def test_exports_merge_out_of_turn_and_twice(odd_dir, halves, store, command, table, statement):
+def test_exports_merge_out_of_turn_and_twice_and_compact_themselves(
+    odd_dir, halves, store, monkeypatch, command, table, statement
+):
+    monkeypatch.setattr("daytally.sinks.store._BATCHES_PER_SNAPSHOT", 2)
     first, second = halves
     for delivery in (first, second, first):
         run(delivery, store, command)
+    assert len(store.live_batches()) == 1
     assert_matches_statement(store.read(table), statement, odd_dir)
 
 

@@ -17,7 +17,14 @@ from daytally.sinks.report import Report
 from daytally.sinks.store import DELETED, Store, StoredTable
 from daytally.sources import tables
 from daytally.sources.exports import Exports
-from tests.support.frames import final_plan, frame, rows_of, with_settings, write_data_dir
+from tests.support.frames import (
+    final_plan,
+    frame,
+    rows_of,
+    rows_scanned,
+    with_settings,
+    write_data_dir,
+)
 
 KEYED = StoredTable("keyed", keys=("key",))
 LOG = StoredTable("log")
@@ -80,6 +87,24 @@ def test_a_batch_replaces_only_its_keys_and_counts_only_when_complete(spark, tmp
     assert [store.has_batch(label) for label in ("first", "stopped")] == [True, False]
 
 
+@pytest.mark.parametrize("key", ["order_id", "business_date"])
+def test_a_small_late_delivery_reads_little_of_a_long_history(spark, tmp_path, key):
+    store, table = Store(spark, str(tmp_path)), StoredTable("history", sorted_by="order_id")
+    history = spark.range(10_000, 20_000).selectExpr(
+        "string(id) AS order_id", "date_from_unix_date(int(id / 50)) AS business_date"
+    )
+    many_files = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxRecordsPerFile": "500",
+    }
+    with with_settings(spark, many_files), store.batch("history") as batch:
+        batch.write(table, history)
+    touched = store.read_touched(table, history.where("order_id IN ('10007', '19990')"), [key])
+    assert len(touched.collect()) == (2 if key == "order_id" else 100)
+    # At most two files of 500 rows hold each of the two ids or days.
+    assert rows_scanned(touched) <= 4 * 500
+
+
 def test_storing_transactions_again_replaces_just_the_days_covered(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
 

@@ -1,6 +1,6 @@
 """Rows of workbook exports, aligned by header name and converted like a loaded table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 
 from daytally.functions.money import AMOUNT, parse_amount
 from daytally.functions.times import from_serial_date
-from daytally.operators.sizing import spread
 from daytally.scratch import materialize
-from daytally.sources.layouts import Layout, is_missing, null_if_missing, position_of
+from daytally.sources.layouts import MISSING_TEXTS, Layout, null_if_missing
 from daytally.sources.xlsx import SHEET_ROW, unpack_sheets
 
 _TIME_COLUMNS = ("order_ts", "entry_date")
@@ -25,32 +24,22 @@ def is_workbook(layouts: Sequence[Layout]) -> Column:
 
 def open_workbooks(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Unpack the workbooks of these layouts, once, for :func:`rows` and :func:`describe_files`."""
-    chosen = spread(files.where(is_workbook(layouts)).select("file_id", "kind", "content"))
-    header_rows = {layout.kind: layout.banner_rows + 1 for layout in layouts}
+    chosen = files.where(is_workbook(layouts)).select("file_id", "kind", "content")
+    wanted = {each.kind: (each.banner_rows + 1, list(each.headers.values())) for each in layouts}
     schema = StructType([*chosen.drop("content").schema, *from_arrow_schema(SHEET_ROW)])
-    unpacked = chosen.mapInArrow(partial(unpack_sheets, header_rows=header_rows), schema)
-
-    def of_own_layout(value: Callable[[Layout], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("kind") == each.kind, value(each)) for each in layouts))
-
-    names = of_own_layout(lambda layout: F.lit(list(layout.headers)))
-    headers = of_own_layout(lambda layout: F.lit(list(layout.headers.values())))
-    converted = unpacked.select(
-        "file_id",
-        "kind",
-        "error",
-        of_own_layout(Layout.absent_headers).alias("absent_headers"),
-        "sheet_row",
-        F.exists("cells", lambda cell: ~is_missing(cell)).alias("has_data"),
-        F.zip_with(names, F.transform(headers, position_of), _value).alias("values"),
+    unpack = partial(unpack_sheets, wanted=wanted, missing_texts=MISSING_TEXTS)
+    names = F.coalesce(
+        *(F.when(F.col("kind") == each.kind, F.lit(list(each.headers))) for each in layouts)
     )
-    return materialize(converted, "sheets")
+    values = F.transform("cells", lambda cell, index: _value(names[index], cell, index))
+    converted = chosen.mapInArrow(unpack, schema).withColumn("values", values)
+    return materialize(converted.drop("cells", "number_cells"), "sheets")
 
 
-def _value(name: Column, position: Column) -> Column:
+def _value(name: Column, cell: Column, index: Column) -> Column:
     """A cell as text, with the numbers under time and amount headers written out as such."""
-    text = null_if_missing(F.get("cells", position))
-    is_number = F.array_contains("number_cells", position)
+    text = null_if_missing(cell)
+    is_number = F.array_contains("number_cells", index)
     rounded = F.bround(text.try_cast("decimal(38,23)"), 4).try_cast(AMOUNT)
     amount = F.when(is_number, rounded).otherwise(parse_amount(text)).cast("string")
     # A number that is no date stays as it is, and is found unreadable like any such text.
@@ -61,15 +50,14 @@ def _value(name: Column, position: Column) -> Column:
 
 def rows(opened: DataFrame, layout: Layout) -> DataFrame:
     """The data rows of the usable workbooks of one layout, with ``file_id`` and ``sheet_row``."""
-    is_usable = (F.col("kind") == layout.kind) & (F.size("absent_headers") == 0)
+    is_data_row = (F.col("kind") == layout.kind) & F.col("sheet_row").isNotNull()
     values = (
         F.get("values", index).cast(AMOUNT if name == "amount" else "string").alias(name)
         for index, name in enumerate(layout.headers)
     )
-    return opened.where(is_usable & F.col("has_data")).select("file_id", "sheet_row", *values)
+    return opened.where(is_data_row).select("file_id", "sheet_row", *values)
 
 
 def describe_files(opened: DataFrame) -> DataFrame:
     """Each workbook's ``error``, or else its ``data_rows`` and ``absent_headers``."""
-    data_rows = F.when(F.col("error").isNull(), F.count_if("has_data")).alias("data_rows")
-    return opened.groupBy("file_id", "kind", "error", "absent_headers").agg(data_rows)
+    return opened.where(F.col("sheet_row").isNull()).drop("sheet_row", "values")

@@ -1,13 +1,13 @@
 """Unpacking the first sheet of an XLSX file inside a task, which Spark has no reader for.
 
-This only turns a sheet into rows of text. Columns, missing values and types are Spark's work, in
+This only picks the text under the wanted headers. Missing values and types are Spark's work, in
 :mod:`daytally.sources.workbooks`.
 """
 
 import io
 import posixpath
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
 from zipfile import ZipFile
@@ -22,7 +22,8 @@ ship_with_tasks(__name__)
 SHEET_ROW = pa.schema(
     {
         "error": pa.string(),
-        "headers": pa.list_(pa.string()),
+        "absent_headers": pa.list_(pa.string()),
+        "data_rows": pa.int64(),
         "sheet_row": pa.int64(),
         "cells": pa.list_(pa.string()),
         "number_cells": pa.list_(pa.int32()),
@@ -37,17 +38,25 @@ _MAX_COLUMNS = 16_384
 _LARGEST_EXPONENT = 324
 
 # A row's number, the text of its cells by position, and the positions that hold numbers.
-_Row = tuple[int, list[str | None], list[int]]
+_Row = tuple[int, dict[int, str | None], list[int]]
 
 
 def unpack_sheets(
-    batches: Iterator[pa.RecordBatch], header_rows: Mapping[str, int]
+    batches: Iterator[pa.RecordBatch],
+    wanted: Mapping[str, tuple[int, Sequence[str]]],
+    missing_texts: Sequence[str],
 ) -> Iterator[pa.RecordBatch]:
-    """Per file: one row without cells, which also reports an ``error``, and its rows of cells."""
+    """Per file: one row that describes it and, if it has all its headers, its data rows.
+
+    Args:
+        wanted: For each kind of file, the number of its header row and the headers to pick.
+        missing_texts: A row with nothing but these is no data row.
+    """
+    blank = {None, *missing_texts}
     for batch in batches:
         files, rows = batch.drop_columns(["content"]), []
         for index, (kind, content) in enumerate(zip(batch["kind"], batch["content"])):
-            for row in _file_rows(content.as_py(), header_rows[kind.as_py()]):
+            for row in _file_rows(content.as_py(), *wanted[kind.as_py()], blank):
                 rows.append((index, *row))
                 if len(rows) == _ROWS_PER_BATCH:
                     yield _as_batch(files, rows)
@@ -64,18 +73,25 @@ def _as_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     return batch
 
 
-def _file_rows(content: bytes, header_row: int) -> list[tuple]:
+def _file_rows(content: bytes, header_row: int, headers: Sequence[str], blank: set) -> list[tuple]:
+    """The picked cells are held back to the end, because a file damaged there gives no rows."""
+    positions, rows = {}, []
     try:
-        rows = list(_first_sheet(ZipFile(io.BytesIO(content))))
+        for number, cells, numbers in _first_sheet(ZipFile(io.BytesIO(content))):
+            if number == header_row:
+                found = {text and text.strip(" "): at for at, text in sorted(cells.items())[::-1]}
+                positions = {header: found[header] for header in headers if header in found}
+            elif number > header_row and not blank.issuperset(cells.values()):
+                picked = positions.values()
+                number_cells = [index for index, at in enumerate(picked) if at in numbers]
+                rows.append((None, None, None, number, list(map(cells.get, picked)), number_cells))
     except MemoryError:
         raise
     except Exception as error:
         # A damaged file can fail in any layer, from the archive to a cell, and stops only itself.
-        return [(f"{type(error).__name__}: {error}", None, None, None, None)]
-    header_cells = next((cells for number, cells, _ in rows if number == header_row), [])
-    headers = [cell and cell.strip(" ") for cell in header_cells]
-    below = [row for row in rows if row[0] > header_row]
-    return [(None, headers, *row) for row in [(None, None, None), *below]]
+        return [(f"{type(error).__name__}: {error}", None, None, None, None, None)]
+    absent = sorted(set(headers) - set(positions))
+    return [(None, absent, len(rows), None, None, None), *([] if absent else rows)]
 
 
 def _first_sheet(archive: ZipFile) -> Iterator[_Row]:
@@ -122,7 +138,7 @@ def _namespace(element: ElementTree.Element) -> str:
     return element.tag[: element.tag.find("}") + 1]
 
 
-def _cells(row: ElementTree.Element, strings: list[str]) -> tuple[list[str | None], list[int]]:
+def _cells(row: ElementTree.Element, strings: list[str]) -> tuple[dict, list[int]]:
     cell_tag, value_tag, string_tag = (_namespace(row) + name for name in ("c", "v", "is"))
     texts, numbers, position = {}, [], -1
     for cell in row.findall(cell_tag):
@@ -136,7 +152,7 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> tuple[list[str | Non
             text = _plain_decimal(text)
             numbers.append(position)
         texts[position] = text
-    return list(map(texts.get, range(max(texts, default=-1) + 1))), numbers
+    return texts, numbers
 
 
 def _string(item: ElementTree.Element) -> str:

@@ -48,9 +48,10 @@ def test_cells_are_converted_by_the_header_they_stand_under(spark, tmp_path):
 def test_a_large_sheet_is_streamed_to_the_same_rows(monkeypatch):
     content = workbook([["NOMBRE", "NUMERO"], ["Centro", 101], [None, 2.5]], shared=True)
     files = pa.record_batch({"kind": ["registry"], "content": [content]})
-    (at_once,) = xlsx.unpack_sheets([files], {"registry": 1})
+    wanted = {"registry": (1, ["NOMBRE", "NUMERO"])}
+    (at_once,) = xlsx.unpack_sheets([files], wanted, [])
     monkeypatch.setattr(xlsx, "_LARGEST_WHOLE_PART", 0)
-    assert list(xlsx.unpack_sheets([files], {"registry": 1})) == [at_once]
+    assert list(xlsx.unpack_sheets([files], wanted, [])) == [at_once]
     assert at_once["cells"].to_pylist() == [None, ["Centro", "101"], [None, "2.5"]]
 
 

@@ -6,6 +6,7 @@ from daytally.functions.money import ROUNDED_TOTAL
 from daytally.jobs import audit_report, two_way_report
 from daytally.jobs.control_totals import control_totals
 from daytally.plans import three_way, two_way
+from daytally.plans.payouts import reconcile_payouts
 from daytally.scratch import scratch_path
 from daytally.sinks.report import Report
 from daytally.sources.exports import Exports
@@ -114,3 +115,9 @@ def sequence_audit_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = audit_report.from_tables(Exports(spark, data_dir), report, pairing="sequence")
     summed = {"summary": "residual", "drilldown": "difference", "cancellations": "amount"}
     return control_totals(saved, summed)
+
+
+def platform_payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's weekly payouts against its orders less commission and refunds."""
+    exports = Exports(spark, data_dir)
+    return reconcile_payouts(exports.payouts, exports.spanish_orders)

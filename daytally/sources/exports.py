@@ -44,6 +44,11 @@ class Exports:
         """The platform orders that tickets are compared with, of any status."""
         return typed.spanish_orders(self.raw(tables.PLATFORM_ORDERS_ES), self.rules)
 
+    @cached_property
+    def payouts(self) -> DataFrame:
+        """The platform's weekly transfers to the restaurants."""
+        return typed.payouts(self.raw(tables.PLATFORM_PAYOUTS), self.rules)
+
     @cached_property
     def english_orders(self) -> DataFrame:
         """The platform orders of the audit, of any status, mapped or not."""

@@ -14,15 +14,7 @@ from pyspark.sql.types import StructType
 from daytally import statements
 from daytally.sources import tables
 
-ROW_TABLES = (
-    tables.POS_TICKETS,
-    tables.PLATFORM_ORDERS_ES,
-    tables.PLATFORM_ORDERS_EN,
-    tables.POS_ORDERS,
-    tables.LEDGER_ENTRIES,
-    tables.STORE_REGISTRY,
-)
-ALL_TABLES = (*ROW_TABLES, tables.CSV_FILES, tables.WORKBOOK_FILES)
+ALL_TABLES = (*tables.DELIVERED, tables.PLATFORM_PAYOUTS, tables.CSV_FILES, tables.WORKBOOK_FILES)
 
 
 def frame(spark, schema, rows):
@@ -89,6 +81,19 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(df):
+    """How many rows the file scans of a collected query read."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def with_settings(spark, settings):
     """Set session options that are otherwise unset, for the length of a block."""

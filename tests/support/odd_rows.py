@@ -37,6 +37,7 @@ def add_to(source_dir, folder, n_rows=600):
         "platform_orders_en": draw.english_order,
         "pos_orders": draw.till_order,
         "ledger_entries": draw.ledger_line,
+        "platform_payouts": draw.payout,
     }
     for table in ALL_TABLES:
         rows = read_rows(table, source_dir)
@@ -131,6 +132,16 @@ class _Draw(random.Random):
             "comments": self.choice(comments),
         }
 
+    def payout(self):
+        return {
+            "payout_id": self.order_id(),
+            "restaurant_id": self.choice(("1", "1", "2", "", None)),
+            "period_start": self.time(),
+            "commission": self.amount(),
+            "refunds": self.amount(),
+            "amount": self.amount(),
+        }
+
     def ledger_line(self):
         store = self.choice((*NUMBERS, "999"))
         forms = ["PedidosYa {}"] * 5 + ["PedidosYaX {} x", "PedidosYa  {}", "PedidosYa", "Cash {}"]

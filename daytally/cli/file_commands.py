@@ -3,13 +3,14 @@
 from argparse import Namespace
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from daytally.cli import options
 from daytally.cli.options import add_command, paths, print_counts, report_of, rules_of
-from daytally.jobs import audit_report, checks, loading, preparation, two_way_report
+from daytally.jobs import audit_report, checks, deliveries, loading, preparation, two_way_report
 from daytally.rules import RULES
 from daytally.sinks.store import Store
+from daytally.sources import tables
 from daytally.sources.files import read_files, stream_files
 from daytally.streaming.totals import ingest_ticket_files
 
@@ -22,10 +23,11 @@ def register(commands) -> None:
     parser = add_command(
         commands, two_way, paths("tickets", "platform"), *typed_report, options.strict
     )
-    parser.add_argument("--footer-rows", type=int, default=1, help="0 for merged files")
+    parser.add_argument("--footer-rows", type=int, default=1, help="in each downloaded file")
     add_command(commands, audit, paths(*workbooks), *typed_report, options.strict, options.pairing)
     any_files = paths("tickets", "platform-csv", *workbooks, required=False)
     add_command(commands, check, any_files, options.saving)
+    add_command(commands, load, any_files)
 
     add_command(commands, consolidate, paths("tickets"))
     parser = add_command(commands, clean, paths("platform"))
@@ -41,7 +43,7 @@ def register(commands) -> None:
 
 
 def two_way(spark: SparkSession, args: Namespace) -> None:
-    """Reconcile folders of ticket files with the platform's CSV exports."""
+    """Reconcile ticket files with the platform's exports, as downloaded or as prepared."""
     saved = two_way_report.from_folders(
         args.tickets,
         args.platform,
@@ -64,18 +66,27 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Check that delivered files open, have rows and have their columns."""
-    csvs = _given(spark, pos=args.tickets, platform=args.platform_csv)
-    books = _given(
-        spark, ledger=args.ledger, registry=args.registry, platform=args.platform, pos=args.till
+    csvs, books = (
+        read_files(spark, with_empty=True, **given) if given else None for given in _given(args)
     )
     saved = checks.check_files(csvs, books, report_of(spark, args))
     saved["files"].groupBy("source", "kind", "status").count().show(100)
     print_counts(absent_inputs=saved["absent_inputs"])
 
 
-def _given(spark: SparkSession, **kinds: Sequence[str] | None) -> DataFrame | None:
-    given = {kind: paths for kind, paths in kinds.items() if paths}
-    return read_files(spark, with_empty=True, **given) if given else None
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Load delivered files into the folder of tables that the other commands read."""
+    deliveries.load_folders(spark, args.output, *_given(args))
+    loaded = {table.name: table.read(spark, args.output) for table in tables.DELIVERED}
+    unusable = Store(spark, args.output).read(deliveries.UNUSABLE_WORKBOOKS)
+    print_counts(**loaded, unusable_workbooks=unusable)
+
+
+def _given(args: Namespace) -> list[dict[str, Sequence[str]]]:
+    """The paths of the CSV files and of the workbooks, each by kind."""
+    csvs = {"pos": args.tickets, "platform": args.platform_csv}
+    books = dict(ledger=args.ledger, registry=args.registry, platform=args.platform, pos=args.till)
+    return [{kind: given for kind, given in kinds.items() if given} for kinds in (csvs, books)]
 
 
 def consolidate(spark: SparkSession, args: Namespace) -> None:

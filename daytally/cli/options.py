@@ -61,11 +61,12 @@ def saving(parser: ArgumentParser) -> None:
     """The options of :func:`report_of`."""
     parser.add_argument("--format", choices=get_args(FileFormat), default="parquet")
     parser.add_argument("--original-labels", action="store_true", help="use the auditors' headers")
+    parser.add_argument("--original-names", action="store_true", help="use their sheet names")
 
 
 def report_of(spark: SparkSession, args: Namespace) -> Report:
     """Where and how to save."""
-    return Report(spark, args.output, args.format, args.original_labels)
+    return Report(spark, args.output, args.format, args.original_labels, args.original_names)
 
 
 def rules(parser: ArgumentParser) -> None:

@@ -121,22 +121,24 @@ def _save(
     mapped = typed.map_stores(orders, inputs.registry)
 
     summary = three_way.summary(ledger, till, summed.active_orders(orders, inputs.registry))
+    cancelled, titles = three_way.cancellations(mapped), sheets.AUDIT_TITLES
     chosen = {
-        "summary": Sheet(summary, sheets.THREE_WAY_SUMMARY),
-        "cancellations": Sheet(three_way.cancellations(mapped), sheets.THREE_WAY_CANCELLATIONS),
+        "summary": Sheet(summary, sheets.THREE_WAY_SUMMARY, titles["summary"]),
+        "cancellations": Sheet(cancelled, sheets.THREE_WAY_CANCELLATIONS, titles["cancellations"]),
         "unmapped_names": registry.unmapped_names(orders, inputs.registry),
         **warnings,
     }
     if pairing == "sequence":
-        drilldown = three_way.drilldown(summary, three_way.pairs(till, mapped, "sequence"))
-        chosen["drilldown"] = Sheet(in_report_order(drilldown), sheets.DRILLDOWN)
         with cached(summary):
-            return report.write(**chosen)
+            detail = three_way.drilldown(summary, three_way.pairs(till, mapped, "sequence"))
+            drilldown = Sheet(in_report_order(detail), sheets.DRILLDOWN, titles["drilldown"])
+            return report.write(**chosen, drilldown=drilldown)
 
     if pairing == "both":
         by_number = in_report_order(three_way.pairs(till, mapped, "sequence"))
         chosen["sequence_pairs"] = Sheet(by_number, sheets.SEQUENCE_PAIRS)
     with cached(in_report_order(three_way.pairs(till, mapped, "amount"))) as pairs:
-        chosen["pairs"] = Sheet(pairs, sheets.AMOUNT_PAIRS)
-        chosen["store_view"] = Sheet(three_way.store_view(pairs), sheets.THREE_WAY_STORE_VIEW)
+        view = three_way.store_view(pairs)
+        chosen["pairs"] = Sheet(pairs, sheets.AMOUNT_PAIRS, titles["pairs"])
+        chosen["store_view"] = Sheet(view, sheets.THREE_WAY_STORE_VIEW, titles["store_view"])
         return report.write(**chosen)

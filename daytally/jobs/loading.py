@@ -10,30 +10,33 @@ from pyspark.sql import functions as F
 
 from daytally.functions.times import time_of_day
 from daytally.operators.columns import union_by_name
-from daytally.operators.joins import unmatched_rows
+from daytally.operators.joins import lookup_join, matched_rows, unmatched_rows
 from daytally.rules import RULES, Rules
 from daytally.scratch import materialize
 from daytally.sinks.report import Report
-from daytally.sinks.store import Store, StoredTable
+from daytally.sinks.store import DELETED, Store, StoredTable
 from daytally.sources import csv_files, layouts, typed, workbooks
 from daytally.sources.inspection import faulty_files
+from daytally.sources.versions import digests
 
 LEDGER_BANNER_ROWS = layouts.LEDGER_WORKBOOK.banner_rows
 
-LOADED_FILES = StoredTable("loaded_files")
-TICKETS = StoredTable("tickets")
-QUARANTINE = StoredTable("quarantine")
+LOADED_FILES = StoredTable("loaded_files", keys=("file_id",))
+TICKETS = StoredTable("tickets", keys=("file_id",))
+QUARANTINE = StoredTable("quarantine", keys=("file_id",))
 
 
 def load_tickets(files: DataFrame, store: Store, rules: Rules = RULES) -> DataFrame:
-    """Add the tickets of the files that the store has not loaded yet.
+    """Add the tickets of new files, and replace those of files whose content has changed.
 
     A channel ticket whose amount is there but cannot be read goes to the quarantine table, with
     that text. Returns all stored tickets, flagged as ``quarantined`` or not.
     """
     exports = files.where(csv_files.is_csv(layouts.TICKET_CSV))
-    loaded = store.read(LOADED_FILES, like=exports.select("file_id"))
-    new_files = unmatched_rows(exports, loaded, ["file_id"])
+    arrived = digests(exports)
+    loaded = store.read(LOADED_FILES, like=arrived)
+    changed = materialize(unmatched_rows(arrived, loaded, arrived.columns), "changed")
+    new_files = lookup_join(exports, changed, ["file_id"], "left_semi")
     lines = csv_files.read_records(new_files, layouts.TICKET_CSV, footer_rows=1)
     is_unreadable = F.col("raw_amount").isNotNull() & F.col("amount").isNull()
     tickets = typed.tickets(lines.withColumn("raw_amount", F.col("amount")), rules).select(
@@ -51,12 +54,20 @@ def load_tickets(files: DataFrame, store: Store, rules: Rules = RULES) -> DataFr
         "raw_amount",
     )
     tickets = materialize(tickets, "tickets")
+    tickets = tickets.withColumn(DELETED, F.lit(False))
+    # These clear a table of a file's old rows even if the new content has none for it.
+    replaced = matched_rows(loaded, changed, ["file_id"]).select("file_id")
+    replaced = replaced.withColumn(DELETED, F.lit(True))
+    parts = {
+        TICKETS: union_by_name([tickets.where("NOT quarantined").drop("raw_amount"), replaced]),
+        QUARANTINE: union_by_name([tickets.where("quarantined"), replaced]),
+    }
     with store.batch("load") as batch:
-        accepted = batch.write(TICKETS, tickets.where("NOT quarantined").drop("raw_amount"))
-        refused = batch.write(QUARANTINE, tickets.where("quarantined"))
-        batch.write(LOADED_FILES, new_files.select("file_id"))
-    stored = [store.read(TICKETS, like=accepted), store.read(QUARANTINE, like=refused)]
-    return union_by_name(stored).drop("raw_amount")
+        for table, rows in {**parts, LOADED_FILES: changed}.items():
+            batch.write(table, rows)
+    store.compact_if_due(*parts, LOADED_FILES)
+    stored = (store.read(table, like=rows) for table, rows in parts.items())
+    return union_by_name(stored).drop("raw_amount", DELETED)
 
 
 def load_ledger(

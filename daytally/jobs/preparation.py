@@ -1,22 +1,33 @@
-"""Tidying CSV exports into new CSV datasets, keeping every column that the files have."""
+"""Tidying CSV exports into new CSV datasets, each with every column that its own files have.
 
-from collections.abc import Mapping, Sequence
+Cells stay in arrays throughout, so the plan is the same however many different headers there are.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from daytally.errors import InputError
+from daytally.functions.arrays import let
 from daytally.functions.text import file_stem, plain_form
-from daytally.operators.columns import strip_substring
-from daytally.operators.running import RowNumber, running
-from daytally.operators.sizing import stage
+from daytally.operators.columns import union_by_name
+from daytally.operators.joins import lookup_join
+from daytally.operators.sizing import rows_per_slice
 from daytally.rules import RULES
-from daytally.sinks.csv import read_csv, writable_headers, write_csv
+from daytally.scratch import materialize, short_lived_scratch
+from daytally.sinks.csv import csv_line, read_csv, write_csv_files
 from daytally.sinks.report import Report
+from daytally.sinks.runs import RUN_NAME, RunLog
 from daytally.sources import csv_files
-from daytally.sources.files import Paths, read_files, with_row_id
-from daytally.sources.layouts import PLATFORM_CSV, TICKET_CSV, null_if_missing
+from daytally.sources.csv_syntax import split_cells, unquote
+from daytally.sources.files import Paths, as_list, read_files
+from daytally.sources.layouts import PLATFORM_CSV, TICKET_CSV, Layout, null_if_missing, position_of
 
-_STORE_FOLDER = "store_folder"
+_TICKETS, _ORDERS = "tickets", "orders"
+_PART = ("file_id", "part")
 
 
 def consolidate_folder(spark: SparkSession, downloads: Paths, output_folder: str) -> DataFrame:
@@ -30,20 +41,33 @@ def consolidate(files: DataFrame, output_folder: str, footer_rows: int = 1) -> D
     ``seq`` numbers a store's tickets by download and then by their order in it. Repeats stay.
     Returns the ticket columns as saved.
     """
-    opened = csv_files.open_files(files, TICKET_CSV)
-    headers = csv_files.all_headers(opened, TICKET_CSV)
-    records = with_row_id(csv_files.records(opened, headers, footer_rows), "source_row")
-    merged = running(stage(records, "records"), ["file_name"], ["row_id"], seq=RowNumber())
-    by_store = merged.select("file_name", "seq", *headers, _folder_name().alias(_STORE_FOLDER))
-    in_order = by_store.sortWithinPartitions(_STORE_FOLDER, "seq")
-    saved = _publish(in_order, headers, output_folder, "tickets", [_STORE_FOLDER])
-    return saved.select("file_name", "seq", *TICKET_CSV.headers)
-
-
-def _folder_name() -> Column:
-    """A name for a store's folder that any file system accepts and a person can recognise."""
-    file_name = F.col("file_name")
-    return F.format_string("%.60s-%016x", plain_form(file_stem(file_name)), F.xxhash64(file_name))
+    spark = files.sparkSession
+    with short_lived_scratch(spark):
+        opened = csv_files.open_files(files, TICKET_CSV)
+        trimmed = opened.withColumn("records", csv_files.without_footer(footer_rows))
+        parts = materialize(trimmed.withColumn("n_records", F.size("records")), "downloads")
+        parts = parts.where("n_records > 0")
+
+        # Only one short row per file is put in order; a record's number follows from its file's.
+        through = F.sum("n_records").over(Window.partitionBy("file_name").orderBy(*_PART))
+        starts = parts.select(*_PART, (through - F.col("n_records")).alias("rows_before"))
+        extras = (
+            parts.select("file_name", F.explode(_extra_headers(TICKET_CSV)).alias("header"))
+            .groupBy("file_name")
+            .agg(F.sort_array(F.collect_set("header")).alias("extras"))
+        )
+        placed = lookup_join(parts.drop("rows_before"), starts, _PART)
+        placed = lookup_join(placed, extras, ["file_name"])
+        extra_headers = F.coalesce("extras", F.array())
+        written = _rewritten(placed, TICKET_CSV, extra_headers, "file_name", "seq")
+
+        chunk = F.floor(F.col("rows_before") / rows_per_slice(spark))
+        in_order = F.sort_array(F.collect_list(F.struct("rows_before", "lines")))["lines"]
+        merged = written.groupBy("dataset", "header", chunk).agg(
+            F.array_join(in_order, "\n").alias("lines")
+        )
+        _publish(merged, output_folder, _TICKETS)
+    return merged_tickets(spark, output_folder)
 
 
 def clean_export(
@@ -54,31 +78,88 @@ def clean_export(
 
 
 def clean(files: DataFrame, output_folder: str, text: str = RULES.name_noise) -> DataFrame:
-    """Delete ``text`` from every cell, but no header, of the platform's exports.
+    """Delete ``text`` from every cell, but no header, of the platform's exports, in one pass.
 
     Returns the order columns as saved, with the file and record that each row came from.
     """
-    origin = ["file_id", "source_row"]
-    opened = csv_files.open_files(files, PLATFORM_CSV)
-    headers = csv_files.all_headers(opened, PLATFORM_CSV)
-    cleaned = strip_substring(csv_files.records(opened, headers), text, keep=origin).select(
-        *origin, *(null_if_missing(F.col(name)).alias(name) for name in headers)
-    )
-    saved = _publish(cleaned, headers, output_folder, "orders")
-    return saved.select(*origin, *PLATFORM_CSV.headers)
+
+    def cleaned(cell: Column) -> Column:
+        return let(F.replace(cell, F.lit(text)), null_if_missing)
+
+    opened, extras = csv_files.open_files(files, PLATFORM_CSV), _extra_headers(PLATFORM_CSV)
+    written = _rewritten(opened, PLATFORM_CSV, extras, "file_id", "source_row", cleaned)
+    _publish(written, output_folder, _ORDERS)
+    file_id = F.col("file_id").cast(files.schema["file_id"].dataType)
+    return cleaned_orders(files.sparkSession, output_folder).withColumn("file_id", file_id)
+
+
+def merged_tickets(spark: SparkSession, paths: Paths) -> DataFrame | None:
+    """What :func:`consolidate` saved at these paths; None if they are not its output."""
+    return _saved(spark, paths, _TICKETS, ["file_name string", "seq long"], TICKET_CSV)
+
+
+def cleaned_orders(spark: SparkSession, paths: Paths) -> DataFrame | None:
+    """What :func:`clean` saved at these paths; None if they are not its output."""
+    return _saved(spark, paths, _ORDERS, ["file_id string", "source_row long"], PLATFORM_CSV)
 
 
-def _publish(
-    rows: DataFrame,
-    headers: Mapping[str, str],
-    output_folder: str,
-    name: str,
-    partition_by: Sequence[str] = (),
+def _extra_headers(layout: Layout) -> Column:
+    return F.array_except("headers", F.lit(list(layout.headers.values())))
+
+
+def _rewritten(
+    opened: DataFrame,
+    layout: Layout,
+    extras: Column,
+    origin: str,
+    number: str,
+    edit: Callable[[Column], Column] = lambda cell: cell,
 ) -> DataFrame:
-    """Save the rows under their files' own headers, in place of any earlier run's."""
-    labels = writable_headers(headers.get(column, column) for column in rows.columns)
-    label_of = dict(zip(rows.columns, labels))
-    with Report(rows.sparkSession, output_folder, "csv").new_run() as run_folder:
-        path = f"{run_folder}/{name}"
-        write_csv(rows.toDF(*labels), path, [label_of[column] for column in partition_by])
-    return read_csv(rows.sparkSession, path, rows.drop(*partition_by).schema)
+    """Each file's ``header`` and ``lines``: origin, record number, known cells, extra cells."""
+
+    def line(record: Column, index: Column) -> Column:
+        def aligned(cells: Column) -> Column:
+            texts = F.transform("positions", lambda position: unquote(F.get(cells, position)))
+            return F.transform(texts, lambda cell: edit(null_if_missing(cell)))
+
+        numbering = F.col(origin), F.col("rows_before") + index + 1
+        leading = F.array(*(value.cast("string") for value in numbering))
+        return csv_line(F.concat(leading, let(split_cells(record), aligned)))
+
+    headers = F.concat(F.lit(list(layout.headers.values())), extras)
+    # A name that any file system accepts and a person can recognise.
+    stem = plain_form(file_stem(F.col("file_name")))
+    # Unlike a projection, a generator is never folded into the work on each record.
+    positions = F.explode(F.when(F.size("records") > 0, F.array(F.transform(headers, position_of))))
+    return opened.withColumn("positions", positions).select(
+        F.format_string("%.60s-%016x", stem, F.xxhash64(origin)).alias("dataset"),
+        "rows_before",
+        csv_line(F.concat(F.lit([origin, number]), headers)).alias("header"),
+        F.array_join(F.transform("records", line), "\n").alias("lines"),
+    )
+
+
+def _publish(written: DataFrame, output_folder: str, name: str) -> None:
+    files = written.select("dataset", F.concat_ws("\n", "header", "lines").alias("content"))
+    with Report(files.sparkSession, output_folder, "csv").new_run() as run_folder:
+        write_csv_files(files, f"{run_folder}/{name}")
+
+
+def _saved(
+    spark: SparkSession, paths: Paths, name: str, leading: Sequence[str], layout: Layout
+) -> DataFrame | None:
+    """A path may be an output folder, which stands for its newest run, or lie inside a run."""
+
+    def located(path: str) -> str | None:
+        if re.search(rf"(^|/){RUN_NAME}/{name}(/|$)", path):
+            return path
+        newest = RunLog(spark, path).completed()[-1:]
+        return f"{path}/{newest[0]}/{name}" if newest else None
+
+    found = list(map(located, as_list(paths)))
+    if not any(found):
+        return None
+    if not all(found):
+        raise InputError(f"Give the {name} either all as downloaded or all as prepared.")
+    schema = StructType.fromDDL(", ".join([*leading, *(f"{c} string" for c in layout.headers)]))
+    return union_by_name(read_csv(spark, path, schema) for path in found)

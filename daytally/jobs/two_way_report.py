@@ -1,18 +1,22 @@
 """The saved two-way report, from loaded tables or straight from CSV exports."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daytally import sheets
-from daytally.operators.sizing import stage
+from daytally.jobs import preparation
 from daytally.plans import coverage, two_way, unreadable
 from daytally.plans.pair_columns import in_report_order
-from daytally.rules import RULES, Rules
+from daytally.rules import RULES, STORE_DAY, Rules
+from daytally.scratch import materialize
 from daytally.sinks.report import Report, Sheet
 from daytally.sources import csv_files, tables, typed
 from daytally.sources.exports import Exports
 from daytally.sources.files import Paths, read_files, with_row_id
 from daytally.sources.inspection import faulty_files, require_rows
-from daytally.sources.layouts import PLATFORM_CSV, TICKET_CSV
+from daytally.sources.layouts import PLATFORM_CSV, TICKET_CSV, Layout
 
 
 def from_folders(
@@ -24,9 +28,26 @@ def from_folders(
     footer_rows: int = 1,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
-    """Reconcile folders of ``<store>.csv`` ticket files with the platform's CSV exports."""
-    files = read_files(report.spark, pos=ticket_folders, platform=platform_exports)
-    return from_files(files, report, rules, footer_rows=footer_rows, strict=strict)
+    """Reconcile folders of ``<store>.csv`` ticket files with the platform's CSV exports.
+
+    Either side may instead be the output of :mod:`daytally.jobs.preparation`. Merged tickets keep
+    their store and lose no further footer, and cleaned orders are not cleaned again.
+    """
+    spark, described = report.spark, []
+    if (merged := preparation.merged_tickets(spark, ticket_folders)) is not None:
+        ticket_lines = _saved_rows(merged, "file_name", "seq")
+    else:
+        files = read_files(spark, pos=ticket_folders)
+        ticket_lines, ticket_files = _downloaded_rows(files, "tickets", TICKET_CSV, footer_rows)
+        described.append(ticket_files)
+    if (cleaned := preparation.cleaned_orders(spark, platform_exports)) is not None:
+        order_rows = _saved_rows(cleaned, "file_id", "source_row")
+        rules = replace(rules, name_noise="")
+    else:
+        files = read_files(spark, platform=platform_exports)
+        order_rows, order_files = _downloaded_rows(files, "platform", PLATFORM_CSV)
+        described.append(order_files)
+    return _save(ticket_lines, order_rows, described, report, rules, strict)
 
 
 def from_files(
@@ -42,23 +63,9 @@ def from_files(
     Beside the report go the sheets ``unreadable_cells`` and ``file_warnings``. With ``strict``, an
     unreadable amount stops the run before anything is saved.
     """
-    require_rows(
-        tickets=files.where(csv_files.is_csv(TICKET_CSV)),
-        platform=files.where(csv_files.is_csv(PLATFORM_CSV)),
-    )
-    ticket_records, ticket_files = csv_files.read_and_describe(files, TICKET_CSV, footer_rows)
-    order_records, order_files = csv_files.read_and_describe(files, PLATFORM_CSV)
-    ticket_lines = with_row_id(ticket_records, "source_row")
-    order_rows = with_row_id(order_records, "source_row")
-    findings = unreadable.in_two_way_inputs(ticket_lines, order_rows, rules)
-    if strict:
-        unreadable.stop_on_fatal(findings)
-    tickets, orders = typed.tickets(ticket_lines, rules), typed.spanish_orders(order_rows, rules)
-    return report.write(
-        **_sheets(tickets, orders, rules),
-        unreadable_cells=findings,
-        file_warnings=faulty_files(ticket_files, order_files),
-    )
+    ticket_lines, ticket_files = _downloaded_rows(files, "tickets", TICKET_CSV, footer_rows)
+    order_rows, order_files = _downloaded_rows(files, "platform", PLATFORM_CSV)
+    return _save(ticket_lines, order_rows, [ticket_files, order_files], report, rules, strict)
 
 
 def from_tables(exports: Exports, report: Report, *, strict: bool = False) -> dict[str, DataFrame]:
@@ -68,16 +75,51 @@ def from_tables(exports: Exports, report: Report, *, strict: bool = False) -> di
         unreadable.stop_on_fatal(
             unreadable.in_two_way_inputs(exports.ticket_lines, order_rows, exports.rules)
         )
-    return report.write(**_sheets(exports.tickets, exports.spanish_orders, exports.rules))
+    tickets = materialize(exports.tickets.where("is_channel"), "tickets")
+    orders = materialize(exports.spanish_orders, "orders")
+    return report.write(**_sheets(tickets, orders, exports.rules))
+
+
+def _downloaded_rows(
+    files: DataFrame, input_name: str, layout: Layout, footer_rows: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """The stored records of one side, and the description of its files."""
+    require_rows(**{input_name: files.where(csv_files.is_csv(layout))})
+    records, described = csv_files.read_and_describe(files, layout, footer_rows)
+    return with_row_id(records, "source_row"), described
+
+
+def _saved_rows(saved: DataFrame, origin: str, number: str) -> DataFrame:
+    """An archive's file numbers were saved as text, and must still sort as numbers."""
+    file_number = F.col(origin).try_cast("long")
+    file_id = F.coalesce(F.lpad(file_number.cast("string"), 19, "0"), origin)
+    numbered = saved.withColumns({"file_id": file_id, "source_row": F.col(number)})
+    return materialize(with_row_id(numbered, "source_row"), "records")
+
+
+def _save(
+    ticket_lines: DataFrame,
+    order_rows: DataFrame,
+    described: list[DataFrame],
+    report: Report,
+    rules: Rules,
+    strict: bool,
+) -> dict[str, DataFrame]:
+    findings = unreadable.in_two_way_inputs(ticket_lines, order_rows, rules)
+    if strict:
+        unreadable.stop_on_fatal(findings)
+    tickets, orders = typed.tickets(ticket_lines, rules), typed.spanish_orders(order_rows, rules)
+    warnings = {"file_warnings": faulty_files(*described)} if described else {}
+    return report.write(**_sheets(tickets, orders, rules), unreadable_cells=findings, **warnings)
 
 
 def _sheets(tickets: DataFrame, orders: DataFrame, rules: Rules) -> dict[str, Sheet]:
-    tickets, orders = stage(tickets.where("is_channel"), "tickets"), stage(orders, "orders")
-    pairs = in_report_order(two_way.pairs(tickets, orders, rules.tolerance))
-    summary = two_way.summary(two_way.daily_totals(tickets, orders))
+    view = two_way.store_view(in_report_order(two_way.pairs(tickets, orders, rules.tolerance)))
+    summary = two_way.summary(two_way.daily_totals(tickets, orders)).orderBy(*STORE_DAY)
+    cancelled, titles = two_way.cancellations(orders), sheets.TWO_WAY_TITLES
     return {
-        "summary": Sheet(summary.orderBy("store", "business_date"), sheets.TWO_WAY_SUMMARY),
-        "store_view": Sheet(two_way.store_view(pairs), sheets.TWO_WAY_STORE_VIEW),
-        "cancellations": Sheet(two_way.cancellations(orders), sheets.TWO_WAY_CANCELLATIONS),
+        "summary": Sheet(summary, sheets.TWO_WAY_SUMMARY, titles["summary"]),
+        "store_view": Sheet(view, sheets.TWO_WAY_STORE_VIEW, titles["store_view"]),
+        "cancellations": Sheet(cancelled, sheets.TWO_WAY_CANCELLATIONS, titles["cancellations"]),
         "coverage_warnings": Sheet(coverage.coverage_gaps(tickets, orders)),
     }

@@ -2,12 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.jobs import audit_report, checks, loading, preparation, two_way_report
+from daytally.jobs import audit_report, checks, deliveries, loading, preparation, two_way_report
 from daytally.scratch import scratch_path
 from daytally.sinks.report import Report
 from daytally.sinks.store import Store
 from daytally.sources.tables import CSV_FILES, WORKBOOK_FILES
 
+_LOADED_COLUMNS = """
+    table_name file_id source_row row_id folder file_name exported_at store store_name restaurant_id
+    order_id order_ts order_type status tender amount amount_text employee customer phone comments
+    cancelled_at cancel_reason cancel_type cancel_owner entry_date entry_id reference cost_center
+    entry_source entry_type origin
+""".split()
+
 
 def consolidate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's ticket downloads, merged into one CSV dataset and read back."""
@@ -26,6 +33,16 @@ def two_way_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.drop("platform_store", "platform_date", "discount_difference")
 
 
+def reconcile_merged_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge and clean the CSV files, reconcile the two saved outputs, and return the store view."""
+    files = CSV_FILES.read(spark, data_dir)
+    merged, cleaned = scratch_path(spark, "merged"), scratch_path(spark, "cleaned")
+    preparation.consolidate(files, merged)
+    preparation.clean(files, cleaned)
+    report = Report(spark, scratch_path(spark, "two-way"))
+    return two_way_report.from_folders(merged, cleaned, report)["store_view"]
+
+
 def three_way_audit_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from workbooks to the saved audit, and return its summary's figures."""
     report = Report(spark, scratch_path(spark, "audit"))
@@ -40,6 +57,13 @@ def check_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_files(*delivered, report)["files"].drop("error")
 
 
+def load_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all CSV files and workbooks into a data folder, and return its rows with their files."""
+    store = Store(spark, scratch_path(spark, "tables"))
+    deliveries.load(CSV_FILES.read(spark, data_dir), WORKBOOK_FILES.read(spark, data_dir), store)
+    return deliveries.loaded_rows(store).select(*_LOADED_COLUMNS)
+
+
 def load_pos_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket CSV files as one typed table, with unreadable channel amounts quarantined."""
     store = Store(spark, scratch_path(spark, "tickets"))

@@ -141,6 +141,20 @@ THREE_WAY_CANCELLATIONS = {
     "cancel_owner": "PERSONAL_CANCELACION",
 }
 
+# The names of the sheets as auditors know them.
+TWO_WAY_TITLES = {
+    "summary": "CUADRE",
+    "store_view": "ANALISIS TIENDA",
+    "cancellations": "ORDENES CANCELADAS",
+}
+AUDIT_TITLES = {
+    "summary": "CUADRE",
+    "pairs": "ANALISIS_PWR_PEDYA",
+    "store_view": "ANALISIS_TIENDA",
+    "drilldown": "ANALISIS_TIENDA_MONTOS",
+    "cancellations": "CANCELADAS",
+}
+
 LABELS_OF_QUERY = {
     "two_way_summary": TWO_WAY_SUMMARY,
     "two_way_pairs": TWO_WAY_PAIRS,

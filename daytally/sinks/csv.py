@@ -1,34 +1,46 @@
 """CSV datasets that give back the very cells that were written."""
 
-from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally import filesystem
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+# The parser reserves room for this many cells in a record, and cannot be told to grow instead.
+_PARSER_CELLS = 1 << 18
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Write a new dataset with headers, doubled quotes and untrimmed cells."""
-    writer = df.write.partitionBy(*partition_by).options(**_DIALECT)
+    writer = df.write.options(**_DIALECT)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read what :func:`write_csv` wrote. A schema applies by position; without one all is text."""
     reader = spark.read.options(multiLine=True, recursiveFileLookup=True, **_DIALECT)
-    return reader.csv(filesystem.escape_glob(path), schema)
-
-
-def writable_headers(headers: Iterable[str]) -> list[str]:
-    """Number the headers that Spark would refuse: blank ones, and repeats in any letter case."""
-    written: dict[str, str] = {}
-    for header in headers:
-        candidate, n_tries = header, 0
-        while not candidate or candidate.lower() in written:
-            n_tries += 1
-            candidate = f"{header}.{n_tries}"
-        written[candidate.lower()] = candidate
-    return list(written.values())
+    return reader.csv(filesystem.escape_glob(path), schema, maxColumns=_PARSER_CELLS)
+
+
+def csv_line(cells: Column) -> Column:
+    """An array of texts as one record of that dialect. Null is written as an empty cell."""
+
+    def written(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(reduce(or_, map(cell.contains, ',"\r\n')), quoted).otherwise(cell)
+
+    return F.array_join(F.transform(cells, written), ",", "")
+
+
+def write_csv_files(files: DataFrame, path: str) -> None:
+    """Write each row's ``content`` as one file, in a new folder for its ``dataset``.
+
+    Spark's CSV writer would give all datasets the same columns.
+    """
+    files.write.partitionBy("dataset").option("maxRecordsPerFile", 1).text(path)
+    written = f"{filesystem.escape_glob(path)}/*/part-*.txt"
+    filesystem.change_extension(files.sparkSession, written, "csv")

@@ -25,10 +25,11 @@ FileFormat = Literal["parquet", "csv"]
 
 @dataclass(frozen=True)
 class Sheet:
-    """Rows to save, and the original labels of their columns."""
+    """Rows to save, the original labels of their columns, and the sheet's original name."""
 
     rows: DataFrame
     labels: Mapping[str, str] = field(default_factory=dict)
+    title: str | None = None
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,14 @@ class Report:
 
     Attributes:
         original_labels: Whether columns get the labels that auditors know instead of their names.
+        original_names: The same for the sheets.
     """
 
     spark: SparkSession
     folder: str
     file_format: FileFormat = "parquet"
     original_labels: bool = False
+    original_names: bool = False
 
     def write(self, **sheets: Sheet | DataFrame) -> dict[str, DataFrame]:
         """Save the sheets side by side, and return each as saved, under its own column names."""
@@ -51,7 +54,8 @@ class Report:
                 name: pool.submit(
                     inheritable_thread_target(self.spark)(self._write_sheet),
                     sheet if isinstance(sheet, Sheet) else Sheet(sheet),
-                    f"{run_folder}/{name}",
+                    run_folder,
+                    name,
                 )
                 for name, sheet in sheets.items()
             }
@@ -74,7 +78,8 @@ class Report:
             for name in filesystem.list_names(self.spark, run_folder)
         }
 
-    def _write_sheet(self, sheet: Sheet, path: str) -> DataFrame:
+    def _write_sheet(self, sheet: Sheet, run_folder: str, name: str) -> DataFrame:
+        path = f"{run_folder}/{sheet.title if self.original_names and sheet.title else name}"
         rows = _flattened(sheet.rows)
         shown = relabel(rows, sheet.labels) if self.original_labels else rows
         if self.file_format == "csv":

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from daytally import filesystem
 
+RUN_NAME = r"\d{8}-[0-9a-f]{8}-[A-Za-z0-9_.-]+"
+
 
 class RunLog:
     """The completed runs of one output folder."""

@@ -10,15 +10,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.errors import InputError
 from daytally.operators.joins import lookup_join
-from daytally.operators.sizing import spread
 from daytally.scratch import materialize
 from daytally.sources.csv_syntax import as_text, record_at, split_cells, split_records, unquote
 from daytally.sources.layouts import Layout, null_if_missing, position_of
 
-# As many columns as a spreadsheet can have. More distinct headers mean that data stands in them.
-_MAX_HEADERS = 16_384
 _DESCRIBED = ("file_id", "kind", "data_rows", "absent_headers")
 
 
@@ -33,7 +29,7 @@ def open_files(files: DataFrame, layout: Layout) -> DataFrame:
     ``data_rows`` counts the records of the whole file. For a file that comes in parts,
     ``rows_before`` counts those of the earlier parts.
     """
-    exports = spread(files.where(is_csv(layout)))
+    exports = files.where(is_csv(layout))
     in_parts = "part" in files.columns
     text, part = as_text(F.col("content")), F.col("part") if in_parts else F.lit(0)
     header_cells = split_cells(record_at(text, layout.banner_rows))
@@ -64,18 +60,20 @@ def _across_parts(opened: DataFrame) -> DataFrame:
     return lookup_join(opened.drop("headers", "data_rows"), context, ["file_id", "part"])
 
 
-def records(opened: DataFrame, headers: Mapping[str, str], footer_rows: int = 0) -> DataFrame:
-    """One row per data record, with a text column for each of ``headers``.
+def without_footer(footer_rows: int) -> Column:
+    """The ``records`` of an opened file or part, but for the file's last ``footer_rows``."""
+    n_left = F.col("data_rows") - footer_rows - F.col("rows_before")
+    n_records = F.greatest(F.least(n_left, F.size("records")), F.lit(0)).cast("int")
+    return F.slice("records", 1, n_records)
+
+
+def read_records(files: DataFrame, layout: Layout, footer_rows: int = 0) -> DataFrame:
+    """One row per data record of the exports of a layout, with a text column per header.
 
     ``source_row`` counts a file's records from 1. A missing cell or column is null. The last
     ``footer_rows`` records of each file are dropped, whatever they hold.
     """
-    return _explode(opened, headers, footer_rows, F.posexplode)
-
-
-def read_records(files: DataFrame, layout: Layout, footer_rows: int = 0) -> DataFrame:
-    """The :func:`records` of all exports of one layout, in that layout's columns."""
-    return records(open_files(files, layout), layout.headers, footer_rows)
+    return _explode(open_files(files, layout), layout.headers, footer_rows, F.posexplode)
 
 
 def read_and_describe(
@@ -99,13 +97,11 @@ def _explode(
     about_file: Sequence[str] = (),
 ) -> DataFrame:
     kept = ["file_id", "file_name", *about_file]
-    n_left = F.col("data_rows") - footer_rows - F.col("rows_before")
-    n_records = F.greatest(F.least(n_left, F.size("records")), F.lit(0)).cast("int")
     rows = opened.withColumn("positions", F.array(*map(position_of, headers.values()))).select(
         *kept,
         "rows_before",
         "positions",
-        generator(F.slice("records", 1, n_records)).alias("index", "record"),
+        generator(without_footer(footer_rows)).alias("index", "record"),
     )
     cells = (unquote(F.get("cells", F.col("positions")[index])) for index in range(len(headers)))
     picked = F.struct(*(cell.alias(name) for cell, name in zip(cells, headers)))
@@ -118,17 +114,6 @@ def _explode(
     )
 
 
-def all_headers(opened: DataFrame, layout: Layout) -> dict[str, str]:
-    """The layout's columns and headers, followed by every further header that any file has."""
-    unless_blank = F.nullif(F.col("headers"), F.lit([""]))
-    found = opened.select(F.explode(unless_blank).alias("header")).distinct()
-    headers = {row.header for row in found.take(_MAX_HEADERS + 1)}
-    if len(headers) > _MAX_HEADERS:
-        raise InputError(f"The '{layout.kind}' files have over {_MAX_HEADERS} different headers.")
-    extra = sorted(headers - set(layout.headers.values()))
-    return {**layout.headers, **{f"extra_{index}": header for index, header in enumerate(extra)}}
-
-
 def describe_files(files: DataFrame, layout: Layout) -> DataFrame:
     """Each export's ``data_rows`` and ``absent_headers``."""
     first_parts = open_files(files, layout).where("part = 0")

@@ -1,10 +1,11 @@
 """Delivered files as a table with one unopened file per row.
 
 File jobs take such a table, so they work alike on folders and on an archive that holds many small
-files in Parquet. Its columns are ``file_id``, ``kind``, ``file_name`` and ``content``. A large CSV
-file takes several rows, which a further column ``part`` numbers.
+files in Parquet. Its columns are ``file_id``, ``kind``, ``folder``, ``file_name``, ``content`` and
+``exported_at``. A large CSV file takes several rows, which a further column ``part`` numbers.
 """
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from daytally import filesystem
 from daytally.errors import InputError
 from daytally.functions.text import uri_path
 from daytally.operators.columns import union_by_name
+from daytally.operators.joins import lookup_join
+from daytally.scratch import materialize, scratch_path
 from daytally.sources.large_csv import split_into_parts
 from daytally.sources.tables import file_stream
 
@@ -22,6 +25,7 @@ Paths = str | Sequence[str]
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LARGEST_WHOLE_CSV = 32 << 20
+_HIDDEN_EXPORT = "[_.]*.{csv,xlsx}"
 
 
 def read_files(
@@ -34,18 +38,20 @@ def read_files(
 ) -> DataFrame:
     """The files of each kind, given as files or folders. A file's path is its ``file_id``.
 
-    Like any Spark scan, this does not see names that start with ``_`` or ``.``. Files of 0 bytes
-    hold no rows, and are looked for only ``with_empty``.
+    ``exported_at`` is when the file last changed. Files of 0 bytes hold no rows, and are looked for
+    only ``with_empty``.
 
     Example::
 
         read_files(spark, pos=["/exports/week-1", "/exports/week-2"], platform="/exports/all.csv")
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
-    found = []
+    found = [] if kinds else [_as_file_table(spark.createDataFrame([], _BINARY_FILE), "")]
     for kind, paths in kinds.items():
         scan = reader.load(_existing(spark, kind, paths))
         found.append(_as_file_table(_splitting_large_csv(scan, largest_whole_csv), kind))
+        if hidden := _hidden_exports(spark, as_list(paths), recursive):
+            found.append(_as_file_table(_read_copies(spark, hidden, largest_whole_csv), kind))
         if with_empty:
             found.append(_as_file_table(_empty_files(scan), kind))
     files = union_by_name(found)
@@ -56,7 +62,7 @@ def stream_files(spark: SparkSession, kind: str, folder: str) -> DataFrame:
     """The files that land anywhere under a folder, as a stream of whole files."""
     reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
     scan = reader.option("recursiveFileLookup", True).load(*_existing(spark, kind, folder))
-    return _as_file_table(scan.select("path", "content"), kind)
+    return _as_file_table(scan, kind)
 
 
 def with_row_id(rows: DataFrame, position: str) -> DataFrame:
@@ -64,8 +70,13 @@ def with_row_id(rows: DataFrame, position: str) -> DataFrame:
     return rows.withColumn("row_id", F.struct("file_id", position)).drop("file_id", position)
 
 
+def as_list(paths: Paths) -> list[str]:
+    """One path or several, as a list."""
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
 def _existing(spark: SparkSession, kind: str, paths: Paths) -> list[str]:
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    paths = as_list(paths)
     if not paths:
         raise InputError(f"Input '{kind}' is absent: no path was given.")
     for path in paths:
@@ -79,19 +90,50 @@ def _existing(spark: SparkSession, kind: str, paths: Paths) -> list[str]:
     return [filesystem.escape_glob(path) for path in paths]
 
 
+def _hidden_exports(spark: SparkSession, paths: list[str], recursive: bool) -> dict[str, int]:
+    """The exports that no scan lists because of their name, and when each last changed."""
+    found = {}
+    for path in paths:
+        level = filesystem.escape_glob(path)
+        if path.rpartition("/")[2].startswith(("_", ".")):
+            found |= filesystem.matching_files(spark, level)
+        found |= filesystem.matching_files(spark, f"{level}/{_HIDDEN_EXPORT}")
+        while recursive and filesystem.has_match(spark, level := f"{level}/[!_.]*"):
+            found |= filesystem.matching_files(spark, f"{level}/{_HIDDEN_EXPORT}")
+    # Spark takes a name such as "_a=b" for a partition, and does list it.
+    return {path: time for path, time in found.items() if not re.search("/_[^/]*=[^/]*$", path)}
+
+
+def _read_copies(spark: SparkSession, hidden: dict[str, int], largest_whole: int) -> DataFrame:
+    """Read such files through copies under visible names, and give them back their own."""
+    folder = scratch_path(spark, "hidden")
+    names = [f"{number}.{path.rpartition('.')[2]}" for number, path in enumerate(hidden)]
+    for path, name in zip(hidden, names):
+        filesystem.copy_file(spark, path, f"{folder}/{name}")
+    times = pa.array(hidden.values(), pa.timestamp("ms", "UTC"))
+    originals = pa.table({"name": names, "path": list(hidden), "modificationTime": times})
+    scan = spark.read.load(filesystem.escape_glob(folder), "binaryFile")
+    return (
+        _splitting_large_csv(scan, largest_whole)
+        .withColumn("name", F.substring_index("path", "/", -1))
+        .drop("path", "modificationTime")
+        .join(spark.createDataFrame(originals), "name")
+    )
+
+
 def _splitting_large_csv(scan: DataFrame, largest_whole: int) -> DataFrame:
     # The scan applies a filter on the length alone before it opens a file.
     is_large, is_csv = F.col("length") > largest_whole, F.col("path").endswith(".csv")
     large = scan.where(is_large).select("path", is_csv.alias("is_csv")).collect()
     large_csvs = [file.path for file in large if file.is_csv]
     if not large_csvs:
-        return scan.select("path", "content")
+        return scan
     spark, whole = scan.sparkSession, [scan.where(~is_large)]
     if others := [filesystem.escape_glob(file.path) for file in large if not file.is_csv]:
         whole.append(spark.read.load(others, "binaryFile"))
-    return union_by_name(
-        [*(files.select("path", "content") for files in whole), split_into_parts(spark, large_csvs)]
-    )
+    times = scan.where(is_large).select("path", "modificationTime")
+    parts = lookup_join(split_into_parts(spark, large_csvs), materialize(times, "times"), ["path"])
+    return union_by_name([*whole, parts])
 
 
 def _empty_files(scan: DataFrame) -> DataFrame:
@@ -99,10 +141,15 @@ def _empty_files(scan: DataFrame) -> DataFrame:
     listed = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
     uris = scan.sparkSession.createDataFrame(listed)
     skipped = uris.select(uri_path(F.col("uri")).alias("path")).subtract(scan.select("path"))
-    return skipped.withColumn("content", F.lit(b""))
+    return skipped.withColumns({"content": F.lit(b""), "modificationTime": F.lit(None)})
 
 
 def _as_file_table(files: DataFrame, kind: str) -> DataFrame:
-    file_name = F.substring_index("path", "/", -1)
-    named = files.withColumns({"kind": F.lit(kind), "file_name": file_name})
-    return named.withColumnRenamed("path", "file_id")
+    return files.select(
+        F.col("path").alias("file_id"),
+        F.lit(kind).alias("kind"),
+        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        *(name for name in ("content", "part") if name in files.columns),
+        F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
+    )

@@ -18,6 +18,9 @@ from pyspark.sql.types import (
 from daytally import filesystem
 from daytally.errors import InputError
 from daytally.operators.columns import conform_columns, require_columns
+from daytally.operators.sizing import spread
+from daytally.sinks.store import Store, StoredTable
+from daytally.sources.versions import current_rows
 
 
 def file_stream(spark: SparkSession, *, in_portions: bool = True) -> DataStreamReader:
@@ -33,11 +36,18 @@ class Table:
 
     Attributes:
         has_footers: Whether rows that arrive together must be read together, to find the last.
+        holds_files: Whether each row is a whole file, and so much work to open.
     """
 
     name: str
     schema: StructType
     has_footers: bool = False
+    holds_files: bool = False
+
+    @property
+    def stored(self) -> StoredTable:
+        """The table in a data folder that deliveries are loaded into."""
+        return StoredTable(f"{self.name}.parquet")
 
     def path(self, data_dir: str) -> str:
         """Where the table lies, as a single file or as a folder of files."""
@@ -45,7 +55,12 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table in its declared types. An absent table or column is an error."""
-        stored = spark.read.parquet(self._pattern(spark, data_dir))
+        pattern, store = self._pattern(spark, data_dir), Store(spark, data_dir)
+        if store.has_table(self.stored):
+            return current_rows(store, self.stored)
+        stored = spark.read.parquet(pattern)
+        if self.holds_files:
+            stored = spread(stored, self.path(data_dir))
         if stored.schema == self.schema:
             return stored
         require_columns(stored, self.schema.names, self.name)
@@ -56,7 +71,7 @@ class Table:
         # A file stream accepts a single file only as the match of a pattern.
         pattern = self._pattern(spark, data_dir).removesuffix("parquet") + "{parquet}"
         reader = file_stream(spark, in_portions=not self.has_footers)
-        return reader.schema(self.schema).parquet(pattern)
+        return reader.schema(self.schema).parquet(pattern, recursiveFileLookup=True)
 
     def _pattern(self, spark: SparkSession, data_dir: str) -> str:
         path = self.path(data_dir)
@@ -65,9 +80,11 @@ class Table:
         return filesystem.escape_glob(path)
 
 
-def _table(name: str, /, has_footers: bool = False, **columns: DataType) -> Table:
+def _table(
+    name: str, /, has_footers: bool = False, holds_files: bool = False, **columns: DataType
+) -> Table:
     schema = StructType([StructField(*column) for column in columns.items()])
-    return Table(name, schema, has_footers)
+    return Table(name, schema, has_footers, holds_files)
 
 
 _ID, _TEXT, _MONEY, _TIME = LongType(), StringType(), DecimalType(18, 4), TimestampNTZType()
@@ -139,8 +156,29 @@ LEDGER_ENTRIES = _table(
     exported_at=_TIME,
 )
 STORE_REGISTRY = _table("store_registry", row_id=_ID, store_name=_TEXT, store=_TEXT)
+# The tables that delivered files are loaded into.
+DELIVERED = (
+    POS_TICKETS,
+    PLATFORM_ORDERS_ES,
+    PLATFORM_ORDERS_EN,
+    POS_ORDERS,
+    LEDGER_ENTRIES,
+    STORE_REGISTRY,
+)
+
+PLATFORM_PAYOUTS = _table(
+    "platform_payouts",
+    row_id=_ID,
+    payout_id=_TEXT,
+    restaurant_id=_TEXT,
+    period_start=_TEXT,
+    commission=_MONEY,
+    refunds=_MONEY,
+    amount=_MONEY,
+    exported_at=_TIME,
+)
 
 # Archives of unopened files, one file per row.
-_FILE = {"file_id": _ID, "kind": _TEXT, "folder": _TEXT, "file_name": _TEXT}
+_FILE = {"holds_files": True, "file_id": _ID, "kind": _TEXT, "folder": _TEXT, "file_name": _TEXT}
 CSV_FILES = _table("csv_files", **_FILE, content=_TEXT, exported_at=_TIME)
 WORKBOOK_FILES = _table("workbook_files", **_FILE, content=BinaryType(), exported_at=_TIME)

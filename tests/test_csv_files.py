@@ -9,7 +9,6 @@ import pytest
 
 from daytally.jobs import loading, preparation
 from daytally.queries import files as file_queries
-from daytally.sinks.report import Report
 from daytally.sinks.store import Store
 from daytally.sources import csv_files, tables
 from daytally.sources.files import read_files
@@ -91,9 +90,11 @@ def test_cleaning_keeps_every_cell_and_column_through_the_saved_csv(spark, tmp_p
 
     saved = preparation.clean(file_table(spark, "platform", contents), str(tmp_path))
     assert rows_of(saved) == Counter(expected)
-    dataset = Report(spark, str(tmp_path)).read()["orders"]
-    assert dataset.columns[-4:] == [".1", "Nota Resto", "file_id.1", "nota resto.1"]
-    assert ("1", "201", *["Bar"] * len(headers)) in rows_of(dataset)
+    (dataset,) = tmp_path.glob("*/orders/*/*.csv")
+    with dataset.open(encoding="utf-8", newline="") as lines:
+        first, *_, last = csv.reader(lines)
+    assert first == ["file_id", "source_row", *headers]
+    assert last == ["1", "201", *["Bar"] * len(headers)]
 
 
 def write_tickets(path, *amounts, extra_header="Caja"):
@@ -114,12 +115,36 @@ def test_a_rerun_of_consolidation_replaces_each_stores_dataset(spark, tmp_path):
     merged = preparation.consolidate_folder(spark, str(downloads), output)
     expected = [*(("Vía 1.5+A.csv", seq, str(seq)) for seq in (1, 2, 3)), ("Norte.csv", 1, "4")]
     assert rows_of(merged, "file_name", "seq", "amount") == Counter(expected)
-    current = Report(spark, output).read()["tickets"]
-    assert current.count() == 4
-    assert current.columns[-2:] == ["Caja", "Mesa"]
-    saved = sorted(Path(output).glob("00000002-*/tickets/*/*.csv"))
-    in_file_order = [csv_records(file.read_text("utf-8"), ["Importe de pago"]) for file in saved]
-    assert in_file_order == [[("4",)], [("1",), ("2",), ("3",)]]
+    saved = [file.read_text("utf-8") for file in sorted(Path(output).glob("00000002-*/*/*/*.csv"))]
+    assert [csv_records(text, ["Importe de pago", "Caja", "Mesa"]) for text in saved] == [
+        [("4", "3", None)],
+        [("1", "3", None), ("2", "3", None), ("3", None, "3")],
+    ]
+    assert "Mesa" not in saved[0]
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_headerless_files_neither_stop_a_merge_nor_widen_a_clean_store(spark, tmp_path):
+    def headerless(number):
+        return csv_text([[f"{number}-{cell}" for cell in range(6)], ["x"], ["Total"]])
+
+    clean = csv_text([TICKET_CSV.headers.values(), *[["PedidosYa", "5"]] * 20, ["Total"]])
+    contents = [(f"Dirty {number % 30}.csv", headerless(number)) for number in range(3_000)]
+    files = file_table(spark, "pos", [*contents, *[("Clean.csv", clean)] * 5])
+    merged = preparation.consolidate(files, str(tmp_path))
+    assert merged.count() == 3_100
+    assert sorted(rows_of(merged.where("amount = '5'"), "seq")) == [(n,) for n in range(1, 101)]
+    saved = tmp_path.glob("*/tickets/*clean*/*.csv")
+    headers = [file.read_text("utf-8").splitlines()[0] for file in saved]
+    assert headers == [",".join(["file_name", "seq", *TICKET_CSV.headers.values()])] * 4
+
+
+def test_new_content_at_a_known_path_replaces_its_tickets(spark, tmp_path):
+    folder, store = tmp_path / "tickets", Store(spark, str(tmp_path / "store"))
+    for amounts in (["1", "abc"], ["2"], ["2"]):
+        write_tickets(folder / "_Norte.csv", *amounts)
+        loaded = loading.load_tickets(read_files(spark, pos=str(folder)), store)
+    assert rows_of(loaded, "store", "amount") == Counter([("_Norte", 2)])
 
 
 def test_loading_again_adds_only_new_files(spark, tmp_path):
@@ -168,6 +193,7 @@ def opened_sample(sample_dir, tmp_path_factory):
             "two_way_summary",
             "store, business_date, pos_total, platform_total, explained_difference, residual",
         ),
+        (file_queries.reconcile_merged_exports, "two_way_store_view", "*"),
         (
             file_queries.consolidate_exports,
             "tickets",
@@ -185,7 +211,7 @@ def opened_sample(sample_dir, tmp_path_factory):
             "store, restaurant_id, status, cancelled_at, cancel_reason, cancel_type",
         ),
     ],
-    ids=["report", "consolidation", "loading", "cleaning"],
+    ids=["report", "chain", "consolidation", "loading", "cleaning"],
 )
 def test_files_give_what_their_loaded_rows_give(
     spark, sample_dir, opened_sample, query, statement, columns

@@ -9,7 +9,7 @@ import pytest
 from daytally import sheets
 from daytally.cli import main
 from daytally.sinks.report import Report
-from daytally.sources import layouts
+from daytally.sources import layouts, tables
 from tests.support.frames import rows_of
 from tests.support.plain_files import csv_records, csv_text, workbook
 
@@ -137,7 +137,7 @@ def test_two_way_report_as_csv_with_original_labels(two_way, report, tmp_path):
     assert rows_of(saved["unreadable_cells"], "raw_text", "fatal") == Counter([("abc", "false")])
 
 
-def test_another_channel_with_day_first_dates_and_merged_files(report, tmp_path):
+def test_another_channel_with_day_first_dates_and_no_footers(report, tmp_path):
     def variant(text):
         return text.replace("PedidosYa", "Reparto").replace("2024-03-01", "01/03/2024")
 
@@ -150,6 +150,52 @@ def test_another_channel_with_day_first_dates_and_merged_files(report, tmp_path)
     assert summary == Counter([(date(2024, 3, 1), 4, Decimal("1277.97"))])
 
 
+def test_merged_and_cleaned_outputs_reconcile_like_the_downloads(two_way, report, tmp_path):
+    put(tmp_path / "tickets" / "_Sur Resto.csv", NORTE_TICKETS)
+    cleans_to_resto = PLATFORM_EXPORT.replace("Vía Centro,", "_Sur Re Restosto,")
+    put(tmp_path / "platform" / ".late.csv", cleans_to_resto)
+
+    def figures():
+        return [rows_of(report.read()[name]) for name in ("CUADRE", "ANALISIS TIENDA")]
+
+    assert two_way("--original-names") == 0
+    of_downloads = figures()
+    assert any(row[0] == row[3] == "_Sur Resto" for row in of_downloads[0])
+
+    prepared = tmp_path / "prepared"
+    for command, side in (("consolidate", "tickets"), ("clean", "platform")):
+        assert main([command, f"--{side}={tmp_path / side}", f"--output={prepared / side}"]) == 0
+    store_folders = map(str, prepared.glob("tickets/*/tickets/dataset=*"))
+    for tickets in ([str(prepared / "tickets")], store_folders):
+        inputs = "--tickets", *tickets, "--platform", str(prepared / "platform")
+        assert main(["two-way", *inputs, "--output", report.folder, "--original-names"]) == 0
+        assert figures() == of_downloads
+
+
+def test_a_loaded_folder_audits_like_its_files_and_follows_them(audit, two_way, report, tmp_path):
+    def load():
+        given = {name: name for name in ("tickets", "ledger", "registry", "platform", "till")}
+        given |= {"platform-csv": "platform", "output": "tables"}
+        assert main(["load", *(f"--{name}={tmp_path / at}" for name, at in given.items())]) == 0
+        return rows_of(tables.POS_TICKETS.read(report.spark, f"{tmp_path}/tables"), "file_name")
+
+    put(tmp_path / "tickets" / "week 2" / "_Norte.csv", NORTE_TICKETS)
+    assert load() == Counter({("Vía Centro.csv",): 7, ("Norte.csv",): 2, ("_Norte.csv",): 2})
+    put(tmp_path / "tickets" / "Norte.csv", CENTRO_TICKETS)
+    put_workbook(tmp_path / "ledger" / "export.xlsx", layouts.LEDGER_WORKBOOK, LEDGER_ROWS[1:])
+    assert audit() == 0
+    of_files = rows_of(report.read()["summary"], *sheets.THREE_WAY_SUMMARY)
+
+    put(tmp_path / "till" / "export.xlsx", "cut off")
+    assert load() == Counter({("Vía Centro.csv",): 7, ("Norte.csv",): 7, ("_Norte.csv",): 2})
+    assert run("audit-tables", tmp_path, ["tables"], "--original-names") == 0
+    assert rows_of(report.read()["CUADRE"], *sheets.THREE_WAY_SUMMARY) == of_files
+    assert {"ANALISIS_PWR_PEDYA", "ANALISIS_TIENDA", "CANCELADAS"} < set(report.read())
+    assert report.spark.read.parquet(f"{tmp_path}/tables/platform_orders_es.parquet").count() == 7
+    folders = f"--tables={tmp_path}/tables", f"--output={tmp_path}/totals"
+    assert main(["stream", "platform-totals", *folders]) == 0
+
+
 def test_a_strict_run_stops_on_an_unreadable_channel_amount(two_way, tmp_path, capsys):
     put(tmp_path / "tickets" / "Sur.csv", NORTE_TICKETS.replace("4.00", "$4"))
     assert two_way("--strict") == 2

@@ -10,7 +10,7 @@ Other columns are not read, and an empty table gives an empty result.
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.llm import jaccard_index
@@ -24,6 +24,8 @@ from daytally.scratch import materialize, result_of
 
 # A crowded bucket is cut into tiles of about so many probes and so many filed sets.
 _TILE_SIDE = 4096
+# This only orders the work: all other candidates follow, unless they are connected by then.
+_CENTRES_TRIED_FIRST = 2
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
 
 
@@ -31,16 +33,17 @@ def components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFr
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it reaches.
 
     Links between documents that are known to be connected are not looked for, so a family of near
-    copies costs about one comparison per member.
+    copies costs about two comparisons per member.
     """
 
     def steps() -> DataFrame:
         members, suspects, postings = _indexed(docs, similarity)
         tried = materialize(_pairs_with_centres(postings), "tried")
-        links = materialize(_verified(tried, suspects, similarity), "links")
-        rest = _pairs_across_stars(postings, _stars(links), suspects, similarity)
+        links = materialize(_verified(tried, suspects, similarity).drop("jaccard"), "links")
+        known = component_roots(links).toDF("doc_id", "group")
+        rest = _pairs_across_groups(postings, known, suspects, similarity)
         more_links = _verified(rest.join(tried, tried.columns, "left_anti"), suspects, similarity)
-        roots = component_roots(links.union(more_links).select("doc_id", "other_id"))
+        roots = component_roots(known.union(more_links.drop("jaccard")))
         return lookup_join(members, roots.toDF("set_id", "root"), ["set_id"]).select(
             "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id")
         )
@@ -58,8 +61,8 @@ def similar_pairs(
         id; and per document ``doc_id``, ``n_shingles`` and that name as ``set_id``.
     """
     members, suspects, postings = _indexed(docs, similarity)
-    no_stars = suspects.select("doc_id", F.col("doc_id").alias("star")).limit(0)
-    candidates = _pairs_across_stars(postings, no_stars, suspects, similarity)
+    no_groups = suspects.select("doc_id", F.col("doc_id").alias("group")).limit(0)
+    candidates = _pairs_across_groups(postings, no_groups, suspects, similarity)
     return _verified(candidates, suspects, similarity), members
 
 
@@ -115,31 +118,28 @@ def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
 
 
 def _pairs_with_centres(postings: DataFrame) -> DataFrame:
-    """Pair each probe with the most central set of its bucket, the likeliest partner of all."""
-    filed, probes = postings.where("NOT is_probe"), postings.where("is_probe")
-    centres = filed.groupBy("bucket").agg(F.max_by("doc_id", "centrality").alias("centre"))
-    return _distinct_pairs(lookup_join(probes, centres, ["bucket"], "inner"), "doc_id", "centre")
-
-
-def _stars(links: DataFrame) -> DataFrame:
-    """Name each linked set's ``star``: the best linked among itself and its partners."""
-    ends = F.array("doc_id", "other_id")
-    degrees = links.select(F.explode(ends).alias("star")).groupBy("star").count()
-    choices = links.withColumn("star", F.explode(ends)).select(
-        "star", F.explode(ends).alias("doc_id")
+    """Pair each set with its likeliest partners: those at the centre of most of its buckets."""
+    centres = postings.groupBy("bucket").agg(F.max_by("doc_id", "centrality").alias("centre"))
+    most_met = Window.partitionBy("doc_id").orderBy(F.desc("count"), "centre")
+    likeliest = (
+        lookup_join(postings, centres, ["bucket"], "inner")
+        .where("doc_id != centre")
+        .groupBy("doc_id", "centre")
+        .count()
+        .withColumn("place", F.row_number().over(most_met))
+        .where(F.col("place") <= _CENTRES_TRIED_FIRST)
     )
-    best = F.max(F.struct("count", "star"))["star"].alias("star")
-    return materialize(lookup_join(choices, degrees, ["star"]).groupBy("doc_id").agg(best), "stars")
+    return _distinct_pairs(likeliest, "doc_id", "centre")
 
 
-def _pairs_across_stars(
-    postings: DataFrame, stars: DataFrame, texts: DataFrame, similarity: Similarity
+def _pairs_across_groups(
+    postings: DataFrame, groups: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The pairs that meet in a bucket, lie in different stars, and pass the size and sketch tests.
+    """The pairs that meet in a bucket, lie in different groups, and pass the size and sketch tests.
 
-    The star at a bucket's centre never meets itself, however large it is.
+    The group at a bucket's centre never meets itself, however large it is.
     """
-    contested = _contested(postings, stars).join(_sketches(texts, similarity), "doc_id")
+    contested = _contested(postings, groups).join(_sketches(texts, similarity), "doc_id")
     contested = materialize(contested, "contested")
 
     def own(stripes: str) -> Column:
@@ -165,7 +165,7 @@ def _pairs_across_stars(
     pairs = (
         probes.alias("probe")
         .join(filed.alias("filed"), ["bucket", "is_central", "tile_row", "tile_column"])
-        .where("probe.star != filed.star")
+        .where("probe.group != filed.group")
         .where("(probe.size, probe.doc_id) < (filed.size, filed.doc_id)")
         .where(100 * size >= percent * other_size)
         .where((100 + percent) * differences <= (100 - percent) * (size + other_size))
@@ -173,18 +173,18 @@ def _pairs_across_stars(
     return _distinct_pairs(pairs, "probe.doc_id", "filed.doc_id")
 
 
-def _contested(postings: DataFrame, stars: DataFrame) -> DataFrame:
-    """The postings of the probed buckets that hold more than one star."""
-    labelled = lookup_join(postings, broadcast_if_small(stars), ["doc_id"]).withColumn(
-        "star", F.coalesce("star", "doc_id")
+def _contested(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of the probed buckets that hold more than one group."""
+    labelled = lookup_join(postings, broadcast_if_small(groups), ["doc_id"]).withColumn(
+        "group", F.coalesce("group", "doc_id")
     )
     buckets = (
         labelled.groupBy("bucket")
         .agg(
-            F.max_by("star", "centrality").alias("central_star"),
+            F.max_by("group", "centrality").alias("central_group"),
             F.ceil(F.count_if("is_probe") / _TILE_SIDE).alias("tile_rows"),
             F.ceil(F.count_if(~F.col("is_probe")) / _TILE_SIDE).alias("tile_columns"),
-            (F.min("star") != F.max("star")).alias("is_mixed"),
+            (F.min("group") != F.max("group")).alias("is_mixed"),
         )
         .where("is_mixed AND tile_rows > 0 AND tile_columns > 0")
     )
@@ -192,8 +192,8 @@ def _contested(postings: DataFrame, stars: DataFrame) -> DataFrame:
     buckets = broadcast_if_small(materialize(buckets.drop("is_mixed"), "buckets"))
     return (
         lookup_join(labelled, buckets, ["bucket"], "inner")
-        .withColumn("is_central", F.col("star") == F.col("central_star"))
-        .drop("centrality", "central_star")
+        .withColumn("is_central", F.col("group") == F.col("central_group"))
+        .drop("centrality", "central_group")
     )
 
 

@@ -21,8 +21,9 @@ _DICTIONARY_BYTES = 112_640
 # Texts are compressed in blocks. Otherwise a long text would serve as its own dictionary, and its
 # score would drift towards indifference.
 _BLOCK_BYTES = 512
-# Added to each text's length, so that a byte or two saved on a tiny text is weak evidence.
-_DAMPING_BYTES = 64
+# Each text counts as if it had this much typical text besides. A byte or two saved on a tiny text
+# is then weak evidence, while a long text that neither dictionary helps stands out.
+_PRIOR_BYTES = 128
 _FOLDS = 5
 
 
@@ -32,22 +33,27 @@ class QualityModel:
 
     bad_dictionary: bytes
     good_dictionary: bytes
+    typical_saving: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
-    def savings(self, texts: Iterable[bytes]) -> np.ndarray:
-        """How much smaller the good dictionary makes each text, as a share of its length."""
-        bad, good = _compressor(self.bad_dictionary), _compressor(self.good_dictionary)
+    def measure(self, texts: Iterable[bytes]) -> np.ndarray:
+        """Two rows: the bytes that the good dictionary saves on each text, and its length."""
+        compressors = [_compressor(own) for own in (self.bad_dictionary, self.good_dictionary, b"")]
 
-        def saving(text: bytes) -> float:
-            saved = sum(len(bad.compress(part)) - len(good.compress(part)) for part in _blocks(text))
-            return saved / (len(text) + _DAMPING_BYTES)
+        def saved(block: bytes) -> int:
+            bad, good, plain = (len(compressor.compress(block)) for compressor in compressors)
+            # In repetitive text a dictionary can distract from longer matches, which says nothing.
+            return min(bad, plain) - min(good, plain)
 
-        return np.fromiter(map(saving, texts), float)
+        measured = [(sum(map(saved, _blocks(text))), len(text)) for text in texts]
+        return np.array(measured, float).reshape(-1, 2).T
 
     def probabilities(self, texts: Iterable[bytes]) -> np.ndarray:
-        """How likely each text is to be good."""
-        return _logistic(self.slope * self.savings(texts) + self.intercept)
+        """How likely each text is to be good; 0 for an empty one."""
+        saved, lengths = self.measure(texts)
+        savings = _per_byte(saved, lengths, self.typical_saving)
+        return _logistic(self.slope * savings + self.intercept) * (lengths > 0)
 
 
 def fit(
@@ -62,26 +68,28 @@ def fit(
         labels: ``doc_id`` and ``quality``, 1 for good and 0 for bad. Rows with other values or no
             id are ignored, and of conflicting labels the lower counts.
         sample_rows: The most labelled documents to use.
-        sample_bytes: The most text to use. Texts are taken whole, or not at all.
+        sample_bytes: The most text to use. Texts are taken whole; empty ones are not.
     """
     texts, is_good = _sample(docs, labels, sample_rows, sample_bytes)
     n_good, n_bad = int(is_good.sum()), int((~is_good).sum())
     if not n_good or not n_bad:
         return QualityModel(b"", b"", intercept=float(np.log((n_good + 1) / (n_bad + 1))))
     folds = np.where(is_good, is_good.cumsum(), (~is_good).cumsum()) % _FOLDS
-    savings = np.zeros(len(texts))
+    measured = np.zeros((2, len(texts)))
     for fold in range(_FOLDS):
         unseen = folds == fold
-        savings[unseen] = _uncalibrated(texts[~unseen], is_good[~unseen]).savings(texts[unseen])
-    slope, intercept = _platt_scaling(savings, is_good)
-    return replace(_uncalibrated(texts, is_good), slope=slope, intercept=intercept)
+        measured[:, unseen] = _uncalibrated(texts[~unseen], is_good[~unseen]).measure(texts[unseen])
+    saved, lengths = measured
+    typical = float(np.median(saved / lengths))
+    slope, intercept = _platt_scaling(_per_byte(saved, lengths, typical), is_good)
+    dictionaries = _uncalibrated(texts, is_good)
+    return replace(dictionaries, typical_saving=typical, slope=slope, intercept=intercept)
 
 
 def score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """Add to every row the probability that its whole text is good. Nothing is shuffled.
 
-    Only ``text`` is read, so equal texts score alike. A null text scores as the empty one, which
-    neither dictionary suits better.
+    Only ``text`` is read, so equal texts score alike. Null and empty texts score 0.
     """
 
     @F.arrow_udf("double")
@@ -111,7 +119,8 @@ def _sample(
         .limit(sample_rows)
     )
     examples = (
-        docs.select("doc_id", or_empty("text").alias("text"))
+        docs.select("doc_id", "text")
+        .where("text != ''")
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "quality")
         .agg(F.max("text").alias("text"))
@@ -130,6 +139,10 @@ def _sample(
     return texts, np.array([row.quality == 1 for row in rows], bool)
 
 
+def _per_byte(saved: np.ndarray, lengths: np.ndarray, typical: float) -> np.ndarray:
+    return (saved + typical * _PRIOR_BYTES) / (lengths + _PRIOR_BYTES)
+
+
 def _uncalibrated(texts: np.ndarray, is_good: np.ndarray) -> QualityModel:
     return QualityModel(_dictionary(texts[~is_good]), _dictionary(texts[is_good]))
 

@@ -16,14 +16,38 @@ from daytally.llm import (
 )
 from daytally.llm.expressions import or_empty
 from daytally.llm.pigeonhole import Similarity
-from daytally.operators.sizing import spread
 from daytally.scratch import materialize, scratch_path
 
+# What texts_without_boilerplate returns, in DuckDB's dialect.
+TEXTS_WITHOUT_BOILERPLATE_SQL = """
+WITH lines AS (
+    SELECT
+        doc_id, source, count(*) OVER (PARTITION BY source) AS site_pages,
+        unnest(string_split(text, chr(10))) AS line,
+        generate_subscripts(string_split(text, chr(10)), 1) AS position
+    FROM documents
+), counted AS (
+    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, trimmed) AS n_pages
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed FROM lines)
+), judged AS (
+    SELECT *, trimmed <> '' AND n_pages >= 5 AND 50 * n_pages > site_pages AS goes FROM counted
+), rebuilt AS (
+    SELECT
+        doc_id, count(*) FILTER (goes) AS n_dropped,
+        coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), '') AS kept
+    FROM judged GROUP BY doc_id
+)
+SELECT
+    doc_id, kept AS text, lang, source, length(kept) AS n_chars,
+    coalesce(n_dropped, 0) AS n_lines_dropped
+FROM documents LEFT JOIN rebuilt USING (doc_id)
+"""
+
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
-    pages = tables.read(spark, data_dir, "pages")
-    extracted = html_extraction.extract(spread(pages), html_extraction.fit(pages))
+    weights = html_extraction.fit(tables.read(spark, data_dir, "pages"))
+    extracted = html_extraction.extract(tables.read_spread(spark, data_dir, "pages"), weights)
     n_chars = F.length("text").cast("long")
     return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
 
@@ -39,7 +63,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
 
     known = F.filter("spans", lambda span: span["kind"] != secret_scan.RANDOM)
-    return secret_scan.scan(spread(tables.read(spark, data_dir, "documents"))).select(
+    return secret_scan.scan(tables.read_spread(spark, data_dir, "documents")).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in secret_scan.SHAPES),
         F.sha2(written(known), 256).alias("base_sha256"),
@@ -49,7 +73,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    docs = spread(tables.read(spark, data_dir, "documents"))
+    docs = tables.read_spread(spark, data_dir, "documents")
     pieces = packing.cut_pieces(docs, tables.tokenizer_file())
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
@@ -57,13 +81,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where links need 90% of their three-word shingles in common."""
-    docs = spread(tables.read(spark, data_dir, "documents"))
+    docs = tables.read_spread(spark, data_dir, "documents")
     return jaccard_join.components(docs, Similarity(shingle_words=3, percent=90))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which words of it."""
-    docs = spread(tables.read(spark, data_dir, "documents"))
+    docs = tables.read_spread(spark, data_dir, "documents")
     return decontamination.flag(docs, tables.read(spark, data_dir, "benchmark"))
 
 
@@ -96,7 +120,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, and whether its label was kept from the model."""
-    docs = spread(tables.read(spark, data_dir, "documents"))
+    docs = tables.read_spread(spark, data_dir, "documents")
     return quality.score(docs, quality_model(spark, data_dir)).select(
         "doc_id",
         _is_held_out().alias("held_out"),

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daytally.llm.expressions import constant, let
+from daytally.functions.arrays import let
+from daytally.llm.expressions import constant
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.filesystem import escape_glob
+from daytally.operators.sizing import spread
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +18,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same for costly work per row: a table of one small file is dealt out to all cores."""
+    return spread(read(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The byte-level vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from daytally.llm import decontamination, jaccard_join, line_dedup, packing, quality, tables
 from daytally.llm.expressions import unused_name
 from daytally.llm.queries import quality_model
-from daytally.operators.sizing import spread
 from daytally.scratch import result_of
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the classifier takes for good; a null text is judged as an empty one."""
-    return quality.keep_good(spread(docs), quality_model(spark, sf_dir))
+    """Keep the rows that the classifier takes for good; null and empty texts go."""
+    return quality.keep_good(docs, quality_model(spark, sf_dir))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

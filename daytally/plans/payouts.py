@@ -26,7 +26,7 @@ def reconcile_payouts(
     payouts = _latest(payouts, "payout_id", [*_COUNTED, "commission", "refunds"])
     is_order, weekday = F.col("is_active").isNotNull(), F.weekday("business_date")
     # One bit per weekday counts the distinct days without a second shuffle.
-    order_days = F.bit_or(F.when(is_order, F.pow(2, weekday).cast("int")).otherwise(0))
+    order_days = money.fill_zero(F.bit_or(F.when(is_order, F.pow(2, weekday).cast("int"))))
     weeks = (
         union_by_name([orders, payouts])
         .groupBy("restaurant_id", F.date_sub("business_date", weekday).alias("week_start"))

@@ -32,7 +32,8 @@ _PRIORS = {
 }
 _OTHER_TAG_PRIOR = 0.05
 _PRIOR_OBSERVATIONS = 10
-_MOST_FEATURES = 1_000
+# The model keeps the sample's most frequent features; all others have their priors.
+_MOST_FEATURES = 10_000
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,10 @@ class Weights:
     def of(self, feature: str) -> float:
         """A word scores its chance of lying in the article, and a tag the logarithm of its own."""
         inside, total = self.observed.get(feature, (0, 0))
-        prior = _PRIORS.get(feature, _OTHER_TAG_PRIOR)
+        kind = WORD if feature.startswith(WORD) else feature
+        prior = _PRIORS.get(kind, _OTHER_TAG_PRIOR)
         chance = (inside + prior * _PRIOR_OBSERVATIONS) / (total + _PRIOR_OBSERVATIONS)
-        return chance if feature in (WORD, LINK_WORD) else math.log(chance)
+        return chance if kind in (WORD, LINK_WORD) else math.log(chance)
 
 
 def fit(pages: DataFrame, sample_pages: int = 5_000) -> Weights:

@@ -29,6 +29,7 @@ _FURNITURE_NAMES = frozenset(
 # A name such as "has-sidebar" describes what is beside an element, not the element.
 _LAYOUT_NAMES = frozenset("has no with without".split())
 _ARTICLE = ("article", "main")
+_LONGEST_CLASS = 100
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -45,7 +46,8 @@ class Token(NamedTuple):
     """A tag, a whole furniture element, or the words between two tags.
 
     Attributes:
-        feature: A tag such as ``<p>``, ``FURNITURE``, ``WORD`` or ``LINK_WORD``.
+        feature: A tag such as ``<p>``, ``FURNITURE``, ``LINK_WORD`` or ``WORD`` followed by
+            the nearest class name around the words, by which a site's templates are recognised.
         count: How many words a run has; 1 for the others.
         text: The decoded text of a run.
         block: Equal for the tokens of one paragraph, heading, cell or line.
@@ -87,6 +89,7 @@ def tokens(page: str) -> Iterator[Token]:
 class _OpenElements:
     def __init__(self):
         self._names: list[str] = []
+        self._word_features = [WORD]
         self._counts: Counter[str] = Counter()
         self._furniture_depth: int | None = None
 
@@ -101,7 +104,7 @@ class _OpenElements:
     def words(self, source: str, block: int) -> Iterator[Token]:
         if source and not self.in_furniture:
             text = html.unescape(source)
-            feature = LINK_WORD if self._counts["a"] else WORD
+            feature = LINK_WORD if self._counts["a"] else self._word_features[-1]
             yield Token(feature, len(text.split()), text, block, self.in_article)
 
     def open(self, name: str, attributes: str) -> None:
@@ -113,8 +116,11 @@ class _OpenElements:
         if name in _ARTICLE and self.in_furniture:
             if name == "main" or self._names[self._furniture_depth] in ("form", "header", "nav"):
                 self._furniture_depth = None
-        if not self.in_furniture and self._is_furniture(name, attributes):
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        if not self.in_furniture and self._is_furniture(name, values):
             self._furniture_depth = len(self._names)
+        own_class = name not in INLINE and values.get("class", "")[:_LONGEST_CLASS]
+        self._word_features.append(f"{WORD} {own_class}" if own_class else self._word_features[-1])
         self._names.append(name)
         self._counts[name] += 1
 
@@ -122,20 +128,19 @@ class _OpenElements:
         open_before = self._counts[name]
         while open_before and self._counts[name] == open_before:
             self._counts[self._names.pop()] -= 1
+            self._word_features.pop()
         if self.in_furniture and len(self._names) <= self._furniture_depth:
             self._furniture_depth = None
 
-    def _is_furniture(self, name: str, attributes: str) -> bool:
+    def _is_furniture(self, name: str, attributes: dict[str, str]) -> bool:
         if name in ("html", "body", "main"):
             return False
+        if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+            return True
         signs = {name} & _FURNITURE_ELEMENTS
-        for key, value in _ATTRIBUTE.findall(attributes):
-            key = key.lower()
-            if key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
-                return True
-            for label in value.split() if key in ("class", "id", "role") else ():
-                parts = {part.lower() for part in _NAME_PART.findall(label)}
-                if not parts & _LAYOUT_NAMES:
-                    signs |= parts & _FURNITURE_NAMES
+        for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+            parts = {part.lower() for part in _NAME_PART.findall(label)}
+            if not parts & _LAYOUT_NAMES:
+                signs |= parts & _FURNITURE_NAMES
         # An article's own header holds its title.
         return bool(signs - {"header"} if self._counts["article"] else signs)

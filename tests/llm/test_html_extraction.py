@@ -71,6 +71,13 @@ def test_weights_learned_on_labelled_pages_serve_unlabelled_ones(spark):
     assert main_text(page, weights) == "\n".join(["Short line."] * 5)
 
 
+def test_a_template_with_meaningless_class_names_is_learned(spark):
+    remarks = f'<div class="k2"><p>{SECOND * 5}</p></div>'
+    labelled = [(n, f"<article><p>{FIRST}</p></article>{remarks}") for n in range(20)]
+    weights = html_extraction.fit(frame(spark, "page_id long, html string", labelled))
+    assert main_text(f'<div class="k1"><p>{FIRST}</p></div>{remarks}', weights) == FIRST
+
+
 def test_odd_rows(spark):
     long_page = "<div>" * 5_000 + "<p>many more words</p>" * 30_000
     rows = [(1, None), (2, ""), (None, "<p>a"), (3, "<main>b"), (3, "<main>b"), (4, long_page)]

@@ -24,5 +24,11 @@ def karp_rabin(words: np.ndarray, length: int) -> np.ndarray:
     return (sums[length:] - sums[:runs]) * _powers(_INVERSE_BASE, runs)
 
 
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """Distinct hashes stay distinct, but their sum no longer survives a reordering of the words."""
+    mixed = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_BASE)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.full(count, base, np.uint64).cumprod()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import xxhash
 
-from daytally.llm.hashing import karp_rabin, word_hashes
+from daytally.llm.hashing import karp_rabin, scrambled, word_hashes
 
 SKETCH_WORDS = 16
 
@@ -44,7 +44,7 @@ class Similarity:
     def hashed(self, text: bytes) -> np.ndarray:
         """The set as sorted 64-bit hashes."""
         words = word_hashes(text.lower().split())
-        hashes = np.sort(karp_rabin(words, min(self.shingle_words, len(words))))
+        hashes = np.sort(scrambled(karp_rabin(words, min(self.shingle_words, len(words)))))
         is_new = np.ones(len(hashes), bool)
         is_new[1:] = hashes[1:] != hashes[:-1]
         return hashes[is_new]

@@ -74,6 +74,7 @@ def test_components_with_chains_and_odd_rows(spark):
     odd = [None, "", " \n", " \n", "One two", "one\x0bTWO", "É", "é", "a\xa0b", "a b", "x " * 900]
     odd += [long_text, f"{long_text} more", "a b c d e f g h i", "a b c d e f g h"]
     odd += [" ".join(ribbon[at : at + 80]) for at in range(0, 300, 6)]
+    odd += [" ".join(ribbon), " ".join([*ribbon[:99], ribbon[100], ribbon[99], *ribbon[101:]])]
     texts = families(draw, [30, 60, 120, 250]) | dict(enumerate(odd, 2**62))
     docs = with_clashing_columns(documents(spark, [*texts.items(), (None, "no id")]))
     assert rows_of(jaccard_join.components(docs)) == all_components(texts, Similarity())

@@ -71,8 +71,6 @@ def load(csvs: DataFrame, books: DataFrame, store: Store) -> None:
             rows = lookup_join(_cells(table.name, new_csvs, opened), own, ["file_id"], "inner")
             numbered = rows.withColumn("row_id", versions.loaded_row_id())
             batch.write(table.stored, numbered.select(*table.schema.names))
-    row_tables = (table.stored for table in tables.DELIVERED)
-    store.compact_if_due(LOADED_FILES, UNUSABLE_WORKBOOKS, versions.RETIRED_LOADS, *row_tables)
 
 
 def loaded_rows(store: Store) -> DataFrame:

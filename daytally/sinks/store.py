@@ -65,6 +65,11 @@ class Store:
         last = self._log.completed()[-1:]
         return any(filesystem.exists(self.spark, self.path(table, run)) for run in last)
 
+    def abandoned_folders(self, table: StoredTable) -> set[str]:
+        """The names of the table's folders whose batch was never completed."""
+        written = filesystem.list_names(self.spark, f"{self.folder}/{table.name}")
+        return set(written) - {f"{_BATCH}={run}" for run in self._log.completed()}
+
     def live_batches(self) -> list[str]:
         """The completed batches that readers need: the last snapshot and all later ones."""
         runs = self._log.completed()

@@ -20,7 +20,7 @@ from daytally.errors import InputError
 from daytally.operators.columns import conform_columns, require_columns
 from daytally.operators.sizing import spread
 from daytally.sinks.store import Store, StoredTable
-from daytally.sources.versions import current_rows
+from daytally.sources.versions import current_rows, current_stream
 
 
 def file_stream(spark: SparkSession, *, in_portions: bool = True) -> DataStreamReader:
@@ -71,7 +71,11 @@ class Table:
         # A file stream accepts a single file only as the match of a pattern.
         pattern = self._pattern(spark, data_dir).removesuffix("parquet") + "{parquet}"
         reader = file_stream(spark, in_portions=not self.has_footers)
-        return reader.schema(self.schema).parquet(pattern, recursiveFileLookup=True)
+        stream = reader.schema(self.schema).parquet(pattern, recursiveFileLookup=True)
+        store = Store(spark, data_dir)
+        if store.has_table(self.stored):
+            return current_stream(stream, store, self.stored)
+        return stream
 
     def _pattern(self, spark: SparkSession, data_dir: str) -> str:
         path = self.path(data_dir)

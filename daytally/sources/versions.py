@@ -36,6 +36,16 @@ def with_origin(rows: DataFrame) -> DataFrame:
 
 def current_rows(store: Store, table: StoredTable) -> DataFrame:
     """The rows of the file versions that nothing has replaced."""
-    rows = store.read(table)
+    return _without_retired(store.read(table), store)
+
+
+def current_stream(stream: DataFrame, store: Store, table: StoredTable) -> DataFrame:
+    """A stream of a table's files, less what had been replaced or left unfinished at its start."""
+    for folder in store.abandoned_folders(table):
+        stream = stream.where(~F.col("_metadata.file_path").contains(f"/{folder}/"))
+    return _without_retired(stream, store)
+
+
+def _without_retired(rows: DataFrame, store: Store) -> DataFrame:
     kept = lookup_join(with_origin(rows), store.read(RETIRED_LOADS), ["load_no"], "left_anti")
     return kept.select(*rows.columns)

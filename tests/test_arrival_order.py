@@ -2,13 +2,11 @@
 
 import random
 from collections import Counter
-from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from daytally import filesystem
 from daytally.cli import main
 from daytally.jobs import incremental
 from daytally.queries import files as file_queries
@@ -20,21 +18,7 @@ from daytally.streaming import orders, pairs, totals
 from daytally.streaming.catalog import STREAMS
 from tests.support.frames import assert_matches_statement, read_rows, rows_of, write_rows
 from tests.support.plain_files import csv_text
-
-
-@contextmanager
-def stopping(error_type, *, after_completing):
-    """Expect the next batch to be cut short, just before or just after it counts as complete."""
-    create_marker = filesystem.create_marker
-
-    def power_cut(spark, path):
-        if after_completing:
-            create_marker(spark, path)
-        raise OSError("power cut")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(error_type, match="power cut"):
-        patch.setattr(filesystem, "create_marker", power_cut)
-        yield
+from tests.support.stops import stopping
 
 
 @pytest.fixture

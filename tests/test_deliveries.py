@@ -5,11 +5,13 @@ from datetime import datetime
 from operator import itemgetter
 
 from daytally.jobs import deliveries
+from daytally.queries import streams
 from daytally.queries import files as file_queries
 from daytally.sinks.store import Store
 from daytally.sources import layouts, tables
 from tests.support.frames import read_rows, rows_of, write_data_dir
 from tests.support.plain_files import csv_records, csv_text, workbook_rows
+from tests.support.stops import stopping
 
 
 def test_every_record_of_the_latest_usable_files_is_loaded_once(spark, odd_dir):
@@ -51,3 +53,19 @@ def test_an_older_file_that_arrives_late_replaces_nothing(spark, tmp_path):
     for delivery in (files.where("file_id = 1"), files):
         deliveries.load(delivery, tables.WORKBOOK_FILES.read(spark, data_dir), store)
     assert rows_of(deliveries.loaded_rows(store), "file_id", "amount_text") == Counter([(1, "9")])
+
+
+def test_a_stream_skips_replaced_files_and_unfinished_loads(spark, tmp_path):
+    def download(day):
+        order = ["A", "1", "7", "2024-03-01", str(day)]
+        content = csv_text([layouts.PLATFORM_CSV.headers.values(), order])
+        return {"kind": "platform", "file_name": "all.csv", "content": content}
+
+    data_dir = write_data_dir(tmp_path, csv_files=[download(day) for day in (1, 2, 3)])
+    files, store = tables.CSV_FILES.read(spark, data_dir), Store(spark, f"{tmp_path}/loaded")
+    books = tables.WORKBOOK_FILES.read(spark, data_dir)
+    deliveries.load(files.where("file_id = 1"), books, store)
+    with stopping(OSError, after_completing=False):
+        deliveries.load(files.where("file_id = 2"), books, store)
+    deliveries.load(files, books, store)
+    assert rows_of(streams.stream_distinct_orders(spark, store.folder), "amount") == Counter([(3,)])

@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from daytally.llm.batches import map_rows
 from daytally.llm.expressions import or_empty
-from daytally.llm.html_tokens import FURNITURE, INLINE, LINK_WORD, WORD, tokens
+from daytally.llm.html_tokens import FURNITURE, LINK_WORD, WORD, tokens
 
 # Elements that structure prose, as opposed to laying out a page.
-_PROSE = "blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre td th tr ul"
+_PROSE = (
+    "abbr b blockquote br cite code dd del dl dt em figcaption figure font h1 h2 h3 h4 h5 h6 i img "
+    "ins kbd li mark ol p pre q s small span strong sub sup td th time tr u ul wbr"
+).split()
 # How often a feature is taken to lie in the article before any page is seen, and how many
 # observations that guess is worth.
 _PRIORS = {
-    **{f"<{name}>": 0.95 for name in (*_PROSE.split(), *INLINE)},
+    **{f"<{name}>": 0.95 for name in _PROSE},
     "<a>": 0.5,
     FURNITURE: 0.1,
     LINK_WORD: 0.05,

@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 WORD, LINK_WORD, FURNITURE = "word", "link word", "furniture"
 
-# Elements that HTML lets stand within a line of text.
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+# Elements that HTML sets apart from the text around them. They also end an open paragraph.
+_BLOCK = frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre "
+    "section summary table td th tr ul".split()
 )
 # Elements that have no end tag, and those that the next of their kind ends.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -26,8 +27,8 @@ _FURNITURE_NAMES = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# A name such as "has-sidebar" describes what is beside an element, not the element.
-_LAYOUT_NAMES = frozenset("has no with without".split())
+# A name such as "has-sidebar" or "tag-social" does not say what the element itself is.
+_LAYOUT_NAMES = frozenset("category has layout no tag with without".split())
 _ARTICLE = ("article", "main")
 _LONGEST_CLASS = 100
 
@@ -79,7 +80,7 @@ def tokens(page: str) -> Iterator[Token]:
             elements.open(name, attributes)
         if was_hidden and elements.in_furniture:
             continue
-        block += name not in INLINE
+        block += name in _BLOCK or name == "br"
         if not (was_hidden and is_end and name not in _ARTICLE):
             feature = FURNITURE if elements.in_furniture else f"<{name}>"
             yield Token(feature, 1, "", block, was_marked and elements.in_article)
@@ -108,7 +109,9 @@ class _OpenElements:
             yield Token(feature, len(text.split()), text, block, self.in_article)
 
     def open(self, name: str, attributes: str) -> None:
-        if name in ("p", "a") or (name in _SELF_ENDING and self._names[-1:] == [name]):
+        if name in _BLOCK:
+            self.close("p")
+        if name == "a" or (name in _SELF_ENDING and self._names[-1:] == [name]):
             self.close(name)
         if name in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
@@ -119,7 +122,7 @@ class _OpenElements:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         if not self.in_furniture and self._is_furniture(name, values):
             self._furniture_depth = len(self._names)
-        own_class = name not in INLINE and values.get("class", "")[:_LONGEST_CLASS]
+        own_class = name in _BLOCK and values.get("class", "")[:_LONGEST_CLASS]
         self._word_features.append(f"{WORD} {own_class}" if own_class else self._word_features[-1])
         self._names.append(name)
         self._counts[name] += 1

@@ -45,6 +45,7 @@ def test_only_the_article_is_kept_whether_or_not_it_is_marked(element):
         ("<nav>unclosed<article>the text</article>", "the text"),
         ("<form><main>inside a form</main></form>", "inside a form"),
         ("<p class=ad>an advert<p>the text</div></b>", "the text"),
+        ("<p>the text<div class=ad><p>an advert</p></div>", "the text"),
         ("<p hidden>not shown</p><p>the text<script>never closed", "the text"),
         ("<p>the text<a href='never closed", "the text"),
     ],

@@ -115,6 +115,19 @@ def place(records: DataFrame, slot_map: SlotMap, loads: SlotLoads) -> DataFrame:
     )
 
 
+def write_shards(records: DataFrame, slot_map: SlotMap, path: str) -> None:
+    """Write a new Parquet dataset with a folder per ``shard``, in the order of :func:`place`.
+
+    A shard is written by as many tasks as its size calls for, each taking a range of its slots.
+    """
+    slot = unused_name(records, "slot")
+    keyed = records.withColumns(
+        {"shard": slot_map.shard(), slot: virtual_slot(len(slot_map.owners))}
+    )
+    in_order = keyed.repartitionByRange("shard", slot).sortWithinPartitions("shard", slot, "doc_id")
+    in_order.drop(slot).write.partitionBy("shard").parquet(path)
+
+
 def moved(records: DataFrame, before: SlotMap, after: SlotMap) -> DataFrame:
     """The rows that a rebalancing moves, with their ``old_shard`` and new ``shard``."""
     both = records.withColumns({"old_shard": before.shard(), "shard": after.shard()})

@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from daytally.llm import queries, sharding
@@ -52,6 +53,20 @@ def test_every_version_of_the_map_can_be_read_back(spark, tmp_path):
     assert list(moved) == [(5,)] and 98 <= moved.total() <= 100
 
 
+def test_the_written_shards_hold_the_rows_in_their_positions(spark, tmp_path):
+    docs = documents(spark, ["x" * n for n in range(200)])
+    loads = sharding.measure(docs, sharding.record_size())
+    slot_map = balance(loads, 3)
+    sharding.write_shards(docs, slot_map, f"{tmp_path}/shards")
+    written = {
+        (doc_id, shard, position): 1
+        for shard in range(3)
+        for ids in [pq.read_table(f"{tmp_path}/shards/shard={shard}")["doc_id"].to_pylist()]
+        for position, doc_id in enumerate(ids)
+    }
+    assert rows_of(sharding.place(docs, slot_map, loads), "doc_id", "shard", "position") == written
+
+
 def test_odd_rows(spark):
     rows = [(None, "no id"), (1, None), (2, ""), (3, "é"), (3, "é"), (-4, "x" * 1_000_000)]
     for docs in (documents(spark, rows), documents(spark, [])):

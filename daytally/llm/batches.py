@@ -4,13 +4,23 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # How many rows become Python objects at a time, and how many numeric rows fill a batch.
 _OBJECT_ROWS = 256
 _NUMERIC_ROWS = 100_000
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few megabytes of text at a time.
+
+    A task holds several copies of its batch outside the Java heap, and larger ones are no faster.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def map_rows(
@@ -23,6 +33,7 @@ def map_rows(
         for rows in bounded_lists(convert(_rows(batches)), _OBJECT_ROWS, lambda row: 1):
             yield pa.record_batch(list(zip(*rows)), schema=layout)
 
+    use_small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
@@ -44,6 +55,7 @@ def map_to_numbers(
             ]
             yield pa.record_batch(columns, schema=layout)
 
+    use_small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 

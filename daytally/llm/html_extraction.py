@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.batches import map_rows
+from daytally.llm.batches import map_rows, use_small_batches
 from daytally.llm.expressions import or_empty
 from daytally.llm.html_tokens import FURNITURE, LINK_WORD, WORD, tokens
 
@@ -97,6 +97,7 @@ def extract(pages: DataFrame, weights: Weights = Weights()) -> DataFrame:
         for batch in batches:
             yield pa.array((main_text(page.as_py(), weights) for page in batch), pa.string())
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", extracted(or_empty("html")))
 
 

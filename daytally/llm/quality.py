@@ -13,6 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.llm.batches import use_small_batches
 from daytally.llm.expressions import or_empty, unused_name
 from daytally.scratch import cached
 
@@ -97,6 +98,7 @@ def score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFr
         for texts in batches:
             yield pa.array(model.probabilities(text.as_py() for text in texts))
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(column, probability(or_empty("text").cast("binary")))
 
 

@@ -46,25 +46,18 @@ def consolidate(files: DataFrame, output_folder: str, footer_rows: int = 1) -> D
         opened = csv_files.open_files(files, TICKET_CSV)
         trimmed = opened.withColumn("records", csv_files.without_footer(footer_rows))
         parts = materialize(trimmed.withColumn("n_records", F.size("records")), "downloads")
-        parts = parts.where("n_records > 0")
-
-        # Only one short row per file is put in order; a record's number follows from its file's.
-        through = F.sum("n_records").over(Window.partitionBy("file_name").orderBy(*_PART))
-        starts = parts.select(*_PART, (through - F.col("n_records")).alias("rows_before"))
-        extras = (
-            parts.select("file_name", F.explode(_extra_headers(TICKET_CSV)).alias("header"))
-            .groupBy("file_name")
-            .agg(F.sort_array(F.collect_set("header")).alias("extras"))
+        parts = parts.where("n_records > 0").drop("rows_before")
+        # A store's downloads are merged into files of about one slice of records each.
+        placed = (
+            lookup_join(parts, _places_in_store(parts), _PART)
+            .withColumn("chunk", F.floor(F.col("rows_before") / rows_per_slice(spark)))
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name", "chunk")
         )
-        placed = lookup_join(parts.drop("rows_before"), starts, _PART)
-        placed = lookup_join(placed, extras, ["file_name"])
-        extra_headers = F.coalesce("extras", F.array())
-        written = _rewritten(placed, TICKET_CSV, extra_headers, "file_name", "seq")
-
-        chunk = F.floor(F.col("rows_before") / rows_per_slice(spark))
         in_order = F.sort_array(F.collect_list(F.struct("rows_before", "lines")))["lines"]
-        merged = written.groupBy("dataset", "header", chunk).agg(
-            F.array_join(in_order, "\n").alias("lines")
+        merged = (
+            _rewritten(placed, TICKET_CSV, F.col("extras"), "file_name", "seq")
+            .groupBy("file_name", "chunk", "dataset", "header")
+            .agg(F.array_join(in_order, "\n").alias("lines"))
         )
         _publish(merged, output_folder, _TICKETS)
     return merged_tickets(spark, output_folder)
@@ -103,6 +96,23 @@ def cleaned_orders(spark: SparkSession, paths: Paths) -> DataFrame | None:
     return _saved(spark, paths, _ORDERS, ["file_id string", "source_row long"], PLATFORM_CSV)
 
 
+def _places_in_store(parts: DataFrame) -> DataFrame:
+    """Each file's ``rows_before`` in its store, and the ``extras`` among that store's headers.
+
+    Only one short row per file is put in order; a record's number follows from its file's.
+    """
+    through = F.sum("n_records").over(Window.partitionBy("file_name").orderBy(*_PART))
+    starts = parts.select("file_name", *_PART, (through - F.col("n_records")).alias("rows_before"))
+    extras = (
+        parts.select("file_name", F.explode(_extra_headers(TICKET_CSV)).alias("header"))
+        .groupBy("file_name")
+        .agg(F.sort_array(F.collect_set("header")).alias("extras"))
+    )
+    return starts.join(extras, "file_name", "left").select(
+        *_PART, "rows_before", F.coalesce("extras", F.array()).alias("extras")
+    )
+
+
 def _extra_headers(layout: Layout) -> Column:
     return F.array_except("headers", F.lit(list(layout.headers.values())))
 
@@ -115,7 +125,7 @@ def _rewritten(
     number: str,
     edit: Callable[[Column], Column] = lambda cell: cell,
 ) -> DataFrame:
-    """Each file's ``header`` and ``lines``: origin, record number, known cells, extra cells."""
+    """Add each file's ``header`` and ``lines``: origin, record number, known cells, extra cells."""
 
     def line(record: Column, index: Column) -> Column:
         def aligned(cells: Column) -> Column:
@@ -132,8 +142,8 @@ def _rewritten(
     # Unlike a projection, a generator is never folded into the work on each record.
     positions = F.explode(F.when(F.size("records") > 0, F.array(F.transform(headers, position_of))))
     return opened.withColumn("positions", positions).select(
+        "*",
         F.format_string("%.60s-%016x", stem, F.xxhash64(origin)).alias("dataset"),
-        "rows_before",
         csv_line(F.concat(F.lit([origin, number]), headers)).alias("header"),
         F.array_join(F.transform("records", line), "\n").alias("lines"),
     )

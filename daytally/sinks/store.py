@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -182,14 +182,12 @@ def _near_days_of(rows: DataFrame, days_apart: int) -> Column:
 
 def _begins_like(rows: DataFrame, key: str) -> Column:
     """The same for a text key, made of the longest beginnings of which the rows have few."""
-    lengths = range(1, _LONGEST_PREFIX + 1)
-    prefixes = F.transform(F.lit(list(lengths)), lambda length: F.left(key, length))
-    found = rows.select(F.posexplode(prefixes).alias("index", "prefix")).dropna().distinct()
-    place = F.row_number().over(Window.partitionBy("index").orderBy("prefix"))
-    some = found.withColumn("place", place).where(F.col("place") <= _MOST_PREFIXES + 1)
-    by_length = sorted(some.groupBy("index").agg(F.collect_list("prefix")).collect())
-    few = [listed for _, listed in by_length if len(listed) <= _MOST_PREFIXES]
-    return reduce(or_, map(F.col(key).startswith, few[-1] if few else [""]), F.isnull(key))
+    lengths = F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_PREFIX))).alias("length")
+    has_few = F.approx_count_distinct(F.left(key, "length")) <= _MOST_PREFIXES
+    per_length = rows.select(key, lengths).groupBy("length").agg(has_few).collect()
+    longest = max((length for length, is_few in per_length if is_few), default=0)
+    prefixes = rows.select(F.left(key, F.lit(longest))).dropna().distinct().collect()
+    return reduce(or_, (F.col(key).startswith(prefix) for (prefix,) in prefixes), F.isnull(key))
 
 
 def _gathered_by_day(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Operators that turn crawled text into training data for language models.
 
 Nothing else in the library imports this package. Unless an operator says otherwise, it takes
-documents as a DataFrame with an integer ``doc_id`` and a ``text``. A column that an operator adds
-replaces an input column of the same name.
+documents as a DataFrame with an integer ``doc_id`` and a ``text``, and reads each text whole,
+however long it is. A column that an operator adds replaces an input column of the same name.
 """
 
 from daytally.shipping import ship_with_tasks

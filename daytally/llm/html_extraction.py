@@ -88,8 +88,9 @@ def fit(pages: DataFrame, sample_pages: int = 5_000) -> Weights:
 def extract(pages: DataFrame, weights: Weights = Weights()) -> DataFrame:
     """Add to every row the main ``text`` of its whole ``html``. Nothing is shuffled.
 
-    Null and empty pages, and pages of nothing but furniture, give an empty text. No other column
-    is read, so repeated rows give repeated results.
+    Null and empty pages, and pages of nothing but furniture, give an empty text. Of equally good
+    stretches the first is taken, and the cost is linear however long a page is. Other columns pass
+    through unread, but for an earlier ``text``; so repeated rows stay, and no rows give no rows.
     """
 
     @F.arrow_udf("string")

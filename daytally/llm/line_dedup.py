@@ -5,7 +5,8 @@ least ``min_pages`` do. The same line stays on a site where it is rare.
 
 Lines end at a line feed and are compared without the blanks around them; blank lines always stay.
 Every row is a page, also a repeated one or one with a null id or text. Rows with a null site form
-one site. An empty table gives an empty result.
+one site. A line exactly at the ratio stays. Pages of any length are read whole, other columns pass
+through whatever their names, and an empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame

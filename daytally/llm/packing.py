@@ -65,8 +65,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; both are gapless from 0.
 
     Pieces of equal length take their places in an order that ``doc_id`` and ``start`` decide, so
-    the result does not depend on partitioning. Repeated rows get a place each. No pieces give no
-    rows.
+    the result does not depend on partitioning. Repeated rows get a place each. Other columns pass
+    through whatever their names, and no pieces give no rows.
 
     Raises:
         ValueError: If a ``length`` is null or not from 1 to ``capacity``.

@@ -90,7 +90,9 @@ def fit(
 def score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """Add to every row the probability that its whole text is good. Nothing is shuffled.
 
-    Only ``text`` is read, so equal texts score alike. Null and empty texts score 0.
+    Only ``text`` is read, so equal texts score alike. Null and empty texts score 0, and a long one
+    is judged on all its blocks. Other columns pass through, but for one named ``column``; repeated
+    rows stay, and no rows give no rows.
     """
 
     @F.arrow_udf("double")

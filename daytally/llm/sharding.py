@@ -4,7 +4,9 @@ A record's id decides its slot, for good. A small, versioned map says which shar
 so rebalancing edits the map and moves only the records of the slots that changed hands.
 
 Copies of one text spread like any other records. Rows that share a ``doc_id``, null included, share
-a slot. A null size counts as 0. An empty table gives a valid map and no rows.
+a slot. A null size counts as 0. A slot is never split, so one that outweighs a shard makes that
+shard heavier; equally light shards are taken in order. Other columns pass through whatever their
+names. An empty table gives a valid map and no rows.
 """
 
 import heapq

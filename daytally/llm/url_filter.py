@@ -58,7 +58,8 @@ def judge(captures: DataFrame, changes: DataFrame) -> DataFrame:
     Of the entries in force at ``fetched_at`` that cover the ``url``, the one with the longest
     domain decides, and then the one with the longest path. So an allowed path opens a hole in a
     blocked domain. A capture with no such entry, no usable URL or no time is not blocked. Every
-    row is returned once, repeated rows included; an empty list blocks nothing.
+    row is returned once, repeated rows included, with all columns but those that the four replace.
+    An empty list blocks nothing, no captures give no rows, and a URL may have any length.
     """
     intervals = materialize(validity_intervals(changes), "intervals")
     most_labels, most_segments = intervals.agg(F.max("n_labels"), F.max("n_segments")).first()

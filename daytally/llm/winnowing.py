@@ -5,7 +5,8 @@ the rightmost among equals. Two texts that share ``k + window - 1`` consecutive
 to share a mark inside that passage. See Schleimer, Wilkerson and Aiken, "Winnowing: Local
 Algorithms for Document Fingerprinting" (2003).
 
-These are column expressions: they read nothing but their arguments and shuffle nothing.
+These are column expressions: they read nothing but their arguments and shuffle nothing. So other
+columns, repeated rows and empty tables make no difference, and the cost is linear in a text.
 """
 
 from pyspark.sql import Column

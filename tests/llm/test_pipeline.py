@@ -1,9 +1,10 @@
 """Each stage's decisions take effect, and clean documents reach the sequences whole."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -53,3 +54,19 @@ def test_every_stage_takes_an_empty_table_and_keeps_its_columns(spark, tmp_path)
     *filtered, packed = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
     assert all(result.dtypes == docs.dtypes and result.isEmpty() for result in filtered)
     assert packed.isEmpty()
+
+
+def test_every_stage_takes_odd_rows(spark, tmp_path):
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "long " * 2_000)]
+    folder = corpus_folder(spark, tmp_path, rows, [(None, None)], [(None, None)])
+    docs = tables.read(spark, folder, "documents").withColumn("source", F.lit(None).cast("string"))
+    expected = {
+        "quality_classifier": [None, 3, 3, 4],
+        "line_dedup": [1, 2, None, 3, 3, 4],
+        "jaccard_join": [1, 2, 3, 4],
+        "decontamination": [1, 2, None, 3, 3, 4],
+        "packing": [1, 2, None, 3, 3, 4, 4],
+    }
+    for name, stage in corpus_pipeline.STAGES:
+        found = Counter(row["doc_id"] for row in records(stage(spark, docs, folder)))
+        assert found == Counter(expected[name])

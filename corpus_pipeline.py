@@ -2,7 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that
 also holds ``labels`` and ``benchmark``. All but the last return the columns that they were given.
-Every stage accepts an empty table, and a null in any column.
+Every stage reads each text whole, accepts further columns whatever their names, and turns an
+empty table into an empty one. Unless a stage says otherwise, rows with nulls or empty texts stay,
+and repeated rows are treated alike.
 """
 
 from functools import partial
@@ -49,7 +51,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece that holds only the end id.
+    """
     return packing.pack(packing.cut_pieces(docs, tables.tokenizer_file()))
 
 

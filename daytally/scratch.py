@@ -13,6 +13,8 @@ from daytally.filesystem import TemporaryFolder, escape_glob
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _folder_of_block: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 
 
@@ -56,10 +58,27 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    with _shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, let Spark drop a write's shuffle files when it ends.
+
+    The written table replaces them. Left to garbage collection, those of many steps would pile up.
+    """
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Where intermediate tables go. Only a local session may leave that unsaid."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

@@ -1,8 +1,10 @@
 """Outputs are all or nothing, inputs are checked, and scratch data goes to the shared folder."""
 
 import re
+import time
 from collections import Counter
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -146,6 +148,19 @@ def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
     assert lasting.count() == 3
 
 
+def test_a_scratch_table_leaves_no_shuffle_files_and_no_setting_behind(spark):
+    def shuffle_files():
+        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*"))
+
+    files_before, settings_before = shuffle_files(), spark.conf.getAll
+    stored = scratch.materialize(spark.range(1_000).repartition(3), "shuffled")
+    deadline = time.monotonic() + 10
+    while shuffle_files() - files_before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= files_before
+    assert spark.conf.getAll == settings_before and stored.count() == 1_000
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):

@@ -9,6 +9,8 @@ These are column expressions: they read nothing but their arguments and shuffle
 columns, repeated rows and empty tables make no difference, and the cost is linear in a text.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,22 +37,20 @@ def fingerprint(text: Column | str, k: int = 5, window: int = 4) -> Column:
 def rolling_hashes(values: Column, k: int) -> Column:
     """The Karp-Rabin hash of every ``k`` consecutive values, or of all if there are fewer.
 
-    An array function cannot carry a hash over from one position to the next. So all positions roll
-    together: each pass shifts every hash by the base and takes in the next value.
+    An array function cannot carry a hash over from one position to the next. So each position rolls
+    its own ``k`` values in, which gives the hashes that one running sum would.
     """
 
-    def roll(first: Column) -> Column:
-        width = F.least(F.size(first), F.lit(k))
-        later = F.slice(F.sequence(F.lit(0), F.lit(k)), 2, F.greatest(width - 1, F.lit(0)))
-        return F.aggregate(
-            later,
-            F.slice(first, 1, F.size(first) - width + 1),
-            lambda hashes, ahead: F.zip_with(
-                hashes,
-                F.slice(first, ahead + 1, F.size(hashes)),
-                lambda so_far, value: (so_far * _BASE + value) % _PRIME,
-            ),
-        )
+    def take_in(so_far: Column, value: Column) -> Column:
+        return (so_far * _BASE + value) % _PRIME
+
+    def roll(every: Column) -> Column:
+        def run_from(start: Column) -> Column:
+            return reduce(take_in, _following(every, start, k))
+
+        is_short = F.size(every).between(1, k - 1)
+        whole = F.array(F.aggregate(every, F.lit(0).cast("long"), take_in))
+        return F.when(is_short, whole).otherwise(F.transform(_starts(every, k), run_from))
 
     return let(values.cast("array<long>"), roll)
 
@@ -59,16 +59,19 @@ def winnow(hashes: Column, window: int) -> Column:
     """The rightmost minimum of every window, each chosen position once."""
 
     def choose(values: Column) -> Column:
-        def rightmost_minimum(start: Column) -> Column:
-            backwards = F.reverse(F.slice(values, start + 1, window))
-            return start + let(backwards, lambda w: F.size(w) - F.array_position(w, F.array_min(w)))
+        def minimum(start: Column) -> Column:
+            members = _following(values, start, window)
+            return F.least(*members) if window > 1 else members[0]
+
+        def rightmost(smallest: Column, start: Column) -> Column:
+            places = [start + ahead for ahead in range(window - 1, 0, -1)]
+            return F.coalesce(*(F.when(F.get(values, at) == smallest, at) for at in places), start)
 
         def mark(position: Column) -> Column:
             return F.struct(position.alias("position"), values[position].alias("hash"))
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(values) - window, F.lit(0)))
-        starts = F.slice(starts, 1, F.size(values))
-        return F.transform(F.array_distinct(F.transform(starts, rightmost_minimum)), mark)
+        minima = F.transform(_starts(values, window), minimum)
+        return F.transform(F.array_distinct(F.transform(minima, rightmost)), mark)
 
     return let(hashes, choose)
 
@@ -84,3 +87,14 @@ def as_text(marks: Column) -> Column:
     """A fingerprint as ``position:hash`` in decimal and hexadecimal, joined by commas."""
     written = F.transform(marks, lambda m: F.concat_ws(":", m["position"], F.hex(m["hash"])))
     return F.array_join(written, ",")
+
+
+def _starts(values: Column, width: int) -> Column:
+    """Where each stretch of ``width`` values starts. A shorter array is one, unless it is empty."""
+    last = F.greatest(F.size(values) - width, F.lit(0))
+    return F.when(F.size(values) > 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+
+
+def _following(values: Column, start: Column, width: int) -> list[Column]:
+    """The members of a stretch, null past the end. Looking them up is cheaper than slicing."""
+    return [F.get(values, start + ahead if ahead else start) for ahead in range(width)]

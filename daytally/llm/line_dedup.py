@@ -19,6 +19,11 @@ from daytally.operators.joins import lookup_join
 from daytally.operators.sizing import broadcast_if_small
 from daytally.scratch import materialize
 
+# Sites' lists are broadcast up to this many lines in all, at most 16 MB with their site keys.
+_MOST_BROADCAST_LINES = 1_000_000
+# Each line of a page is compared with its site's whole list, so a longer one is joined instead.
+_LONGEST_SITE_LIST = 1_024
+
 
 def boilerplate(
     docs: DataFrame, site: Column | str = "source", ratio: float = 0.02, min_pages: int = 5
@@ -50,34 +55,60 @@ def drop_boilerplate(
     """Every row with the boilerplate taken out of its ``text``, and how many lines that was.
 
     The other lines keep their order and spelling. A null text stays null, and a page of nothing
-    but boilerplate becomes empty.
+    but boilerplate becomes empty. Texts are shuffled only if the boilerplate is counted to be too
+    much to broadcast; the result is the same either way.
     """
-    keys = ["site_key", "line_key"]
-    repeated = materialize(boilerplate(docs, site, ratio, min_pages).select(keys), "boilerplate")
-    # The id spreads copies of one page over the tasks; the hash tells apart rows of one id.
-    page = F.struct(F.col("doc_id"), F.xxhash64(_site_key(site), "text").alias("content"))
-    lines = docs.select(page.alias("page"), _site_key(site).alias("site_key"), "text").select(
-        "page", "site_key", F.posexplode(_line_keys()).alias("position", "line_key")
-    )
-    page_column, positions = unused_name(docs, "page"), unused_name(docs, "positions")
-    dropped = (
-        lookup_join(lines, broadcast_if_small(repeated), keys, "left_semi")
-        .groupBy(F.col("page").alias(page_column))
-        .agg(F.collect_set("position").alias(positions))
-    )
+    repeated = boilerplate(docs, site, ratio, min_pages).select("site_key", "line_key")
+    repeated = materialize(repeated, "boilerplate")
+    locate = _located_in_place if _has_short_lists(repeated) else _located_by_join
+    positions = unused_name(docs, f"{count_column}_at")
+    n_dropped = F.coalesce(F.array_size(positions), F.lit(0)).cast("long")
 
     def other_lines(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), positions)
         return F.array_join(F.transform(kept, lambda position: all_lines[position]), "\n")
 
-    is_touched = F.col(positions).isNotNull()
-    text = F.when(is_touched, let(F.split("text", "\n"), other_lines)).otherwise(F.col("text"))
+    text = F.when(n_dropped > 0, let(F.split("text", "\n"), other_lines)).otherwise(F.col("text"))
+    located = locate(docs, _site_key(site), repeated, positions)
+    return located.withColumns({"text": text, count_column: n_dropped}).drop(positions)
+
+
+def _has_short_lists(repeated: DataFrame) -> bool:
+    per_site = repeated.groupBy("site_key").count()
+    n_lines, longest = per_site.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    return n_lines <= _MOST_BROADCAST_LINES and longest <= _LONGEST_SITE_LIST
+
+
+def _located_in_place(
+    docs: DataFrame, site_key: Column, repeated: DataFrame, positions: str
+) -> DataFrame:
+    """Add the ``positions`` of each page's boilerplate, by bringing its site's list to it."""
+    site, listed = unused_name(docs, "site_key"), unused_name(docs, "listed")
+    lists = repeated.groupBy("site_key").agg(F.collect_list("line_key")).toDF(site, listed)
+    found = F.transform(_line_keys(), lambda key, at: F.when(F.array_contains(listed, key), at))
     return (
-        docs.join(dropped, page == F.col(page_column), "left")
-        .withColumn("text", text)
-        .withColumn(count_column, F.coalesce(F.array_size(positions), F.lit(0)).cast("long"))
-        .drop(page_column, positions)
+        docs.join(F.broadcast(lists), site_key == F.col(site), "left")
+        .withColumn(positions, F.array_compact(found))
+        .drop(site, listed)
+    )
+
+
+def _located_by_join(
+    docs: DataFrame, site_key: Column, repeated: DataFrame, positions: str
+) -> DataFrame:
+    """The same for lists of any length, by joining line keys and then pages."""
+    # The id spreads copies of one page over the tasks; the hash tells apart rows of one id.
+    page = F.struct(F.col("doc_id"), F.xxhash64(site_key, "text").alias("content"))
+    lines = docs.select(page.alias("page"), site_key.alias("site_key"), "text").select(
+        "page", "site_key", F.posexplode(_line_keys()).alias("position", "line_key")
+    )
+    page_column = unused_name(docs, "page")
+    found = (
+        lookup_join(lines, broadcast_if_small(repeated), repeated.columns, "left_semi")
+        .groupBy(F.col("page").alias(page_column))
+        .agg(F.collect_set("position").alias(positions))
     )
+    return docs.join(found, page == F.col(page_column), "left").drop(page_column)
 
 
 def _site_key(site: Column | str) -> Column:

@@ -7,8 +7,8 @@ from tests.support.frames import frame
 
 # Names that the operators use for working columns of their own.
 CLASHING = (
-    "band bucket capture count deciding digest lane line_key page piece place position positions "
-    "rank row score set_id site_key slot star a.b"
+    "band bucket capture count deciding digest lane line_key listed n_lines_dropped_at page piece "
+    "place position positions rank row score set_id site_key slot star a.b"
 ).split()
 
 

@@ -3,15 +3,23 @@
 from collections import Counter
 
 import duckdb
+import pytest
 
 from daytally.llm import line_dedup, queries
 from tests.llm.support import with_clashing_columns
-from tests.support.frames import frame, rows_of
+from tests.support.frames import frame, rows_of, with_settings
 
 PAGES = "doc_id long, source string, text string"
 
 
-def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
+@pytest.fixture(params=["broadcast lists", "joined lists"])
+def either_way(request, monkeypatch):
+    """Run a test again as if the boilerplate were too much to broadcast."""
+    if request.param == "joined lists":
+        monkeypatch.setattr(line_dedup, "_MOST_BROADCAST_LINES", -1)
+
+
+def test_a_line_goes_only_where_it_exceeds_the_ratio(spark, either_way):
     rows = [(n, "often", f"own {n}\n Menu\r\n\nend {n}" if n < 3 else "x\nx\nx") for n in range(4)]
     rows += [(n, "half", f"own {n}\nMenu" if n < 7 else f"own {n}") for n in range(4, 10)]
     rows += [(10, "tiny", "Menu")]
@@ -21,7 +29,7 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     )
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_way):
     own = [f"line {n}" for n in range(50_000)]
     cases = [
         (1, None, "Menu", "", 1),
@@ -41,7 +49,18 @@ def test_odd_rows(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).isEmpty()
 
 
-def test_the_sample_against_sql(spark, large_dir):
+def test_texts_are_shuffled_only_for_a_long_list(spark, capsys):
+    for n_lines, is_shuffled in ((3, False), (2_000, True)):
+        shared = "\n".join(f"shared {line}" for line in range(n_lines))
+        docs = frame(spark, PAGES, [(n, "site", f"{shared}\nown {n}") for n in range(6)])
+        with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            found = line_dedup.drop_boilerplate(docs)
+            found.explain()
+        assert ("SortMergeJoin" in capsys.readouterr().out) == is_shuffled
+        assert rows_of(found) == Counter((n, "site", f"own {n}", n_lines) for n in range(6))
+
+
+def test_the_sample_against_sql(spark, large_dir, either_way):
     connection = duckdb.connect()
     connection.read_parquet(f"{large_dir}/documents.parquet").create_view("documents")
     expected = connection.sql(queries.TEXTS_WITHOUT_BOILERPLATE_SQL)

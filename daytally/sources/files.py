@@ -6,6 +6,7 @@ files in Parquet. Its columns are ``file_id``, ``kind``, ``folder``, ``file_name
 """
 
 import re
+import warnings
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -59,9 +60,16 @@ def read_files(
 
 
 def stream_files(spark: SparkSession, kind: str, folder: str) -> DataFrame:
-    """The files that land anywhere under a folder, as a stream of whole files."""
+    """The files that land anywhere under a folder, as a stream of whole files.
+
+    A stream cannot list an export whose name starts with ``_`` or ``.``. Those that are there when
+    it starts are named in a warning.
+    """
     reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
     scan = reader.option("recursiveFileLookup", True).load(*_existing(spark, kind, folder))
+    if hidden := sorted(_hidden_exports(spark, [folder], recursive=True)):
+        advice = "These exports are left out until their names no longer start with _ or ."
+        warnings.warn("\n".join([advice, *hidden]), stacklevel=2)
     return _as_file_table(scan, kind)
 
 

@@ -86,6 +86,17 @@ def test_watching_a_folder_takes_each_file_once(tmp_path, store):
     assert rows_of(current) == Counter([("Vía 100% A+B", 2, 2, 10)])
 
 
+def test_watching_names_an_export_that_it_cannot_see(tmp_path, store):
+    landing = tmp_path / "landing"
+    (landing / "monday").mkdir(parents=True)
+    rows = [TICKET_CSV.headers.values(), ["PedidosYa", "5", "2024-03-01"], ["Total"]]
+    for name in ("Centro.csv", "_Norte.csv", "_SUCCESS"):
+        (landing / "monday" / name).write_bytes(csv_text(rows).encode())
+    with pytest.warns(UserWarning, match=r"left out.*\n.*/monday/_Norte\.csv$"):
+        assert main(["watch", str(landing), "--output", store.folder]) == 0
+    assert rows_of(store.read(totals.CHANNEL_TOTALS), "store") == Counter([("Centro",)])
+
+
 def test_platform_totals(odd_dir, stream_in_halves):
     result = stream_in_halves("platform-totals", after_completing=True)
     assert_matches_statement(result, "stream_platform_daily_totals", odd_dir)

@@ -30,7 +30,7 @@ STRUCTURED = [
 
 def known_spans(text):
     found = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, shortest) in enumerate(KNOWN)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -53,6 +53,15 @@ def test_known_shapes_are_found_at_their_code_points(spark):
     assert scanned(spark, texts, lambda kind: kind != "random") == list(map(known_spans, texts))
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    texts = ['\U0001f355 "Password" : "made-up"', "password = short", "token=" + "0a" * 12]
+    assert scanned(spark, texts, lambda kind: kind != "random") == [
+        [("assign", 3, 23)],
+        [],
+        [("assign", 0, 30), ("hex", 6, 30)],
+    ]
+
+
 def test_random_tokens_are_told_from_structured_ones(spark):
     draw = random.Random(2)
     tokens = [

@@ -44,7 +44,8 @@ def with_probability(
     examples = banded.withColumn("label", label.cast("double")).where("label IS NOT NULL")
     per_band = examples.groupBy(*bands, "label").count()
     # With these few rows in a fixed order, equal examples give the same model to the last digit.
-    with cached(per_band.coalesce(1).sortWithinPartitions(*bands, "label")) as counts:
+    # Coalescing would also pull the counting into that one task, with a hash table per partition.
+    with cached(per_band.repartition(1).sortWithinPartitions(*bands, "label")) as counts:
         n_by_label = dict(counts.groupBy("label").sum("count").collect())
         n_examples = sum(n_by_label.values())
         if len(n_by_label) < 2:

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from daytally.functions.money import fill_zero
 from daytally.operators.joins import lookup_join
-from daytally.operators.slicing import LAST_SLICE, SLICE, Order, Slicing, plan_slices, sort_position
+from daytally.operators.sizing import in_sortable_tasks
+from daytally.operators.slicing import (
+    LAST_SLICE,
+    SLICE,
+    Order,
+    Slicing,
+    estimate_and_slice,
+    plan_slices,
+    sort_position,
+)
 from daytally.scratch import materialize
 
 
@@ -101,14 +110,13 @@ def running_in_parts(
     df: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
 ) -> list[DataFrame]:
     """:func:`running` with any large groups apart, so that the rest stay partitioned by key."""
-    slicing = plan_slices(df, keys, order)
-    if not slicing:
-        return [running_in_small_groups(df, keys, order, **measures)]
-    large_groups = slicing.large_groups(df)
-    return [
-        running_in_small_groups(slicing.small_groups(df), keys, order, **measures),
-        _running_in_slices(large_groups, large_groups, slicing, measures),
-    ]
+    n_rows, slicing = estimate_and_slice(df, keys, order)
+    small_groups = in_sortable_tasks(slicing.small_groups(df) if slicing else df, keys, n_rows)
+    parts = [running_in_small_groups(small_groups, keys, order, **measures)]
+    if slicing:
+        large_groups = slicing.large_groups(df)
+        parts.append(_running_in_slices(large_groups, large_groups, slicing, measures))
+    return parts
 
 
 def running_in_small_groups(

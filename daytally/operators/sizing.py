@@ -1,13 +1,22 @@
 """Choices that depend on how much data there is. None of them changes a result."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally import filesystem
 
 ROWS_PER_SLICE = "spark.daytally.rowsPerSlice"
+ROWS_PER_TASK = "spark.daytally.rowsPerTask"
 
 _DEFAULT_ROWS_PER_SLICE = 200_000
+_DEFAULT_ROWS_PER_TASK = 200_000
+# Spark writes up to this many partitions without buffering their rows, and so without spilling.
+# That is worth letting tasks grow to a few times their target before more of them are made.
+_MOST_UNBUFFERED_PARTITIONS = 200
+_MOST_TASK_GROWTH = 4
 _MOST_BROADCAST_CELLS = 2_000_000
 # Spark's readers do not split their input more finely than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -18,6 +27,19 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
 
 
+def in_sortable_tasks(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition about ``n_rows`` rows by their keys, so that each task can sort its own in memory.
+
+    Left alone, Spark fills a task by compressed bytes, which take ten times the room in a sort.
+    """
+    spark = df.sparkSession
+    wanted = math.ceil(n_rows / int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK))))
+    if wanted <= 1:
+        return df
+    fewest = max(math.ceil(wanted / _MOST_TASK_GROWTH), spark.sparkContext.defaultParallelism)
+    return df.repartition(max(min(wanted, _MOST_UNBUFFERED_PARTITIONS), fewest), *keys)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Count a stored table of numbers, and mark it for broadcast if they take at most 16 MB."""
     is_small = stored.count() * len(stored.columns) <= _MOST_BROADCAST_CELLS

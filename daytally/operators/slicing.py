@@ -77,11 +77,20 @@ class Slicing:
 
 def plan_slices(df: DataFrame, keys: Sequence[str], order: Order) -> Slicing | None:
     """Cut groups into slices of about the session's size; None if no group is that large."""
+    return estimate_and_slice(df, keys, order)[1]
+
+
+def estimate_and_slice(
+    df: DataFrame, keys: Sequence[str], order: Order
+) -> tuple[int, Slicing | None]:
+    """About how many rows a table has, and its :func:`plan_slices`, both from one sample."""
     # Asked for now, so that a missing setting does not first show when a group has grown.
     shared_folder(df.sparkSession)
-    cuts = _find_cuts(df, keys, order, rows_per_slice(df.sparkSession))
-    if cuts is None:
-        return None
+    n_rows, cuts = _find_cuts(df, keys, order, rows_per_slice(df.sparkSession))
+    return n_rows, None if cuts is None else _slicing_at(cuts, keys, order)
+
+
+def _slicing_at(cuts: DataFrame, keys: Sequence[str], order: Order) -> Slicing | None:
     first_key = F.col(keys[0])
     cut_counts = dict(cuts.groupBy(first_key).agg(F.max(F.size("_cuts"))).collect())
     if not cut_counts:
@@ -94,17 +103,19 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Order) -> Slicing | N
 
 def _find_cuts(
     df: DataFrame, keys: Sequence[str], order: Order, slice_rows: int
-) -> DataFrame | None:
+) -> tuple[int, DataFrame | None]:
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     fraction = stride / slice_rows
     # Unlike a random draw, a hash is pushed below the parsing and the joins that lead here.
     draw = F.xxhash64(order[-1]) / 2.0**64 + 0.5
     positions = df.select(*keys, sort_position(order).alias("_position"), draw.alias("_draw"))
     with cached(positions.where(F.col("_draw") <= fraction)) as sample:
-        large_groups = sample.groupBy(*keys).count().where(F.col("count") >= stride)
-        n_sampled = large_groups.agg(F.sum("count")).first()[0]
+        if_large = F.when(F.col("count") >= stride, F.col("count"))
+        sizes = sample.groupBy(*keys).count()
+        n_all, n_sampled = sizes.agg(F.sum("count"), F.sum(if_large)).first()
+        n_rows = round((n_all or 0) / fraction)
         if not n_sampled:
-            return None
+            return n_rows, None
         thinning = min(1.0, _MAX_CUTS * stride / n_sampled)
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
         cuts = (
@@ -114,4 +125,4 @@ def _find_cuts(
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         )
-        return materialize(cuts, "cuts")
+        return n_rows, materialize(cuts, "cuts")

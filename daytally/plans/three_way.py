@@ -18,6 +18,8 @@ from daytally.scratch import materialize
 # The ways to rank a store-day's rows before pairing them.
 STRATEGIES = {"amount": by_amount, "sequence": by_order_number}
 
+_PAIRED_ORDER = (*STORE_DAY, "row_id", "store_name", "order_id", "order_ts", "amount", "is_active")
+
 
 def postings(ledger: DataFrame) -> DataFrame:
     """The delivery channel's ledger lines, one row each."""
@@ -66,25 +68,34 @@ def detailed_pairs(till_orders: DataFrame, mapped_orders: DataFrame, strategy: s
 def pairs(till_orders: DataFrame, mapped_orders: DataFrame, strategy: str = "amount") -> DataFrame:
     """The sheet of pairs. By amount it shows the whole difference, by sequence the lag."""
     columns = sheets.AMOUNT_PAIRS if strategy == "amount" else sheets.SEQUENCE_PAIRS
-    detailed = detailed_pairs(till_orders, mapped_orders, strategy)
-    return _flag_cancelled(detailed, mapped_orders).select(*columns)
+    detailed = detailed_pairs(till_orders, _flag_cancelled(mapped_orders), strategy)
+    return _with_flag_of_order(detailed).select(*columns)
 
 
 def dual_pairing(till_orders: DataFrame, mapped_orders: DataFrame) -> DataFrame:
     """The pairs of both strategies in one sheet, each with both measures."""
     # Both sides are parsed and mapped once, and ranked both ways from there.
     sales = materialize(till_orders.where("is_sale"), "sales")
-    orders = materialize(mapped_orders, "orders")
+    orders = _flag_cancelled(mapped_orders)
     ranked = union_by_name(
         ranked_pairs(sales, orders, name).withColumn("strategy", F.lit(name)) for name in STRATEGIES
     )
-    flagged = _flag_cancelled(with_side_details(ranked), orders)
+    flagged = _with_flag_of_order(with_side_details(ranked))
     return flagged.select("strategy", *sheets.AMOUNT_PAIRS, "lag_minutes")
 
 
-def _flag_cancelled(ranked: DataFrame, mapped_orders: DataFrame) -> DataFrame:
-    listed = cancellations(mapped_orders).select(F.col("order_id").alias("platform_order_id"))
-    return flag_membership(ranked, listed, ["platform_order_id"], "is_cancelled")
+def _flag_cancelled(mapped_orders: DataFrame) -> DataFrame:
+    """The active orders, stored with whether their id is also among the cancellations.
+
+    Looking that up after pairing would shuffle the far wider pairs once more.
+    """
+    active = mapped_orders.where("is_active").select(*_PAIRED_ORDER)
+    flagged = flag_membership(active, cancellations(mapped_orders), ["order_id"], "is_cancelled")
+    return materialize(flagged, "orders")
+
+
+def _with_flag_of_order(ranked: DataFrame) -> DataFrame:
+    return ranked.withColumn("is_cancelled", F.coalesce("platform_is_cancelled", F.lit(False)))
 
 
 def store_view(pair_sheet: DataFrame, *, original_labels: bool = False) -> DataFrame:

@@ -1,8 +1,12 @@
 """What one task holds and what a shuffle carries, which decides whether long exports fit."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from daytally.models import logistic
-from daytally.queries import learning
+from daytally.queries import learning, reports
 from daytally.scratch import cached
+from tests.support.frames import assert_matches_statement, with_settings
 
 
 def plan_text(df):
@@ -26,3 +30,39 @@ def work_of_the_fitting_task(monkeypatch, query, *arguments):
 def test_pairs_are_counted_before_they_meet_in_one_task(spark, sample_dir, monkeypatch):
     work = work_of_the_fitting_task(monkeypatch, learning.learn_pair_confidence, spark, sample_dir)
     assert "Sort" in work and "Aggregate" not in work
+
+
+@pytest.fixture
+def long_exports(spark):
+    """Treat a thousand rows as a task's fill, and no table as small enough to broadcast."""
+    settings = {
+        "spark.daytally.rowsPerTask": "1000",
+        "spark.daytally.rowsPerSlice": "1000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with with_settings(spark, settings):
+        yield
+
+
+def most_rows_in_a_task(df):
+    tasks = df.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return tasks.agg(F.max("count")).first()[0]
+
+
+def shuffled_columns(df):
+    """The names of the columns that any shuffle of a query carries."""
+
+    def below(node):
+        carried = node.schema().fieldNames() if node.nodeName() == "Exchange" else ()
+        children = (node.children().apply(i) for i in range(node.children().size()))
+        return set(carried).union(*map(below, children))
+
+    return below(df._jdf.queryExecution().executedPlan().initialPlan())
+
+
+@pytest.mark.usefixtures("long_exports")
+def test_both_pairings_sort_small_tasks_and_shuffle_no_finished_pair(spark, sample_dir):
+    pairs = reports.dual_pairing(spark, sample_dir)
+    assert "difference" not in shuffled_columns(pairs)
+    assert most_rows_in_a_task(pairs) < 2_000
+    assert_matches_statement(pairs, "dual_pairing", sample_dir)

@@ -8,6 +8,8 @@ from daytally.functions.times import time_of_day
 from daytally.operators.pairing import SIDES
 from daytally.rules import STORE_DAY
 
+_DERIVED = ("store", "date", "seq", "key", "time")
+
 
 def with_side_details(pairs: DataFrame) -> DataFrame:
     """Add each side's store, date, time, rank and key. They are null for an absent side."""
@@ -22,7 +24,21 @@ def with_side_details(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(details)
 
 
-def in_report_order(pairs: DataFrame) -> DataFrame:
+def without_side_details(pair_sheet: DataFrame) -> DataFrame:
+    """Narrow a sheet of pairs for a shuffle, by all that :func:`with_side_details` can put back."""
+    # A side with neither store nor day has no rank or key either, just like an absent one.
+    flags = {
+        f"has_{side}": F.col(f"{side}_store").isNotNull() | F.col(f"{side}_date").isNotNull()
+        for side in SIDES
+    }
+    times = {f"{side}_ts": f"{side}_order_ts" for side in SIDES}
+    derived = [f"{side}_{name}" for side in SIDES for name in _DERIVED]
+    return pair_sheet.withColumns(flags).drop(*derived).withColumnsRenamed(times)
+
+
+def in_report_order(pair_sheet: DataFrame) -> DataFrame:
     """Sort by store as text, day and rank, with the rows that lack one of them last."""
     # The last key keeps a store's undated rows, which tie on all others, from sharing one task.
-    return pairs.orderBy(*map(F.asc_nulls_last, [*STORE_DAY, "seq"]), F.spark_partition_id())
+    order = *map(F.asc_nulls_last, [*STORE_DAY, "seq"]), F.spark_partition_id()
+    ordered = without_side_details(pair_sheet).orderBy(*order)
+    return with_side_details(ordered).select(*pair_sheet.columns)

@@ -1,11 +1,14 @@
 """What one task holds and what a shuffle carries, which decides whether long exports fit."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from daytally.models import logistic
 from daytally.queries import learning, reports
 from daytally.scratch import cached
+from daytally.sinks.report import Report
 from tests.support.frames import assert_matches_statement, with_settings
 
 
@@ -66,3 +69,23 @@ def test_both_pairings_sort_small_tasks_and_shuffle_no_finished_pair(spark, samp
     assert "difference" not in shuffled_columns(pairs)
     assert most_rows_in_a_task(pairs) < 2_000
     assert_matches_statement(pairs, "dual_pairing", sample_dir)
+
+
+@pytest.fixture
+def saved_sheets(monkeypatch):
+    """The sheets that reports are given to save, by name."""
+    given, write = {}, Report.write
+
+    def recorded(report, **sheets):
+        given.update(sheets)
+        return write(report, **sheets)
+
+    monkeypatch.setattr(Report, "write", recorded)
+    return given
+
+
+def test_a_saved_drilldown_is_sorted_without_derived_columns(spark, sample_dir, saved_sheets):
+    reports.sequence_audit_bundle(spark, sample_dir)
+    carried = shuffled_columns(saved_sheets["drilldown"].rows)
+    assert "summary_residual" in carried
+    assert not carried & {"pos_key", "pos_time", "platform_key", "platform_time"}

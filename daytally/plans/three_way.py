@@ -11,7 +11,7 @@ from daytally.operators.columns import prefixed, relabel, union_by_name, with_st
 from daytally.operators.joins import flag_membership, lookup_join
 from daytally.operators.pairing import by_amount, by_order_number, is_two_sided, rank_pair_join
 from daytally.operators.totals import compare_totals
-from daytally.plans.pair_columns import with_side_details
+from daytally.plans.pair_columns import with_side_details, without_side_details
 from daytally.rules import STORE_DAY
 from daytally.scratch import materialize
 
@@ -136,6 +136,7 @@ def drilldown(summary_sheet: DataFrame, pair_sheet: DataFrame) -> DataFrame:
     lines = prefixed(summary_sheet.select(*sheets.THREE_WAY_SUMMARY), "summary")
     lines = materialize(lines, "summary")
     keyed_lines = lines.withColumns({key: F.col(f"summary_{key}") for key in STORE_DAY})
-    beside_pairs = lookup_join(pair_sheet, keyed_lines, STORE_DAY)
+    joined = lookup_join(without_side_details(pair_sheet), keyed_lines, STORE_DAY)
+    beside_pairs = with_side_details(joined)
     without_pairs = lines.where(F.col("summary_explained_difference").isNull())
     return union_by_name([beside_pairs, without_pairs]).select(*lines.columns, *pair_sheet.columns)

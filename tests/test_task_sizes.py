@@ -89,3 +89,11 @@ def test_a_saved_drilldown_is_sorted_without_derived_columns(spark, sample_dir,
     carried = shuffled_columns(saved_sheets["drilldown"].rows)
     assert "summary_residual" in carried
     assert not carried & {"pos_key", "pos_time", "platform_key", "platform_time"}
+
+
+@pytest.mark.usefixtures("long_exports")
+def test_pairs_meet_their_postings_without_derived_columns(spark, odd_dir):
+    drilldown = reports.summary_drilldown(spark, odd_dir)
+    carried = shuffled_columns(drilldown)
+    assert not carried & {"pos_key", "pos_time", "platform_key", "platform_time"}
+    assert_matches_statement(drilldown, "summary_drilldown", odd_dir)

@@ -97,3 +97,9 @@ def test_pairs_meet_their_postings_without_derived_columns(spark, odd_dir):
     carried = shuffled_columns(drilldown)
     assert not carried & {"pos_key", "pos_time", "platform_key", "platform_time"}
     assert_matches_statement(drilldown, "summary_drilldown", odd_dir)
+
+
+def test_orders_are_counted_before_they_meet_in_one_task(spark, sample_dir, monkeypatch):
+    query = learning.learn_cancellation_risk
+    work = work_of_the_fitting_task(monkeypatch, query, spark, sample_dir)
+    assert "Sort" in work and "Aggregate" not in work

@@ -18,7 +18,7 @@ from daytally.operators.joins import lookup_join
 from daytally.operators.sizing import rows_per_slice
 from daytally.rules import RULES
 from daytally.scratch import materialize, short_lived_scratch
-from daytally.sinks.csv import csv_line, read_csv, write_csv_files
+from daytally.sinks.csv import csv_line, read_csv_files, write_csv_files
 from daytally.sinks.report import Report
 from daytally.sinks.runs import RUN_NAME, RunLog
 from daytally.sources import csv_files
@@ -80,7 +80,9 @@ def clean(files: DataFrame, output_folder: str, text: str = RULES.name_noise) ->
         return let(F.replace(cell, F.lit(text)), null_if_missing)
 
     opened, extras = csv_files.open_files(files, PLATFORM_CSV), _extra_headers(PLATFORM_CSV)
-    written = _rewritten(opened, PLATFORM_CSV, extras, "file_id", "source_row", cleaned)
+    # The platform's files may all lie together in an archive, where one task would get them all.
+    dealt = opened.repartition(files.sparkSession.sparkContext.defaultParallelism, *_PART)
+    written = _rewritten(dealt, PLATFORM_CSV, extras, "file_id", "source_row", cleaned)
     _publish(written, output_folder, _ORDERS)
     file_id = F.col("file_id").cast(files.schema["file_id"].dataType)
     return cleaned_orders(files.sparkSession, output_folder).withColumn("file_id", file_id)
@@ -172,4 +174,4 @@ def _saved(
     if not all(found):
         raise InputError(f"Give the {name} either all as downloaded or all as prepared.")
     schema = StructType.fromDDL(", ".join([*leading, *(f"{c} string" for c in layout.headers)]))
-    return union_by_name(read_csv(spark, path, schema) for path in found)
+    return union_by_name(read_csv_files(spark, path, schema) for path in found)

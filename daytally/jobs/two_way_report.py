@@ -11,6 +11,7 @@ from daytally.plans import coverage, two_way, unreadable
 from daytally.plans.pair_columns import in_report_order
 from daytally.rules import RULES, STORE_DAY, Rules
 from daytally.scratch import materialize
+from daytally.session import default_setting
 from daytally.sinks.report import Report, Sheet
 from daytally.sources import csv_files, tables, typed
 from daytally.sources.exports import Exports
@@ -94,7 +95,9 @@ def _saved_rows(saved: DataFrame, origin: str, number: str) -> DataFrame:
     file_number = F.col(origin).try_cast("long")
     file_id = F.coalesce(F.lpad(file_number.cast("string"), 19, "0"), origin)
     numbered = saved.withColumns({"file_id": file_id, "source_row": F.col(number)})
-    return materialize(with_row_id(numbered, "source_row"), "records")
+    # Spark counts any file as 4 MB, which would leave a task and a stored file per few stores.
+    with default_setting(saved.sparkSession, "spark.sql.files.openCostInBytes", "128k"):
+        return materialize(with_row_id(numbered, "source_row"), "records")
 
 
 def _save(

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ def build_session(
     """Start or join a session. Without ``master`` it runs wherever ``spark-submit`` points."""
     builder = SparkSession.builder.appName("daytally").config(map={**TUNING, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a setting this value for the length of a block, unless the session has its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

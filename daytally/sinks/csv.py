@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally import filesystem
+from daytally.session import default_setting
+from daytally.sources.csv_syntax import as_text, split_cells, split_records, unquote
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 # The parser reserves room for this many cells in a record, and cannot be told to grow instead.
 _PARSER_CELLS = 1 << 18
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -44,3 +47,19 @@ def write_csv_files(files: DataFrame, path: str) -> None:
     files.write.partitionBy("dataset").option("maxRecordsPerFile", 1).text(path)
     written = f"{filesystem.escape_glob(path)}/*/part-*.txt"
     filesystem.change_extension(files.sparkSession, written, "csv")
+
+
+def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_csv_files` wrote. The schema applies by position.
+
+    Such files are many, and each once was a single value. Spark's CSV reader would spend longer
+    setting up a parser for each than it takes to split it, and would list each folder in a task.
+    """
+    with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(filesystem.escape_glob(path))
+    records = files.select(F.posexplode(split_records(as_text(F.col("content"))))).where("pos > 0")
+    # Unlike a projection, a generator is never repeated for each column that reads it.
+    rows = records.select(F.explode(F.array(split_cells(F.col("col")))).alias("cells"))
+    cells = (F.nullif(unquote(F.get("cells", index)), F.lit("")) for index in range(len(schema)))
+    return rows.select(*(cell.try_cast(f.dataType).alias(f.name) for cell, f in zip(cells, schema)))

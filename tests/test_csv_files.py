@@ -139,6 +139,23 @@ def test_headerless_files_neither_stop_a_merge_nor_widen_a_clean_store(spark, tm
     assert headers == [",".join(["file_name", "seq", *TICKET_CSV.headers.values()])] * 4
 
 
+def test_merged_stores_are_listed_and_read_in_a_few_tasks(spark, tmp_path):
+    text = csv_text([TICKET_CSV.headers.values(), ["PedidosYa", '5,"0"\n'], ["Total"]])
+    names = [f"Store {number}.csv" for number in range(60)]
+    files = file_table(spark, "pos", [(name, text) for name in names])
+    preparation.consolidate(files, str(tmp_path))
+
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "reading")
+    try:
+        merged = rows_of(preparation.merged_tickets(spark, str(tmp_path)))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert merged == Counter((name, 1, "PedidosYa", '5,"0"\n', None, None, None) for name in names)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("reading"))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < 10
+
+
 def test_new_content_at_a_known_path_replaces_its_tickets(spark, tmp_path):
     folder, store = tmp_path / "tickets", Store(spark, str(tmp_path / "store"))
     for amounts in (["1", "abc"], ["2"], ["2"]):

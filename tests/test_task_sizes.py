@@ -103,3 +103,12 @@ def test_orders_are_counted_before_they_meet_in_one_task(spark, sample_dir, monk
     query = learning.learn_cancellation_risk
     work = work_of_the_fitting_task(monkeypatch, query, spark, sample_dir)
     assert "Sort" in work and "Aggregate" not in work
+
+
+@pytest.mark.usefixtures("long_exports")
+def test_a_saved_store_view_is_paired_in_a_task_per_fill(spark, sample_dir, saved_sheets):
+    totals = reports.two_way_report_bundle(spark, sample_dir)
+    plan = plan_text(saved_sheets["store_view"].rows)
+    (n_tasks,) = re.findall(r"Exchange hashpartitioning\(store.*, (\d+)\)", plan)
+    assert int(n_tasks) > 10
+    assert_matches_statement(totals, "two_way_report_bundle", sample_dir)

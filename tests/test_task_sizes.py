@@ -112,3 +112,10 @@ def test_a_saved_store_view_is_paired_in_a_task_per_fill(spark, sample_dir, save
     (n_tasks,) = re.findall(r"Exchange hashpartitioning\(store.*, (\d+)\)", plan)
     assert int(n_tasks) > 10
     assert_matches_statement(totals, "two_way_report_bundle", sample_dir)
+
+
+@pytest.mark.usefixtures("long_exports")
+def test_a_store_view_is_paired_in_small_tasks(spark, sample_dir):
+    view = reports.two_way_store_view(spark, sample_dir)
+    assert most_rows_in_a_task(view) < 1_500
+    assert_matches_statement(view, "two_way_store_view", sample_dir)
